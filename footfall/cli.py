@@ -30,6 +30,11 @@ def all_commands() -> dict[str, Callable]:
     return dict(sorted(COMMANDS.items()))
 
 
+def table_queries() -> dict[str, Callable]:
+    """The commands that run on a folder of stored tables."""
+    return {name: job for name, job in all_commands().items() if "data_dir" in inspect.signature(job).parameters}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream analytics on Spark.")

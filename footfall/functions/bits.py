@@ -17,6 +17,10 @@ WORD_BITS = 1 << WORD_BITS_LOG2
 BITMAP_BITS = 1 << 29
 BITMAP_MULTIPLIER = 61
 
+# The longest 64-bit id, sign included, and the largest bitmap for which its hash fits into 64 bits.
+ID_CHARACTERS = 20
+MOST_BITS = 1 << 52
+
 
 @dataclass(frozen=True)
 class VisitorHash:
@@ -26,18 +30,20 @@ class VisitorHash:
     multiplier: int = BITMAP_MULTIPLIER
 
     def __post_init__(self) -> None:
-        if self.bits <= 0 or self.bits & (self.bits - 1):
-            raise ValueError(f"the bitmap size must be a power of two, not {self.bits}")
-        if not 0 < self.bits * self.multiplier < 1 << 62:
-            raise ValueError("the multiplier must be positive, and below 2^62 when multiplied by the size")
+        if not 0 < self.bits <= MOST_BITS or self.bits & (self.bits - 1):
+            raise ValueError(f"the bitmap size must be a power of two up to 2^52, not {self.bits}")
 
     def offset(self, user_id: Column | str) -> Column:
-        """The user's bit. Reducing at every step keeps the arithmetic inside 64 bits."""
-        return F.aggregate(
-            F.split(as_column(user_id).cast("string"), ""),
-            F.lit(0).cast("bigint"),
-            lambda value, character: (value * self.multiplier + F.ascii(character)) % self.bits,
+        """The user's bit: the id's characters read as the digits of a number in base ``multiplier``.
+
+        The sum is written out term by term because that is compiled, whereas a fold would be interpreted.
+        """
+        backwards = F.reverse(as_column(user_id).cast("string"))
+        terms = (
+            F.ascii(F.substring(backwards, place + 1, 1)).cast("bigint") * pow(self.multiplier, place, self.bits)
+            for place in range(ID_CHARACTERS)
         )
+        return sum(terms) % self.bits
 
 
 def word_index(position: Column | str) -> Column:

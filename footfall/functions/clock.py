@@ -11,10 +11,6 @@ MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400
 
-# How the access log writes a time, as a date pattern and as the exact shape of the text.
-LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
-LOG_TIME_SHAPE = r"\A\d\d/\d\d/(19[7-9]\d|[2-9]\d{3}):([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-
 
 def floor_to(value: Column | str, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above the value, also for negative values."""
@@ -23,7 +19,7 @@ def floor_to(value: Column | str, step: int) -> Column:
 
 
 def floor_div(value: Column | str, step: int) -> Column:
-    """Whole-number division that rounds down and, unlike ``/``, is exact for all 64-bit values."""
+    """Floor division that, unlike ``/``, is exact for all 64-bit values."""
     return F.call_function("div", floor_to(value, step), F.lit(step))
 
 
@@ -66,12 +62,5 @@ def report_time(seconds: Column | str) -> Column:
     return F.concat(F.concat_ws(":", hour_text(seconds), minute, second), F.lit(".0"))
 
 
-def parse_log_time(text: Column | str) -> Column:
-    """Epoch seconds of an access log time read as UTC; null unless it is a real time from 1970 on."""
-    text = as_column(text)
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(LOG_TIME_PATTERN + "X"))
-    return F.when(text.rlike(LOG_TIME_SHAPE), F.unix_seconds(instant))
-
-
 def _two_digits(seconds: Column | str, unit_s: int, cycle: int) -> Column:
     return F.lpad(F.pmod(floor_div(seconds, unit_s), F.lit(cycle)).cast("string"), 2, "0")

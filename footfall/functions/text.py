@@ -9,6 +9,11 @@ from footfall.functions import as_column
 
 # Space and every control character below it. A no-break space is not padding.
 PADDING = "".join(map(chr, range(0x21)))
+ANY_PADDING = r"[\x00-\x20]*+"
+
+# How the access log writes a time, as a date pattern and as the exact shape of the text.
+LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
+LOG_TIME_SHAPE = r"\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d"
 
 # File types that a page loads rather than that a visitor asks for.
 STATIC_SUFFIXES = ("css", "js", "ico", "png", "jpg")
@@ -19,10 +24,17 @@ def strip_padding(text: Column | str) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def whole_number(text: Column | str, data_type: str = "bigint") -> Column:
+def whole_number(text: Column | str, data_type: str = "bigint", *, padded: bool = False) -> Column:
     """ASCII digits with an optional sign as a number; null for other text and for numbers out of range."""
+    text, margin = as_column(text), ANY_PADDING if padded else ""
+    return F.when(text.rlike(rf"\A{margin}[+-]?[0-9]++{margin}\z"), text.try_cast(data_type))
+
+
+def log_time(text: Column | str) -> Column:
+    """An access log time, which may be padded, in epoch seconds. It is read as UTC; null if it is no real time."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
+    instant = F.try_to_timestamp(F.concat(strip_padding(text), F.lit("Z")), F.lit(LOG_TIME_PATTERN + "X"))
+    return F.when(text.rlike(rf"\A{ANY_PADDING}{LOG_TIME_SHAPE}{ANY_PADDING}\z"), F.unix_seconds(instant))
 
 
 def words(line: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.storage.files import Location
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import store_measured
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -35,11 +35,11 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
         """Learn a boolean ``label`` from non-null numeric features. Unless both outcomes occur, it is constant."""
-        examples = materialize(examples.select(*features, F.col(label).cast("double").alias("label")))
-        rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        examples = examples.select(*features, F.col(label).cast("double").alias("label"))
+        stored, (rows, positives) = store_measured(examples, F.count("*"), F.count_if(F.col("label") == 1))
         if positives in (0, rows):
             return cls(smoothed_log_odds(positives, rows), {})
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(stored.rows)
         fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 

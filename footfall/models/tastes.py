@@ -9,7 +9,7 @@ exact best items are found at the top of a few ranked lists, and no user is scor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
@@ -43,31 +43,22 @@ def learn_tastes(history: DataFrame, model_path: str) -> None:
 
     sizes = ranked.groupBy("shelf").agg(F.count("*").alias("items"), F.sum("popularity").alias("site_share"))
     picks = lookup(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen")), sizes, ["shelf"])
+    picks = lookup(picks, seen.groupBy("user_id").agg(F.count("*").alias("history")), ["user_id"])
     own = F.when(F.col("shelf") == ALL_ITEMS, 0).otherwise(F.col("seen") / F.col("site_share"))
-    tastes = picks.withColumn("affinity", PRIOR_ITEMS + own).drop("site_share")
-    replace_table(tastes, f"{model_path}/tastes")
-
-
-def recommend(spark: SparkSession, model_path: str, n: int = 10, *, personal: bool = True) -> DataFrame:
-    """Each user's ``n`` likeliest unseen items under the saved model, or without ``personal`` the most popular."""
-    seen, tastes = (spark.read.parquet(f"{model_path}/{name}") for name in ("seen", "tastes"))
-    shelves = StoredTable.open(spark, f"{model_path}/shelves")
-    # This far down a shelf there are n items that the user has not seen.
-    tastes = tastes.withColumn("position", F.least(F.col("seen") + n, "items"))
-    overall = tastes.where(F.col("shelf") == ALL_ITEMS)
-    weight = F.col("affinity") * F.col("popularity")
-    users = lookup(overall, shelves, ["shelf", "position"]).select(
-        "user_id", weight.alias("least_weight"), (F.col("seen") + PRIOR_ITEMS).alias("total_weight")
-    )
-    depths = (tastes if personal else overall).join(users, "user_id").withColumnRenamed("position", "depth")
-    scores = (
-        lookup(with_each_up_to(depths, "position", "depth"), shelves, ["shelf", "position"])
-        .where(weight >= F.col("least_weight"))
-        .groupBy("user_id", "item_id")
-        .agg(F.max(weight / F.col("total_weight")).alias("score"))
-        .join(seen, ["user_id", "item_id"], "left_anti")
-    )
-    return top_n(scores, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id", "score")
+    affinity = (PRIOR_ITEMS + own) / (PRIOR_ITEMS + F.col("history"))
+    replace_table(picks.withColumn("affinity", affinity).drop("site_share", "history"), f"{model_path}/tastes")
+
+
+def recommend_popular(spark: SparkSession, model_path: str, n: int) -> DataFrame:
+    """Each user's ``n`` most popular unseen items, scored as if the user had no taste of their own."""
+    return _best_unseen(_shelf_tops(spark, model_path, n, F.col("shelf") == ALL_ITEMS), model_path, n)
+
+
+def recommend_personal(popular: DataFrame, model_path: str, n: int) -> DataFrame:
+    """Each user's ``n`` likeliest unseen items: the ``popular`` ones, unless their own categories have better."""
+    bars = popular.where(F.col("rank") == n).select("user_id", F.col("score").alias("bar"))
+    own = _shelf_tops(popular.sparkSession, model_path, n, F.col("shelf") != ALL_ITEMS, bars)
+    return _best_unseen(own.union(popular.drop("rank")), model_path, n)
 
 
 def recommend_by_taste(events: DataFrame, model_path: str, cut_s: int, n: int = 10) -> DataFrame:
@@ -75,17 +66,34 @@ def recommend_by_taste(events: DataFrame, model_path: str, cut_s: int, n: int =
     spark = events.sparkSession
     used = with_known(events, "user_id", "item_id", "ts_s")
     learn_tastes(used.where(F.col("ts_s") < cut_s), model_path)
-    recommended = materialize(recommend(spark, model_path, n))
+    popular = materialize(recommend_popular(spark, model_path, n))
+    personal = materialize(recommend_personal(popular, model_path, n))
 
     users = spark.read.parquet(f"{model_path}/tastes").where(F.col("shelf") == ALL_ITEMS).count()
-    offers = recommended.withColumn("personal", F.lit(True)).union(
-        recommend(spark, model_path, n, personal=False).withColumn("personal", F.lit(False))
-    )
+    offers = personal.withColumn("personal", F.lit(True)).union(popular.withColumn("personal", F.lit(False)))
     later = used.where(F.col("ts_s") >= cut_s).select("user_id", "item_id").distinct()
     hits = dict(offers.join(later, later.columns).groupBy("personal").agg(F.count_distinct("user_id")).collect())
-    hit_rate, baseline = (hits.get(personal, 0) / users if users else None for personal in (True, False))
+    hit_rate, baseline = (hits.get(is_personal, 0) / users if users else None for is_personal in (True, False))
     report_metrics(spark, model_path, hit_rate=hit_rate, baseline_hit_rate=baseline)
-    return recommended
+    return personal
+
+
+def _shelf_tops(
+    spark: SparkSession, model_path: str, n: int, which: Column, bars: DataFrame | None = None
+) -> DataFrame:
+    """Score each user's shelves deep enough to include ``n`` unseen items, keeping what reaches the user's bar."""
+    tastes = spark.read.parquet(f"{model_path}/tastes").where(which)
+    tastes = tastes.withColumn("bar", F.lit(0.0)) if bars is None else lookup(tastes, bars, ["user_id"], "left")
+    places = with_each_up_to(tastes.withColumn("depth", F.least(F.col("seen") + n, "items")), "position", "depth")
+    scored = lookup(places, StoredTable.open(spark, f"{model_path}/shelves"), ["shelf", "position"])
+    scored = scored.withColumn("score", F.col("affinity") * F.col("popularity"))
+    return scored.where("bar is null or score >= bar").select("user_id", "item_id", "score")
+
+
+def _best_unseen(scores: DataFrame, model_path: str, n: int) -> DataFrame:
+    seen = scores.sparkSession.read.parquet(f"{model_path}/seen")
+    best = scores.groupBy(*seen.columns).agg(F.max("score").alias("score")).join(seen, seen.columns, "left_anti")
+    return top_n(best, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id", "score")
 
 
 @command

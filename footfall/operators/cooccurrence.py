@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.bits import WORD_BITS, word_mask
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_n
-from footfall.settings import SHUFFLE_PARTITIONS
+from footfall.settings import task_count
 from footfall.storage.scratch import materialize, store
 
 TILE_ITEMS = 512
@@ -42,7 +42,7 @@ def top_companions(members: DataFrame, n: int, *, tile_items: int = TILE_ITEMS)
 def _count_tiles(tiles: DataFrame) -> DataFrame:
     """Add up tiles, each of which says that all its ``items`` share a basket with all its ``companions``."""
     # Tiles are small but costly, so they are spread by a fixed count that Spark will not coalesce.
-    spread = tiles.repartition(SHUFFLE_PARTITIONS.of(tiles.sparkSession), *tiles.columns)
+    spread = tiles.repartition(task_count(tiles.sparkSession), *tiles.columns)
     met = spread.select(F.explode("items").alias("item"), "companions")
     met = met.select("item", F.explode("companions").alias("companion"))
     return met.groupBy("item", "companion").agg(F.count("*").alias("shared"))
@@ -56,7 +56,8 @@ def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
         F.collect_list("item").alias("items")
     )
     facing = parts.select("basket", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "items")
-    rows, columns = facing.toDF("basket", "row", "column", "items"), facing.toDF("basket", "column", "row", "companions")
+    rows = facing.toDF("basket", "row", "column", "items")
+    columns = facing.toDF("basket", "column", "row", "companions")
     return _count_tiles(rows.join(columns, ["basket", "row", "column"]))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup
-from footfall.storage.scratch import StoredTable, materialize, store
+from footfall.operators.joins import fits_broadcast, lookup, repeated_lookup
+from footfall.storage.scratch import StoredTable, materialize, store, store_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,18 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbours has the lowest hash. Fresh hashes shrink the graph by a constant share per pass, so even a
     long chain needs only logarithmically many (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    merges: list[DataFrame] = []
-    edges = materialize(_simple(edges))
-    while not edges.isEmpty():
-        merge = store(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge.rows)
-        edges = materialize(_simple(_relabel(_relabel(edges, "source", merge), "target", merge)))
-    if not merges:
-        return edges.toDF("node", "component")
-    labels = merges.pop()
-    while merges:
-        labels = _relabel(merges.pop(), "component", store(labels))
-    return labels
+    merges: list[StoredTable] = []
+    while True:
+        graph, (edge_count,) = store_measured(_simple(edges), F.count("*"))
+        if not edge_count:
+            return _compose(merges) if merges else graph.rows.toDF("node", "component")
+        merges.append(store(_lowest_neighbours(graph.rows, seed=f"pass {len(merges)}")))
+        edges = _relabel(_relabel(graph.rows, "source", merges[-1]), "target", merges[-1])
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float, iterations: int) -> DataFrame:
@@ -36,22 +33,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float, iterations:
     ``edges`` has ``source``, ``target`` and ``share``; the shares of a source sum to 1. Whatever is not
     passed along an edge is spread evenly over all nodes, so the scores always sum to 1.
     """
-    nodes, edges = materialize(nodes), materialize(edges.withColumnRenamed("source", "node"))
-    node_count = max(nodes.count(), 1)
-    received = store(nodes.withColumn("received", F.lit(0.0)))
-    even_part = 1 / node_count
-    for _ in range(iterations):
-        passed = damping * F.col("share") * (F.coalesce("received", F.lit(0.0)) + even_part)
-        flows = lookup(edges, received, ["node"], "left")
-        spent = received
-        received = store(flows.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("received")))
-        even_part = (1 - (received.rows.agg(F.sum("received")).first()[0] or 0.0)) / node_count
-        spent.location.remove()
+    start, (node_count,) = store_measured(nodes.withColumn("received", F.lit(0.0)), F.count("*"))
+    # Sorted by target, a task's flows into one node are combined before they are shuffled.
+    edges = materialize(edges.withColumnRenamed("source", "node").sort("target", "node"))
+    received, even_part = start, 1 / max(node_count, 1)
+    with repeated_lookup(edges, start, ["node"], "left") as edges_with:
+        for _ in range(iterations):
+            passed = damping * F.col("share") * (F.coalesce("received", F.lit(0.0)) + even_part)
+            inflow = edges_with(received.rows).groupBy("target").agg(F.sum(passed)).toDF("node", "received")
+            spent = received
+            received, (total,) = store_measured(inflow, F.sum("received"))
+            even_part = (1 - (total or 0.0)) / max(node_count, 1)
+            if spent is not start:
+                spent.location.remove()
     score = F.coalesce("received", F.lit(0.0)) + even_part
-    return lookup(nodes, received, ["node"], "left").select("node", score.alias("score"))
+    return lookup(start.rows.select("node"), received, ["node"], "left").select("node", score.alias("score"))
 
 
-def ancestors(tree: DataFrame) -> DataFrame:
+def ancestors(tree: DataFrame) -> StoredTable:
     """Pair each ``node`` of a (``node``, ``parent``) table with itself and every ``ancestor`` above it.
 
     An unknown parent ends a path, and loops are allowed. Each pass doubles the distance covered: a node
@@ -62,10 +61,12 @@ def ancestors(tree: DataFrame) -> DataFrame:
     paths = itself.unionByName(parents.join(itself.select("ancestor"), "ancestor", "left_semi"))
     reach = 1
     while True:
-        paths = materialize(paths.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
+        shortest = paths.groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
+        stored, (unfinished,) = store_measured(shortest, F.count_if(F.col("steps") == reach))
+        paths = stored.rows
+        if not unfinished:
+            return StoredTable(paths.drop("steps"), stored.location)
         furthest = paths.where(F.col("steps") == reach).select("node", F.col("ancestor").alias("via"))
-        if furthest.isEmpty():
-            return paths.drop("steps")
         onward = paths.select(F.col("node").alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
         paths = paths.unionByName(furthest.join(onward, "via").drop("via"))
         reach *= 2
@@ -84,6 +85,14 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return around.groupBy("node").agg(lowest.alias("component"))
 
 
+def _compose(merges: list[StoredTable]) -> DataFrame:
+    """Follow the first pass's nodes through all later passes, which are ever smaller."""
+    first, *later = merges
+    if len(later) > 1 and not fits_broadcast(later[1]):
+        later = [store(_compose(later))]
+    return reduce(lambda labels, merge: _relabel(labels, "component", merge), later, first.rows)
+
+
 def _relabel(rows: DataFrame, column: str, labels: StoredTable) -> DataFrame:
     """Replace the nodes in ``column`` by their components. Nodes without one stay as they are."""
     labelled = lookup(rows, labels.renamed({"component": "_label", "node": column}), [column], "left")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import hot_key_test
-from footfall.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from footfall.storage.scratch import StoredTable, store
+from footfall.operators.skew import hot_key_test, row_spread
+from footfall.settings import BROADCAST_BYTES, task_count
+from footfall.storage.scratch import StoredTable, store, store_measured
 
 JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 NUMBERS_PER_CHUNK = 4096
@@ -25,7 +26,7 @@ def lookup(facts: DataFrame, table: DataFrame | StoredTable, on: Sequence[str],
     if how not in JOIN_KINDS:
         raise ValueError(f"a lookup is one of {JOIN_KINDS}, not {how!r}")
     stored = table if isinstance(table, StoredTable) else store(table)
-    if stored.location.size() <= BROADCAST_BYTES.of(facts.sparkSession):
+    if fits_broadcast(stored):
         return facts.join(F.broadcast(stored.rows), list(on), how)
     is_hot = hot_key_test(facts, on)
     if is_hot is None:
@@ -34,13 +35,38 @@ def lookup(facts: DataFrame, table: DataFrame | StoredTable, on: Sequence[str],
     return scattered.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(table: StoredTable) -> bool:
+    """Whether the table's files are small enough to send it to every executor."""
+    return table.location.size() <= BROADCAST_BYTES.of(table.location.spark)
+
+
+@contextmanager
+def repeated_lookup(
+    facts: DataFrame, largest: StoredTable, on: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same facts to one table after another, none of them above ``largest`` in rows.
+
+    If that is too large to broadcast, the facts are salted, partitioned and sorted once, and only the tables move.
+    """
+    if fits_broadcast(largest):
+        yield lambda table: facts.join(F.broadcast(table), list(on), how)
+        return
+    is_hot = hot_key_test(facts, on)
+    is_hot, keys = F.lit(False) if is_hot is None else is_hot, [*on, "_salt"]
+    partitions = task_count(facts.sparkSession)
+    placed = _scatter(facts, is_hot, "_salt").repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda table: placed.join(_copy(table, is_hot, "_salt"), keys, how).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
 def sharing_values(stored: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` has a value that occurs in ``other``.
 
     The range of the values is pushed into the scan, so files that lie outside of it are not read.
     """
-    values = store(other.select(column).distinct())
-    lowest, highest = values.rows.agg(F.min(column), F.max(column)).first()
+    values, (lowest, highest) = store_measured(other.select(column).distinct(), F.min(column), F.max(column))
     return lookup(stored.where(F.col(column).between(lowest, highest)), values, [column], "left_semi")
 
 
@@ -70,18 +96,17 @@ def with_each_up_to(rows: DataFrame, name: str, last: str) -> DataFrame:
     """Pair every row with the numbers from 1 to its column ``last``. A long run is shared among tasks."""
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(NUMBERS_PER_CHUNK)))
     chunks = rows.where(F.col(last) >= 1).withColumn(name, starts)
-    spread = chunks.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *chunks.columns)
+    spread = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
     return spread.withColumn(name, F.explode(F.sequence(name, F.least(last, F.col(name) + NUMBERS_PER_CHUNK - 1))))
 
 
 def _scatter(rows: DataFrame, is_hot: Column, salt: str) -> DataFrame:
-    """Give hot rows one of many salts. The partition id parts exact copies and is the same on a retry."""
-    digest = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    scattered = F.pmod(digest, F.lit(SHUFFLE_PARTITIONS.of(rows.sparkSession))).cast("int")
+    """Give each hot row one of as many salts as there are shuffle partitions."""
+    scattered = F.pmod(row_spread(rows), F.lit(task_count(rows.sparkSession))).cast("int")
     return rows.withColumn(salt, F.when(is_hot, scattered).otherwise(0))
 
 
 def _copy(rows: DataFrame, is_hot: Column, salt: str) -> DataFrame:
     """Repeat the partners of hot rows under every salt."""
-    last_salt = F.when(is_hot, SHUFFLE_PARTITIONS.of(rows.sparkSession) - 1).otherwise(0)
+    last_salt = F.when(is_hot, task_count(rows.sparkSession) - 1).otherwise(0)
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -15,24 +15,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions import as_column
-from footfall.operators.skew import hot_key_test
+from footfall.operators.skew import hot_key_test, row_spread
+from footfall.settings import task_count
 from footfall.storage.scratch import materialize
 
 _UNSLICED = -1
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, sized_like: DataFrame | None = None
+) -> OrderedRows:
     """Prepare ``rows`` for running values per key. Without keys, the whole input is one sequence.
 
-    Rows that tie on ``order`` are taken in any order.
+    Rows that tie on ``order`` are taken in any order. Hot keys are looked for in ``sized_like`` if it is
+    given, which should have about the same rows per key and be cheaper to compute.
     """
-    is_hot = hot_key_test(rows, keys) if keys else F.lit(True)
+    is_hot = hot_key_test(rows if sized_like is None else sized_like, keys) if keys else F.lit(True)
     if is_hot is None:
         return OrderedRows(rows, tuple(keys), tuple(order), sliced=False)
+    hot = rows.where(is_hot).withColumn("_tie", row_spread(rows))
+    ranges = hot.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_tie")
     # Range borders differ from one evaluation to the next, so the slice numbers are written down.
-    slices = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ordinary = rows.where(~is_hot).withColumn("_slice", F.lit(_UNSLICED))
-    return OrderedRows(ordinary.unionByName(materialize(slices)), tuple(keys), tuple(order), sliced=True)
+    frame = materialize(ranges.select(*rows.columns, F.spark_partition_id().alias("_slice")))
+    if keys:
+        frame = frame.union(rows.where(~is_hot).withColumn("_slice", F.lit(_UNSLICED)))
+    return OrderedRows(frame, tuple(keys), tuple(order), sliced=True)
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ class OrderedRows:
         return replace(self, frame=self.frame.where(condition))
 
     def with_previous(self, name: str, value: Column | str) -> OrderedRows:
-        """Add the value of the key's row before this one; null on its first row."""
+        """Add the value of the key's row before this one, or null. Rows that tie must have equal values."""
         boxed = F.struct(as_column(value).alias("value"))
         frame = self._scan(
             name,
@@ -96,9 +103,12 @@ class OrderedRows:
         merge: Callable[[Column, Column], Column],
     ) -> DataFrame:
         """``merge`` a row's value ``inside`` its slice with the ``fold`` of each earlier slice's ``summary``."""
-        scanned = self.frame.withColumn(name, inside)
         if not self.sliced:
-            return scanned
+            return self.frame.withColumn(name, inside)
+        # Without keys there are only as many groups as partitions, and hashing would put several together.
+        partitions = task_count(self.frame.sparkSession)
+        placed = self.frame if self.keys else self.frame.repartitionById(partitions, "_slice")
+        scanned = placed.withColumn(name, inside)
         groups = [*self.keys, "_slice"]
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (

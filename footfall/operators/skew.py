@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from footfall.settings import HOT_KEY_ROWS, task_count
 
 # Sampled rows expected of a key that is just hot, which puts the estimate within about 10%.
 SAMPLED_ROWS_PER_HOT_KEY = 500
@@ -20,16 +20,24 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     than partitions. Sizes are estimated from a sample. The estimate only decides which of two exact plans
     a key takes; every row is processed either way.
     """
-    spark = rows.sparkSession
-    least_rows = HOT_KEY_ROWS.of(spark)
+    least_rows, partitions = HOT_KEY_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(_digest(keys).alias("digest")).count()
-    fair_share = sizes.agg(F.sum("count") / SHUFFLE_PARTITIONS.of(spark)).scalar()
-    hot = sizes.where((F.col("count") >= least_rows * fraction) & (F.col("count") > fair_share))
-    digests = [row.digest for row in hot.collect()]
+    sampled = rows.select(*keys).sample(fraction, seed=0).select(_digest(keys).alias("digest"))
+    sizes = sampled.rollup("digest").count().where(F.col("count") >= least_rows * fraction)
+    largest = dict(sizes.orderBy(F.desc("count"), "digest").take(partitions))
+    total = largest.pop(None, 0)
+    digests = [digest for digest, size in largest.items() if size * partitions > total]
     return _digest(keys).isin(digests) if digests else None
 
 
+def row_spread(rows: DataFrame) -> Column:
+    """A hash for scattering a hot key's rows. Unlike a random number it is the same when a task is retried.
+
+    The partition id keeps exact copies of a row from all going the same way.
+    """
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
 def _digest(keys: Sequence[str]) -> Column:
     """Hashed as text, so that an int on one side of a join agrees with a bigint on the other."""
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])

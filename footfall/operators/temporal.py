@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.ordered import in_order
+from footfall.operators.ordered import OrderedRows, in_order
 
 
 def with_latest_event(
@@ -23,11 +23,9 @@ def with_latest_event(
     the greatest ``tie_break`` wins. Null keys and times match nothing, and no row is lost.
     """
     details = [column for column in events.columns if column not in (*keys, "ts_s", tie_break)]
-    marks = events.dropna(subset=[*keys, "ts_s"]).select(
-        *keys, "ts_s", F.struct("ts_s", tie_break, *details).alias("_event"), F.lit(False).alias("_is_row")
-    )
-    timeline = _timeline(rows, marks)
-    scanned = in_order(timeline, keys, ["ts_s", "_is_row", "_spread"]).with_running_max(name, "_event").rows
+    event = F.struct("ts_s", tie_break, *details).alias("_event")
+    marks = events.dropna(subset=[*keys, "ts_s"]).select(*keys, "ts_s", event)
+    scanned = _timeline(rows, marks, keys).with_running_max(name, "_event").rows
     recent = F.when(F.col(name)["ts_s"] >= F.col("ts_s") - within_s, F.col(name))
     return scanned.where("_is_row").select(*rows.columns, recent.alias(name))
 
@@ -40,12 +38,10 @@ def with_nearby_count(
     Both ends are included. An event adds one when it comes into reach and takes it back when it leaves, so
     the count is a running sum. Null keys and times match nothing, and no row is lost.
     """
-    enters = F.struct((F.col("ts_s") - after_s).alias("ts_s"), F.col("count").alias("_change"))
-    leaves = F.struct((F.col("ts_s") + before_s + 1).alias("ts_s"), (-F.col("count")).alias("_change"))
-    per_second = events.dropna(subset=[*keys, "ts_s"]).groupBy(*keys, "ts_s").count()
-    marks = per_second.select(*keys, F.inline(F.array(enters, leaves)), F.lit(False).alias("_is_row"))
-    timeline = _timeline(rows, marks)
-    scanned = in_order(timeline, keys, ["ts_s", "_is_row", "_spread"]).with_running_sum(name, "_change").rows
+    enters = F.struct((F.col("ts_s") - after_s).alias("ts_s"), F.lit(1).alias("_change"))
+    leaves = F.struct((F.col("ts_s") + before_s + 1).alias("ts_s"), F.lit(-1).alias("_change"))
+    marks = events.dropna(subset=[*keys, "ts_s"]).select(*keys, F.inline(F.array(enters, leaves)))
+    scanned = _timeline(rows, marks, keys).with_running_sum(name, "_change").rows
     return scanned.where("_is_row").select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
@@ -53,18 +49,14 @@ def with_session_start(events: DataFrame, keys: Sequence[str], gap_s: int) -> Da
     """Add ``start_s``, the first time of the row's session. A gap of more than ``gap_s`` starts a new one."""
     continues = F.col("ts_s") - F.col("_previous_s") <= gap_s
     return (
-        in_order(_with_spread(events), keys, ["ts_s", "_spread"])
+        in_order(events, keys, ["ts_s"])
         .with_previous("_previous_s", "ts_s")
         .with_running_max("start_s", F.when(continues, None).otherwise(F.col("ts_s")))
-        .rows.drop("_previous_s", "_spread")
+        .rows.drop("_previous_s")
     )
 
 
-def _timeline(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Rows and the marks that they look back on. Within a second, marks sort first."""
-    return _with_spread(rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True))
-
-
-def _with_spread(rows: DataFrame) -> DataFrame:
-    """Add an arbitrary order within each second, so that even a key's busiest second can be sliced."""
-    return rows.withColumn("_spread", F.hash(F.spark_partition_id(), *rows.columns))
+def _timeline(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> OrderedRows:
+    """Rows and the marks that they look back on, in time order. Within a second, marks come first."""
+    rows, marks = rows.withColumn("_is_row", F.lit(True)), marks.withColumn("_is_row", F.lit(False))
+    return in_order(rows.unionByName(marks, allowMissingColumns=True), keys, ["ts_s", "_is_row"])

@@ -21,6 +21,9 @@ from footfall.operators.ranking import top_n
 # Spans are added up in stretches of this many window lengths, which bounds what one key gives a task.
 STRETCH_WINDOWS = 16
 
+# With no more slides per window than this, ranking all spans is cheaper than sorting out the hopeless ones.
+PRUNE_ABOVE_SLIDES = 16
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -100,8 +103,9 @@ def top_n_per_window(
     totals: DataFrame, windows: Windows, key: str, score: str, n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Rank the keys of each window and group, given their totals from ``sum_spans``."""
-    contenders = each_window(_contenders(totals, windows, key, score, n, groups), windows)
-    ranked = top_n(contenders, ["window_end_ms", *groups], score, key, n)
+    if windows.size_s > PRUNE_ABOVE_SLIDES * windows.slide_s:
+        totals = _contenders(totals, windows, key, score, n, groups)
+    ranked = top_n(each_window(totals, windows), ["window_end_ms", *groups], score, key, n)
     return ranked.select("window_end_ms", *groups, "rank", key, score)
 
 
@@ -131,6 +135,7 @@ def _contenders(
     )
     bars = top_n(assured, blocks, "_bar", key, n).where(F.col("rank") == n)
     bar = F.coalesce("_bar", F.lit(0))
+    # Adaptive execution broadcasts the bars once it has measured them, and otherwise splits crowded blocks.
     return pieces.join(bars.select(*blocks, "_bar", F.col(key).alias("_bar_key")), blocks, "left").where(
         (F.col(score) > bar) | ((F.col(score) == bar) & (F.col(key) <= F.col("_bar_key")))
     )

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
@@ -28,20 +28,25 @@ class InvalidLinesError(ValueError):
 
 
 def ingest_lines(lines: DataFrame, line_format: LineFormat, path: str, *, strict: bool = False) -> DataFrame:
-    """Replace ``path/events`` with the valid lines, by day, and ``path/quarantine`` with the others.
+    """Replace ``path/part=events`` with the valid lines, by day, and ``path/part=quarantine`` with the rest.
 
-    With ``strict``, any invalid line stops the run after the quarantine is written, and the earlier events
-    stay as they were. Returns the events as read back.
+    Both are written in one pass. With ``strict``, the lines are checked first, and an invalid one stops the
+    run before anything is replaced. Returns the events as read back.
     """
-    quarantine = replace_table(line_format.rejected(lines), f"{path}/quarantine")
-    refused = quarantine.count()
-    if strict and refused:
-        raise InvalidLinesError(f"{refused} invalid {line_format.name} lines, listed in {path}/quarantine")
-    logger.info("quarantined %s %s lines", refused, line_format.name)
-    events = line_format.parse(lines).withColumns(
-        {"event_time_ms": F.col("ts_s") * 1000, "day_utc": day_text(day_number("ts_s"))}
+    if strict and (refused := line_format.rejected(lines).first()):
+        raise InvalidLinesError(f"invalid {line_format.name} line ({refused.reason}): {refused.line}")
+    valid, counts = F.col("reason").isNull(), Observation()
+    routed = line_format.check(lines).withColumns(
+        {
+            "line": F.when(~valid, F.col("line")),
+            "event_time_ms": F.when(valid, F.col("ts_s") * 1000),
+            "part": F.when(valid, "events").otherwise("quarantine"),
+            "day_utc": F.when(valid, day_text(day_number("ts_s"))).otherwise("unknown"),
+        }
     )
-    return replace_table(events, f"{path}/events", partition_by="day_utc")
+    stored = replace_table(routed.observe(counts, F.count("reason").alias("refused")), path, "part", "day_utc")
+    logger.info("quarantined %s %s lines", counts.get["refused"], line_format.name)
+    return stored.where(F.col("part") == "events").drop("line", "reason", "part")
 
 
 def quarantine_lines(tables: Mapping[str, DataFrame], path: str) -> DataFrame:

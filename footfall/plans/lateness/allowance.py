@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
-from footfall.operators.arrival import Lateness, with_stream_clock
+from footfall.operators.arrival import Lateness
 from footfall.operators.ordered import in_order
 from footfall.operators.windows import (
     Windows,
@@ -22,7 +22,9 @@ from footfall.operators.windows import (
     sum_spans,
 )
 from footfall.plans.events import read_requests
+from footfall.plans.lateness.disorder import clocked_requests
 from footfall.plans.trending.urls import TOP_URLS, URL_WINDOWS
+from footfall.storage.scratch import materialize
 
 ACCESS_LATENESS = Lateness(disorder_s=1, allowed_s=60)
 
@@ -31,7 +33,7 @@ def audit_lateness(
     requests: DataFrame, windows: Windows = URL_WINDOWS, lateness: Lateness = ACCESS_LATENESS
 ) -> DataFrame:
     """How many of each window's requests were ``on_time``, ``late_counted`` and ``dropped``."""
-    spans = event_spans(with_stream_clock(requests.select("seq", "ts_s")), windows)
+    spans = event_spans(clocked_requests(requests), windows)
     first_open = windows.first_end(F.col("clock_s") - lateness.total_s)
     first_pending = windows.first_end(F.col("clock_s") - lateness.disorder_s)
     starts = {"arrived": F.col("first_end"), "counted": first_open, "on_time": first_pending}
@@ -53,7 +55,7 @@ def replay_url_ranking(
     requests: DataFrame, windows: Windows = URL_WINDOWS, lateness: Lateness = ACCESS_LATENESS, n: int = TOP_URLS
 ) -> DataFrame:
     """The top ``n`` URLs of each window, counting only the requests that came before it closed."""
-    spans = event_spans(with_stream_clock(requests.select("seq", "ts_s", "url")), windows)
+    spans = event_spans(clocked_requests(requests, "url"), windows)
     return most_frequent(ending_after(spans, windows, F.col("clock_s") - lateness.total_s), windows, "url", n)
 
 
@@ -67,7 +69,7 @@ def list_revisions(
     along the URL's window ends gives both: a request adds one where its span begins and takes it back
     after its end, and a late request does so once per window, after those on time and in arrival order.
     """
-    spans = event_spans(with_stream_clock(requests.select("seq", "ts_s", "url")), windows)
+    spans = event_spans(materialize(clocked_requests(requests, "url")), windows)
     complete_to, closed_to = F.col("clock_s") - lateness.disorder_s, F.col("clock_s") - lateness.total_s
     on_time = ending_after(spans, windows, complete_to).groupBy("url", "first_end", "last_end").count()
     late = each_window(ending_by(ending_after(spans, windows, closed_to), windows, complete_to), windows)
@@ -83,8 +85,9 @@ def list_revisions(
         (F.col("to_ms") + 1).alias("window_end_ms"), F.lit(None).alias("seq"), (-F.col("count")).alias("change")
     )
     changes = counted.select("url", F.inline(F.array(added, taken_back)))
-    totals = in_order(changes, ["url"], ["window_end_ms", "seq"]).with_running_sum("view_count", "change")
-    return totals.rows.where(F.col("seq").isNotNull()).select("seq", "window_end_ms", "url", "view_count")
+    urls = in_order(changes, ["url"], ["window_end_ms", "seq"], sized_like=late)
+    totals = urls.with_running_sum("view_count", "change").rows
+    return totals.where(F.col("seq").isNotNull()).select("seq", "window_end_ms", "url", "view_count")
 
 
 @command

@@ -13,6 +13,7 @@ from footfall.operators.arrival import with_stream_clock
 from footfall.operators.windows import Windows, event_spans
 from footfall.plans.events import read_events, read_requests, with_known
 from footfall.plans.trending.items import ITEM_WINDOWS
+from footfall.storage.scratch import materialize
 
 DELAY_PERMILLES = (500, 900, 990, 999)
 
@@ -20,6 +21,11 @@ DELAY_PERMILLES = (500, 900, 990, 999)
 QUANTILE_ACCURACY = 5000
 
 
+def clocked_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """``seq``, ``ts_s``, the stream's ``clock_s`` and the given columns. Raw lines are parsed only once."""
+    return with_stream_clock(materialize(requests.select("seq", "ts_s", *columns)))
+
+
 def find_out_of_order(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> DataFrame:
     """The events that are older than one that came before, and how many of their windows had ended by then."""
     clocked = with_stream_clock(with_known(events, "ts_s").select("seq", "ts_s"))
@@ -31,7 +37,7 @@ def find_out_of_order(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> Dat
 
 def estimate_delay_quantiles(requests: DataFrame, permilles: Sequence[int] = DELAY_PERMILLES) -> DataFrame:
     """Quantiles, per hour, of how far requests lag behind the stream's clock, from a sketch of bounded size."""
-    clocked = with_stream_clock(requests.select("seq", "ts_s"))
+    clocked = clocked_requests(requests)
     shares = [permille / 1000 for permille in permilles]
     delays = F.percentile_approx(F.col("clock_s") - F.col("ts_s"), shares, QUANTILE_ACCURACY)
     hourly = clocked.groupBy(window_end_ms("ts_s")).agg(F.count("*").alias("requests"), delays.alias("delay_s"))

@@ -77,17 +77,17 @@ def first_views_per_bit(viewed: DataFrame, visitor_hash: VisitorHash) -> DataFra
 
 def number_views(viewed: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Give each view the ``uv`` that its hour had reached, from the ``visitors`` that arrived at each ``seq``."""
-    timeline = arrivals.select("window_end_ms", "seq", "visitors", F.lit(False).alias("is_view")).union(
-        viewed.select(window_end_ms("ts_s"), "seq", F.lit(0), F.lit(True))
-    )
-    counted = in_order(timeline, ["window_end_ms"], ["seq", "is_view"]).with_running_sum("uv", "visitors")
-    return counted.rows.where("is_view").select("seq", "window_end_ms", "uv")
+    viewed = viewed.select(window_end_ms("ts_s"), "seq", F.lit(0).alias("visitors"), F.lit(True).alias("is_view"))
+    timeline = viewed.union(arrivals.select("window_end_ms", "seq", "visitors", F.lit(False)))
+    hours = in_order(timeline, ["window_end_ms"], ["seq", "is_view"], sized_like=viewed)
+    return hours.with_running_sum("uv", "visitors").rows.where("is_view").select("seq", "window_end_ms", "uv")
 
 
 def count_running_visitors(events: DataFrame, visitor_hash: VisitorHash = VisitorHash()) -> DataFrame:
     """For every view, the bits set in its hour's bitmap once it had arrived."""
     viewed = views(events, "user_id", "ts_s")
-    return number_views(viewed, first_views_per_bit(viewed, visitor_hash).withColumn("visitors", F.lit(1)))
+    arrivals = materialize(first_views_per_bit(viewed, visitor_hash).drop("bit"))
+    return number_views(viewed, arrivals.withColumn("visitors", F.lit(1)))
 
 
 @command

@@ -37,7 +37,7 @@ def roll_up_categories(events: DataFrame, categories: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("visitors"),
         )
     )
-    sizes = above.groupBy("ancestor").agg(F.count("*").alias("subtree_size"))
+    sizes = above.rows.groupBy("ancestor").agg(F.count("*").alias("subtree_size"))
     return sizes.join(traffic, "ancestor", "left").fillna(0).withColumnRenamed("ancestor", "category_id")
 
 

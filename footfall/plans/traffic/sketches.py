@@ -90,15 +90,16 @@ def estimate_audience_overlap(events: DataFrame) -> DataFrame:
     number of categories, and nothing grows with the categories that one user has seen.
     """
     sketch = F.theta_sketch_agg("user_id", AUDIENCE_SKETCH_LOG2).alias("sketch")
-    audiences = views(events, "user_id", "category_id").groupBy("category_id").agg(sketch)
+    audiences = materialize(views(events, "user_id", "category_id").groupBy("category_id").agg(sketch))
+    audiences = audiences.withColumn("users", F.theta_sketch_estimate("sketch"))
     numbered = store(in_order(audiences, [], ["category_id"]).with_running_sum("number", F.lit(1)).rows)
     pairs = with_each_up_to(numbered.rows.selectExpr("number as b", "number - 1 as last_a"), "a", "last_a")
     for side in ("a", "b"):
-        names = {"number": side, "category_id": f"category_{side}", "sketch": f"sketch_{side}"}
-        pairs = lookup(pairs, numbered.renamed(names), [side])
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", AUDIENCE_SKETCH_LOG2 + 1))
-    return pairs.select("category_a", "category_b", F.least(both / either, F.lit(1.0)).alias("overlap"))
+        names = {"category_id": f"category_{side}", "sketch": f"sketch_{side}", "users": f"users_{side}"}
+        pairs = lookup(pairs, numbered.renamed({"number": side, **names}), [side])
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "users_a", "users_b")
+    overlap = F.expr("shared / (users_a + users_b - shared)").alias("overlap")
+    return pairs.withColumn("shared", shared).select("category_a", "category_b", overlap)
 
 
 @command

@@ -22,3 +22,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")

@@ -30,4 +30,7 @@ BROADCAST_BYTES = Setting("spark.footfall.broadcastBytes", 16 * MIB)
 # How much of a stored table each core takes per micro-batch when the table is replayed as a stream.
 REPLAY_BYTES_PER_CORE = Setting("spark.footfall.replayBytesPerCore", 64 * MIB)
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+def task_count(spark: SparkSession) -> int:
+    """How many ways to split work: the session's shuffle partitions, or one per core if it has not set them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

@@ -7,6 +7,7 @@ batches are compacted into one folder, every 256 into one again, and so on, whic
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -29,7 +30,7 @@ class KeyedTable:
         self._written: set[str] = set()
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace rows, as the given batch or the next one. Repeating a batch changes nothing."""
+        """Insert or replace rows, one per key, as the given batch or the next. Repeating a batch changes nothing."""
         if batch_id is None:
             batch_id = max((_batches(name).stop for name in self._current()), default=0)
         self._compact(batch_id)
@@ -58,7 +59,7 @@ class KeyedTable:
         current, reached = [], 0
         for name in sorted(self.location.names(), key=lambda name: (_batches(name).start, -len(_batches(name)))):
             batches = _batches(name)
-            wanted = batches.start >= reached and (before is None or batches.stop <= before)
+            wanted = batches and batches.start >= reached and (before is None or batches.stop <= before)
             if wanted and (self.location / name / "_SUCCESS").exists():
                 current.append(name)
                 reached = batches.stop
@@ -87,5 +88,6 @@ class KeyedTable:
 
 
 def _batches(folder_name: str) -> range:
-    start, stop, _ = folder_name.split("-")
-    return range(int(start), int(stop))
+    """The batches that a folder holds; none if it is not one of the table's."""
+    match = re.fullmatch(r"(\d+)-(\d+)-\w+", folder_name)
+    return range(int(match[1]), int(match[2])) if match else range(0)

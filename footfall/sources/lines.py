@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import parse_log_time
-from footfall.functions.text import strip_padding, whole_number
+from footfall.functions.text import log_time, strip_padding, whole_number
 
-# 9999-12-31 23:59:59 UTC.
-LAST_EPOCH_SECOND = 253_402_300_799
+# From 1970-01-01 00:00:00 to 9999-12-31 23:59:59 UTC.
+EPOCH_SECONDS = (0, 253_402_300_799)
 
 # The name under which a stream reports its ``lines`` and ``skipped`` counts with its progress.
 LINE_COUNTS = "line_counts"
@@ -21,13 +19,29 @@ LINE_COUNTS = "line_counts"
 
 @dataclass(frozen=True)
 class Field:
-    """A column taken from one position of a line. ``convert`` gives null for text that it refuses."""
+    """A column taken from one position of a line: any text, or a number within optional ``bounds``.
+
+    A number is written in digits, unless ``convert`` reads it from some other form.
+    """
 
     name: str
     position: int
     data_type: str = "string"
+    bounds: tuple[int, int] | None = None
     convert: Callable[[Column], Column] | None = None
 
+    def value(self, tokens: Column, padded: bool) -> Column:
+        """The field of a split line; null if it is missing or cannot be read."""
+        token = F.get(tokens, self.position)
+        if self.data_type == "string":
+            return strip_padding(token) if padded else token
+        return self.convert(token) if self.convert else whole_number(token, self.data_type, padded=padded)
+
+    def is_invalid(self) -> Column:
+        """Whether the field's column is null or out of bounds."""
+        column = F.col(self.name)
+        return column.isNull() | ~column.between(*self.bounds) if self.bounds else column.isNull()
+
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -51,15 +65,19 @@ class LineFormat:
         """
         width = max(field.position for field in self.fields) + 1
         text = F.rtrim("line") if self.padded else F.col("line")
-        split = _evaluate_once(lines, _tokens=F.split(text, self.separator, width + 1))
-        typed = _evaluate_once(split, **{field.name: self._value(field) for field in self.fields})
+        values = {field.name: field.value(F.col("_tokens"), self.padded) for field in self.fields}
+        numbers = [field for field in self.fields if field.data_type != "string"]
         reason = F.when(F.size("_tokens") < width, "too_few_fields")
-        for field in self.fields:
-            reason = reason.when(F.col(field.name).isNull(), self.bad_value_reason)
+        for field in numbers:
+            reason = reason.when(field.is_invalid(), self.bad_value_reason)
         if strict:
             message = F.format_string(f"invalid {self.name} line (%s): %s", reason, "line")
             reason = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(reason)
-        return _evaluate_once(typed, reason=reason).drop("_tokens")
+
+        split = _evaluate_once(lines, _tokens=F.split(text, self.separator, width + 1))
+        typed = _evaluate_once(split, **{field.name: values.pop(field.name) for field in numbers})
+        checked = _evaluate_once(typed, reason=reason).withColumns(values)
+        return checked.select(*lines.columns, *[field.name for field in self.fields], "reason")
 
     def parse(self, lines: DataFrame, *, strict: bool = False, counts: Observation | None = None) -> DataFrame:
         """The valid lines, with their fields in place of ``line``.
@@ -69,17 +87,17 @@ class LineFormat:
         checked = self.check(lines, strict=strict)
         observer = LINE_COUNTS if lines.isStreaming else counts
         if observer:
-            checked = checked.observe(observer, F.count("*").alias("lines"), F.count("reason").alias("skipped"))
+            checked = checked.observe(observer, *line_counts())
         return checked.where(F.col("reason").isNull()).drop("line", "reason")
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The invalid lines as they came, each with its ``reason``."""
         return self.check(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
-    def _value(self, field: Field) -> Column:
-        token = F.get("_tokens", field.position)
-        token = strip_padding(token) if self.padded else token
-        return field.convert(token) if field.convert else token
+
+def line_counts() -> list[Column]:
+    """Aggregates over checked lines: the number of ``lines``, and of those to be ``skipped``."""
+    return [F.count("*").alias("lines"), F.count("reason").alias("skipped")]
 
 
 def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -87,22 +105,15 @@ def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def _epoch_seconds(text: Column) -> Column:
-    seconds = whole_number(text)
-    return F.when(seconds.between(0, LAST_EPOCH_SECOND), seconds)
-
-
-_small_number = partial(whole_number, data_type="int")
-
 BEHAVIOR_FORMAT = LineFormat(
     name="behaviour",
     separator=",",
     fields=(
-        Field("user_id", 0, "bigint", whole_number),
-        Field("item_id", 1, "bigint", whole_number),
-        Field("category_id", 2, "int", _small_number),
+        Field("user_id", 0, "bigint"),
+        Field("item_id", 1, "bigint"),
+        Field("category_id", 2, "int"),
         Field("behavior", 3),
-        Field("ts_s", 4, "bigint", _epoch_seconds),
+        Field("ts_s", 4, "bigint", EPOCH_SECONDS),
     ),
     padded=True,
     bad_value_reason="bad_number",
@@ -114,7 +125,7 @@ ACCESS_FORMAT = LineFormat(
     fields=(
         Field("ip", 0),
         Field("user_id", 1),
-        Field("ts_s", 3, "bigint", parse_log_time),
+        Field("ts_s", 3, "bigint", EPOCH_SECONDS, log_time),
         Field("method", 5),
         Field("url", 6),
     ),
@@ -125,11 +136,7 @@ ACCESS_FORMAT = LineFormat(
 MEMBER_FORMAT = LineFormat(
     name="member",
     separator=",",
-    fields=(
-        Field("id", 0, "bigint", whole_number),
-        Field("name", 1),
-        Field("age", 2, "int", _small_number),
-    ),
+    fields=(Field("id", 0, "bigint"), Field("name", 1), Field("age", 2, "int")),
     padded=False,
     bad_value_reason="bad_number",
 )

@@ -9,8 +9,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.lines import LineFormat
-from footfall.storage.scratch import materialize
+from footfall.sources.lines import LineFormat, line_counts
+from footfall.storage.scratch import store_measured
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,10 @@ def summarize_files(
     strict: bool = False,
 ) -> DataFrame:
     """Type the lines of text files, compute ``summarize`` over them now and log how many were skipped."""
-    counts = Observation()
-    summary = materialize(summarize(line_format.parse(read_lines(spark, path), strict=strict, counts=counts)))
-    logger.info("skipped %s of %s %s lines", counts.get["skipped"], counts.get["lines"], line_format.name)
-    return summary
+    lines, observation = read_lines(spark, path), Observation()
+    typed = line_format.parse(lines, strict=strict, counts=observation)
+    summary, (summary_rows,) = store_measured(summarize(typed), F.count("*"))
+    # When a result turns out empty, Spark drops the stages that led to it, and their observations with them.
+    counts = observation.get if summary_rows else line_format.check(lines).agg(*line_counts()).first()
+    logger.info("skipped %s of %s %s lines", counts["skipped"], counts["lines"], line_format.name)
+    return summary.rows

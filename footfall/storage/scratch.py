@@ -6,16 +6,17 @@ of the rows that it holds and has a size that can be measured.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from footfall.session import is_local
 from footfall.storage.files import Location
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
@@ -44,7 +45,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
@@ -78,10 +79,17 @@ def store(rows: DataFrame) -> StoredTable:
     """Compute ``rows`` now and keep them in a scratch folder."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return StoredTable(spark.read.schema(rows.schema).parquet(path), Location(spark, path))
 
 
+def store_measured(rows: DataFrame, *aggregates: Column) -> tuple[StoredTable, list[Any]]:
+    """``store`` the rows, and take some aggregates of them on the way rather than in a second job."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate(aggregates)]
+    return store(rows.observe(observation, *named)), list(observation.get.values())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once. Use it before reading an expensive result several times."""
     return store(rows).rows

@@ -68,7 +68,9 @@ def user_totals_job(spark: SparkSession, path: str | None = None) -> UpsertJob:
 
 
 @command
-def live_app_marketing(spark: SparkSession, source: str, job_path: str, *, until: Until = "stopped") -> DataFrame | None:
+def live_app_marketing(
+    spark: SparkSession, source: str, job_path: str, *, until: Until = "stopped"
+) -> DataFrame | None:
     """Keep app counts per marketing channel current from arriving Parquet files of promotion events."""
     return app_marketing_job(spark, job_path).run(watch_table(spark, source, "promo_events"), until)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.storage.files import Location
+from footfall.storage.scratch import store_measured
 
 # A repeated micro-batch starts from the handover before its own.
 KEPT_HANDOVERS = 2
@@ -41,6 +42,7 @@ class Handover:
         return (None, None) if clock_s is None else (self.spark.read.parquet(folder.path), clock_s)
 
 
-def advance_clock(clock_s: int | None, rows: DataFrame, column: str) -> int | None:
-    """The clock after it has seen the times in ``column``."""
-    return rows.agg(F.greatest(F.max(column), F.lit(clock_s))).first()[0]
+def advance_clock(rows: DataFrame, column: str, clock_s: int | None) -> tuple[DataFrame, int | None]:
+    """Compute the rows once, and return them with the clock after it has seen their times in ``column``."""
+    stored, (clock_s,) = store_measured(rows, F.greatest(F.max(column), F.lit(clock_s)))
+    return stored.rows, clock_s

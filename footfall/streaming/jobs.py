@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.settings import task_count
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sinks.tables import read_batches, write_batch
 from footfall.sources.lines import LINE_COUNTS
@@ -180,7 +181,7 @@ class UpsertJob(MicroBatchJob):
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them."""
     wanted = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": task_count(spark),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,

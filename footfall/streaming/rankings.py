@@ -21,7 +21,6 @@ from footfall.sources.lines import ACCESS_FORMAT
 from footfall.sources.replay import replay_stream, replay_topic
 from footfall.sources.text import watch_lines
 from footfall.sources.topics import BEHAVIOR_TOPIC, StartPosition, behavior_events, open_topic
-from footfall.storage.scratch import materialize
 from footfall.streaming.handover import Handover, advance_clock
 from footfall.streaming.jobs import MicroBatchJob, Until
 
@@ -70,10 +69,8 @@ class LiveRanking(MicroBatchJob):
         if carried is not None:
             unpublished = ending_after(spans, self.windows, F.lit(clock_s) - self.lateness.total_s)
             spans = unpublished.unionByName(carried)
-        spans = materialize(
-            spans.groupBy(*span).agg(F.sum("view_count").alias("view_count"), F.max("ts_s").alias("ts_s"))
-        )
-        clock_s = advance_clock(clock_s, spans, "ts_s")
+        spans = spans.groupBy(*span).agg(F.sum("view_count").alias("view_count"), F.max("ts_s").alias("ts_s"))
+        spans, clock_s = advance_clock(spans, "ts_s", clock_s)
         closed_to = F.lit(clock_s).cast("bigint") - self.lateness.total_s
         counted = spans.where(F.col(self.key).isNotNull())
         self._publish(ending_by(counted, self.windows, closed_to), batch_id)

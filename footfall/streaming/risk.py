@@ -47,9 +47,8 @@ class OrderStatusJob(UpsertJob):
         self.open_orders = Handover(spark, f"{self.path}/open")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
         waiting, now_s = self.open_orders.before(batch_id)
-        now_s = advance_clock(now_s, changed, "latest_s")
+        changed, now_s = advance_clock(batch, "latest_s", now_s)
         updates = current = changed.drop("latest_s").withColumn("status", self._status(now_s))
         if waiting is not None:
             untouched = waiting.join(changed, "order_id", "left_anti").withColumn("status", self._status(now_s))

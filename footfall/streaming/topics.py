@@ -71,8 +71,8 @@ class ConsumeJob(MicroBatchJob):
 class LandingJob(MicroBatchJob):
     """Lands behaviour records in a typed table by day, each distinct event once, and quarantines the rest.
 
-    A copy may come at any distance, so the table itself is the memory: a micro-batch appends the events that
-    its days do not hold yet. That also makes a repeated micro-batch harmless.
+    A copy may come at any distance, so the table itself is the memory: a micro-batch is compared with the
+    stored events of the same seconds and appends the new ones. That also makes a repeated micro-batch harmless.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -90,7 +90,8 @@ class LandingJob(MicroBatchJob):
         events = valid.distinct()
         if Location(self.spark, self.result_path).exists():
             stored = self.spark.read.schema(events.schema).parquet(self.result_path)
-            events = events.join(sharing_values(stored, valid, "day_utc"), fields, "left_anti")
+            same_days = sharing_values(stored, valid, "day_utc")
+            events = events.join(sharing_values(same_days, valid, "ts_s"), fields, "left_anti")
         events.write.mode("append").partitionBy("day_utc").parquet(self.result_path)
 
     def result(self) -> DataFrame:

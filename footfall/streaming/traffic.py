@@ -53,11 +53,11 @@ class SessionsJob(WindowJob):
         self.gap_s = gap_s
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Times are whole seconds. The fractions keep a record in the clock's own second from counting as
-        # late, and a gap of exactly ``gap_s`` from ending a visit.
+        # Times are whole seconds. The fractions keep a record in the watermark's own second from counting
+        # as late, and a gap of exactly ``gap_s`` from ending a visit.
         events = (
             behavior_events(stream)
-            .withColumn("event_time", F.timestamp_seconds("ts_s"))
+            .withColumn("event_time", F.timestamp_millis(F.col("ts_s") * 1000 + 250))
             .withWatermark("event_time", "250 milliseconds")
         )
         # This drops records behind the watermark, which would open a second visit beside a published one.

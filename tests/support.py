@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import inspect
+import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.cli import all_commands
 from footfall.definitions import definition
-from footfall.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from footfall.sources.tables import SCHEMAS, table_path
+from footfall.settings import BROADCAST_BYTES, HOT_KEY_ROWS, REPLAY_BYTES_PER_CORE
+from footfall.sources.tables import SCHEMAS, table_path, watch_table
+from footfall.streaming.jobs import MicroBatchJob, StreamJob
 
 # Midnight UTC on 2024-03-01.
 T0 = 1_709_251_200
@@ -23,6 +28,15 @@ T0 = 1_709_251_200
 # Settings under which even a few rows take the plans meant for hot keys and large lookup tables.
 LARGE_SCALE_PLANS = {HOT_KEY_ROWS.key: 2, BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
 DUCKDB_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean"}
 
 
@@ -30,11 +44,6 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def table_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The commands that run on a folder of stored tables."""
-    return {name: job for name, job in all_commands().items() if "data_dir" in inspect.signature(job).parameters}
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -50,6 +59,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def in_deliveries(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> AbstractContextManager[None]:
+    """Make a replay of this table arrive in several deliveries, with a restart of the job after each."""
+    per_core = os.path.getsize(table_path(data_dir, name)) / spark.sparkContext.defaultParallelism
+    return settings(spark, {REPLAY_BYTES_PER_CORE.key: math.ceil(per_core / deliveries)})
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows under the schema of a stored table."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])
@@ -60,18 +75,67 @@ def numbered(spark: SparkSession, name: str, rows: Iterable[Sequence], first_seq
     return table(spark, name, [(seq, *row) for seq, row in enumerate(rows, first_seq)])
 
 
-def in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def write_table(file: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Write rows to a Parquet file under the schema of a stored table."""
+    columns = [column.split() for column in SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, ARROW_TYPES[data_type]) for column, data_type in columns])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), file)
+
+
+class Feed:
+    """A folder in which a test lets files arrive, one per step, numbering their rows as it goes."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        self.spark = spark
+        self.folder = folder
+        self.files = count()
+        self.seq = count(1)
+
+    def deliver(self, name: str, rows: Iterable[Sequence]) -> DataFrame:
+        hidden = self.folder / "_arriving"
+        write_table(hidden, name, rows)
+        hidden.rename(self.folder / f"{next(self.files)}.parquet")
+        return watch_table(self.spark, str(self.folder), name)
+
+    def deliver_records(self, *values: str | None) -> DataFrame:
+        now = datetime.now(timezone.utc)
+        return self.deliver("behavior_topic", [("behavior", 0, next(self.seq), now, None, value) for value in values])
+
+    def rows(self, job: StreamJob, name: str, *rows: Sequence) -> list[tuple]:
+        """Let the job process more rows, given without their ``seq``, and return all that it has published."""
+        job.catch_up(self.deliver(name, [(next(self.seq), *row) for row in rows]))
+        return rows_of(job.result())
+
+    def records(self, job: StreamJob, *values: str | None) -> list[tuple]:
+        """The same for the values of topic records."""
+        job.catch_up(self.deliver_records(*values))
+        return rows_of(job.result())
+
+
+def crash_after_writing(job: MicroBatchJob, stream: DataFrame) -> None:
+    """Run the job until it has written its next micro-batch, and fail before Spark records that."""
+    write = job.write
+
+    def write_and_fail(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        raise RuntimeError("planned crash")
+
+    with mock.patch.object(job, "write", write_and_fail), pytest.raises(Exception, match="planned crash"):
+        job.catch_up(stream)
+
+
+def sorted_rows(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, in which floats decide last."""
 
     def key(row: tuple) -> list:
         ranked = sorted(row, key=lambda value: isinstance(value, float))
-        return [(str(type(value)), value or 0) if value != "" else (str(str), "") for value in ranked]
+        return [(value is not None, value) for value in ranked]
 
     return sorted(map(tuple, rows), key=key)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
-    return in_order(result.collect())
+    return sorted_rows(result.collect())
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -85,7 +149,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    actual, expected = in_order(actual), in_order(expected)
+    actual, expected = sorted_rows(actual), sorted_rows(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
@@ -93,10 +157,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
             assert got == close
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """Columns, types and rows are those of the SQL statement for ``name``."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """Columns, types and rows are those of the SQL statement for ``name``. Returns the number of rows."""
     with duck(data_dir) as connection:
         expected = connection.sql(definition(name))
         types = [DUCKDB_TYPES[str(data_type)] for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ WORD_BITS = 1 << WORD_BITS_LOG2
 BITMAP_BITS = 1 << 29
 BITMAP_MULTIPLIER = 61
 
-# The longest 64-bit id, sign included, and the largest bitmap for which its hash fits into 64 bits.
-ID_CHARACTERS = 20
+# The most digits in a 64-bit id, and the largest bitmap for which its hash fits into 64 bits.
+ID_DIGITS = 19
 MOST_BITS = 1 << 52
 
 
@@ -34,16 +35,18 @@ class VisitorHash:
             raise ValueError(f"the bitmap size must be a power of two up to 2^52, not {self.bits}")
 
     def offset(self, user_id: Column | str) -> Column:
-        """The user's bit: the id's characters read as the digits of a number in base ``multiplier``.
+        """The user's bit: the character codes of the id, read as a number in base ``multiplier``.
 
-        The sum is written out term by term because that is compiled, whereas a fold would be interpreted.
+        A fold over the characters would be interpreted and several times slower. The same number is reached by
+        arithmetic: that of an equally long id of all zeros, plus what each digit and the sign differ from "0".
         """
-        backwards = F.reverse(as_column(user_id).cast("string"))
-        terms = (
-            F.ascii(F.substring(backwards, place + 1, 1)).cast("bigint") * pow(self.multiplier, place, self.bits)
-            for place in range(ID_CHARACTERS)
-        )
-        return sum(terms) % self.bits
+        user_id = as_column(user_id)
+        places = [pow(self.multiplier, place, self.bits) for place in range(ID_DIGITS + 1)]
+        length = F.length(user_id.cast("string"))
+        zeros = F.element_at(F.lit([ord("0") * total for total in accumulate(places)]), length)
+        digits = sum(F.call_function("div", user_id, F.lit(10**n)) % 10 * places[n] for n in range(ID_DIGITS))
+        sign = F.element_at(F.lit([(ord("-") - ord("0")) * place for place in places]), length)
+        return (F.abs(digits) + zeros + F.when(user_id < 0, sign).otherwise(0)) % self.bits
 
 
 def word_index(position: Column | str) -> Column:

@@ -19,8 +19,8 @@ from footfall.storage.scratch import materialize, scratch_folder
 CLICK_WITHIN_S = 10 * MINUTE_S
 FACTORS = ("page_url", "ad_id", "channel")
 
-# Amounts to expecting effects of about half a unit of log-odds.
-SHRINKAGE = 4.0
+# Each page, ad and channel is treated as if it also had this many shows without any effect.
+NEUTRAL_SHOWS = 40.0
 
 
 def label_shows(promo_events: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def predict_clicks(promo_events: DataFrame, model_path: str, cut_s: int) -> Data
     shows = materialize(label_shows(promo_events))
     settled = shows.where(F.col("ts_s") < cut_s - CLICK_WITHIN_S)
     base = smoothed_log_odds(*settled.agg(F.count_if("clicked"), F.count("*")).first())
-    EffectsModel.fit(settled, FACTORS, "clicked", model_path, base=base, shrinkage=SHRINKAGE, logistic=True)
+    EffectsModel.fit(settled, FACTORS, "clicked", model_path, base=base, shrinkage=NEUTRAL_SHOWS, logistic=True)
 
     predicted = EffectsModel.load(spark, model_path).predict(shows.where(F.col("ts_s") >= cut_s))
     scored = materialize(predicted.select("seq", "clicked", F.col("predicted").alias("probability")))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.models.logistic import sigmoid
+from footfall.models.logistic import log_odds, sigmoid
 from footfall.operators.joins import lookup
 from footfall.plans.events import with_known
 from footfall.sinks.tables import replace_table
@@ -40,18 +40,18 @@ class EffectsModel:
         shrinkage: float,
         logistic: bool = False,
     ) -> EffectsModel:
-        """Learn and save the factors in turn, each by a Newton step on what the earlier ones leave unexplained.
+        """Learn and save the factors in turn. An id's effect closes the gap that the earlier factors leave.
 
-        ``shrinkage`` pulls the effects of rarely seen ids towards zero.
+        Each id is treated as if it had ``shrinkage`` more examples without any gap, which keeps the effects of
+        rarely seen ids small.
         """
         model = cls(path, base, [], logistic)
-        predicted = F.col("predicted")
-        residual = F.col(label).cast("double") - predicted
-        weight = predicted * (1 - predicted) if logistic else F.lit(1.0)
+        expected = F.avg("predicted")
+        observed = (F.sum(F.col(label).cast("double")) + shrinkage * expected) / (F.count("*") + shrinkage)
+        effect = log_odds(observed) - log_odds(expected) if logistic else observed - expected
         for factor in factors:
-            effects = model.predict(with_known(examples, factor)).groupBy(factor)
-            effect = F.sum(residual) / (F.sum(weight) + shrinkage)
-            replace_table(effects.agg(effect.alias(f"{factor}_effect")), f"{path}/{factor}")
+            effects = model.predict(with_known(examples, factor)).groupBy(factor).agg(effect.alias(f"{factor}_effect"))
+            replace_table(effects, f"{path}/{factor}")
             model = replace(model, factors=[*model.factors, factor])
         description = {"base": base, "factors": model.factors, "logistic": logistic}
         Location(examples.sparkSession, f"{path}/model.json").write_json(description)

@@ -32,14 +32,19 @@ def forecast_views(events: DataFrame, model_path: str, cut_s: int, horizon_hours
     viewed = views(events, "category_id", "ts_s").withColumn("hour", floor_div(F.col("ts_s") - cut_s, HOUR_S))
     hourly = materialize(viewed.groupBy("category_id", "hour").agg(F.count("*").alias("pv")))
     site = dict(hourly.where(hour.between(-HISTORY_HOURS, -1)).groupBy("hour").sum("pv").collect())
+    usual = _usual_views(site)
 
-    recent, last_week = (F.when(hour >= -hours, F.col("pv")).otherwise(0) for hours in (HISTORY_HOURS, WEEK_HOURS))
+    # Views in a rush are scaled down to twice the hour's usual, so that one rush cannot decide the shares.
+    weights = {past: min(1.0, 2 * (usual[past % DAY_HOURS] + 1) / pv) for past, pv in site.items()}
+    weight = F.get(F.lit([weights.get(past, 0.0) for past in range(-HISTORY_HOURS, 0)]), hour + HISTORY_HOURS)
+    site_total = sum(pv * weights[past] for past, pv in site.items()) or 1
     categories = hourly.where(hour < 0).groupBy("category_id").agg(
-        (F.sum(recent) / max(sum(site.values()), 1)).alias("share"), (F.sum(last_week) / WEEK_HOURS).alias("flat")
+        (F.sum(F.col("pv") * F.coalesce(weight, F.lit(0))) / site_total).alias("share"),
+        (F.sum(F.when(hour >= -WEEK_HOURS, F.col("pv")).otherwise(0)) / WEEK_HOURS).alias("flat"),
     )
     scored = (
         with_each(categories, "hour", range(horizon_hours))
-        .withColumn("forecast", F.col("share") * F.get(F.lit(_site_rhythm(site, horizon_hours)), hour))
+        .withColumn("forecast", F.col("share") * F.get(F.lit(_site_forecast(site, usual, horizon_hours)), hour))
         .join(hourly, ["category_id", "hour"], "left")
         .fillna({"pv": 0})
     )
@@ -52,15 +57,19 @@ def forecast_views(events: DataFrame, model_path: str, cut_s: int, horizon_hours
     return scored.select("category_id", end_ms.alias("window_end_ms"), "pv", "forecast")
 
 
-def _site_rhythm(site: Mapping[int, int], horizon_hours: int) -> list[float]:
-    """The site's expected views in the coming hours, from its views in the (negative) hours before.
+def _history(site: Mapping[int, int]) -> list[tuple[int, int]]:
+    """The site's views in every hour from its first to the cut. Hours before the cut are negative."""
+    return [(hour, site.get(hour, 0)) for hour in range(min(site, default=0), 0)]
 
-    An hour gets the usual views of its time of day, scaled by how its weekday compares with the usual.
-    Medians keep an outage or a one-off rush out of both.
-    """
-    history = [(hour, site.get(hour, 0)) for hour in range(min(site, default=0), 0)]
-    usual = [median([pv for hour, pv in history if hour % DAY_HOURS == h] or [0]) for h in range(DAY_HOURS)]
-    ratios = [(hour, pv / usual[hour % DAY_HOURS]) for hour, pv in history if usual[hour % DAY_HOURS]]
+
+def _usual_views(site: Mapping[int, int]) -> list[float]:
+    """The site's views at each time of day. Medians keep an outage or a rush out of them."""
+    return [median([pv for hour, pv in _history(site) if hour % DAY_HOURS == h] or [0]) for h in range(DAY_HOURS)]
+
+
+def _site_forecast(site: Mapping[int, int], usual: list[float], horizon_hours: int) -> list[float]:
+    """The usual views of each coming hour, scaled by how its weekday has compared with the usual."""
+    ratios = [(hour, pv / usual[hour % DAY_HOURS]) for hour, pv in _history(site) if usual[hour % DAY_HOURS]]
     weekday = [median([ratio for hour, ratio in ratios if hour // DAY_HOURS % 7 == d] or [1]) for d in range(7)]
     return [float(usual[hour % DAY_HOURS] * weekday[hour // DAY_HOURS % 7]) for hour in range(horizon_hours)]
 

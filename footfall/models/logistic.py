@@ -15,9 +15,14 @@ from footfall.storage.files import Location
 from footfall.storage.scratch import store_measured
 
 
-def sigmoid(log_odds: Column) -> Column:
+def sigmoid(value: Column) -> Column:
     """The probability that has these log-odds."""
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 / (1 + F.exp(-value))
+
+
+def log_odds(probability: Column) -> Column:
+    """The inverse of ``sigmoid``; null for 0 and 1."""
+    return F.log(probability) - F.log1p(-probability)
 
 
 def smoothed_log_odds(positives: int, rows: int) -> float:

@@ -11,13 +11,15 @@ from footfall.commands import command
 from footfall.functions.behaviors import BEHAVIORS, is_behavior
 from footfall.plans.events import read_events, with_known
 from footfall.sinks.tables import replace_table
-from footfall.storage.scratch import materialize, scratch_folder
+from footfall.storage.scratch import materialize, scratch_folder, store_measured
+
+Centre = list[float]
 
 SHARES = tuple(f"{behavior}_share" for behavior in BEHAVIORS)
 SEGMENTS = 4
 
-# K-means can settle in a poor optimum, so the best of several starts is kept.
-STARTS = 3
+# K-means can settle in a poor optimum, so the better of two starts is kept.
+STARTS = 2
 
 
 def segment_users(events: DataFrame, model_path: str, k: int = SEGMENTS) -> DataFrame:
@@ -31,21 +33,34 @@ def segment_users(events: DataFrame, model_path: str, k: int = SEGMENTS) -> Data
     return segmented
 
 
-def _learn_centres(users: DataFrame, k: int) -> list[list[float]]:
+def _learn_centres(users: DataFrame, k: int) -> list[Centre]:
     """Many users have the same mix, so each distinct mix is clustered once, weighted by its users."""
-    mixes = materialize(users.groupBy(*SHARES).count())
-    if mixes.count() <= k:
-        return sorted(list(mix) for mix in mixes.select(*SHARES).collect())
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mixes)
+    mixes, (mix_count,) = store_measured(users.groupBy(*SHARES).count(), F.count("*"))
+    if mix_count <= k:
+        return sorted(list(mix) for mix in mixes.rows.select(*SHARES).collect())
+    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mixes.rows)
     fits = [KMeans(k=k, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points) for seed in range(STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return sorted(fill_segments(mixes.rows, [centre.tolist() for centre in best.clusterCenters()], k))
+
+
+def fill_segments(mixes: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
+    """Make ``k`` segments out of at least as many mixes, by centring each empty one on the worst-served mix."""
+    while True:
+        outlier = F.max(F.struct(F.array_min(_distances(centres)), *SHARES))
+        outliers = dict(mixes.groupBy(_nearest(centres)).agg(outlier).collect())
+        if len(outliers) == k:
+            return centres
+        _, *furthest = max(outliers.values())
+        centres = [*(centres[segment] for segment in sorted(outliers)), furthest]
+
+
+def _distances(centres: list[Centre]) -> Column:
+    return F.array(*[sum((F.col(s) - value) ** 2 for s, value in zip(SHARES, centre)) for centre in centres])
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    if not centres:
-        return F.lit(0)
-    distances = F.array(*[sum((F.col(s) - value) ** 2 for s, value in zip(SHARES, centre)) for centre in centres])
+def _nearest(centres: list[Centre]) -> Column:
+    distances = _distances(centres).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

@@ -26,7 +26,7 @@ def top_companions(members: DataFrame, n: int, *, tile_items: int = TILE_ITEMS)
     ``members`` holds each (``basket``, ``item``) once and is read several times. The result has ``item``,
     ``rank``, ``companion`` and ``shared``; ties go to the smaller companion.
     """
-    large = materialize(members.groupBy("basket").count().where(F.col("count") > tile_items))
+    large = members.groupBy("basket").count().where(F.col("count") > tile_items)
     giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(WORD_BITS)]
     if giants:
         is_giant = F.col("basket").isin(giants)

@@ -6,11 +6,15 @@ counted in the next ones, and on time for the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
+from footfall.functions.clock import floor_div
 from footfall.operators.arrival import Lateness
+from footfall.operators.joins import with_each
 from footfall.operators.ordered import in_order
 from footfall.operators.windows import (
     Windows,
@@ -27,6 +31,7 @@ from footfall.plans.trending.urls import TOP_URLS, URL_WINDOWS
 from footfall.storage.scratch import materialize
 
 ACCESS_LATENESS = Lateness(disorder_s=1, allowed_s=60)
+CANDIDATE_ALLOWANCES_S = (0, 10, 30, 60, 120, 300, 900, 3600)
 
 
 def audit_lateness(
@@ -51,6 +56,31 @@ def audit_lateness(
     )
 
 
+def compare_allowances(
+    requests: DataFrame,
+    windows: Windows = URL_WINDOWS,
+    allowances_s: Sequence[int] = CANDIDATE_ALLOWANCES_S,
+    disorder_s: int = ACCESS_LATENESS.disorder_s,
+) -> DataFrame:
+    """For each allowed lateness, the requests that would miss some or all of their windows, and the counts lost."""
+    spans = event_spans(clocked_requests(requests), windows)
+    shapes = spans.groupBy(
+        (F.col("clock_s") - F.col("first_end") - disorder_s).alias("overdue_s"),
+        (floor_div(F.col("last_end") - F.col("first_end"), windows.slide_s) + 1).alias("windows"),
+    ).count()
+    closed = floor_div(F.col("overdue_s") - F.col("allowed_s"), windows.slide_s) + 1
+    missed, count = F.least(F.greatest(closed, F.lit(0)), "windows"), F.col("count")
+    return (
+        with_each(shapes, "allowed_s", allowances_s)
+        .groupBy("allowed_s")
+        .agg(
+            F.sum(F.when(missed > 0, count).otherwise(0)).alias("requests_affected"),
+            F.sum(F.when(missed == F.col("windows"), count).otherwise(0)).alias("requests_lost"),
+            (F.sum(missed * count) / F.sum(F.col("windows") * count)).alias("share_of_counts_lost"),
+        )
+    )
+
+
 def replay_url_ranking(
     requests: DataFrame, windows: Windows = URL_WINDOWS, lateness: Lateness = ACCESS_LATENESS, n: int = TOP_URLS
 ) -> DataFrame:
@@ -96,6 +126,12 @@ def access_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lateness(read_requests(spark, data_dir))
 
 
+@command
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the live URL ranking would lose with each of several allowances for lateness."""
+    return compare_allowances(read_requests(spark, data_dir))
+
+
 @command
 def hot_urls_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the final URL rankings that a live job with strict lateness would have shown."""

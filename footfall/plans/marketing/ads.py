@@ -12,6 +12,8 @@ from footfall.operators.temporal import with_latest_event
 from footfall.plans.events import with_known
 from footfall.sources.tables import read_table
 
+UNKNOWN_CHANNEL = "(unknown)"
+
 
 def attribute_installs(promo_events: DataFrame, within_s: int = DAY_S) -> DataFrame:
     """Every install with its user's last click in the ``within_s`` up to it, or with nulls if there is none."""
@@ -27,6 +29,20 @@ def attribute_installs(promo_events: DataFrame, within_s: int = DAY_S) -> DataFr
     )
 
 
+def convert_channels(promo_events: DataFrame, within_s: int = DAY_S) -> DataFrame:
+    """Each channel's shows and clicks, the installs that its clicks earned, and the rates between them."""
+    credited = with_known(attribute_installs(promo_events, within_s), "click_seq")
+    ads = promo_events.where(is_behavior("show", "click")).select("channel", "behavior")
+    return (
+        ads.union(credited.select("channel", F.lit("install")))
+        .fillna({"channel": UNKNOWN_CHANNEL})
+        .groupBy("channel")
+        .agg(*[F.count_if(is_behavior(code)).alias(f"{code}s") for code in ("show", "click", "install")])
+        .withColumn("click_rate", F.try_divide("clicks", "shows"))
+        .withColumn("install_rate", F.try_divide("installs", "clicks"))
+    )
+
+
 def find_click_abuse(promo_events: DataFrame, daily_limit: int = 20) -> DataFrame:
     """The days on which a user clicked one ad more than ``daily_limit`` times, and when the limit was passed.
 
@@ -57,6 +73,12 @@ def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_installs(read_table(spark, data_dir, "promo_events"))
 
 
+@command
+def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the marketing channels by how shows turn into clicks and clicks into installs."""
+    return convert_channels(read_table(spark, data_dir, "promo_events"))
+
+
 @command
 def ad_click_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """List users who click one ad more than twenty times in a day, and the clicks not to bill."""

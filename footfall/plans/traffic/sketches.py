@@ -38,7 +38,9 @@ def estimate_category_visitors(sketches: DataFrame) -> DataFrame:
     """Each category's visitors per day and over ``all`` days, from the daily sketches alone."""
     daily = sketches.select("category_id", day_text("day").alias("period_utc"), "pv", "sketch")
     overall = sketches.groupBy("category_id").agg(F.lit("all"), F.sum("pv"), F.hll_union_agg("sketch"))
-    return daily.union(overall).withColumn("uv_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
+    # A sketch that was never merged estimates from the order of its rows; a merged one only from the users.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return daily.union(overall).withColumn("uv_estimate", estimate).drop("sketch")
 
 
 def estimate_heavy_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:

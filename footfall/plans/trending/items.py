@@ -121,7 +121,7 @@ def hot_items_from_files(
     """Rank the most viewed items in behaviour text files, and write or print one report per window."""
     rank = partial(rank_items, windows=Windows(window_s, slide_s), n=top)
     ranking = summarize_files(spark, input_path, BEHAVIOR_FORMAT, rank, strict=strict)
-    publish_reports(render_reports(ranking, "item_id", ITEM_REPORT), report_path)
+    publish_reports(ranking, "item_id", ITEM_REPORT, report_path)
     return ranking
 
 

@@ -55,7 +55,7 @@ def hot_urls_from_files(
     """Rank the most requested URLs in access log files, and write or print one report per window."""
     rank = partial(rank_urls, windows=Windows(window_s, slide_s), n=top)
     ranking = summarize_files(spark, input_path, ACCESS_FORMAT, rank, strict=strict)
-    publish_reports(render_reports(ranking, "url", URL_REPORT), report_path)
+    publish_reports(ranking, "url", URL_REPORT, report_path)
     return ranking
 
 

@@ -31,6 +31,11 @@ BROADCAST_BYTES = Setting("spark.footfall.broadcastBytes", 16 * MIB)
 REPLAY_BYTES_PER_CORE = Setting("spark.footfall.replayBytesPerCore", 64 * MIB)
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much of a stored table one micro-batch of a replay takes."""
+    return REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession) -> int:
     """How many ways to split work: the session's shuffle partitions, or one per core if it has not set them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

@@ -1,17 +1,18 @@
-"""Delivering text reports."""
+"""Delivering rankings as text reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from footfall.operators.reports import ReportStyle, render_reports
 from footfall.sinks.console import print_rows
 from footfall.sinks.text import write_lines
 
 
-def publish_reports(reports: DataFrame, path: str | None) -> None:
-    """Write the reports to text files in time order, replacing earlier ones, or print them without a path."""
-    texts = reports.orderBy("window_end_ms").select("report")
+def publish_reports(ranking: DataFrame, key: str, style: ReportStyle, path: str | None = None) -> None:
+    """Replace the text files at ``path`` with one report per window, in time order. Without a path, print them."""
     if path:
-        write_lines(texts, path)
+        reports = render_reports(ranking.repartitionByRange("window_end_ms"), key, style)
+        write_lines(reports.sortWithinPartitions("window_end_ms").select("report"), path)
     else:
-        print_rows(texts)
+        print_rows(render_reports(ranking, key, style).orderBy("window_end_ms").select("report"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.storage.files import Location
+
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows in place of whatever table was at ``path``, and return them as read back."""
+    Location(rows.sparkSession, path).check_replaceable()
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

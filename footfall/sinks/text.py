@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from footfall.storage.files import Location
+
 
 def write_lines(lines: DataFrame, path: str, *, files: int | None = None) -> int:
     """Replace the folder with a line for each row of a one-column table, and return the number written.
 
     The rows are counted in the writing tasks, where a retried task is counted only once.
     """
+    Location(lines.sparkSession, path).check_replaceable()
     written = Observation()
     spread = lines.repartition(files) if files else lines
     spread.observe(written, F.count("*").alias("rows")).write.mode("overwrite").text(path)

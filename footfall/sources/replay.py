@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_div
-from footfall.settings import REPLAY_BYTES_PER_CORE
+from footfall.settings import MIB, micro_batch_bytes
 from footfall.sources.tables import read_table, table_path, watch_table
+from footfall.sources.text import watch_lines
 from footfall.sources.topics import BEHAVIOR_TOPIC, RECORD_TABLE, of_topic
 from footfall.storage.files import Location
 from footfall.storage.scratch import scratch_folder
@@ -18,6 +19,8 @@ from footfall.storage.scratch import scratch_folder
 # Tables that are not listed here arrived in the order of ``seq``.
 ARRIVAL_ORDER = {RECORD_TABLE: ("appended_at", "msg_offset", "partition_no"), "text_feed": ("received_at", "seq")}
 
+FILE_BYTES = 1024 * MIB
+
 
 def replay_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """Restore the lines of a stored table as text files, and return their folder."""
@@ -32,27 +35,39 @@ def replay_stream(spark: SparkSession, data_dir: str, name: str) -> Iterator[Dat
     Deliveries are sized to the cluster, which keeps a job's state as small as it would be live. A table that
     fits into one delivery is streamed where it lies.
     """
-    cores = spark.sparkContext.defaultParallelism
-    table = Location(spark, table_path(data_dir, name))
-    deliveries = math.ceil(table.size() / (cores * REPLAY_BYTES_PER_CORE.of(spark)))
+    for path in _deliveries(spark, data_dir, name, "parquet"):
+        yield watch_table(spark, path, name)
+
+
+def replay_lines(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """``replay_stream`` for a table of raw lines, which arrive as text files again."""
+    for path in _deliveries(spark, data_dir, name, "text"):
+        yield watch_lines(spark, path)
+
+
+def replay_topic(spark: SparkSession, data_dir: str, topic: str = BEHAVIOR_TOPIC) -> Iterator[DataFrame]:
+    """``replay_stream`` for the stored records of one topic."""
+    for records in replay_stream(spark, data_dir, RECORD_TABLE):
+        yield of_topic(records, topic)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, name: str, file_format: str) -> Iterator[str]:
+    """Yield the same path again and again, each time with more of the table under it."""
+    table, cores = Location(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    deliveries = math.ceil(table.size() / micro_batch_bytes(spark))
     if deliveries <= 1:
-        yield watch_table(spark, table.path, name)
+        yield replay_files(spark, data_dir, name) if file_format == "text" else table.path
         return
 
+    files_each = math.ceil(max(cores, table.size() / FILE_BYTES) / deliveries)
+    rows = read_table(spark, data_dir, name)
+    ranges = rows.repartitionByRange(deliveries * files_each, *ARRIVAL_ORDER.get(name, ("seq",)))
+    delivery = F.format_string("%09d", floor_div(F.spark_partition_id(), files_each)).alias("delivery")
     folder = Location(spark, scratch_folder(spark, name))
     waiting, arrived = folder / "waiting", folder / "arrived"
-    ordered = read_table(spark, data_dir, name).repartitionByRange(
-        deliveries * cores, *ARRIVAL_ORDER.get(name, ("seq",))
-    )
-    delivery = F.format_string("%09d", floor_div(F.col("_range"), cores))
-    ordered = ordered.withColumn("_range", F.spark_partition_id()).withColumn("delivery", delivery)
-    ordered.drop("_range").write.partitionBy("delivery").parquet(waiting.path)
+    columns = ["line"] if file_format == "text" else rows.columns
+    ranges.select(*columns, delivery).write.save(waiting.path, file_format, partitionBy="delivery")
     arrived.make_folder()
     for number, entry in enumerate(entry for entry in waiting.names() if entry.startswith("delivery=")):
         (waiting / entry).move_to(arrived / str(number))
-        yield watch_table(spark, f"{arrived.path}/*", name)
-
-
-def replay_topic(spark: SparkSession, data_dir: str, topic: str = BEHAVIOR_TOPIC) -> Iterator[DataFrame]:
-    """``replay_stream`` for the stored records of one topic."""
-    return (of_topic(records, topic) for records in replay_stream(spark, data_dir, RECORD_TABLE))
+        yield f"{arrived.path}/*"

@@ -41,6 +41,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def check_replaceable(self) -> None:
+        """Refuse a path that holds anything other than an earlier output of Spark."""
+        if (self / "_SUCCESS").exists():
+            return
+        foreign = [name for name in self.names() if not name.startswith(("part-", "_")) and "=" not in name]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not an earlier output and is not replaced: it holds {foreign[0]}")
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

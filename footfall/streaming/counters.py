@@ -13,13 +13,13 @@ from footfall.functions.behaviors import BEHAVIORS, behavior_counts, is_behavior
 from footfall.functions.clock import window_end_ms
 from footfall.operators.windows import Windows, each_window, event_spans
 from footfall.plans.events import with_known
+from footfall.plans.marketing.ads import UNKNOWN_CHANNEL
 from footfall.plans.traffic.totals import LAST_HOUR
 from footfall.sources.replay import replay_stream
 from footfall.sources.tables import watch_table
 from footfall.streaming.jobs import Until, UpsertJob
 
 APP_BEHAVIORS = ("click", "download", "install", "uninstall")
-UNKNOWN_CHANNEL = "(unknown)"
 
 
 def count_app_events(promo_events: DataFrame, windows: Windows = LAST_HOUR) -> DataFrame:

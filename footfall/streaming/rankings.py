@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.commands import command
 from footfall.functions.behaviors import VIEW, is_behavior
 from footfall.operators.arrival import Lateness
-from footfall.operators.reports import ReportStyle, render_reports
+from footfall.operators.reports import ReportStyle
 from footfall.operators.windows import Windows, ending_after, ending_by, event_spans, sum_spans, top_n_per_window
 from footfall.plans.lateness.allowance import ACCESS_LATENESS
 from footfall.plans.trending.items import ITEM_WINDOWS, LIVE_ITEM_REPORT, TOP_ITEMS
@@ -18,12 +19,15 @@ from footfall.plans.trending.urls import TOP_URLS, URL_REPORT, URL_WINDOWS
 from footfall.sinks.reports import publish_reports
 from footfall.sinks.tables import write_batch
 from footfall.sources.lines import ACCESS_FORMAT
-from footfall.sources.replay import replay_stream, replay_topic
+from footfall.sources.replay import replay_lines, replay_topic
 from footfall.sources.text import watch_lines
 from footfall.sources.topics import BEHAVIOR_TOPIC, StartPosition, behavior_events, open_topic
 from footfall.streaming.handover import Handover, advance_clock
 from footfall.streaming.jobs import MicroBatchJob, Until
 
+# Which reports a job prints: none, each window's final one, or also its revisions while late rows may come.
+Prints = Literal["nothing", "final", "provisional"]
+
 
 class LiveRanking(MicroBatchJob):
     """Publishes each window's ranking once, when the stream's clock has passed its end by the lateness.
@@ -45,14 +49,14 @@ class LiveRanking(MicroBatchJob):
         lateness: Lateness = Lateness(),
         *,
         strict: bool = False,
-        print_reports: bool = False,
+        prints: Prints = "nothing",
     ):
         super().__init__(spark, path)
         self.windows = windows
         self.n = n
         self.lateness = lateness
         self.strict = strict
-        self.print_reports = print_reports
+        self.prints = prints
         self.open_spans = Handover(spark, f"{self.path}/open")
 
     @abstractmethod
@@ -75,6 +79,8 @@ class LiveRanking(MicroBatchJob):
         counted = spans.where(F.col(self.key).isNotNull())
         self._publish(ending_by(counted, self.windows, closed_to), batch_id)
         self.open_spans.save(batch_id, ending_after(counted, self.windows, closed_to), clock_s)
+        if self.prints == "provisional":
+            publish_reports(self.provisional(batch_id), self.key, self.style)
 
     def finish(self) -> None:
         """Publish the open windows as the next batch. Should more input come, that batch replaces them."""
@@ -83,9 +89,9 @@ class LiveRanking(MicroBatchJob):
         if spans is not None:
             self._publish(spans, batch_id)
 
-    def provisional(self) -> DataFrame:
-        """The current rankings of the windows that have ended but still accept late rows."""
-        spans, clock_s = self.open_spans.before(self.last_batch_id() + 1)
+    def provisional(self, batch_id: int | None = None) -> DataFrame:
+        """The rankings of the windows that have ended but still accept late rows, by default as of the last batch."""
+        spans, clock_s = self.open_spans.before((self.last_batch_id() if batch_id is None else batch_id) + 1)
         if spans is None:
             return self.result()
         return self._rank(ending_by(spans, self.windows, F.lit(clock_s) - self.lateness.disorder_s))
@@ -96,8 +102,8 @@ class LiveRanking(MicroBatchJob):
 
     def _publish(self, spans: DataFrame, batch_id: int) -> None:
         published = write_batch(self._rank(spans), self.result_path, batch_id)
-        if self.print_reports:
-            publish_reports(render_reports(published, self.key, self.style), path=None)
+        if self.prints != "nothing":
+            publish_reports(published, self.key, self.style)
 
 
 class HotItemsJob(LiveRanking):
@@ -133,10 +139,11 @@ def live_hot_items(
     slide_s: int = ITEM_WINDOWS.slide_s,
     top: int = TOP_ITEMS,
     strict: bool = False,
+    prints: Prints = "final",
     until: Until = "stopped",
 ) -> DataFrame | None:
     """Store and print the most viewed items of a topic's sliding windows as they close."""
-    job = HotItemsJob(spark, job_path, Windows(window_s, slide_s), top, strict=strict, print_reports=True)
+    job = HotItemsJob(spark, job_path, Windows(window_s, slide_s), top, strict=strict, prints=prints)
     return job.run(open_topic(broker, topic).subscribe(spark, start, job_path), until)
 
 
@@ -152,11 +159,12 @@ def live_hot_urls(
     lateness_s: int = ACCESS_LATENESS.allowed_s,
     top: int = TOP_URLS,
     strict: bool = False,
+    prints: Prints = "final",
     until: Until = "stopped",
 ) -> DataFrame | None:
     """Store and print the most requested URLs of arriving log files, once each window's lateness has run out."""
     windows, lateness = Windows(window_s, slide_s), Lateness(disorder_s, lateness_s)
-    job = HotUrlsJob(spark, job_path, windows, top, lateness, strict=strict, print_reports=True)
+    job = HotUrlsJob(spark, job_path, windows, top, lateness, strict=strict, prints=prints)
     return job.run(watch_lines(spark, source), until)
 
 
@@ -170,4 +178,4 @@ def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored access log and publish each window's top five URLs, allowing for late lines."""
     job = HotUrlsJob(spark, None, URL_WINDOWS, TOP_URLS, ACCESS_LATENESS)
-    return job.replay(replay_stream(spark, data_dir, "access_lines"))
+    return job.replay(replay_lines(spark, data_dir, "access_lines"))

@@ -17,7 +17,7 @@ from footfall.plans.traffic.bitmaps import first_views_per_bit, number_views
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sinks.tables import write_batch
 from footfall.sources.lines import BEHAVIOR_FORMAT
-from footfall.sources.replay import replay_stream
+from footfall.sources.replay import replay_lines, replay_stream
 from footfall.sources.tables import watch_table
 from footfall.sources.text import watch_lines
 from footfall.storage.scratch import materialize
@@ -168,7 +168,7 @@ def unique_visitors_bitmap(
 ) -> DataFrame:
     """Replay the raw behaviour lines into a table of hourly visitor counts from fixed-size bitmaps."""
     job = BitmapVisitorsJob(spark, visitor_hash=VisitorHash(bits, multiplier))
-    return job.replay(replay_stream(spark, data_dir, "behavior_lines"))
+    return job.replay(replay_lines(spark, data_dir, "behavior_lines"))
 
 
 @command

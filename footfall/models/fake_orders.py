@@ -9,26 +9,42 @@ from footfall.commands import command
 from footfall.functions.clock import HOUR_S
 from footfall.models.evaluation import DEFAULT_CUT_S, area_under_roc, report_metrics
 from footfall.models.logistic import LogisticModel
+from footfall.operators.joins import lookup
 from footfall.operators.temporal import with_nearby_count
 from footfall.plans.events import creation, first_time_of, with_known
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize, scratch_folder
 
 LABEL = "reviewed_fake"
-FEATURES = ("nearby_orders", "nearby_same_item", "amount_cents", "payment_delay_s", "paid", "cancelled")
+ORDER_GROUPS = {"orders": ["user_id"], "item_orders": ["user_id", "item_id"]}
+FEATURES = (
+    "nearby_orders",
+    "all_orders",
+    "nearby_item_orders",
+    "all_item_orders",
+    "payment_delay_s",
+    "paid",
+    "cancelled",
+)
 
 
 def describe_orders(order_events: DataFrame) -> DataFrame:
-    """Each order's features on a log scale: its user's orders within an hour, its amount and how it ended."""
+    """Each order's features, on a log scale.
+
+    They are how it ended, and how often its user ordered anything and this very item. Those orders are
+    counted within an hour and over all time, which tells a burst from an account that is always busy.
+    """
     lives = order_events.groupBy("order_id").agg(
-        creation("user_id", "item_id", "amount_cents", LABEL).alias("created"),
+        creation("user_id", "item_id", LABEL).alias("created"),
         first_time_of("pay").alias("paid_s"),
         first_time_of("cancel").isNotNull().alias("cancelled"),
     )
     placed = materialize(with_known(lives, "created").select("order_id", "created.*", "paid_s", "cancelled"))
     described = placed
-    for name, keys in (("nearby_orders", ["user_id"]), ("nearby_same_item", ["user_id", "item_id"])):
-        described = materialize(with_nearby_count(described, placed, keys, name, before_s=HOUR_S, after_s=HOUR_S))
+    for name, keys in ORDER_GROUPS.items():
+        described = with_nearby_count(described, placed, keys, f"nearby_{name}", before_s=HOUR_S, after_s=HOUR_S)
+        totals = placed.groupBy(*keys).agg(F.count("*").alias(f"all_{name}"))
+        described = materialize(lookup(described, totals, keys, "left"))
     described = described.withColumns(
         {"payment_delay_s": F.col("paid_s") - F.col("ts_s"), "paid": F.col("paid_s").isNotNull()}
     )

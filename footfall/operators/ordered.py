@@ -19,8 +19,6 @@ from footfall.operators.skew import hot_key_test, row_spread
 from footfall.settings import task_count
 from footfall.storage.scratch import materialize
 
-_UNSLICED = -1
-
 
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, sized_like: DataFrame | None = None
@@ -32,97 +30,96 @@ def in_order(
     """
     is_hot = hot_key_test(rows if sized_like is None else sized_like, keys) if keys else F.lit(True)
     if is_hot is None:
-        return OrderedRows(rows, tuple(keys), tuple(order), sliced=False)
+        return OrderedRows(keys, order, ordinary=rows, slices=None)
     hot = rows.where(is_hot).withColumn("_tie", row_spread(rows))
     ranges = hot.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_tie")
     # Range borders differ from one evaluation to the next, so the slice numbers are written down.
-    frame = materialize(ranges.select(*rows.columns, F.spark_partition_id().alias("_slice")))
-    if keys:
-        frame = frame.union(rows.where(~is_hot).withColumn("_slice", F.lit(_UNSLICED)))
-    return OrderedRows(frame, tuple(keys), tuple(order), sliced=True)
+    slices = materialize(ranges.select(*rows.columns, F.spark_partition_id().alias("_slice")))
+    return OrderedRows(keys, order, ordinary=rows.where(~is_hot) if keys else None, slices=slices)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """A running value: ``merge`` of its value ``within`` the slice and a ``fold`` of each earlier ``summary``."""
+
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    fold: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in order within each key. Methods add a column or drop rows; ``rows`` gives the result."""
 
-    frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    sliced: bool
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame | None
+    slices: DataFrame | None
+    slices_placed: bool = False
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop("_slice")
+        parts = [part.drop("_slice") for part in (self.ordinary, self.slices) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
 
     def where(self, condition: Column) -> OrderedRows:
         """Drop rows, so that later running values do not see them."""
-        return replace(self, frame=self.frame.where(condition))
+        return self._each_part(lambda part: part.where(condition))
 
     def with_previous(self, name: str, value: Column | str) -> OrderedRows:
         """Add the value of the key's row before this one, or null. Rows that tie must have equal values."""
+        # The struct tells a row with a null value from no row at all.
         boxed = F.struct(as_column(value).alias("value"))
-        frame = self._scan(
-            name,
-            inside=F.lag(boxed).over(self._window()),
-            summary=F.max_by(boxed, F.struct(*self.order)),
-            fold=F.last,
-            merge=F.coalesce,
-        )
-        return replace(self, frame=frame.withColumn(name, F.col(name)["value"]))
+        scan = _Scan(F.lag(boxed).over, F.max_by(boxed, F.struct(*self.order)), F.last, F.coalesce)
+        return self._with(name, scan)._each_part(lambda part: part.withColumn(name, F.col(name)["value"]))
 
     def with_running_min(self, name: str, value: Column | str) -> OrderedRows:
         """Add the least non-null value up to and including this row."""
-        inside = F.min(value).over(self._rows_so_far())
-        return replace(self, frame=self._scan(name, inside, F.min(value), fold=F.min, merge=F.least))
+        return self._with(name, _cumulative(F.min, value, F.least))
 
     def with_running_max(self, name: str, value: Column | str) -> OrderedRows:
         """Add the greatest non-null value up to and including this row."""
-        inside = F.max(value).over(self._rows_so_far())
-        return replace(self, frame=self._scan(name, inside, F.max(value), fold=F.max, merge=F.greatest))
+        return self._with(name, _cumulative(F.max, value, F.greatest))
 
     def with_running_sum(self, name: str, value: Column | str) -> OrderedRows:
         """Add the sum of the non-null values up to and including this row."""
-        inside = F.sum(value).over(self._rows_so_far())
-        return replace(self, frame=self._scan(name, inside, F.sum(value), fold=F.sum, merge=_add_known))
-
-    def _window(self) -> WindowSpec:
-        groups = (*self.keys, "_slice") if self.sliced else self.keys
-        return Window.partitionBy(*groups).orderBy(*self.order)
-
-    def _rows_so_far(self) -> WindowSpec:
-        return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def _scan(
-        self,
-        name: str,
-        inside: Column,
-        summary: Column,
-        fold: Callable[[str], Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """``merge`` a row's value ``inside`` its slice with the ``fold`` of each earlier slice's ``summary``."""
-        if not self.sliced:
-            return self.frame.withColumn(name, inside)
-        # Without keys there are only as many groups as partitions, and hashing would put several together.
-        partitions = task_count(self.frame.sparkSession)
-        placed = self.frame if self.keys else self.frame.repartitionById(partitions, "_slice")
-        scanned = placed.withColumn(name, inside)
+        return self._with(name, _cumulative(F.sum, value, lambda a, b: F.coalesce(a + b, a, b)))
+
+    def _each_part(self, change: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        ordinary, slices = (None if part is None else change(part) for part in (self.ordinary, self.slices))
+        return replace(self, ordinary=ordinary, slices=slices)
+
+    def _with(self, name: str, scan: _Scan) -> OrderedRows:
+        ordinary = None if self.ordinary is None else self._scan_groups(self.ordinary, self.keys, name, scan)
+        slices = None if self.slices is None else self._scan_slices(self.slices, name, scan)
+        return replace(self, ordinary=ordinary, slices=slices, slices_placed=True)
+
+    def _scan_groups(self, rows: DataFrame, groups: Sequence[str], name: str, scan: _Scan) -> DataFrame:
+        return rows.withColumn(name, scan.within(Window.partitionBy(*groups).orderBy(*self.order)))
+
+    def _scan_slices(self, slices: DataFrame, name: str, scan: _Scan) -> DataFrame:
         groups = [*self.keys, "_slice"]
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.frame.where(F.col("_slice") != _UNSLICED)
-            .groupBy(*groups)
-            .agg(summary.alias("_summary"))
-            .select(F.struct(*groups).alias("_to"), fold("_summary").over(earlier).alias("_carried"))
+            slices.groupBy(*groups)
+            .agg(scan.summary.alias("_summary"))
+            .select(F.struct(*groups).alias("_to"), scan.fold("_summary").over(earlier).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        same_slice = reduce(lambda a, b: a & b, [F.col(part).eqNullSafe(F.col("_to")[part]) for part in groups])
-        # Only a slice's first key can continue from an earlier slice: one row per shuffle partition at most.
-        joined = scanned.join(F.broadcast(carried), same_slice, "left")
-        return joined.withColumn(name, merge(F.col(name), F.col("_carried"))).drop("_to", "_carried")
+        # Each slice gets a task of its own, where hashing would put several together.
+        placed = slices if self.slices_placed else slices.repartitionById(task_count(slices.sparkSession), "_slice")
+        same_slice = [F.col(group).eqNullSafe(F.col("_to")[group]) for group in groups]
+        # Only a slice's first key can continue from an earlier slice, so at most one row per task is broadcast.
+        joined = self._scan_groups(placed, groups, name, scan).join(F.broadcast(carried), same_slice, "left")
+        return joined.withColumn(name, scan.merge(F.col(name), F.col("_carried"))).drop("_to", "_carried")
+
 
+def _cumulative(
+    aggregate: Callable[[Column | str], Column], value: Column | str, merge: Callable[[Column, Column], Column]
+) -> _Scan:
+    def within(window: WindowSpec) -> Column:
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-def _add_known(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+    return _Scan(within, aggregate(value), aggregate, merge)

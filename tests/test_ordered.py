@@ -54,7 +54,7 @@ def test_only_keys_above_a_fair_share_are_hot(spark):
 def test_exact_copies_are_shared_among_slices(spark):
     copies = spark.range(400_000, numPartitions=40).select(F.lit("hot").alias("key"), F.lit(5).alias("ts_s"))
     ordered = in_order(copies, ["key"], ["ts_s"])
-    assert ordered.frame.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 100_000
+    assert ordered.slices.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 100_000
     positions = ordered.with_running_sum("position", F.lit(1)).rows
     assert tuple(positions.agg(F.count_distinct("position"), F.max("position")).first()) == (400_000, 400_000)
 

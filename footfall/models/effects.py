@@ -66,6 +66,7 @@ class EffectsModel:
         """Add ``predicted`` to each row. A null or unseen id has no effect."""
         spark, joined, total = rows.sparkSession, rows, F.lit(self.base)
         for factor in self.factors:
-            joined = lookup(joined, StoredTable.open(spark, f"{self.path}/{factor}"), [factor], "left")
+            effects = StoredTable.open(spark, f"{self.path}/{factor}")
+            joined = lookup(joined, effects, [factor], "left", sized_like=rows)
             total += F.coalesce(f"{factor}_effect", F.lit(0.0))
         return joined.select(*rows.columns, (sigmoid(total) if self.logistic else total).alias("predicted"))

@@ -44,7 +44,7 @@ def describe_orders(order_events: DataFrame) -> DataFrame:
     for name, keys in ORDER_GROUPS.items():
         described = with_nearby_count(described, placed, keys, f"nearby_{name}", before_s=HOUR_S, after_s=HOUR_S)
         totals = placed.groupBy(*keys).agg(F.count("*").alias(f"all_{name}"))
-        described = materialize(lookup(described, totals, keys, "left"))
+        described = materialize(lookup(described, totals, keys, "left", sized_like=placed))
     described = described.withColumns(
         {"payment_delay_s": F.col("paid_s") - F.col("ts_s"), "paid": F.col("paid_s").isNotNull()}
     )

@@ -43,7 +43,7 @@ def learn_tastes(history: DataFrame, model_path: str) -> None:
 
     sizes = ranked.groupBy("shelf").agg(F.count("*").alias("items"), F.sum("popularity").alias("site_share"))
     picks = lookup(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen")), sizes, ["shelf"])
-    picks = lookup(picks, seen.groupBy("user_id").agg(F.count("*").alias("history")), ["user_id"])
+    picks = lookup(picks, seen.groupBy("user_id").agg(F.count("*").alias("history")), ["user_id"], sized_like=seen)
     own = F.when(F.col("shelf") == ALL_ITEMS, 0).otherwise(F.col("seen") / F.col("site_share"))
     affinity = (PRIOR_ITEMS + own) / (PRIOR_ITEMS + F.col("history"))
     replace_table(picks.withColumn("affinity", affinity).drop("site_share", "history"), f"{model_path}/tastes")

@@ -15,7 +15,7 @@ from footfall.functions.bits import WORD_BITS, word_mask
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_n
 from footfall.settings import task_count
-from footfall.storage.scratch import materialize, store
+from footfall.storage.scratch import materialize
 
 TILE_ITEMS = 512
 
@@ -69,17 +69,16 @@ def _add_giants(counts: DataFrame, members: DataFrame, giants: list, n: int, til
     ``n + 1`` smallest can be on it.
     """
     bit = word_mask(F.array_position(F.lit(giants), F.col("basket")) - 1)
-    masks = store(members.groupBy("item").agg(F.bit_or(bit).alias("mask")))
-    companion_masks = masks.renamed({"item": "companion", "mask": "companion_mask"})
-    masked = lookup(lookup(counts, masks, ["item"], "left"), companion_masks, ["companion"], "left")
+    masks = materialize(members.groupBy("item").agg(F.bit_or(bit).alias("mask")))
+    masked = counts.join(masks, "item", "left").join(masks.toDF("companion", "companion_mask"), "companion", "left")
     in_giants = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("companion_mask"))), F.lit(0))
     met_elsewhere = masked.select("item", "companion", (F.col("shared") + in_giants).alias("shared"))
 
-    delegates = materialize(top_n(masks.rows, ["mask"], "mask", "item", n + 1))
+    delegates = materialize(top_n(masks, ["mask"], "mask", "item", n + 1))
     among_delegates = _count_in_tiles(members.join(delegates, "item", "left_semi"), tile_items)
     per_mask = among_delegates.join(delegates.where("rank = 1").drop("rank"), "item")
     best = top_n(per_mask, ["mask"], "shared", "companion", n + 1).select("mask", "companion", "shared")
-    met_in_giants = lookup(masks.rows, best, ["mask"]).drop("mask")
+    met_in_giants = lookup(masks, best, ["mask"]).drop("mask")
 
     candidates = met_elsewhere.unionByName(met_in_giants)
     return candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared"))

@@ -28,26 +28,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float, iterations: int) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of steps of a random walk with restarts.
+    """The ``score`` of each ``node`` after one or more steps of a random walk with restarts.
 
     ``edges`` has ``source``, ``target`` and ``share``; the shares of a source sum to 1. Whatever is not
     passed along an edge is spread evenly over all nodes, so the scores always sum to 1.
     """
-    start, (node_count,) = store_measured(nodes.withColumn("received", F.lit(0.0)), F.count("*"))
+    # The steps work on numbers in place of the nodes' names, which may be long.
+    numbered, (node_count,) = store_measured(nodes.withColumn("id", F.monotonically_increasing_id()), F.count("*"))
+    links = lookup(edges, numbered.renamed({"node": "source"}), ["source"])
+    links = lookup(links, numbered.renamed({"node": "target", "id": "target_id"}), ["target"], sized_like=edges)
     # Sorted by target, a task's flows into one node are combined before they are shuffled.
-    edges = materialize(edges.withColumnRenamed("source", "node").sort("target", "node"))
-    received, even_part = start, 1 / max(node_count, 1)
-    with repeated_lookup(edges, start, ["node"], "left") as edges_with:
+    links = materialize(links.select("id", "target_id", "share").sort("target_id", "id"))
+
+    received, even_part = None, 1 / max(node_count, 1)
+    with repeated_lookup(links, numbered, ["id"], "left") as links_with:
         for _ in range(iterations):
-            passed = damping * F.col("share") * (F.coalesce("received", F.lit(0.0)) + even_part)
-            inflow = edges_with(received.rows).groupBy("target").agg(F.sum(passed)).toDF("node", "received")
+            flows = links.withColumn("received", F.lit(0.0)) if received is None else links_with(received.rows)
+            passed = F.sum(F.col("share") * F.coalesce("received", F.lit(0.0))) + F.sum("share") * even_part
+            inflow = flows.groupBy("target_id").agg(damping * passed).toDF("id", "received")
             spent = received
             received, (total,) = store_measured(inflow, F.sum("received"))
             even_part = (1 - (total or 0.0)) / max(node_count, 1)
-            if spent is not start:
+            if spent:
                 spent.location.remove()
     score = F.coalesce("received", F.lit(0.0)) + even_part
-    return lookup(start.rows.select("node"), received, ["node"], "left").select("node", score.alias("score"))
+    return lookup(numbered.rows, received, ["id"], "left").select("node", score.alias("score"))
 
 
 def ancestors(tree: DataFrame) -> StoredTable:

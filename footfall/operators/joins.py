@@ -17,18 +17,26 @@ JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 NUMBERS_PER_CHUNK = 4096
 
 
-def lookup(facts: DataFrame, table: DataFrame | StoredTable, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame | StoredTable,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
     """Join facts to a table that has few rows per key.
 
     The table is measured on storage; one that is not stored yet is written first. If it is small it is
     broadcast and the facts are not shuffled. Otherwise both are shuffled, with the facts' hot keys salted.
+    Those are looked for in ``sized_like`` if it is given, which saves computing the facts twice.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"a lookup is one of {JOIN_KINDS}, not {how!r}")
     stored = table if isinstance(table, StoredTable) else store(table)
     if fits_broadcast(stored):
         return facts.join(F.broadcast(stored.rows), list(on), how)
-    is_hot = hot_key_test(facts, on)
+    is_hot = hot_key_test(facts if sized_like is None else sized_like, on)
     if is_hot is None:
         return facts.join(stored.rows, list(on), how)
     scattered, copied = _scatter(facts, is_hot, "_salt"), _copy(stored.rows, is_hot, "_salt")

@@ -64,16 +64,21 @@ class OrderedRows:
         parts = [part.drop("_slice") for part in (self.ordinary, self.slices) if part is not None]
         return reduce(DataFrame.unionByName, parts)
 
+    def per_key(self, change: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        """Apply a transformation that never mixes keys. An aggregate of ordinary keys then needs no new shuffle."""
+        ordinary, slices = (None if part is None else change(part) for part in (self.ordinary, self.slices))
+        return replace(self, ordinary=ordinary, slices=slices)
+
     def where(self, condition: Column) -> OrderedRows:
         """Drop rows, so that later running values do not see them."""
-        return self._each_part(lambda part: part.where(condition))
+        return self.per_key(lambda part: part.where(condition))
 
     def with_previous(self, name: str, value: Column | str) -> OrderedRows:
         """Add the value of the key's row before this one, or null. Rows that tie must have equal values."""
         # The struct tells a row with a null value from no row at all.
         boxed = F.struct(as_column(value).alias("value"))
         scan = _Scan(F.lag(boxed).over, F.max_by(boxed, F.struct(*self.order)), F.last, F.coalesce)
-        return self._with(name, scan)._each_part(lambda part: part.withColumn(name, F.col(name)["value"]))
+        return self._with(name, scan).per_key(lambda part: part.withColumn(name, F.col(name)["value"]))
 
     def with_running_min(self, name: str, value: Column | str) -> OrderedRows:
         """Add the least non-null value up to and including this row."""
@@ -87,10 +92,6 @@ class OrderedRows:
         """Add the sum of the non-null values up to and including this row."""
         return self._with(name, _cumulative(F.sum, value, lambda a, b: F.coalesce(a + b, a, b)))
 
-    def _each_part(self, change: Callable[[DataFrame], DataFrame]) -> OrderedRows:
-        ordinary, slices = (None if part is None else change(part) for part in (self.ordinary, self.slices))
-        return replace(self, ordinary=ordinary, slices=slices)
-
     def _with(self, name: str, scan: _Scan) -> OrderedRows:
         ordinary = None if self.ordinary is None else self._scan_groups(self.ordinary, self.keys, name, scan)
         slices = None if self.slices is None else self._scan_slices(self.slices, name, scan)

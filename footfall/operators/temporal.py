@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedRows, in_order
@@ -45,14 +45,15 @@ def with_nearby_count(
     return scanned.where("_is_row").select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
-def with_session_start(events: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
-    """Add ``start_s``, the first time of the row's session. A gap of more than ``gap_s`` starts a new one."""
+def summarize_sessions(events: DataFrame, keys: Sequence[str], gap_s: int, *aggregates: Column) -> DataFrame:
+    """One row per session, with its ``start_s`` and the aggregates. A gap of more than ``gap_s`` starts a new one."""
     continues = F.col("ts_s") - F.col("_previous_s") <= gap_s
     return (
         in_order(events, keys, ["ts_s"])
         .with_previous("_previous_s", "ts_s")
         .with_running_max("start_s", F.when(continues, None).otherwise(F.col("ts_s")))
-        .rows.drop("_previous_s")
+        .per_key(lambda rows: rows.groupBy(*keys, "start_s").agg(*aggregates))
+        .rows
     )
 
 

@@ -20,8 +20,9 @@ def relate_items(events: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     """Each item's ``n`` neighbours by the users who want both, with the cosine ``similarity`` of the two."""
     wishes = _wishes(events)
     demand = store(wishes.groupBy("item").agg(F.count("*").cast("double").alias("item_users")))
-    related = lookup(top_companions(wishes, n), demand, ["item"])
-    related = lookup(related, demand.renamed({"item": "companion", "item_users": "companion_users"}), ["companion"])
+    companion_demand = demand.renamed({"item": "companion", "item_users": "companion_users"})
+    neighbours = materialize(top_companions(wishes, n))
+    related = lookup(lookup(neighbours, demand, ["item"]), companion_demand, ["companion"], sized_like=neighbours)
     return related.select(
         F.col("item").alias("item_id"),
         "rank",

@@ -25,20 +25,20 @@ def find_failure_runs(logins: DataFrame, gap_s: int = RUN_GAP_S, least_failures:
     """The runs of ``least_failures`` or more on one account, at most ``gap_s`` apart and with no success between."""
     attempts = login_attempts(logins).select("user_id", "ts_s", "seq", "failed", "ip")
     continues = F.col("ts_s") - F.col("failed_before_s") <= gap_s
-    failures = (
-        in_order(attempts, ["user_id"], ["ts_s", "seq"])
-        .with_previous("failed_before_s", F.when(F.col("failed"), F.col("ts_s")))
-        .where(F.col("failed"))
-        .with_running_max("first", F.when(continues, None).otherwise(F.struct("ts_s", "seq")))
-        .rows
-    )
-    runs = failures.groupBy("user_id", F.col("first.seq").alias("first_seq")).agg(
+    summary = (
         F.min("ts_s").alias("start_s"),
         F.max("ts_s").alias("end_s"),
         F.count("*").alias("failures"),
         F.count_distinct("ip").alias("addresses"),
     )
-    return runs.where(F.col("failures") >= least_failures)
+    return (
+        in_order(attempts, ["user_id"], ["ts_s", "seq"])
+        .with_previous("failed_before_s", F.when(F.col("failed"), F.col("ts_s")))
+        .where(F.col("failed"))
+        .with_running_max("first", F.when(continues, None).otherwise(F.struct("ts_s", "seq")))
+        .per_key(lambda failures: failures.groupBy("user_id", F.col("first.seq").alias("first_seq")).agg(*summary))
+        .rows.where(F.col("failures") >= least_failures)
+    )
 
 
 def find_attacking_addresses(

@@ -46,7 +46,7 @@ def count_city_traffic(events: DataFrame, member_cities: DataFrame) -> DataFrame
     cities = with_known(member_cities.select("user_id", folded_name("city").alias("city")), "user_id", "city")
     visits = views(events, "user_id", "ts_s").groupBy("user_id", day_number("ts_s").alias("day")).count()
     return (
-        lookup(visits, cities.distinct(), ["user_id"], "left")
+        visits.join(cities.distinct(), "user_id", "left")
         .fillna({"city": UNKNOWN_CITY})
         .groupBy("day", "city")
         .agg(F.sum("count").alias("pv"), F.count("*").alias("uv"))

@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.commands import command
 from footfall.functions.behaviors import BEHAVIORS, BUY, CART, FAVOURITE, VIEW, behavior_counts, is_behavior
 from footfall.functions.clock import DAY_S, MINUTE_S, day_number, day_text
 from footfall.operators.ordered import in_order
-from footfall.operators.temporal import with_session_start
+from footfall.operators.temporal import summarize_sessions
 from footfall.plans.events import read_events, views, with_known
 
 SESSION_GAP_S = 30 * MINUTE_S
 
+# The steps of the purchase funnel, in their order within a second.
+VIEWED, WANTED, BOUGHT = range(3)
+
 
 def cut_sessions(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One row per session of a user, over events of any behaviour."""
     activity = with_known(events, "user_id", "ts_s").select("user_id", "ts_s", "behavior", "item_id")
-    return (
-        with_session_start(activity, ["user_id"], gap_s)
-        .groupBy("user_id", "start_s")
-        .agg(
-            F.max("ts_s").alias("end_s"),
-            F.count("*").alias("events"),
-            *behavior_counts(VIEW, BUY),
-            F.count_distinct("item_id").alias("distinct_items"),
-        )
+    return summarize_sessions(
+        activity,
+        ["user_id"],
+        gap_s,
+        F.max("ts_s").alias("end_s"),
+        F.count("*").alias("events"),
+        *behavior_counts(VIEW, BUY),
+        F.count_distinct("item_id").alias("distinct_items"),
     )
 
 
@@ -49,19 +51,17 @@ def follow_funnel(events: DataFrame, within_s: int = DAY_S) -> DataFrame:
     The steps may share a second, and all must lie within ``within_s`` of the first view.
     """
     journey = ["user_id", "item_id"]
-    step = F.when(is_behavior(VIEW), 1).when(is_behavior(CART, FAVOURITE), 2).otherwise(3).alias("step")
-    steps = with_known(events, *journey, "ts_s").where(is_behavior(*BEHAVIORS)).select(*journey, "ts_s", step, "seq")
-    timely = F.col("ts_s") <= F.col("viewed_s") + within_s
-    progress = (
-        in_order(steps, journey, ["ts_s", "step", "seq"])
-        .with_running_min("viewed_s", F.when(F.col("step") == 1, F.col("ts_s")))
-        .with_running_max("wanted_s", F.when(F.col("step") == 2, F.col("ts_s")))
-        .rows.where(timely)
-        .withColumn("interested", F.col("wanted_s") >= F.col("viewed_s"))
-    )
-    journeys = progress.groupBy(*journey, "viewed_s").agg(
-        F.bool_or("interested").alias("interested"),
-        F.bool_or(F.col("interested") & (F.col("step") == 3)).alias("bought"),
+    step = F.when(is_behavior(VIEW), VIEWED).when(is_behavior(CART, FAVOURITE), WANTED).otherwise(BOUGHT)
+    used = with_known(events, *journey, "ts_s").where(is_behavior(*BEHAVIORS))
+    interested = F.col("wanted_s") >= F.col("viewed_s")
+    outcomes = F.bool_or(interested).alias("interested"), F.bool_or(interested & _is_step(BOUGHT)).alias("bought")
+    journeys = (
+        in_order(used.select(*journey, "ts_s", step.alias("step")), journey, ["ts_s", "step"])
+        .with_running_min("viewed_s", F.when(_is_step(VIEWED), F.col("ts_s")))
+        .with_running_max("wanted_s", F.when(_is_step(WANTED), F.col("ts_s")))
+        .where(F.col("ts_s") <= F.col("viewed_s") + within_s)
+        .per_key(lambda steps: steps.groupBy(*journey, "viewed_s").agg(*outcomes))
+        .rows
     )
     daily = journeys.groupBy(day_number("viewed_s").alias("day")).agg(
         F.count("*").alias("viewed"),
@@ -71,6 +71,10 @@ def follow_funnel(events: DataFrame, within_s: int = DAY_S) -> DataFrame:
     return daily.select(day_text("day").alias("day_utc"), "viewed", "interested", "bought")
 
 
+def _is_step(step: int) -> Column:
+    return F.col("step") == step
+
+
 @command
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's activity into visits separated by more than half an hour of silence."""

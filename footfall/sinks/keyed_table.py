@@ -84,7 +84,7 @@ class KeyedTable:
         batches = range(batch_id - length, batch_id)
         parts = [name for name in self._current(batch_id) if _batches(name).start in batches]
         if len(parts) > 1:
-            self._write(self._newest(parts), batches)
+            self._write(self._newest(parts).sortWithinPartitions(*self.keys), batches)
 
 
 def _batches(folder_name: str) -> range:

@@ -47,12 +47,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def watch_table(spark: SparkSession, path: str, name: str, *, max_batch_bytes: int | None = None) -> DataFrame:
+def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stream of the Parquet files arriving under ``path``, which have the schema of the table ``name``."""
     if Location(spark, path).is_file():
         # A file stream takes a folder or a glob but not a file, so the file is named by a glob.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)

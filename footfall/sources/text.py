@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
 
-def watch_lines(spark: SparkSession, source: str, *, max_batch_bytes: int | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, source: str) -> DataFrame:
     """A stream of each ``line`` that arrives in a folder, or on ``socket://HOST:PORT``.
 
     A socket is read by one machine and cannot be read again after a stop, so it is only for trying things out.
@@ -28,10 +28,7 @@ def watch_lines(spark: SparkSession, source: str, *, max_batch_bytes: int | None
     address = urlsplit(source)
     if address.scheme == "socket":
         return spark.readStream.load(format="socket", host=address.hostname, port=address.port).toDF("line")
-    reader = spark.readStream
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.text(source).select(F.col("value").alias("line"))
+    return spark.readStream.text(source).select(F.col("value").alias("line"))
 
 
 def summarize_files(

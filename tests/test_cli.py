@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from footfall.cli import all_commands, build_parser, main
-from tests.support import data_folder, rows_of
+from footfall.sinks.database import in_process_database
+from footfall.sources.tables import table_path
+from tests.support import assert_matches_definition, data_folder, rows_of
 
 
 @pytest.fixture
@@ -60,6 +62,61 @@ def test_a_live_job_waits_for_files_and_reports_when_its_input_ends(run, inbox,
     assert run(*command, "end").splitlines()[:3] == lines
 
 
+def test_provisional_reports_come_before_the_lateness_runs_out(run, inbox, tmp_path):
+    times = ["00:00:01", "00:00:11"]
+    (inbox / "a.log").write_text("".join(f"192.0.2.1 - - 01/01/1970:{time} +0000 GET /a\n" for time in times))
+    options = "--window-s", 10, "--slide-s", 10, "--prints", "provisional", "--until", "idle"
+    assert run("live_hot_urls", inbox, tmp_path / "job", *options).startswith("时间：1970-01-01 00:00:10.0\nNo.1")
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "query"),
+    [
+        ("live_ad_clicks", "promo_events", "ad_clicks_stream"),
+        ("live_app_marketing", "promo_events", "app_marketing_stream"),
+        ("live_even_users", "behavior_events", "filter_even_users"),
+        ("live_hot_items", "behavior_topic", "hot_items_stream"),
+        ("live_login_alerts", "login_events", "login_failure_stream"),
+        ("live_order_status", "order_events", "order_status_stream"),
+        ("live_page_views", "behavior_topic", "page_views_stream"),
+        ("live_running_visitors", "behavior_lines", "running_visitors_stream"),
+        ("live_unique_visitors", "behavior_events", "unique_visitors_stream"),
+        ("live_user_sessions", "behavior_topic", "user_sessions_stream"),
+        ("live_user_totals", "behavior_events", "user_totals_stream"),
+    ],
+)
+def test_live_jobs_on_parquet_files(spark, run, awkward_data, tmp_path, command, table, query):
+    start = ["--start", "earliest"] if table == "behavior_topic" else []
+    output = str(tmp_path / "output")
+    run(command, table_path(awkward_data, table), tmp_path / "job", *start, "--until", "end", "--output", output)
+    assert_matches_definition(spark.read.parquet(output), query, awkward_data)
+
+
+def test_jobs_on_text_files(spark, run, inbox, tmp_path, monkeypatch):
+    def result(command, *arguments, last=("--until", "end")):
+        output = str(tmp_path / f"{command}-output")
+        run(command, *arguments, tmp_path / command, *last, "--output", output)
+        return rows_of(spark.read.parquet(output))
+
+    line, broker = "7,8,9,pv,5", tmp_path / "broker"
+    (inbox / "a.csv").write_text(f"{line}\n")
+    assert result("live_bitmap_visitors", inbox) == [(3_600_000, 1)]
+    assert result("live_word_count", inbox)[0][1:] == (line, 1)
+    assert result("live_archive_lines", inbox)[0][1] == line
+    assert result("ingest_behavior_files", inbox, last=()) == [("a.csv", 7, 8, 9, "pv", 5, 5000, "1970-01-01")]
+    assert result("ingest_access_files", inbox, last=()) == []
+    assert result("backfill_from_files", inbox, last=["march"]) == [(3_600_000, 1, 1, 1)]
+
+    run("publish_files", inbox, broker)
+    assert result("live_forward_lines", inbox, broker) == [("feed", False, line, len(line))]
+    assert result("live_ingest_topic", broker) == [(7, 8, 9, "pv", 5)]
+
+    # The password is made up for the test.
+    monkeypatch.setenv("MEMBERS_PASSWORD", "not-a-secret")
+    login = "--user", "loader", "--password-variable", "MEMBERS_PASSWORD"
+    assert result("live_load_members", *login, inbox, in_process_database(spark)) == [(7, "8", 9)]
+
+
 def test_a_result_can_be_written_but_never_over_an_existing_folder(spark, run, tmp_path):
     command = "order_expiry", data_folder("sf0.001"), "--output", tmp_path / "expired"
     run(*command)

@@ -112,6 +112,15 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert "".join(file.read_text() for file in tmp_path.glob("part-*")) == ",1,1,pv,5\n"
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_events(views_at(spark, (1, 5)), str(tmp_path))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ingest_lines(behavior_lines(spark, GOOD_LINES), BEHAVIOR_FORMAT, str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize(
     ("name", "content"),
     [

@@ -157,6 +157,12 @@ def test_few_distinct_mixes_each_get_a_segment(spark, model_path):
     assert rows_of(result) == [(1, 1), (2, 1), (3, 0)]
 
 
+def test_empty_segments_are_refilled(spark):
+    mixes = spark.createDataFrame([(1 - n / 10, n / 10, 0.0, 0.0) for n in range(5)], segments.SHARES)
+    centres = segments.fill_segments(mixes, [[1.0, 0.0, 0.0, 0.0]] * 2 + [[0.0, 0.0, 0.0, 1.0]], 4)
+    assert len({tuple(centre) for centre in centres} & set(rows_of(mixes))) == 4
+
+
 def assert_forecast_rows(rows, data_dir, cut):
     views = duck(data_dir).sql(definition("timed_views")).filter("category_id IS NOT NULL").select("category_id, ts_s")
     counts = Counter((category, (ts_s - cut) // 3600) for category, ts_s in views.fetchall())
@@ -179,6 +185,13 @@ def test_the_forecast_beats_a_flat_one_without_seeing_later_views(spark, shop, m
     assert rows_of(forecast.forecast_views(past, model_path, CUT).drop("pv")) == rows_of(result.drop("pv"))
 
 
+def test_an_outage_and_a_rush_barely_move_the_forecast(spark, model_path):
+    steady = [(category, hour) for category in (1, 2) for hour in range(-14 * 24, 0) if hour != -200] * 5
+    views = [(None, None, category, "pv", CUT + hour * 3600) for category, hour in steady + [(1, -300)] * 5000]
+    result = forecast.forecast_views(numbered(spark, "behavior_events", views), model_path, CUT)
+    assert all(row.forecast == pytest.approx(5, rel=0.01) for row in result.collect())
+
+
 def test_the_forecast_on_awkward_rows(spark, awkward_data):
     rows = forecast.traffic_forecast(spark, awkward_data, cut_s=AWKWARD_CUT).collect()
     assert_forecast_rows(rows, awkward_data, AWKWARD_CUT)

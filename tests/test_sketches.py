@@ -11,7 +11,8 @@ import pytest
 from footfall.definitions import definition
 from footfall.plans.lateness.disorder import delay_quantiles_approx, estimate_delay_quantiles
 from footfall.plans.traffic import sketches
-from tests.support import T0, duck, write_table
+from footfall.sources.tables import read_table
+from tests.support import T0, duck, rows_of, write_table
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,14 @@ def test_category_visitors(spark, data_dir):
         assert row.uv_estimate == pytest.approx(len(set(users[row[:2]])), rel=0.05, abs=2)
 
 
+def test_visitor_estimates_ignore_repeats_and_row_order(spark, crowded_data):
+    def estimates(events):
+        return rows_of(sketches.estimate_category_visitors(sketches.sketch_category_visitors(events)).drop("pv"))
+
+    events = read_table(spark, crowded_data, "behavior_events")
+    assert estimates(events) == estimates(events.union(events).repartition(5))
+
+
 def test_returning_visitors(spark, data_dir, tmp_path):
     visits = set(timed_views(data_dir, "day::VARCHAR, user_id"))
     first_day = {user: day for day, user in sorted(visits, reverse=True)}

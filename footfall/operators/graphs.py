@@ -14,16 +14,16 @@ from footfall.storage.scratch import StoredTable, materialize, store, store_meas
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge (``source``, ``target``) to another with its ``component``.
 
-    The label is one of the component's nodes. In each pass every node merges into whichever of itself and
-    its neighbours has the lowest hash. Fresh hashes shrink the graph by a constant share per pass, so even a
-    long chain needs only logarithmically many (Bögeholz, Brand and Todor, ICDE 2020).
+    The label is one of the component's nodes. In each pass every node merges into the lowest of itself and its
+    neighbours. Passes take turns: by value, which folds a star around its lowest node at once, and by a fresh
+    hash, which shrinks even a long chain by a constant share (Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges: list[StoredTable] = []
     while True:
         graph, (edge_count,) = store_measured(_simple(edges), F.count("*"))
         if not edge_count:
             return _compose(merges) if merges else graph.rows.toDF("node", "component")
-        merges.append(store(_lowest_neighbours(graph.rows, seed=f"pass {len(merges)}")))
+        merges.append(store(_lowest_neighbours(graph.rows, len(merges))))
         edges = _relabel(_relabel(graph.rows, "source", merges[-1]), "target", merges[-1])
 
 
@@ -83,11 +83,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
     ends = F.array("source", "target")
     around = edges.withColumn("node", F.explode(ends)).withColumn("neighbour", F.explode(ends))
-    lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    return around.groupBy("node").agg(lowest.alias("component"))
+    priority = F.xxhash64(F.lit(f"pass {pass_number}"), "neighbour") if pass_number % 2 else F.col("neighbour")
+    return around.groupBy("node").agg(F.min_by("neighbour", priority).alias("component"))
 
 
 def _compose(merges: list[StoredTable]) -> DataFrame:

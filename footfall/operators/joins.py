@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import hot_key_test, row_spread
+from footfall.operators.skew import Salt
 from footfall.settings import BROADCAST_BYTES, task_count
 from footfall.storage.scratch import StoredTable, store, store_measured
 
@@ -36,11 +36,10 @@ def lookup(
     stored = table if isinstance(table, StoredTable) else store(table)
     if fits_broadcast(stored):
         return facts.join(F.broadcast(stored.rows), list(on), how)
-    is_hot = hot_key_test(facts if sized_like is None else sized_like, on)
-    if is_hot is None:
+    salt = Salt.for_hot_keys(facts if sized_like is None else sized_like, on)
+    if not salt:
         return facts.join(stored.rows, list(on), how)
-    scattered, copied = _scatter(facts, is_hot, "_salt"), _copy(stored.rows, is_hot, "_salt")
-    return scattered.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salt.scatter(facts).join(salt.copy(stored.rows), [*on, salt.name], how).drop(salt.name)
 
 
 def fits_broadcast(table: StoredTable) -> bool:
@@ -59,12 +58,12 @@ def repeated_lookup(
     if fits_broadcast(largest):
         yield lambda table: facts.join(F.broadcast(table), list(on), how)
         return
-    is_hot = hot_key_test(facts, on)
-    is_hot, keys = F.lit(False) if is_hot is None else is_hot, [*on, "_salt"]
-    partitions = task_count(facts.sparkSession)
-    placed = _scatter(facts, is_hot, "_salt").repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    salt = Salt.for_hot_keys(facts, on) or Salt("_salt", F.lit(False), ways=1)
+    keys = [*on, salt.name]
+    placed = salt.scatter(facts).repartition(task_count(facts.sparkSession), *keys).sortWithinPartitions(*keys)
+    placed.persist()
     try:
-        yield lambda table: placed.join(_copy(table, is_hot, "_salt"), keys, how).drop("_salt")
+        yield lambda table: placed.join(salt.copy(table), keys, how).drop(salt.name)
     finally:
         placed.unpersist()
 
@@ -84,14 +83,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     Each side's hot rows are scattered and their partners are copied to match. A key that is hot on both
     sides thus becomes a grid in which every pair of rows meets in exactly one cell.
     """
-    hot_left, hot_right = hot_key_test(left, on), hot_key_test(right, on)
-    salts = []
-    if hot_left is not None:
-        salts.append("_left_salt")
-        left, right = _scatter(left, hot_left, "_left_salt"), _copy(right, hot_left, "_left_salt")
-    if hot_right is not None:
-        salts.append("_right_salt")
-        left, right = _copy(left, hot_right, "_right_salt"), _scatter(right, hot_right, "_right_salt")
+    left_salt, right_salt = Salt.for_hot_keys(left, on, "_left_salt"), Salt.for_hot_keys(right, on, "_right_salt")
+    if left_salt:
+        left, right = left_salt.scatter(left), left_salt.copy(right)
+    if right_salt:
+        left, right = right_salt.copy(left), right_salt.scatter(right)
+    salts = [salt.name for salt in (left_salt, right_salt) if salt]
     return left.join(right, [*on, *salts]).drop(*salts)
 
 
@@ -106,15 +103,3 @@ def with_each_up_to(rows: DataFrame, name: str, last: str) -> DataFrame:
     chunks = rows.where(F.col(last) >= 1).withColumn(name, starts)
     spread = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
     return spread.withColumn(name, F.explode(F.sequence(name, F.least(last, F.col(name) + NUMBERS_PER_CHUNK - 1))))
-
-
-def _scatter(rows: DataFrame, is_hot: Column, salt: str) -> DataFrame:
-    """Give each hot row one of as many salts as there are shuffle partitions."""
-    scattered = F.pmod(row_spread(rows), F.lit(task_count(rows.sparkSession))).cast("int")
-    return rows.withColumn(salt, F.when(is_hot, scattered).otherwise(0))
-
-
-def _copy(rows: DataFrame, is_hot: Column, salt: str) -> DataFrame:
-    """Repeat the partners of hot rows under every salt."""
-    last_salt = F.when(is_hot, task_count(rows.sparkSession) - 1).otherwise(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))

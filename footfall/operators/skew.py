@@ -1,8 +1,9 @@
-"""Finding the keys that are too large for one task."""
+"""Finding and splitting the keys that are too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,31 @@ def row_spread(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
+@dataclass(frozen=True)
+class Salt:
+    """An extra join column, ``name``, that splits the hot keys of one side ``ways`` ways."""
+
+    name: str
+    is_hot: Column
+    ways: int
+
+    @classmethod
+    def for_hot_keys(cls, rows: DataFrame, keys: Sequence[str], name: str = "_salt") -> Salt | None:
+        """The salt that these rows need, if any."""
+        is_hot = hot_key_test(rows, keys)
+        return None if is_hot is None else cls(name, is_hot, task_count(rows.sparkSession))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each hot row one of the salt's values."""
+        value = F.pmod(row_spread(rows), F.lit(self.ways)).cast("int")
+        return rows.withColumn(self.name, F.when(self.is_hot, value).otherwise(0))
+
+    def copy(self, partners: DataFrame) -> DataFrame:
+        """Repeat the partners of hot rows under every value."""
+        last = F.when(self.is_hot, self.ways - 1).otherwise(0)
+        return partners.withColumn(self.name, F.explode(F.sequence(F.lit(0), last)))
+
+
 def _digest(keys: Sequence[str]) -> Column:
     """Hashed as text, so that an int on one side of a join agrees with a bigint on the other."""
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions import as_column
 from footfall.functions.clock import floor_to
+from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_n
+from footfall.settings import task_count
+from footfall.storage.scratch import materialize
 
 # Spans are added up in stretches of this many window lengths, which bounds what one key gives a task.
 STRETCH_WINDOWS = 16
@@ -85,7 +88,6 @@ def sum_spans(spans: DataFrame, windows: Windows, keys: Sequence[str], **weights
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = pieces.select(*keys, "_stretch", F.inline(F.array(rise, fall))).select(
         *keys,
-        "_stretch",
         F.col("_at").alias("first_end"),
         (F.lead("_at").over(in_time) - windows.slide_s).alias("last_end"),
         *[F.sum(name).over(so_far).alias(name) for name in weights],
@@ -96,7 +98,7 @@ def sum_spans(spans: DataFrame, windows: Windows, keys: Sequence[str], **weights
 def each_window(spans: DataFrame, windows: Windows) -> DataFrame:
     """One row per span and window of it, labelled ``window_end_ms``."""
     ends = F.sequence(F.col("first_end") * 1000, F.col("last_end") * 1000, F.lit(windows.slide_s * 1000))
-    return spans.withColumn("window_end_ms", F.explode(ends)).drop("first_end", "last_end", "_stretch")
+    return spans.withColumn("window_end_ms", F.explode(ends)).drop("first_end", "last_end")
 
 
 def top_n_per_window(
@@ -126,24 +128,23 @@ def _contenders(
     """
     block_s = _window_length(windows)
     blocks = [*groups, "_block"]
-    pieces = _cut(totals, windows, block_s, "_block")
+    pieces = _cut(materialize(totals), windows, block_s, "_block")
     covered_s = F.sum(F.col("last_end") - F.col("first_end") + windows.slide_s)
     assured = (
-        pieces.groupBy(*blocks, key, "_stretch")
+        pieces.groupBy(*blocks, key)
         .agg(F.min(score).alias("_bar"), covered_s.alias("_covered_s"))
         .where(F.col("_covered_s") == block_s)
     )
     bars = top_n(assured, blocks, "_bar", key, n).where(F.col("rank") == n)
+    barred = lookup(pieces, bars.select(*blocks, "_bar", F.col(key).alias("_bar_key")), blocks, "left")
     bar = F.coalesce("_bar", F.lit(0))
-    # Adaptive execution broadcasts the bars once it has measured them, and otherwise splits crowded blocks.
-    return pieces.join(bars.select(*blocks, "_bar", F.col(key).alias("_bar_key")), blocks, "left").where(
-        (F.col(score) > bar) | ((F.col(score) == bar) & (F.col(key) <= F.col("_bar_key")))
-    )
+    return barred.where((F.col(score) > bar) | ((F.col(score) == bar) & (F.col(key) <= F.col("_bar_key"))))
 
 
 def _by_stretch(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    stretch_s = STRETCH_WINDOWS * _window_length(windows)
-    return _cut(spans, windows, stretch_s, "_stretch").repartition(*keys, "_stretch")
+    """Spans are small until they are expanded, so they get a fixed number of tasks that Spark will not merge."""
+    pieces = _cut(spans, windows, STRETCH_WINDOWS * _window_length(windows), "_stretch")
+    return pieces.repartition(task_count(spans.sparkSession), *keys, "_stretch")
 
 
 def _window_length(windows: Windows) -> int:

@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from footfall.session import is_local
+
 MIB = 1 << 20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -37,5 +40,11 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many ways to split work: the session's shuffle partitions, or one per core if it has not set them."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """How many ways to split work: the session's shuffle partitions, or one per core if it has not set them.
+
+    A cluster may still be acquiring its cores, so there it is never less than Spark's default.
+    """
+    configured, cores = spark.conf.get(SHUFFLE_PARTITIONS, None), spark.sparkContext.defaultParallelism
+    if configured:
+        return int(configured)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -11,7 +11,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.settings import task_count
+from footfall.session import fill_settings
+from footfall.settings import SHUFFLE_PARTITIONS, task_count
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sinks.tables import read_batches, write_batch
 from footfall.sources.lines import LINE_COUNTS
@@ -79,6 +80,14 @@ class StreamJob(ABC):
         self.finish()
         return self.result()
 
+    def pin(self, **parameters: int) -> None:
+        """Record the parameters that give the job's state its meaning, and refuse to resume with others."""
+        record = Location(self.spark, f"{self.path}/parameters.json")
+        if self.last_batch_id() is None:
+            record.write_json(parameters)
+        elif record.read_json() != parameters:
+            raise ValueError(f"{self.path} was started with {record.read_json()}; use a new folder for {parameters}")
+
     def last_batch_id(self) -> int | None:
         """The last micro-batch that was completed."""
         commits = Location(self.spark, f"{self.checkpoint_path}/commits").names()
@@ -181,17 +190,15 @@ class UpsertJob(MicroBatchJob):
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them."""
     wanted = {
-        "spark.sql.shuffle.partitions": task_count(spark),
+        SHUFFLE_PARTITIONS: task_count(spark),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     }
-    open_keys = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, wanted[key])
+    filled = fill_settings(spark, wanted)
     try:
         yield
     finally:
-        for key in open_keys:
+        for key in filled:
             spark.conf.unset(key)

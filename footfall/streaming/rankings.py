@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
@@ -58,6 +58,7 @@ class LiveRanking(MicroBatchJob):
         self.strict = strict
         self.prints = prints
         self.open_spans = Handover(spark, f"{self.path}/open")
+        self.pin(window_s=windows.size_s, slide_s=windows.slide_s, lateness_s=lateness.total_s)
 
     @abstractmethod
     def events(self, stream: DataFrame) -> DataFrame:
@@ -71,11 +72,11 @@ class LiveRanking(MicroBatchJob):
         spans = event_spans(batch, self.windows).withColumn("view_count", F.lit(1))
         carried, clock_s = self.open_spans.before(batch_id)
         if carried is not None:
-            unpublished = ending_after(spans, self.windows, F.lit(clock_s) - self.lateness.total_s)
+            unpublished = ending_after(spans, self.windows, _behind(clock_s, self.lateness.total_s))
             spans = unpublished.unionByName(carried)
         spans = spans.groupBy(*span).agg(F.sum("view_count").alias("view_count"), F.max("ts_s").alias("ts_s"))
         spans, clock_s = advance_clock(spans, "ts_s", clock_s)
-        closed_to = F.lit(clock_s).cast("bigint") - self.lateness.total_s
+        closed_to = _behind(clock_s, self.lateness.total_s)
         counted = spans.where(F.col(self.key).isNotNull())
         self._publish(ending_by(counted, self.windows, closed_to), batch_id)
         self.open_spans.save(batch_id, ending_after(counted, self.windows, closed_to), clock_s)
@@ -94,7 +95,7 @@ class LiveRanking(MicroBatchJob):
         spans, clock_s = self.open_spans.before((self.last_batch_id() if batch_id is None else batch_id) + 1)
         if spans is None:
             return self.result()
-        return self._rank(ending_by(spans, self.windows, F.lit(clock_s) - self.lateness.disorder_s))
+        return self._rank(ending_by(spans, self.windows, _behind(clock_s, self.lateness.disorder_s)))
 
     def _rank(self, spans: DataFrame) -> DataFrame:
         totals = sum_spans(spans, self.windows, [self.key], view_count=F.col("view_count"))
@@ -127,6 +128,10 @@ class HotUrlsJob(LiveRanking):
         return ACCESS_FORMAT.parse(stream, strict=self.strict)
 
 
+def _behind(clock_s: int | None, seconds: int) -> Column:
+    return F.lit(clock_s).cast("bigint") - seconds
+
+
 @command
 def live_hot_items(
     spark: SparkSession,

@@ -30,6 +30,7 @@ class PageViewsJob(WindowJob):
     def __init__(self, spark: SparkSession, path: str | None = None, window_s: int = HOUR_S):
         super().__init__(spark, path)
         self.window_s = window_s
+        self.pin(window_s=window_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Other behaviours are not filtered out, because they would then no longer move the watermark.
@@ -51,6 +52,7 @@ class SessionsJob(WindowJob):
     def __init__(self, spark: SparkSession, path: str | None = None, gap_s: int = SESSION_GAP_S):
         super().__init__(spark, path)
         self.gap_s = gap_s
+        self.pin(gap_s=gap_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Times are whole seconds. The fractions keep a record in the watermark's own second from counting
@@ -88,6 +90,7 @@ class WordCountJob(WindowJob):
         super().__init__(spark, path)
         self.window_s = window_s
         self.clock_column = clock_column
+        self.pin(window_s=window_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         clock = F.col(self.clock_column) if self.clock_column else F.current_timestamp()

@@ -69,6 +69,7 @@ class BitmapJob(MicroBatchJob):
         self.visitor_hash = visitor_hash
         self.strict = strict
         self.bitmaps = KeyedTable(spark, f"{self.path}/bitmaps", ["window_end_ms", "word"])
+        self.pin(bits=visitor_hash.bits, multiplier=visitor_hash.multiplier)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return views(BEHAVIOR_FORMAT.parse(stream, strict=self.strict)).drop("file_name", "item_id", "category_id")

@@ -9,20 +9,23 @@ from footfall.storage.scratch import scratch_scope
 from tests.awkward import write_awkward_tables
 from tests.support import LARGE_SCALE_PLANS, settings
 
+# The tests run thousands of tiny tasks, for which quick compilation and small buffers matter most.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.log.level": "ERROR",
+}
+
+# Not UTC and not a whole number of hours from it, because no result may depend on the zone.
+ODD_TIME_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.log.level": "ERROR",
-            "spark.sql.shuffle.partitions": "8",
-            # Not UTC and not a whole number of hours from it, because no result may depend on the zone.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    session = build_session("local[*]", SMALL_DATA_SETTINGS | ODD_TIME_ZONE)
     yield session
     session.stop()
 

@@ -124,6 +124,8 @@ def test_bitmap_counts_are_revised_at_once_and_start_afresh_in_a_new_folder(spar
     assert feed.rows(job, "behavior_lines", *lines(1386072, 1)) == [(3_600_000, 2)]
     resumed = visitors.BitmapVisitorsJob(spark, job.path)
     assert feed.rows(resumed, "behavior_lines", *lines(3000800, 1, 2)) == [(3_600_000, 3)]
+    with pytest.raises(ValueError, match="use a new folder"):
+        visitors.BitmapVisitorsJob(spark, job.path, VisitorHash(bits=2))
     two_bits = visitors.BitmapVisitorsJob(spark, visitor_hash=VisitorHash(bits=2))
     assert feed.rows(two_bits, "behavior_lines") == [(3_600_000, 2)]
 

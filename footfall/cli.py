@@ -10,6 +10,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
 from collections.abc import Callable, Sequence
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -56,7 +57,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, master, output = COMMANDS[arguments.pop("command")], arguments.pop("master"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    result = job(spark or build_session(master), **arguments)
+    if spark is None:
+        spark = build_session(master)
+        # PySpark's own handler calls into the JVM in the middle of another call and buries Ctrl-C in errors.
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
+    result = job(spark, **arguments)
     if result is None:
         return
     if output:

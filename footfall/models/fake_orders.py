@@ -17,19 +17,12 @@ from footfall.storage.scratch import materialize, scratch_folder
 
 LABEL = "reviewed_fake"
 ORDER_GROUPS = {"orders": ["user_id"], "item_orders": ["user_id", "item_id"]}
-FEATURES = (
-    "nearby_orders",
-    "all_orders",
-    "nearby_item_orders",
-    "all_item_orders",
-    "payment_delay_s",
-    "paid",
-    "cancelled",
-)
+ORDER_COUNTS = ("nearby_orders", "all_orders", "nearby_item_orders", "all_item_orders")
+FEATURES = (*ORDER_COUNTS, "payment_delay_s", "paid", "cancelled")
 
 
 def describe_orders(order_events: DataFrame) -> DataFrame:
-    """Each order's features, on a log scale.
+    """Each order's features, with counts and times on a log scale.
 
     They are how it ended, and how often its user ordered anything and this very item. Those orders are
     counted within an hour and over all time, which tells a burst from an account that is always busy.
@@ -37,19 +30,19 @@ def describe_orders(order_events: DataFrame) -> DataFrame:
     lives = order_events.groupBy("order_id").agg(
         creation("user_id", "item_id", LABEL).alias("created"),
         first_time_of("pay").alias("paid_s"),
-        first_time_of("cancel").isNotNull().alias("cancelled"),
+        first_time_of("cancel").alias("cancelled_s"),
     )
-    placed = materialize(with_known(lives, "created").select("order_id", "created.*", "paid_s", "cancelled"))
+    placed = materialize(with_known(lives, "created").select("order_id", "created.*", "paid_s", "cancelled_s"))
     described = placed
     for name, keys in ORDER_GROUPS.items():
         described = with_nearby_count(described, placed, keys, f"nearby_{name}", before_s=HOUR_S, after_s=HOUR_S)
         totals = placed.groupBy(*keys).agg(F.count("*").alias(f"all_{name}"))
         described = materialize(lookup(described, totals, keys, "left", sized_like=placed))
-    described = described.withColumns(
-        {"payment_delay_s": F.col("paid_s") - F.col("ts_s"), "paid": F.col("paid_s").isNotNull()}
-    )
-    scaled = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))).alias(name) for name in FEATURES]
-    return described.select("order_id", "ts_s", LABEL, *scaled)
+    described = described.withColumn("payment_delay_s", F.col("paid_s") - F.col("ts_s"))
+    # An order without a user or item counts as the only one of its kind.
+    scaled = [F.log(F.greatest(name, F.lit(1))).alias(name) for name in (*ORDER_COUNTS, "payment_delay_s")]
+    endings = [F.col(f"{name}_s").isNotNull().cast("double").alias(name) for name in ("paid", "cancelled")]
+    return described.select("order_id", "ts_s", LABEL, *scaled, *endings)
 
 
 def score_orders(order_events: DataFrame, model_path: str, cut_s: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -9,8 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import Salt
-from footfall.settings import BROADCAST_BYTES, task_count
+from footfall.operators.skew import Salt, hot_key_test
+from footfall.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from footfall.storage.scratch import StoredTable, store, store_measured
 
 JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -36,9 +37,10 @@ def lookup(
     stored = table if isinstance(table, StoredTable) else store(table)
     if fits_broadcast(stored):
         return facts.join(F.broadcast(stored.rows), list(on), how)
-    salt = Salt.for_hot_keys(facts if sized_like is None else sized_like, on)
-    if not salt:
+    is_hot = hot_key_test(facts if sized_like is None else sized_like, on)
+    if is_hot is None:
         return facts.join(stored.rows, list(on), how)
+    salt = Salt("_salt", is_hot, task_count(facts.sparkSession))
     return salt.scatter(facts).join(salt.copy(stored.rows), [*on, salt.name], how).drop(salt.name)
 
 
@@ -58,10 +60,10 @@ def repeated_lookup(
     if fits_broadcast(largest):
         yield lambda table: facts.join(F.broadcast(table), list(on), how)
         return
-    salt = Salt.for_hot_keys(facts, on) or Salt("_salt", F.lit(False), ways=1)
+    is_hot = hot_key_test(facts, on)
+    salt = Salt("_salt", F.lit(False) if is_hot is None else is_hot, task_count(facts.sparkSession))
     keys = [*on, salt.name]
-    placed = salt.scatter(facts).repartition(task_count(facts.sparkSession), *keys).sortWithinPartitions(*keys)
-    placed.persist()
+    placed = salt.scatter(facts).repartition(salt.ways, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield lambda table: placed.join(salt.copy(table), keys, how).drop(salt.name)
     finally:
@@ -83,13 +85,20 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     Each side's hot rows are scattered and their partners are copied to match. A key that is hot on both
     sides thus becomes a grid in which every pair of rows meets in exactly one cell.
     """
-    left_salt, right_salt = Salt.for_hot_keys(left, on, "_left_salt"), Salt.for_hot_keys(right, on, "_right_salt")
-    if left_salt:
-        left, right = left_salt.scatter(left), left_salt.copy(right)
-    if right_salt:
-        left, right = right_salt.copy(left), right_salt.scatter(right)
-    salts = [salt.name for salt in (left_salt, right_salt) if salt]
-    return left.join(right, [*on, *salts]).drop(*salts)
+    # A key's output is the product of its sides, so far fewer rows make it hot than in a lookup.
+    least_rows, ways = math.isqrt(HOT_KEY_ROWS.of(left.sparkSession)), task_count(left.sparkSession)
+    hot_left, hot_right = hot_key_test(left, on, least_rows), hot_key_test(right, on, least_rows)
+    salts = []
+    if hot_left is not None:
+        salts.append(Salt("_left_salt", hot_left, ways))
+        left, right = salts[-1].scatter(left), salts[-1].copy(right)
+    if hot_right is not None:
+        salts.append(Salt("_right_salt", hot_right, ways))
+        left, right = salts[-1].copy(left), salts[-1].scatter(right)
+    names = [salt.name for salt in salts]
+    if salts:
+        left, right = (side.repartition(ways, *on, *names) for side in (left, right))
+    return left.join(right, [*on, *names]).drop(*names)
 
 
 def with_each(rows: DataFrame, name: str, values: Sequence[Any]) -> DataFrame:

@@ -14,14 +14,14 @@ from footfall.settings import HOT_KEY_ROWS, task_count
 SAMPLED_ROWS_PER_HOT_KEY = 500
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> Column | None:
     """A condition that is true for the hot keys of ``rows``, or None if there are none.
 
-    A key is hot if it has more rows than an average shuffle partition would, so there are fewer hot keys
-    than partitions. Sizes are estimated from a sample. The estimate only decides which of two exact plans
-    a key takes; every row is processed either way.
+    A key is hot if it has ``least_rows`` (by default the session's setting) and more than an average shuffle
+    partition would, so there are fewer hot keys than partitions. Sizes are estimated from a sample. The estimate
+    only decides which of two exact plans a key takes; every row is processed either way.
     """
-    least_rows, partitions = HOT_KEY_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
+    least_rows, partitions = least_rows or HOT_KEY_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).select(_digest(keys).alias("digest"))
     sizes = sampled.rollup("digest").count().where(F.col("count") >= least_rows * fraction)
@@ -47,12 +47,6 @@ class Salt:
     is_hot: Column
     ways: int
 
-    @classmethod
-    def for_hot_keys(cls, rows: DataFrame, keys: Sequence[str], name: str = "_salt") -> Salt | None:
-        """The salt that these rows need, if any."""
-        is_hot = hot_key_test(rows, keys)
-        return None if is_hot is None else cls(name, is_hot, task_count(rows.sparkSession))
-
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each hot row one of the salt's values."""
         value = F.pmod(row_spread(rows), F.lit(self.ways)).cast("int")

@@ -18,14 +18,16 @@ from footfall.functions import as_column
 from footfall.functions.clock import floor_to
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_n
-from footfall.settings import task_count
+from footfall.settings import MIB, task_count
 from footfall.storage.scratch import materialize
 
 # Spans are added up in stretches of this many window lengths, which bounds what one key gives a task.
 STRETCH_WINDOWS = 16
 
-# With no more slides per window than this, ranking all spans is cheaper than sorting out the hopeless ones.
+# Sorting out hopeless spans takes two more jobs. It pays with many slides per window, or when all keys of
+# a large input compete in one ranking.
 PRUNE_ABOVE_SLIDES = 16
+PRUNE_ABOVE_BYTES = 32 * MIB
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def ending_by(spans: DataFrame, windows: Windows, seconds: Column) -> DataFrame:
 
 
 def distinct_spans(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """Spans that cover each window of a key exactly once, so that adding them up counts distinct keys."""
+    """Trim ``event_spans`` to cover each window of a key only once, so that adding them up counts distinct keys."""
     pieces = _by_stretch(spans.select(*keys, "first_end", "last_end").distinct(), windows, keys)
     in_time = Window.partitionBy(*keys, "_stretch").orderBy("last_end", "first_end")
     uncovered = F.greatest("first_end", F.lag("last_end").over(in_time) + windows.slide_s)
@@ -105,7 +107,8 @@ def top_n_per_window(
     totals: DataFrame, windows: Windows, key: str, score: str, n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Rank the keys of each window and group, given their totals from ``sum_spans``."""
-    if windows.size_s > PRUNE_ABOVE_SLIDES * windows.slide_s:
+    many_slides = windows.size_s > PRUNE_ABOVE_SLIDES * windows.slide_s
+    if many_slides or (not groups and _input_bytes(totals) > PRUNE_ABOVE_BYTES):
         totals = _contenders(totals, windows, key, score, n, groups)
     ranked = top_n(each_window(totals, windows), ["window_end_ms", *groups], score, key, n)
     return ranked.select("window_end_ms", *groups, "rank", key, score)
@@ -141,6 +144,11 @@ def _contenders(
     return barred.where((F.col(score) > bar) | ((F.col(score) == bar) & (F.col(key) <= F.col("_bar_key"))))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, which follows that of the files behind the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _by_stretch(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Spans are small until they are expanded, so they get a fixed number of tasks that Spark will not merge."""
     pieces = _cut(spans, windows, STRETCH_WINDOWS * _window_length(windows), "_stretch")

@@ -37,7 +37,10 @@ CANDIDATE_ALLOWANCES_S = (0, 10, 30, 60, 120, 300, 900, 3600)
 def audit_lateness(
     requests: DataFrame, windows: Windows = URL_WINDOWS, lateness: Lateness = ACCESS_LATENESS
 ) -> DataFrame:
-    """How many of each window's requests were ``on_time``, ``late_counted`` and ``dropped``."""
+    """How many of each window's requests were ``on_time``, ``late_counted`` and ``dropped``.
+
+    A request gives three nested spans: all its windows, those that count it, and those for which it is on time.
+    """
     spans = event_spans(clocked_requests(requests), windows)
     first_open = windows.first_end(F.col("clock_s") - lateness.total_s)
     first_pending = windows.first_end(F.col("clock_s") - lateness.disorder_s)

@@ -160,7 +160,7 @@ class WindowJob(MicroBatchJob):
         self.write(self.open_windows(state), self.last_batch_id() + 1)
 
     def open_windows(self, state: DataFrame) -> DataFrame:
-        """State rows in the columns of the aggregate."""
+        """State rows in the columns of the aggregate. The default suits a single aggregate named ``count``."""
         return state.select("key.*", "value.*")
 
 
@@ -188,7 +188,10 @@ class UpsertJob(MicroBatchJob):
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them."""
+    """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them.
+
+    State that never expires must not live on the heap, and a crawler's sessions must merge before the shuffle.
+    """
     wanted = {
         SHUFFLE_PARTITIONS: task_count(spark),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

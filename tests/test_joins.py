@@ -61,6 +61,13 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, names):
     assert max(task["count"] for task in tasks) < 80_000 / 4
 
 
+def test_the_product_of_two_small_groups_is_shared_among_tasks(spark):
+    side = spark.range(1000, numPartitions=1).withColumn("key", F.col("id") * 0)
+    joined = many_to_many_join(side, side.withColumnRenamed("id", "other"), ["key"])
+    sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 300_000
+
+
 def test_sharing_values(spark, facts):
     wanted = spark.createDataFrame([(4,), (4,), (7,), (None,)], "key int")
     assert rows_of(sharing_values(facts, wanted, "key").select("key")) == [(4,), (7,)]

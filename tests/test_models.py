@@ -39,9 +39,13 @@ def roc_by_brute_force(rows):
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
-def assert_classifier(result, data_dir, labels_sql):
+def stated(data_dir, name, **parameters):
+    return duck(data_dir).sql(definition(name), params=parameters or None)
+
+
+def assert_classifier(result, data_dir, outcomes, cut_s):
     rows = result.collect()
-    assert_same_rows([row[:2] for row in rows], duck(data_dir).sql(labels_sql).fetchall())
+    assert_same_rows([row[:2] for row in rows], stated(data_dir, outcomes, cut_s=cut_s).fetchall())
     assert rows and all(0 <= row.probability <= 1 for row in rows)
     return rows
 
@@ -53,10 +57,9 @@ def assert_same_predictions(left, right, column):
 
 def test_ratings_beat_the_mean_without_seeing_later_ratings(spark, shop, model_path):
     result = ratings.rating_model(spark, shop, model_path=model_path)
-    valid = "FROM item_feedback WHERE kind = 'rate' AND rating BETWEEN 1 AND 5 AND user_id + item_id IS NOT NULL"
-    tables = duck(shop)
-    later = tables.sql(f"SELECT seq, user_id, item_id, rating {valid} AND ts_s >= {CUT}").fetchall()
-    [(mean,)] = tables.sql(f"SELECT avg(rating) {valid} AND ts_s < {CUT}").fetchall()
+    usable = stated(shop, "usable_ratings").fetchall()
+    later = [row for *row, ts_s in usable if ts_s >= CUT]
+    mean = np.mean([rating for *_, rating, ts_s in usable if ts_s < CUT])
     assert_same_rows(result.drop("predicted").collect(), later)
     rating, predicted = np.array(result.select("rating", "predicted").collect()).T
     rmse, baseline = (np.sqrt(np.mean((rating - guess) ** 2)) for guess in (predicted, mean))
@@ -73,16 +76,9 @@ def test_ratings_without_any_history_are_the_middle_of_the_scale(spark, model_pa
     assert rows_of(ratings.predict_ratings(feedback, model_path, CUT)) == [(1, 1, 2, 5, 3.0)]
 
 
-def purchase_labels(cut):
-    return f"""
-        SELECT user_id, count(*) FILTER (behavior = 'buy' AND ts_s BETWEEN {cut} AND {cut} + 259199) > 0
-        FROM behavior_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(ts_s) < {cut}
-    """
-
-
 def test_purchases_are_ranked_well_from_earlier_rows_alone(spark, shop, model_path):
     result = purchases.purchase_propensity(spark, shop, model_path=model_path)
-    roc = roc_by_brute_force(assert_classifier(result, shop, purchase_labels(CUT)))
+    roc = roc_by_brute_force(assert_classifier(result, shop, "purchase_outcomes", CUT))
     assert roc >= 0.75 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-3)
     past = read_table(spark, shop, "behavior_events").where(F.col("ts_s") < CUT)
     assert_same_predictions(result, purchases.predict_purchases(past, f"{model_path}-2", CUT), "probability")
@@ -90,16 +86,12 @@ def test_purchases_are_ranked_well_from_earlier_rows_alone(spark, shop, model_pa
 
 def test_purchases_on_awkward_rows(spark, awkward_data):
     result = purchases.purchase_propensity(spark, awkward_data, cut_s=AWKWARD_CUT)
-    assert_classifier(result, awkward_data, purchase_labels(AWKWARD_CUT))
-
-
-def order_labels(cut):
-    return f"SELECT order_id, reviewed_fake FROM ({definition('created_orders')}) WHERE ts_s >= {cut}"
+    assert_classifier(result, awkward_data, "purchase_outcomes", AWKWARD_CUT)
 
 
 def test_fake_orders_are_ranked_well_without_their_own_labels(spark, shop, model_path):
     result = fake_orders.fake_order_model(spark, shop, model_path=model_path)
-    roc = roc_by_brute_force(assert_classifier(result, shop, order_labels(CUT)))
+    roc = roc_by_brute_force(assert_classifier(result, shop, "order_verdicts", CUT))
     assert roc >= 0.85 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-3)
     hidden = F.when(F.col("ts_s") < CUT, F.col("reviewed_fake"))
     orders = read_table(spark, shop, "order_events").withColumn("reviewed_fake", hidden)
@@ -108,20 +100,13 @@ def test_fake_orders_are_ranked_well_without_their_own_labels(spark, shop, model
 
 def test_fake_orders_on_awkward_rows(spark, awkward_data):
     cut = T0 + 5400
-    assert_classifier(fake_orders.fake_order_model(spark, awkward_data, cut_s=cut), awkward_data, order_labels(cut))
-
-
-def click_labels(cut):
-    return f"""
-        SELECT seq, EXISTS (FROM promo_events c WHERE c.behavior = 'click' AND c.user_id = s.user_id
-                            AND c.ad_id = s.ad_id AND c.ts_s BETWEEN s.ts_s AND s.ts_s + 600)
-        FROM promo_events s WHERE behavior = 'show' AND user_id IS NOT NULL AND ad_id IS NOT NULL AND ts_s >= {cut}
-    """
+    result = fake_orders.fake_order_model(spark, awkward_data, cut_s=cut)
+    assert_classifier(result, awkward_data, "order_verdicts", cut)
 
 
 def test_clicks_are_ranked_well_and_calibrated_without_later_clicks(spark, shop, model_path):
     result = ad_clicks.ad_click_model(spark, shop, model_path=model_path)
-    rows = assert_classifier(result, shop, click_labels(CUT))
+    rows = assert_classifier(result, shop, "click_outcomes", CUT)
     roc = roc_by_brute_force(rows)
     assert roc >= 0.66 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-3)
     assert np.mean([row.probability - row.clicked for row in rows]) == pytest.approx(0, abs=0.03)
@@ -131,15 +116,12 @@ def test_clicks_are_ranked_well_and_calibrated_without_later_clicks(spark, shop,
 
 def test_clicks_on_awkward_rows(spark, awkward_data, large_scale_plans):
     result = ad_clicks.ad_click_model(spark, awkward_data, cut_s=AWKWARD_CUT)
-    assert_classifier(result, awkward_data, click_labels(AWKWARD_CUT))
+    assert_classifier(result, awkward_data, "click_outcomes", AWKWARD_CUT)
 
 
 def test_segments_are_tight_and_saved(spark, shop, model_path):
     rows = segments.user_segments(spark, shop, model_path=model_path).collect()
-    shares = ", ".join(f"avg((behavior = '{code}')::INT)" for code in ("pv", "cart", "fav", "buy"))
-    used = "user_id IS NOT NULL AND behavior IN ('pv', 'cart', 'fav', 'buy')"
-    expected = duck(shop).sql(f"SELECT user_id, {shares} FROM behavior_events WHERE {used} GROUP BY 1").fetchall()
-    assert_same_rows([row[:5] for row in rows], expected)
+    assert_same_rows([row[:5] for row in rows], stated(shop, "behavior_mixes").fetchall())
 
     points, labels = np.array([row[1:5] for row in rows]), np.array([row.segment for row in rows])
     centres = np.array([points[labels == segment].mean(0) for segment in range(4)])
@@ -198,26 +180,7 @@ def test_the_forecast_on_awkward_rows(spark, awkward_data):
 
 
 def scores_by_brute_force(data_dir, cut):
-    """Every known user's score for every known item that they have not seen."""
-    return duck(data_dir).sql(f"""
-        WITH past AS (FROM behavior_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts_s < {cut}),
-        homes AS (
-            SELECT item_id, coalesce(category_id::VARCHAR, '') AS home FROM past GROUP BY item_id, category_id
-            QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY home = '', count(*) DESC, category_id) = 1
-        ),
-        seen AS (SELECT DISTINCT user_id, item_id, home FROM past JOIN homes USING (item_id)),
-        items AS (
-            SELECT item_id, home, count(*) AS users, sum(users) OVER (PARTITION BY home) AS in_home,
-                   sum(users) OVER () AS in_all
-            FROM seen GROUP BY item_id, home
-        )
-        SELECT user_id, item_id, users,
-               (coalesce(own, 0) + {tastes.PRIOR_ITEMS} * in_home / in_all) / (history + {tastes.PRIOR_ITEMS})
-               * users / in_home AS score
-        FROM (FROM (SELECT user_id, count(*) AS history FROM seen GROUP BY ALL), items)
-        LEFT JOIN (SELECT user_id, home, count(*) AS own FROM seen GROUP BY ALL) USING (user_id, home)
-        ANTI JOIN seen USING (user_id, item_id)
-    """).df()
+    return stated(data_dir, "taste_scores", cut_s=cut, prior_items=tastes.PRIOR_ITEMS).df()
 
 
 def assert_best_ten(result, scores):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -12,7 +13,7 @@ from footfall.operators.reports import ReportStyle, render_reports
 from footfall.operators.windows import Windows, distinct_spans, each_window, event_spans, most_frequent, sum_spans
 from tests.support import T0, rows_of
 
-# Tumbling, sliding, a slide that does not divide the size, and two with enough slides to be pruned.
+# Tumbling, sliding, a slide that does not divide the size, and two with many slides.
 SHAPES = [Windows(10, 10), Windows(12, 3), Windows(10, 4), Windows(40, 2), Windows(53, 3)]
 
 
@@ -49,7 +50,10 @@ def test_distinct_counts(events, windows):
 
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 @pytest.mark.parametrize(("groups", "n"), [([], 3), (["shelf"], 2)])
-def test_rankings(events, windows, groups, n):
+@pytest.mark.parametrize("threshold", [0, math.inf], ids=["pruned", "not pruned"])
+def test_rankings(events, windows, groups, n, threshold, monkeypatch):
+    monkeypatch.setattr("footfall.operators.windows.PRUNE_ABOVE_SLIDES", threshold)
+    monkeypatch.setattr("footfall.operators.windows.PRUNE_ABOVE_BYTES", threshold)
     ranking = most_frequent(event_spans(events, windows), windows, "item", n, groups)
     counts = copied_into_windows(events, windows).groupBy("window_end_ms", *groups, "item").count()
     expected = top_n(counts, ["window_end_ms", *groups], "count", "item", n)

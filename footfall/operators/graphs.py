@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,9 +42,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float, iterations:
     links = materialize(links.select("id", "target_id", "share").sort("target_id", "id"))
 
     received, even_part = None, 1 / max(node_count, 1)
-    with repeated_lookup(links, numbered, ["id"], "left") as links_with:
+    with repeated_lookup(links, ["id"], "left") as links_with:
         for _ in range(iterations):
-            flows = links.withColumn("received", F.lit(0.0)) if received is None else links_with(received.rows)
+            flows = links.withColumn("received", F.lit(0.0)) if received is None else links_with(received)
             passed = F.sum(F.col("share") * F.coalesce("received", F.lit(0.0))) + F.sum("share") * even_part
             inflow = flows.groupBy("target_id").agg(damping * passed).toDF("id", "received")
             spent = received
@@ -70,7 +71,7 @@ def ancestors(tree: DataFrame) -> StoredTable:
         stored, (unfinished,) = store_measured(shortest, F.count_if(F.col("steps") == reach))
         paths = stored.rows
         if not unfinished:
-            return StoredTable(paths.drop("steps"), stored.location)
+            return replace(stored, rows=paths.drop("steps"))
         furthest = paths.where(F.col("steps") == reach).select("node", F.col("ancestor").alias("via"))
         onward = paths.select(F.col("node").alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
         paths = paths.unionByName(furthest.join(onward, "via").drop("via"))

@@ -28,7 +28,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a table that has few rows per key.
 
-    The table is measured on storage; one that is not stored yet is written first. If it is small it is
+    The table's rows are measured; one that is not stored yet is written first. If it is small it is
     broadcast and the facts are not shuffled. Otherwise both are shuffled, with the facts' hot keys salted.
     Those are looked for in ``sized_like`` if it is given, which saves computing the facts twice.
     """
@@ -45,29 +45,37 @@ def lookup(
 
 
 def fits_broadcast(table: StoredTable) -> bool:
-    """Whether the table's files are small enough to send it to every executor."""
-    return table.location.size() <= BROADCAST_BYTES.of(table.location.spark)
+    """Whether the table's rows, unpacked, are small enough to send them to every executor."""
+    return table.memory_bytes() <= BROADCAST_BYTES.of(table.location.spark)
 
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, largest: StoredTable, on: Sequence[str], how: str = "inner"
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins the same facts to one table after another, none of them above ``largest`` in rows.
+    facts: DataFrame, on: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[StoredTable], DataFrame]]:
+    """A function that joins the same facts to one table after another.
 
-    If that is too large to broadcast, the facts are salted, partitioned and sorted once, and only the tables move.
+    Each table is measured. From the first that is too large to broadcast, the facts stay salted, partitioned and
+    sorted, and only the tables move.
     """
-    if fits_broadcast(largest):
-        yield lambda table: facts.join(F.broadcast(table), list(on), how)
-        return
-    is_hot = hot_key_test(facts, on)
-    salt = Salt("_salt", F.lit(False) if is_hot is None else is_hot, task_count(facts.sparkSession))
-    keys = [*on, salt.name]
-    placed = salt.scatter(facts).repartition(salt.ways, *keys).sortWithinPartitions(*keys).persist()
+    salt, placed = None, None
+
+    def join(table: StoredTable) -> DataFrame:
+        nonlocal salt, placed
+        if fits_broadcast(table):
+            return facts.join(F.broadcast(table.rows), list(on), how)
+        keys = [*on, "_salt"]
+        if placed is None:
+            is_hot = hot_key_test(facts, on)
+            salt = Salt("_salt", F.lit(False) if is_hot is None else is_hot, task_count(facts.sparkSession))
+            placed = salt.scatter(facts).repartition(salt.ways, *keys).sortWithinPartitions(*keys).persist()
+        return placed.join(salt.copy(table.rows), keys, how).drop(salt.name)
+
     try:
-        yield lambda table: placed.join(salt.copy(table), keys, how).drop(salt.name)
+        yield join
     finally:
-        placed.unpersist()
+        if placed is not None:
+            placed.unpersist()
 
 
 def sharing_values(stored: DataFrame, other: DataFrame, column: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.settings import HOT_KEY_ROWS, task_count
+from footfall.storage.sizes import named
 
 # Sampled rows expected of a key that is just hot, which puts the estimate within about 10%.
 SAMPLED_ROWS_PER_HOT_KEY = 500
@@ -34,9 +35,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], least_rows: int | None =
 def row_spread(rows: DataFrame) -> Column:
     """A hash for scattering a hot key's rows. Unlike a random number it is the same when a task is retried.
 
-    The partition id keeps exact copies of a row from all going the same way.
+    The partition id keeps exact copies of a row from all going the same way. Spark cannot hash maps.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [named(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 @dataclass(frozen=True)

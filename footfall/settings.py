@@ -27,8 +27,8 @@ class Setting:
 # A key with fewer rows than this is never split, however large its share of the input is.
 HOT_KEY_ROWS = Setting("spark.footfall.hotKeyRows", 50_000)
 
-# The largest table, measured as stored, that is sent to every executor.
-BROADCAST_BYTES = Setting("spark.footfall.broadcastBytes", 16 * MIB)
+# The largest table, measured as unpacked rows, that is sent to every executor.
+BROADCAST_BYTES = Setting("spark.footfall.broadcastBytes", 32 * MIB)
 
 # How much of a stored table each core takes per micro-batch when the table is replayed as a stream.
 REPLAY_BYTES_PER_CORE = Setting("spark.footfall.replayBytesPerCore", 64 * MIB)

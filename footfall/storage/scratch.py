@@ -11,23 +11,25 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from footfall.session import is_local
 from footfall.storage.files import Location
+from footfall.storage.sizes import total_bytes
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Rows together with the place that they are read from."""
+    """Rows together with the place that they are read from, and their size if it was taken on writing."""
 
     rows: DataFrame
     location: Location
+    written_bytes: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
@@ -36,7 +38,11 @@ class StoredTable:
 
     def renamed(self, names: dict[str, str]) -> StoredTable:
         """The same table with some columns renamed, for joining it a second time."""
-        return StoredTable(self.rows.withColumnsRenamed(names), self.location)
+        return replace(self, rows=self.rows.withColumnsRenamed(names))
+
+    def memory_bytes(self) -> int:
+        """The size of the rows when unpacked. A table that was not measured on writing is scanned for it."""
+        return self.rows.agg(total_bytes(self.rows)).first()[0] if self.written_bytes is None else self.written_bytes
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -76,20 +82,26 @@ def scratch_scope() -> Iterator[None]:
 
 
 def store(rows: DataFrame) -> StoredTable:
-    """Compute ``rows`` now and keep them in a scratch folder."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return StoredTable(spark.read.schema(rows.schema).parquet(path), Location(spark, path))
+    """Compute ``rows`` now, keep them in a scratch folder and note their size."""
+    return store_measured(rows)[0]
 
 
 def store_measured(rows: DataFrame, *aggregates: Column) -> tuple[StoredTable, list[Any]]:
     """``store`` the rows, and take some aggregates of them on the way rather than in a second job."""
     observation = Observation()
-    named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate(aggregates)]
-    return store(rows.observe(observation, *named)), list(observation.get.values())
+    named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate([total_bytes(rows), *aggregates])]
+    table = _write(rows.observe(observation, *named))
+    size, *measures = observation.get.values()
+    return replace(table, written_bytes=size), measures
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once. Use it before reading an expensive result several times."""
-    return store(rows).rows
+    return _write(rows).rows
+
+
+def _write(rows: DataFrame) -> StoredTable:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return StoredTable(spark.read.schema(rows.schema).parquet(path), Location(spark, path))

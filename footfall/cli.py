@@ -11,7 +11,7 @@ import inspect
 import logging
 import pkgutil
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -36,12 +36,12 @@ def table_queries() -> dict[str, Callable]:
     return {name: job for name, job in all_commands().items() if "data_dir" in inspect.signature(job).parameters}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for these jobs, by default all commands."""
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in all_commands().items():
+    for name, job in (jobs or all_commands()).items():
         description = inspect.getdoc(job)
         options = commands.add_parser(name, help=description.replace("%", "%%"), description=description)
         types = get_type_hints(job)
@@ -51,10 +51,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one command, and write its result or show the first rows of it."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, master, output = COMMANDS[arguments.pop("command")], arguments.pop("master"), arguments.pop("output")
+    jobs = jobs or all_commands()
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, master, output = jobs[arguments.pop("command")], arguments.pop("master"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     if spark is None:

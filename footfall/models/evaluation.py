@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.ordered import in_order
 from footfall.storage.files import Location
 
 logger = logging.getLogger(__name__)
@@ -14,22 +15,19 @@ logger = logging.getLogger(__name__)
 # 2024-03-08 00:00 UTC.
 DEFAULT_CUT_S = 1_709_856_000
 
-# Probabilities are compared to this many decimals, which bounds the size of their histogram.
-ROC_DECIMALS = 4
-
 
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
     """The chance that a true row has a higher ``probability`` than a false one, ties counting half.
 
     Rows with a null label are left out. The area is None unless both outcomes occur.
     """
-    histogram = scored.groupBy(F.round("probability", ROC_DECIMALS)).agg(F.count_if(label), F.count_if(~F.col(label)))
-    wins = positives = negatives = 0
-    for _, true_rows, false_rows in sorted(histogram.collect()):
-        wins += true_rows * (negatives + false_rows / 2)
-        positives += true_rows
-        negatives += false_rows
-    return wins / (positives * negatives) if positives and negatives else None
+    levels = scored.groupBy("probability").agg(
+        F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses")
+    )
+    ranked = in_order(levels, [], ["probability"]).with_running_sum("misses_so_far", "misses").rows
+    beaten = F.col("misses_so_far") - F.col("misses") / 2
+    wins, hits, misses = ranked.agg(F.sum(F.col("hits") * beaten), F.sum("hits"), F.sum("misses")).first()
+    return wins / (hits * misses) if hits and misses else None
 
 
 def report_metrics(spark: SparkSession, model_path: str, **metrics: float | None) -> None:

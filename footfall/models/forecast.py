@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from statistics import median
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.commands import command
 from footfall.functions.clock import HOUR_S, floor_div
 from footfall.models.evaluation import DEFAULT_CUT_S, report_metrics
-from footfall.operators.joins import with_each
+from footfall.operators.joins import lookup, with_each
 from footfall.plans.events import read_events, views
 from footfall.storage.scratch import materialize, scratch_folder
 
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
-HISTORY_HOURS = 4 * WEEK_HOURS
 HORIZON_HOURS = 3 * DAY_HOURS
+HALF_WEIGHT_HOURS = 4 * WEEK_HOURS
 
 
-def forecast_views(events: DataFrame, model_path: str, cut_s: int, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+def forecast_views(
+    events: DataFrame,
+    model_path: str,
+    cut_s: int,
+    horizon_hours: int = HORIZON_HOURS,
+    half_weight_hours: int = HALF_WEIGHT_HOURS,
+) -> DataFrame:
     """The ``forecast`` and the actual views of each known category in each hour of the horizon.
 
-    The error is reported beside that of a flat forecast from the last week's mean.
+    Every view before the cut is learned from. In a category's share, one that is ``half_weight_hours`` old counts
+    half, and one twice as old a third. The error is reported beside that of a flat forecast from the last week's mean.
     """
     if cut_s % HOUR_S:
         raise ValueError("the cut must fall on the hour")
-    hour = F.col("hour")
+    hour, pv = F.col("hour"), F.col("pv")
     viewed = views(events, "category_id", "ts_s").withColumn("hour", floor_div(F.col("ts_s") - cut_s, HOUR_S))
     hourly = materialize(viewed.groupBy("category_id", "hour").agg(F.count("*").alias("pv")))
-    site = dict(hourly.where(hour.between(-HISTORY_HOURS, -1)).groupBy("hour").sum("pv").collect())
-    usual = _usual_views(site)
+    site = materialize(_site_history(hourly.where(hour < 0)))
 
     # Views in a rush are scaled down to twice the hour's usual, so that one rush cannot decide the shares.
-    weights = {past: min(1.0, 2 * (usual[past % DAY_HOURS] + 1) / pv) for past, pv in site.items()}
-    weight = F.get(F.lit([weights.get(past, 0.0) for past in range(-HISTORY_HOURS, 0)]), hour + HISTORY_HOURS)
-    site_total = sum(pv * weights[past] for past, pv in site.items()) or 1
-    categories = hourly.where(hour < 0).groupBy("category_id").agg(
-        (F.sum(F.col("pv") * F.coalesce(weight, F.lit(0))) / site_total).alias("share"),
-        (F.sum(F.when(hour >= -WEEK_HOURS, F.col("pv")).otherwise(0)) / WEEK_HOURS).alias("flat"),
+    weight = F.least(F.lit(1.0), 2 * (F.col("usual") + 1) / pv) / (1 - hour / half_weight_hours)
+    weights = site.where(pv > 0).withColumn("weight", weight)
+    site_total = weights.agg(F.sum(pv * F.col("weight"))).first()[0]
+    categories = lookup(hourly, weights.select("hour", "weight"), ["hour"]).groupBy("category_id").agg(
+        (F.sum(pv * F.col("weight")) / (site_total or 1)).alias("share"),
+        (F.sum(F.when(hour >= -WEEK_HOURS, pv).otherwise(0)) / WEEK_HOURS).alias("flat"),
     )
     scored = (
         with_each(categories, "hour", range(horizon_hours))
-        .withColumn("forecast", F.col("share") * F.get(F.lit(_site_forecast(site, usual, horizon_hours)), hour))
+        .withColumn("forecast", F.col("share") * F.get(F.lit(_site_forecast(site, horizon_hours)), hour))
         .join(hourly, ["category_id", "hour"], "left")
         .fillna({"pv": 0})
     )
@@ -57,26 +60,40 @@ def forecast_views(events: DataFrame, model_path: str, cut_s: int, horizon_hours
     return scored.select("category_id", end_ms.alias("window_end_ms"), "pv", "forecast")
 
 
-def _history(site: Mapping[int, int]) -> list[tuple[int, int]]:
-    """The site's views in every hour from its first to the cut. Hours before the cut are negative."""
-    return [(hour, site.get(hour, 0)) for hour in range(min(site, default=0), 0)]
-
+def _site_history(hourly: DataFrame) -> DataFrame:
+    """The site's ``pv`` in every hour of every day that had a view, and the ``usual`` for that time of day.
 
-def _usual_views(site: Mapping[int, int]) -> list[float]:
-    """The site's views at each time of day. Medians keep an outage or a rush out of them."""
-    return [median([pv for hour, pv in _history(site) if hour % DAY_HOURS == h] or [0]) for h in range(DAY_HOURS)]
+    Hours before the cut are negative. Medians keep an outage or a rush out of the usual.
+    """
+    totals = hourly.groupBy("hour").agg(F.sum("pv").alias("pv"))
+    days = hourly.select(floor_div("hour", DAY_HOURS).alias("day")).distinct()
+    return (
+        with_each(days, "of_day", range(DAY_HOURS))
+        .withColumn("hour", F.col("day") * DAY_HOURS + F.col("of_day"))
+        .where(F.col("hour") >= hourly.agg(F.min("hour")).scalar())
+        .join(totals, "hour", "left")
+        .fillna({"pv": 0})
+        .withColumn("usual", F.median("pv").over(Window.partitionBy("of_day")))
+    )
 
 
-def _site_forecast(site: Mapping[int, int], usual: list[float], horizon_hours: int) -> list[float]:
+def _site_forecast(site: DataFrame, horizon_hours: int) -> list[float]:
     """The usual views of each coming hour, scaled by how its weekday has compared with the usual."""
-    ratios = [(hour, pv / usual[hour % DAY_HOURS]) for hour, pv in _history(site) if usual[hour % DAY_HOURS]]
-    weekday = [median([ratio for hour, ratio in ratios if hour // DAY_HOURS % 7 == d] or [1]) for d in range(7)]
-    return [float(usual[hour % DAY_HOURS] * weekday[hour // DAY_HOURS % 7]) for hour in range(horizon_hours)]
+    usual = dict(site.groupBy("of_day").max("usual").collect())
+    weekdays = site.where(F.col("usual") > 0).groupBy(F.pmod("day", F.lit(7)))
+    scale = dict(weekdays.agg(F.median(F.col("pv") / F.col("usual"))).collect())
+    return [usual.get(hour % DAY_HOURS, 0.0) * scale.get(hour // DAY_HOURS % 7, 1.0) for hour in range(horizon_hours)]
 
 
 @command
 def traffic_forecast(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None, cut_s: int = DEFAULT_CUT_S
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_path: str | None = None,
+    cut_s: int = DEFAULT_CUT_S,
+    half_weight_hours: int = HALF_WEIGHT_HOURS,
 ) -> DataFrame:
     """Forecast each category's hourly views three days ahead."""
-    return forecast_views(read_events(spark, data_dir), model_path or scratch_folder(spark, "model"), cut_s)
+    model_path = model_path or scratch_folder(spark, "model")
+    return forecast_views(read_events(spark, data_dir), model_path, cut_s, half_weight_hours=half_weight_hours)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.definitions import definition
 from footfall.models import ad_clicks, fake_orders, forecast, purchases, ratings, segments, tastes
 from footfall.models.evaluation import DEFAULT_CUT_S as CUT
+from footfall.models.evaluation import area_under_roc
 from footfall.sources.tables import read_table
 from tests.support import T0, assert_same_rows, data_folder, duck, numbered, rows_of
 
@@ -79,7 +80,7 @@ def test_ratings_without_any_history_are_the_middle_of_the_scale(spark, model_pa
 def test_purchases_are_ranked_well_from_earlier_rows_alone(spark, shop, model_path):
     result = purchases.purchase_propensity(spark, shop, model_path=model_path)
     roc = roc_by_brute_force(assert_classifier(result, shop, "purchase_outcomes", CUT))
-    assert roc >= 0.75 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-3)
+    assert roc >= 0.75 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-9)
     past = read_table(spark, shop, "behavior_events").where(F.col("ts_s") < CUT)
     assert_same_predictions(result, purchases.predict_purchases(past, f"{model_path}-2", CUT), "probability")
 
@@ -92,7 +93,7 @@ def test_purchases_on_awkward_rows(spark, awkward_data):
 def test_fake_orders_are_ranked_well_without_their_own_labels(spark, shop, model_path):
     result = fake_orders.fake_order_model(spark, shop, model_path=model_path)
     roc = roc_by_brute_force(assert_classifier(result, shop, "order_verdicts", CUT))
-    assert roc >= 0.85 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-3)
+    assert roc >= 0.85 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-9)
     hidden = F.when(F.col("ts_s") < CUT, F.col("reviewed_fake"))
     orders = read_table(spark, shop, "order_events").withColumn("reviewed_fake", hidden)
     assert_same_predictions(result, fake_orders.score_orders(orders, f"{model_path}-2", CUT), "probability")
@@ -108,7 +109,7 @@ def test_clicks_are_ranked_well_and_calibrated_without_later_clicks(spark, shop,
     result = ad_clicks.ad_click_model(spark, shop, model_path=model_path)
     rows = assert_classifier(result, shop, "click_outcomes", CUT)
     roc = roc_by_brute_force(rows)
-    assert roc >= 0.66 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-3)
+    assert roc >= 0.66 and metrics(model_path)["area_under_roc"] == pytest.approx(roc, abs=1e-9)
     assert np.mean([row.probability - row.clicked for row in rows]) == pytest.approx(0, abs=0.03)
     events = read_table(spark, shop, "promo_events").where(f"ts_s < {CUT} or behavior = 'show'")
     assert_same_predictions(result, ad_clicks.predict_clicks(events, f"{model_path}-2", CUT), "probability")
@@ -174,6 +175,23 @@ def test_an_outage_and_a_rush_barely_move_the_forecast(spark, model_path):
     assert all(row.forecast == pytest.approx(5, rel=0.01) for row in result.collect())
 
 
+def test_the_forecast_learns_from_views_of_any_age(spark, model_path):
+    hours = [(1, hour) for hour in range(-90 * 24, 0)] + [(2, hour) for hour in range(-60 * 24, -29 * 24)]
+    views = numbered(spark, "behavior_events", [(None, None, key, "pv", CUT + hour * 3600) for key, hour in hours])
+    weights = Counter()
+    for category, hour in hours:
+        weights[category] += 1 / (1 - hour / (28 * 24))
+    for row in forecast.forecast_views(views, model_path, CUT).collect():
+        assert row.forecast == pytest.approx(weights[row.category_id] / weights.total())
+
+
+def test_the_roc_area_tells_apart_scores_that_differ_in_the_sixth_decimal(spark):
+    rows = [(row, 0.01 + row % 37 * 1e-6, None if row % 11 == 0 else row % 37 + row % 5 > 25) for row in range(300)]
+    scored = spark.createDataFrame(rows, "id int, probability double, clicked boolean")
+    assert area_under_roc(scored, "clicked") == pytest.approx(roc_by_brute_force(rows), abs=1e-12)
+    assert area_under_roc(scored.where("clicked"), "clicked") is None
+
+
 def test_the_forecast_on_awkward_rows(spark, awkward_data):
     rows = forecast.traffic_forecast(spark, awkward_data, cut_s=AWKWARD_CUT).collect()
     assert_forecast_rows(rows, awkward_data, AWKWARD_CUT)

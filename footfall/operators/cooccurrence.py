@@ -8,14 +8,16 @@ baskets are counted in tiles of bounded size. No basket or item is left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.bits import WORD_BITS, word_mask
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_n
 from footfall.settings import task_count
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, store, store_measured
 
 TILE_ITEMS = 512
 
@@ -65,20 +67,53 @@ def _add_giants(counts: DataFrame, members: DataFrame, giants: list, n: int, til
     """Add the giant baskets to the counts of the others, for every pair that can reach the top ``n``.
 
     A pair that meets in no other basket can only rank if it is among the item's best by giant baskets
-    alone. That list depends on nothing but the item's mask, and of items with equal masks only the
-    ``n + 1`` smallest can be on it.
+    alone. That list depends on nothing but the item's mask, and is not needed if ``n`` companions from
+    other baskets already share more baskets with the item than it has giant ones.
     """
     bit = word_mask(F.array_position(F.lit(giants), F.col("basket")) - 1)
-    masks = materialize(members.groupBy("item").agg(F.bit_or(bit).alias("mask")))
-    masked = counts.join(masks, "item", "left").join(masks.toDF("companion", "companion_mask"), "companion", "left")
-    in_giants = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("companion_mask"))), F.lit(0))
-    met_elsewhere = masked.select("item", "companion", (F.col("shared") + in_giants).alias("shared"))
-
-    delegates = materialize(top_n(masks, ["mask"], "mask", "item", n + 1))
-    among_delegates = _count_in_tiles(members.join(delegates, "item", "left_semi"), tile_items)
-    per_mask = among_delegates.join(delegates.where("rank = 1").drop("rank"), "item")
-    best = top_n(per_mask, ["mask"], "shared", "companion", n + 1).select("mask", "companion", "shared")
-    met_in_giants = lookup(masks, best, ["mask"]).drop("mask")
-
-    candidates = met_elsewhere.unionByName(met_in_giants)
+    masks = store(members.groupBy("item").agg(F.bit_or(bit).alias("mask")))
+    masked = lookup(counts.where(F.col("item") != F.col("companion")), masks, ["item"], "left")
+    masked = lookup(masked, masks.renamed({"item": "companion", "mask": "companion_mask"}), ["companion"], "left")
+    shared = (F.col("shared") + F.coalesce(_shared_giants(), F.lit(0))).alias("shared")
+    met_elsewhere = materialize(top_n(masked.select("item", "companion", shared), ["item"], "shared", "companion", n))
+
+    bars = met_elsewhere.where(F.col("rank") == n).select("item", F.col("shared").alias("bar"))
+    seekers = masks.rows.join(bars, "item", "left").where(F.bit_count("mask") >= F.coalesce("bar", F.lit(0)))
+    best = _best_by_mask(seekers.select("mask").distinct(), masks.rows, n + 1, tile_items)
+    met_in_giants = lookup(seekers, best, ["mask"]).select("item", "companion", "shared")
+
+    candidates = met_elsewhere.drop("rank").unionByName(met_in_giants)
     return candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared"))
+
+
+def _best_by_mask(wanted: DataFrame, masks: DataFrame, n: int, tile_items: int) -> DataFrame:
+    """For each wanted ``mask``, the ``n`` items whose masks have the most bits in common with it.
+
+    Of items with equal masks only the ``n`` smallest can rank. The tile of those with the most bits sets a bar for
+    each mask. All pairs are then scored inside tasks, and only those that reach the bar are sorted or shuffled.
+    """
+    delegates = top_n(masks, ["mask"], "mask", "item", n).select("item", "mask").toDF("companion", "companion_mask")
+    delegates, (count,) = store_measured(delegates, F.count("*"))
+    tiles, tile_members = math.ceil(count / tile_items), F.collect_list(F.struct("*")).alias("companions")
+
+    fullest = delegates.rows.orderBy(F.bit_count("companion_mask").desc(), "companion").limit(tile_items)
+    spread = wanted.repartition(task_count(masks.sparkSession), "mask")
+    trial = spread.withColumn("companions", fullest.agg(tile_members).scalar()).select("mask", F.inline("companions"))
+    trial = top_n(trial.withColumn("shared", _shared_giants()), ["mask"], "shared", "companion", n)
+    bar = F.when(F.count("*") == n, F.min("shared")).otherwise(0).alias("bar")
+    barred = trial.groupBy("mask").agg(bar, F.max_by("companion", "rank").alias("bar_companion"))
+
+    rows = barred.groupBy(F.pmod(F.xxhash64("mask"), F.lit(tiles)).alias("row"))
+    rows = rows.agg(F.collect_list(F.struct("mask", "bar", "bar_companion")).alias("seekers"))
+    columns = store(delegates.rows.groupBy(F.pmod(F.hash("companion"), F.lit(tiles)).alias("column")).agg(tile_members))
+    grid = rows.withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    grid = grid.repartition(task_count(masks.sparkSession), "row", "column")
+    grid = lookup(grid, columns, ["column"], sized_like=columns.rows)
+    pairs = grid.select("companions", F.inline("seekers")).select(*barred.columns, F.inline("companions"))
+    needed = F.col("bar") + (F.col("companion") > F.col("bar_companion")).cast("int")
+    reaching = pairs.withColumn("shared", _shared_giants()).where(F.col("shared") >= F.greatest(needed, F.lit(1)))
+    return top_n(reaching.select("mask", "companion", "shared"), ["mask"], "shared", "companion", n).drop("rank")
+
+
+def _shared_giants() -> Column:
+    return F.bit_count(F.col("mask").bitwiseAND(F.col("companion_mask")))

@@ -12,6 +12,7 @@ from footfall.operators.bitmaps import merge_bitmaps
 from footfall.operators.joins import lookup, with_each_up_to
 from footfall.operators.ordered import in_order
 from footfall.plans.events import read_events, read_requests, views
+from footfall.settings import task_count
 from footfall.sinks.tables import replace_table
 from footfall.storage.scratch import materialize, scratch_folder, store
 
@@ -85,20 +86,27 @@ def mark_returning(visits: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def estimate_audience_overlap(events: DataFrame) -> DataFrame:
+def estimate_audience_overlap(events: DataFrame, block_categories: int = 128) -> DataFrame:
     """The Jaccard ``overlap`` of the viewers of every two categories.
 
     Users are reduced to one Theta sketch per category, so only the output grows with the square of the
-    number of categories, and nothing grows with the categories that one user has seen.
+    number of categories, and nothing grows with the categories that one user has seen. Sketches travel in
+    blocks, and the pairs of two blocks are formed inside a task.
     """
     sketch = F.theta_sketch_agg("user_id", AUDIENCE_SKETCH_LOG2).alias("sketch")
     audiences = materialize(views(events, "user_id", "category_id").groupBy("category_id").agg(sketch))
-    audiences = audiences.withColumn("users", F.theta_sketch_estimate("sketch"))
-    numbered = store(in_order(audiences, [], ["category_id"]).with_running_sum("number", F.lit(1)).rows)
-    pairs = with_each_up_to(numbered.rows.selectExpr("number as b", "number - 1 as last_a"), "a", "last_a")
-    for side in ("a", "b"):
-        names = {"category_id": f"category_{side}", "sketch": f"sketch_{side}", "users": f"users_{side}"}
-        pairs = lookup(pairs, numbered.renamed({"number": side, **names}), [side])
+    numbered = in_order(audiences, [], ["category_id"]).with_running_sum("number", F.lit(1)).rows
+    members = F.collect_list(F.struct("category_id", "sketch", F.theta_sketch_estimate("sketch").alias("users")))
+    block = F.ceil(F.col("number") / block_categories).alias("block")
+    blocks = store(numbered.groupBy(block).agg(members.alias("members")))
+    pairs = with_each_up_to(blocks.rows.select(F.col("block").alias("b")), "a", "b")
+    pairs = pairs.repartition(task_count(events.sparkSession), "a", "b")
+    for side in "ab":
+        pairs = lookup(pairs, blocks.renamed({"block": side, "members": f"members_{side}"}), [side])
+    for side in "ab":
+        member = F.inline(f"members_{side}").alias(f"category_{side}", f"sketch_{side}", f"users_{side}")
+        pairs = pairs.select("*", member).drop(f"members_{side}")
+    pairs = pairs.where(F.col("category_a") < F.col("category_b"))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "users_a", "users_b")
     overlap = F.expr("shared / (users_a + users_b - shared)").alias("overlap")
     return pairs.withColumn("shared", shared).select("category_a", "category_b", overlap)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from footfall.operators.cooccurrence import top_companions
 from footfall.operators.graphs import ancestors, connected_components, page_rank
 from footfall.plans.risk.logins import account_rings, find_account_rings
 from footfall.plans.traffic.navigation import page_importance
+from footfall.storage.scratch import materialize
 from tests.support import assert_same_rows, data_folder, duck, numbered, rows_of
 
 
@@ -119,3 +123,16 @@ def test_a_basket_holding_the_whole_catalogue_is_not_paired_out(spark):
     members = giant.union(spark.createDataFrame([(2**40, 500), (2**40, 900)], "basket bigint, item bigint"))
     companions = top_companions(members, 2).where(F.col("item").isin(0, 900))
     assert rows_of(companions) == [(0, 1, 1, 1), (0, 2, 2, 1), (900, 1, 500, 2), (900, 2, 0, 1)]
+
+
+def test_twenty_baskets_that_each_hold_half_the_catalogue(spark):
+    # Pairing these baskets out would make two billion rows.
+    holds = np.random.default_rng(0).random((20, 20_000)) < 0.5
+    members = spark.createDataFrame(pa.table(list(np.nonzero(holds)), ["basket", "item"]))
+    companions = top_companions(materialize(members), 10).toArrow()
+    assert companions.num_rows == 200_000
+    for item in range(0, 20_000, 1999):
+        shared = holds[holds[:, item]].sum(axis=0)
+        best = [other for other in np.argsort(-shared, kind="stable")[:11] if other != item][:10]
+        found = companions.filter(pc.field("item") == item).sort_by("rank")
+        assert found["companion"].to_pylist() == best and found["shared"].to_pylist() == shared[best].tolist()

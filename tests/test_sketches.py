@@ -12,7 +12,7 @@ from footfall.definitions import definition
 from footfall.plans.lateness.disorder import delay_quantiles_approx, estimate_delay_quantiles
 from footfall.plans.traffic import sketches
 from footfall.sources.tables import read_table
-from tests.support import T0, duck, rows_of, write_table
+from tests.support import T0, assert_same_rows, duck, rows_of, write_table
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,9 @@ def test_audience_overlap(spark, data_dir):
             audiences[row[0]].add(row[1])
     rows = sketches.audience_overlap_approx(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(audiences), 2))
+    events = read_table(spark, data_dir, "behavior_events")
+    in_small_blocks = sketches.estimate_audience_overlap(events, block_categories=4)
+    assert_same_rows(in_small_blocks.select("category_a", "category_b").collect(), [row[:2] for row in rows])
     for a, b, overlap in rows:
         exact = len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b])
         assert 0 <= overlap <= 1 and overlap == pytest.approx(exact, abs=0.04)

@@ -11,6 +11,9 @@ from footfall.functions import as_column
 PADDING = "".join(map(chr, range(0x21)))
 ANY_PADDING = r"[\x00-\x20]*+"
 
+# At the start of a file, readers take this character for a sign of the encoding and drop it.
+BYTE_ORDER_MARK = "\ufeff"
+
 # How the access log writes a time, as a date pattern and as the exact shape of the text.
 LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 LOG_TIME_SHAPE = r"\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d"

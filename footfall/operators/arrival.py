@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.operators.ordered import in_order
 
@@ -29,6 +30,6 @@ class Lateness:
         return self.disorder_s + self.allowed_s
 
 
-def with_stream_clock(events: DataFrame) -> DataFrame:
-    """Add ``clock_s``, the greatest ``ts_s`` among the rows with a ``seq`` up to and including this one."""
-    return in_order(events, [], ["seq"]).with_running_max("clock_s", "ts_s").rows
+def with_stream_clock(events: DataFrame, start_s: int | None = None) -> DataFrame:
+    """Add ``clock_s``, the greatest of ``start_s`` and the ``ts_s`` of the rows up to and including this ``seq``."""
+    return in_order(events, [], ["seq"]).with_running_max("clock_s", F.greatest("ts_s", F.lit(start_s))).rows

@@ -19,6 +19,9 @@ from footfall.operators.skew import hot_key_test, row_spread
 from footfall.settings import task_count
 from footfall.storage.scratch import materialize
 
+# A scan of slices reads its input twice, so a plan doubles with each. After this many it is written down.
+SCANS_PER_PLAN = 4
+
 
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, sized_like: DataFrame | None = None
@@ -56,7 +59,7 @@ class OrderedRows:
     order: Sequence[str]
     ordinary: DataFrame | None
     slices: DataFrame | None
-    slices_placed: bool = False
+    scans: int = 0
 
     @property
     def rows(self) -> DataFrame:
@@ -73,6 +76,10 @@ class OrderedRows:
         """Drop rows, so that later running values do not see them."""
         return self.per_key(lambda part: part.where(condition))
 
+    def with_column(self, name: str, value: Column) -> OrderedRows:
+        """Add a value of the row itself, for later running values to use."""
+        return self.per_key(lambda part: part.withColumn(name, value))
+
     def with_previous(self, name: str, value: Column | str) -> OrderedRows:
         """Add the value of the key's row before this one, or null. Rows that tie must have equal values."""
         # The struct tells a row with a null value from no row at all.
@@ -84,6 +91,10 @@ class OrderedRows:
         """Add the least non-null value up to and including this row."""
         return self._with(name, _cumulative(F.min, value, F.least))
 
+    def with_min_before(self, name: str, value: Column | str) -> OrderedRows:
+        """Add the least non-null value of the rows before this one."""
+        return self._with(name, _cumulative(F.min, value, F.least, last_row=-1))
+
     def with_running_max(self, name: str, value: Column | str) -> OrderedRows:
         """Add the greatest non-null value up to and including this row."""
         return self._with(name, _cumulative(F.max, value, F.greatest))
@@ -95,13 +106,15 @@ class OrderedRows:
     def _with(self, name: str, scan: _Scan) -> OrderedRows:
         ordinary = None if self.ordinary is None else self._scan_groups(self.ordinary, self.keys, name, scan)
         slices = None if self.slices is None else self._scan_slices(self.slices, name, scan)
-        return replace(self, ordinary=ordinary, slices=slices, slices_placed=True)
+        return replace(self, ordinary=ordinary, slices=slices, scans=self.scans + 1)
 
     def _scan_groups(self, rows: DataFrame, groups: Sequence[str], name: str, scan: _Scan) -> DataFrame:
         return rows.withColumn(name, scan.within(Window.partitionBy(*groups).orderBy(*self.order)))
 
     def _scan_slices(self, slices: DataFrame, name: str, scan: _Scan) -> DataFrame:
-        groups = [*self.keys, "_slice"]
+        groups, starts_plan = [*self.keys, "_slice"], self.scans % SCANS_PER_PLAN == 0
+        if self.scans and starts_plan:
+            slices = materialize(slices)
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             slices.groupBy(*groups)
@@ -110,7 +123,7 @@ class OrderedRows:
             .where(F.col("_carried").isNotNull())
         )
         # Each slice gets a task of its own, where hashing would put several together.
-        placed = slices if self.slices_placed else slices.repartitionById(task_count(slices.sparkSession), "_slice")
+        placed = slices.repartitionById(task_count(slices.sparkSession), "_slice") if starts_plan else slices
         same_slice = [F.col(group).eqNullSafe(F.col("_to")[group]) for group in groups]
         # Only a slice's first key can continue from an earlier slice, so at most one row per task is broadcast.
         joined = self._scan_groups(placed, groups, name, scan).join(F.broadcast(carried), same_slice, "left")
@@ -118,9 +131,12 @@ class OrderedRows:
 
 
 def _cumulative(
-    aggregate: Callable[[Column | str], Column], value: Column | str, merge: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column | str], Column],
+    value: Column | str,
+    merge: Callable[[Column, Column], Column],
+    last_row: int = Window.currentRow,
 ) -> _Scan:
     def within(window: WindowSpec) -> Column:
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
     return _Scan(within, aggregate(value), aggregate, merge)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,12 +21,14 @@ class ReportStyle:
     rule: str
 
 
-def render_reports(ranking: DataFrame, key: str, style: ReportStyle, score: str = "view_count") -> DataFrame:
-    """One ``report`` per window of a top-N ranking: its end time, a line for each rank and the rule."""
+def render_reports(
+    ranking: DataFrame, key: str, style: ReportStyle, versions: Sequence[str] = (), score: str = "view_count"
+) -> DataFrame:
+    """One ``report`` per window and version of a top-N ranking: its end time, a line for each rank and the rule."""
     line = F.format_string(
         "No.%s: %s%s %s%s", "rank", F.lit(style.key_label), key, F.lit(style.count_label), score
     )
     lines = F.sort_array(F.collect_list(F.struct("rank", line.alias("line"))))["line"]
     header = F.concat(F.lit(style.time_label), report_time(floor_div("window_end_ms", 1000)))
     report = F.concat_ws("\n", header, lines, F.lit(style.rule))
-    return ranking.groupBy("window_end_ms").agg(report.alias("report"))
+    return ranking.groupBy("window_end_ms", *versions).agg(report.alias("report"))

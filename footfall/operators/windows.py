@@ -57,14 +57,14 @@ def event_spans(events: DataFrame, windows: Windows) -> DataFrame:
 
 def ending_after(spans: DataFrame, windows: Windows, seconds: Column) -> DataFrame:
     """The part of each span whose windows end after the given time."""
-    clipped = spans.withColumn("first_end", F.greatest("first_end", windows.first_end(seconds)))
-    return clipped.where(F.col("first_end") <= F.col("last_end"))
+    reaching = spans.where(seconds.isNull() | (F.col("last_end") > seconds))
+    return reaching.withColumn("first_end", F.greatest("first_end", windows.first_end(seconds)))
 
 
 def ending_by(spans: DataFrame, windows: Windows, seconds: Column) -> DataFrame:
     """The part of each span whose windows end at or before the given time."""
-    clipped = spans.withColumn("last_end", F.least("last_end", windows.first_end(seconds) - windows.slide_s))
-    return clipped.where(F.col("first_end") <= F.col("last_end"))
+    begun = spans.where(seconds.isNull() | (F.col("first_end") <= seconds))
+    return begun.withColumn("last_end", F.least("last_end", windows.first_end(seconds) - windows.slide_s))
 
 
 def distinct_spans(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:

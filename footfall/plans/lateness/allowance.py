@@ -95,17 +95,27 @@ def replay_url_ranking(
 def list_revisions(
     requests: DataFrame, windows: Windows = URL_WINDOWS, lateness: Lateness = ACCESS_LATENESS
 ) -> DataFrame:
-    """For each late but counted request and window, the URL's ``view_count`` once that request has arrived.
+    """For each late but counted request and window, the URL's ``view_count`` once that request has arrived."""
+    spans = event_spans(materialize(clocked_requests(requests, "url")), windows)
+    on_time, late = split_by_timeliness(spans, windows, lateness)
+    return count_after_each(late, on_time)
+
+
+def split_by_timeliness(spans: DataFrame, windows: Windows, lateness: Lateness) -> tuple[DataFrame, DataFrame]:
+    """Each URL's ``count`` of requests per span that they are on time for, and a row per late request and window."""
+    complete_to, closed_to = F.col("clock_s") - lateness.disorder_s, F.col("clock_s") - lateness.total_s
+    on_time = ending_after(spans, windows, complete_to).groupBy("url", "first_end", "last_end").count()
+    return on_time, each_window(ending_by(ending_after(spans, windows, closed_to), windows, complete_to), windows)
+
+
+def count_after_each(late: DataFrame, on_time: DataFrame) -> DataFrame:
+    """The ``view_count`` that each late request of ``split_by_timeliness`` brings its URL to in its window.
 
     The clock never runs back, so a window's requests arrive as all those on time and then the late ones.
     The count is therefore the URL's on-time total plus the request's place among the late. One running sum
     along the URL's window ends gives both: a request adds one where its span begins and takes it back
     after its end, and a late request does so once per window, after those on time and in arrival order.
     """
-    spans = event_spans(materialize(clocked_requests(requests, "url")), windows)
-    complete_to, closed_to = F.col("clock_s") - lateness.disorder_s, F.col("clock_s") - lateness.total_s
-    on_time = ending_after(spans, windows, complete_to).groupBy("url", "first_end", "last_end").count()
-    late = each_window(ending_by(ending_after(spans, windows, closed_to), windows, complete_to), windows)
     counted = on_time.select(
         "url",
         (F.col("first_end") * 1000).alias("from_ms"),

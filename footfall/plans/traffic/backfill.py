@@ -16,7 +16,7 @@ from footfall.sinks.tables import replace_table
 from footfall.sources.lines import BEHAVIOR_FORMAT
 from footfall.sources.tables import read_table
 from footfall.sources.text import read_lines
-from footfall.storage.scratch import scratch_folder
+from footfall.storage.scratch import materialize, scratch_folder
 
 FIRST_LOAD = "first-load"
 
@@ -25,7 +25,8 @@ class HourlyTraffic:
     """Views and visitors per hour, with ``added_pv`` for the views that came after the first load.
 
     Visitor counts cannot be added up, so each delivery's views per hour and user are kept under its name.
-    A merge recounts only the hours that the delivery touches, and merging it again changes nothing.
+    A merge recounts only the hours that the delivery touches, and merging it again changes nothing. A corrected
+    delivery under the same name replaces the first, also in the hours that it no longer touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,17 +43,26 @@ class HourlyTraffic:
             per_user.sortWithinPartitions("window_end_ms"), f"{self.visits_path}/delivery={delivery}"
         )
         schema = delivered.withColumn("delivery", F.lit(delivery)).schema
-        visits = sharing_values(self.spark.read.schema(schema).parquet(self.visits_path), delivered, "window_end_ms")
+        touched = delivered.select("window_end_ms")
+        if self.hours.exists():
+            before = self.hours.read().where(F.array_contains("deliveries", delivery))
+            touched = touched.union(before.select("window_end_ms"))
+        touched = materialize(touched.distinct())
+        visits = sharing_values(self.spark.read.schema(schema).parquet(self.visits_path), touched, "window_end_ms")
+        visits = visits.unionByName(touched.withColumn("count", F.lit(0)), allowMissingColumns=True)
         added = F.when(F.col("delivery") != FIRST_LOAD, F.col("count")).otherwise(0)
         self.hours.upsert(
             visits.groupBy("window_end_ms").agg(
-                F.sum("count").alias("pv"), F.count_distinct("user_id").alias("uv"), F.sum(added).alias("added_pv")
+                F.sum("count").alias("pv"),
+                F.count_distinct("user_id").alias("uv"),
+                F.sum(added).alias("added_pv"),
+                F.collect_set("delivery").alias("deliveries"),
             )
         )
 
     def read(self) -> DataFrame:
         """The current hourly table."""
-        return self.hours.read()
+        return self.hours.read().where(F.col("pv") > 0).drop("deliveries")
 
 
 @command

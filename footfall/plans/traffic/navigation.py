@@ -31,6 +31,36 @@ def score_pages(requests: DataFrame, damping: float = 0.85, iterations: int = 20
     return scores.withColumnRenamed("node", "page")
 
 
+def measure_engagement(requests: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Per page, the visits that start, end and bounce there, and the mean time until the visit's next request.
+
+    A request that continues a visit reports on the page before it: that page was no exit, and no bounce if it was
+    the entrance. Looking only backwards keeps this to one ordered scan.
+    """
+    stay_s = F.col("ts_s") - F.col("before.ts_s")
+    steps = (
+        in_order(_page_visits(requests), ["ip"], ["ts_s", "seq"])
+        .with_previous("before", F.struct("ts_s", "page"))
+        .with_column("stay_s", F.when(stay_s <= gap_s, stay_s))
+        .with_previous("from_entrance", F.col("stay_s").isNull())
+        .rows
+    )
+    view = F.struct("page", F.col("stay_s").isNull().alias("entrance"), F.lit(None).cast("bigint").alias("stay_s"))
+    move = F.struct("before.page", F.col("from_entrance").alias("entrance"), "stay_s")
+    is_move, entrance = F.col("stay_s").isNotNull(), F.col("entrance")
+    reports = steps.select(F.inline(F.when(is_move, F.array(view, move)).otherwise(F.array(view))))
+    views, entrances = F.count_if(~is_move), F.count_if(~is_move & entrance)
+    bounces = entrances - F.count_if(is_move & entrance)
+    return reports.groupBy("page").agg(
+        views.alias("view_count"),
+        entrances.alias("entrances"),
+        (views - F.count_if(is_move)).alias("exits"),
+        bounces.alias("bounces"),
+        F.try_divide(bounces, entrances).alias("bounce_rate"),
+        F.avg("stay_s").alias("mean_stay_s"),
+    )
+
+
 def _page_visits(requests: DataFrame) -> DataFrame:
     return materialize(page_requests(requests).select("ip", "ts_s", "seq", "page"))
 
@@ -56,3 +86,9 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pages by where visitors' navigation leads in the long run."""
     return score_pages(read_requests(spark, data_dir))
+
+
+@command
+def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each page how often visits start, end and bounce there, and how long visitors stay."""
+    return measure_engagement(read_requests(spark, data_dir))

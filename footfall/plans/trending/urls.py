@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from footfall.operators.ranking import top_n
 from footfall.operators.reports import ReportStyle, render_reports
 from footfall.operators.windows import Windows, event_spans, most_frequent
 from footfall.plans.events import page_requests, read_requests
+from footfall.plans.traffic.crawlers import without_addresses
 from footfall.sinks.reports import publish_reports
 from footfall.sources.lines import ACCESS_FORMAT
 from footfall.sources.replay import replay_files
@@ -50,20 +49,26 @@ def hot_urls_from_files(
     window_s: int = URL_WINDOWS.size_s,
     slide_s: int = URL_WINDOWS.slide_s,
     top: int = TOP_URLS,
+    exclude_path: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Rank the most requested URLs in access log files, and write or print one report per window."""
-    rank = partial(rank_urls, windows=Windows(window_s, slide_s), n=top)
+    """Rank the most requested URLs in access log files, without the addresses listed at --exclude-path."""
+
+    def rank(requests: DataFrame) -> DataFrame:
+        return rank_urls(without_addresses(requests, exclude_path), Windows(window_s, slide_s), top)
+
     ranking = summarize_files(spark, input_path, ACCESS_FORMAT, rank, strict=strict)
     publish_reports(ranking, "url", URL_REPORT, report_path)
     return ranking
 
 
 @command
-def hot_urls(spark: SparkSession, data_dir: str, *, report_path: str | None = None) -> DataFrame:
+def hot_urls(
+    spark: SparkSession, data_dir: str, *, report_path: str | None = None, exclude_path: str | None = None
+) -> DataFrame:
     """Rank the five most requested URLs of each sliding ten minutes in the stored access log."""
-    files = replay_files(spark, data_dir, "access_lines")
-    return hot_urls_from_files(spark, files, report_path=report_path or scratch_folder(spark, "reports"))
+    files, report_path = replay_files(spark, data_dir, "access_lines"), report_path or scratch_folder(spark, "reports")
+    return hot_urls_from_files(spark, files, report_path=report_path, exclude_path=exclude_path)
 
 
 @command

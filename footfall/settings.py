@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the Spark session. They choose between plans and never change a result."""
+"""Tuning knobs, read from the Spark session. Except where it says so, they never change a result."""
 
 from __future__ import annotations
 
@@ -30,13 +30,9 @@ HOT_KEY_ROWS = Setting("spark.footfall.hotKeyRows", 50_000)
 # The largest table, measured as unpacked rows, that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.footfall.broadcastBytes", 32 * MIB)
 
-# How much of a stored table each core takes per micro-batch when the table is replayed as a stream.
-REPLAY_BYTES_PER_CORE = Setting("spark.footfall.replayBytesPerCore", 64 * MIB)
-
-
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """How much of a stored table one micro-batch of a replay takes."""
-    return REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+# The most files that a live job takes into one micro-batch; 0 for all that are waiting. Like the trigger interval,
+# this moves the borders between batches, and with them which rows a job that has a watermark finds too late.
+FILES_PER_BATCH = Setting("spark.footfall.maxFilesPerTrigger", 0)
 
 
 def task_count(spark: SparkSession) -> int:

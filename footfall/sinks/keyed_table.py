@@ -11,30 +11,46 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import lookup
 from footfall.storage.files import Location
+from footfall.storage.scratch import store_measured
 
 BATCHES_PER_COMPACTION = 16
 
 
 class KeyedTable:
-    """Rows keyed by ``keys``. Of a key's rows, that of the latest batch wins, or the greatest ``version``."""
+    """Rows keyed by ``keys``. Of a key's rows, that of the latest batch wins, or the greatest ``version``.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, version: str = "_batch_id"):
+    Files are sorted by the first key, so that looking up a range of it skips the rest. Where the keys looked up
+    together are scattered, give a number of ``buckets``: files are then sorted by a hash bucket of the keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], *, version: str = "_batch_id", buckets: int = 0
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.keys = list(keys)
         self.version = version
+        self.buckets = buckets
+        self._sorted_by = "_bucket" if buckets else self.keys[0]
         self._written: set[str] = set()
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace rows, one per key, as the given batch or the next. Repeating a batch changes nothing."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Insert or replace rows, one per key, as the given batch or the next, and return them as read back.
+
+        Repeating a batch changes nothing.
+        """
         if batch_id is None:
             batch_id = max((_batches(name).stop for name in self._current()), default=0)
         self._compact(batch_id)
-        self._write(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), range(batch_id, batch_id + 1))
+        stamped = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        if self.buckets:
+            stamped = stamped.withColumn("_bucket", self._bucket())
+        return self.spark.read.schema(rows.schema).parquet(self._write(stamped, range(batch_id, batch_id + 1)))
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch has been stored, or any before the given one."""
@@ -42,12 +58,33 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given batch."""
-        return self._newest(self._current(before)).drop("_batch_id")
-
-    def _newest(self, names: list[str]) -> DataFrame:
+        names = self._current(before)
+        return self._newest(self._scan(names), names).drop("_batch_id", "_bucket")
+
+    def matching(self, wanted: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
+        """Compute ``wanted``, which has few rows per key. Returns it, and the rows of its keys before the given batch.
+
+        Only the range or the buckets that those keys touch are read, and only their rows are compared by version.
+        """
+        names, first_key = self._current(before), F.col(self.keys[0])
+        if self.buckets:
+            stored, (touched,) = store_measured(wanted, F.collect_set(self._bucket()))
+            nearby = F.col("_bucket").isin(touched)
+        else:
+            stored, ends = store_measured(wanted, F.min(first_key), F.max(first_key))
+            nearby = first_key.between(*ends)
+        found = lookup(self._scan(names).where(nearby), stored, self.keys, "left_semi")
+        return stored.rows, self._newest(found, names).drop("_batch_id", "_bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _scan(self, names: list[str]) -> DataFrame:
         if not names:
             raise FileNotFoundError(f"nothing is stored in {self.location.path}")
-        rows = self.spark.read.parquet(*[(self.location / name).path for name in names])
+        return self.spark.read.parquet(*[(self.location / name).path for name in names])
+
+    def _newest(self, rows: DataFrame, names: list[str]) -> DataFrame:
         if len(names) == 1:
             return rows
         values = [column for column in rows.columns if column not in self.keys]
@@ -65,11 +102,12 @@ class KeyedTable:
                 reached = batches.stop
         return current
 
-    def _write(self, rows: DataFrame, batches: range) -> None:
+    def _write(self, rows: DataFrame, batches: range) -> str:
         name = f"{batches.start}-{batches.stop}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self.location / name).path)
+        writer = rows.sortWithinPartitions(self._sorted_by).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet((self.location / name).path)
         self._written.add(name)
+        return (self.location / name).path
 
     def _compact(self, batch_id: int) -> None:
         length = 1
@@ -84,7 +122,7 @@ class KeyedTable:
         batches = range(batch_id - length, batch_id)
         parts = [name for name in self._current(batch_id) if _batches(name).start in batches]
         if len(parts) > 1:
-            self._write(self._newest(parts).sortWithinPartitions(*self.keys), batches)
+            self._write(self._newest(self._scan(parts), parts), batches)
 
 
 def _batches(folder_name: str) -> range:

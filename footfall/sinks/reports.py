@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from footfall.operators.reports import ReportStyle, render_reports
@@ -9,10 +11,16 @@ from footfall.sinks.console import print_rows
 from footfall.sinks.text import write_lines
 
 
-def publish_reports(ranking: DataFrame, key: str, style: ReportStyle, path: str | None = None) -> None:
-    """Replace the text files at ``path`` with one report per window, in time order. Without a path, print them."""
+def publish_reports(
+    ranking: DataFrame, key: str, style: ReportStyle, path: str | None = None, versions: Sequence[str] = ()
+) -> None:
+    """Replace the text files at ``path`` with one report per window, in time order. Without a path, print them.
+
+    If a window has several rankings, the columns ``versions`` tell them apart.
+    """
+    order = ["window_end_ms", *versions]
     if path:
-        reports = render_reports(ranking.repartitionByRange("window_end_ms"), key, style)
-        write_lines(reports.sortWithinPartitions("window_end_ms").select("report"), path)
+        reports = render_reports(ranking.repartitionByRange(*order), key, style, versions)
+        write_lines(reports.sortWithinPartitions(order).select("report"), path)
     else:
-        print_rows(render_reports(ranking, key, style).orderBy("window_end_ms").select("report"))
+        print_rows(render_reports(ranking, key, style, versions).orderBy(order).select("report"))

@@ -20,6 +20,11 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return replace_table(rows, f"{path}/batch_id={batch_id}")
 
 
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether ``write_batch`` has been called for this micro-batch before."""
+    return Location(spark, f"{path}/batch_id={batch_id}").exists()
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All rows that ``write_batch`` has added."""
     return spark.read.parquet(path).drop("batch_id")

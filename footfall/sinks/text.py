@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from footfall.functions.text import BYTE_ORDER_MARK
 from footfall.storage.files import Location
 
 
@@ -16,5 +17,16 @@ def write_lines(lines: DataFrame, path: str, *, files: int | None = None) -> int
     Location(lines.sparkSession, path).check_replaceable()
     written = Observation()
     spread = lines.repartition(files) if files else lines
-    spread.observe(written, F.count("*").alias("rows")).write.mode("overwrite").text(path)
+    save_lines(spread.observe(written, F.count("*").alias("rows")), path, "overwrite")
     return written.get["rows"]
+
+
+def save_lines(lines: DataFrame, path: str, mode: str) -> None:
+    """Write a one-column table as text files from which every line is read back unchanged.
+
+    Each task writes one file. If its first line starts with U+FEFF, the file gets a mark for readers to drop.
+    """
+    line = lines[0]
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    marked = F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(marked.alias("line")).write.mode(mode).option("maxRecordsPerFile", 0).text(path)

@@ -2,72 +2,64 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import floor_div
-from footfall.settings import MIB, micro_batch_bytes
-from footfall.sources.tables import read_table, table_path, watch_table
-from footfall.sources.text import watch_lines
+from footfall.sinks.text import save_lines
+from footfall.sources.tables import SCHEMAS, read_table
 from footfall.sources.topics import BEHAVIOR_TOPIC, RECORD_TABLE, of_topic
-from footfall.storage.files import Location
 from footfall.storage.scratch import scratch_folder
 
-# Tables that are not listed here arrived in the order of ``seq``.
-ARRIVAL_ORDER = {RECORD_TABLE: ("appended_at", "msg_offset", "partition_no"), "text_feed": ("received_at", "seq")}
+DELIVERIES = 2
 
-FILE_BYTES = 1024 * MIB
+# The timestamps by which rows arrived. Tables that are not listed here arrived in the order of ``seq``.
+ARRIVAL_CLOCKS = {RECORD_TABLE: "appended_at", "text_feed": "received_at"}
 
 
 def replay_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """Restore the lines of a stored table as text files, and return their folder."""
     folder = scratch_folder(spark, name)
-    read_table(spark, data_dir, name).select("line").write.mode("append").text(folder)
+    save_lines(read_table(spark, data_dir, name).select("line"), folder, "append")
     return folder
 
 
-def replay_stream(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+def replay_stream(spark: SparkSession, data_dir: str, name: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Deliver a stored table to a file stream in arrival order, yielding the stream after each delivery.
 
-    Deliveries are sized to the cluster, which keeps a job's state as small as it would be live. A table that
-    fits into one delivery is streamed where it lies.
+    The range of the arrival column is cut into ``deliveries`` equal parts, and each becomes one micro-batch. Which
+    rows share a batch thus depends on the rows alone, not on their files or on the cluster. More deliveries keep a
+    job's state smaller, and let a job with a watermark drop more of the rows that a live run would have dropped.
     """
-    for path in _deliveries(spark, data_dir, name, "parquet"):
-        yield watch_table(spark, path, name)
+    folder = scratch_folder(spark, name)
+    for rows in _in_arrival_order(spark, data_dir, name, deliveries):
+        rows.write.mode("append").parquet(folder)
+        yield spark.readStream.schema(SCHEMAS[name]).parquet(folder)
 
 
-def replay_lines(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+def replay_lines(spark: SparkSession, data_dir: str, name: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """``replay_stream`` for a table of raw lines, which arrive as text files again."""
-    for path in _deliveries(spark, data_dir, name, "text"):
-        yield watch_lines(spark, path)
-
-
-def replay_topic(spark: SparkSession, data_dir: str, topic: str = BEHAVIOR_TOPIC) -> Iterator[DataFrame]:
-    """``replay_stream`` for the stored records of one topic."""
-    for records in replay_stream(spark, data_dir, RECORD_TABLE):
-        yield of_topic(records, topic)
-
-
-def _deliveries(spark: SparkSession, data_dir: str, name: str, file_format: str) -> Iterator[str]:
-    """Yield the same path again and again, each time with more of the table under it."""
-    table, cores = Location(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
-    deliveries = math.ceil(table.size() / micro_batch_bytes(spark))
-    if deliveries <= 1:
-        yield replay_files(spark, data_dir, name) if file_format == "text" else table.path
-        return
-
-    files_each = math.ceil(max(cores, table.size() / FILE_BYTES) / deliveries)
-    rows = read_table(spark, data_dir, name)
-    ranges = rows.repartitionByRange(deliveries * files_each, *ARRIVAL_ORDER.get(name, ("seq",)))
-    delivery = F.format_string("%09d", floor_div(F.spark_partition_id(), files_each)).alias("delivery")
-    folder = Location(spark, scratch_folder(spark, name))
-    waiting, arrived = folder / "waiting", folder / "arrived"
-    columns = ["line"] if file_format == "text" else rows.columns
-    ranges.select(*columns, delivery).write.save(waiting.path, file_format, partitionBy="delivery")
-    arrived.make_folder()
-    for number, entry in enumerate(entry for entry in waiting.names() if entry.startswith("delivery=")):
-        (waiting / entry).move_to(arrived / str(number))
-        yield f"{arrived.path}/*"
+    folder = scratch_folder(spark, name)
+    for rows in _in_arrival_order(spark, data_dir, name, deliveries):
+        save_lines(rows.select("line"), folder, "append")
+        yield spark.readStream.text(folder).toDF("line")
+
+
+def replay_topic(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+    """``replay_stream`` for the stored records of the behaviour topic."""
+    for records in replay_stream(spark, data_dir, RECORD_TABLE, deliveries):
+        yield of_topic(records, BEHAVIOR_TOPIC)
+
+
+def _in_arrival_order(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> Iterator[DataFrame]:
+    """Each delivery is a range filter that reaches the scan, so the table is never shuffled."""
+    if deliveries < 1:
+        raise ValueError(f"a replay takes at least one delivery, not {deliveries}")
+    rows, arrival = read_table(spark, data_dir, name), F.col(ARRIVAL_CLOCKS.get(name, "seq"))
+    to_number, from_number = (F.unix_micros, F.timestamp_micros) if name in ARRIVAL_CLOCKS else (F.lit, F.lit)
+    first, last = (end or 0 for end in rows.agg(to_number(F.min(arrival)), to_number(F.max(arrival))).first())
+    borders = {first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)}
+    for start, stop in pairwise(sorted(borders)):
+        yield rows.where(arrival.between(from_number(F.lit(start)), from_number(F.lit(stop - 1))))

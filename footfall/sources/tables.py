@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from footfall.settings import FILES_PER_BATCH
 from footfall.storage.files import Location
 
 # ``seq`` rises with arrival and ``ts_s`` is the event time in epoch seconds.
@@ -52,4 +54,10 @@ def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if Location(spark, path).is_file():
         # A file stream takes a folder or a glob but not a file, so the file is named by a glob.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return live_reader(spark).schema(SCHEMAS[name]).parquet(path)
+
+
+def live_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that keeps to the session's limit of files per micro-batch."""
+    limit = FILES_PER_BATCH.of(spark)
+    return spark.readStream.option("maxFilesPerTrigger", limit) if limit else spark.readStream

@@ -9,7 +9,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.text import BYTE_ORDER_MARK
+from footfall.operators.joins import lookup
 from footfall.sources.lines import LineFormat, line_counts
+from footfall.sources.tables import live_reader
 from footfall.storage.scratch import store_measured
 
 logger = logging.getLogger(__name__)
@@ -20,6 +23,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
 
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` exactly as Spark's text writer was given it, with the folders' partition columns.
+
+    Spark's reader drops a U+FEFF at the start of a file. Such a file shows by being longer than its lines, and its
+    first line gets the character back.
+    """
+    files = spark.read.text(path, lineSep="\n")
+    lines = files.select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+    placed = lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+    sizes = placed.groupBy("file_path", "file_size").agg(
+        F.sum(F.octet_length("value") + 1).alias("read_size"),
+        F.min_by(F.struct(*files.columns), "place").alias("first"),
+    )
+    firsts = sizes.where(F.col("read_size") < F.col("file_size")).select("file_path", "first.*")
+    firsts, (shortened,) = store_measured(firsts, F.count("*"))
+    if shortened:
+        alike, others = (lookup(lines, firsts, firsts.rows.columns, how) for how in ("left_semi", "left_anti"))
+        first_lines = firsts.rows.select(files.columns)
+        restored = first_lines.withColumn("value", F.concat(F.lit(BYTE_ORDER_MARK), "value"))
+        files = others.select(files.columns).union(alike.select(files.columns).exceptAll(first_lines)).union(restored)
+    return files.withColumnRenamed("value", "line")
+
+
 def watch_lines(spark: SparkSession, source: str) -> DataFrame:
     """A stream of each ``line`` that arrives in a folder, or on ``socket://HOST:PORT``.
 
@@ -28,7 +54,13 @@ def watch_lines(spark: SparkSession, source: str) -> DataFrame:
     address = urlsplit(source)
     if address.scheme == "socket":
         return spark.readStream.load(format="socket", host=address.hostname, port=address.port).toDF("line")
-    return spark.readStream.text(source).select(F.col("value").alias("line"))
+    return live_reader(spark).text(source).select(F.col("value").alias("line"))
+
+
+def watch_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of each ``line`` that arrives in a folder, with a ``place`` that sorts files and their blocks."""
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    return live_reader(spark).text(folder).select(place.alias("place"), F.col("value").alias("line"))
 
 
 def summarize_files(

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Literal, get_args
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import floor_div
+from footfall.operators.ordered import in_order
 from footfall.sources.lines import BEHAVIOR_FORMAT
 from footfall.sources.tables import SCHEMAS, watch_table
 from footfall.storage.files import Location
@@ -19,25 +24,38 @@ BEHAVIOR_TOPIC = "behavior"
 KAFKA_SCHEME = "kafka://"
 RECORD_TABLE = "behavior_topic"
 
+# Settings that belong to Spark's Kafka source. All others are the Kafka client's.
+SOURCE_OPTIONS = ("maxOffsetsPerTrigger", "minOffsetsPerTrigger", "maxTriggerDelay", "minPartitions", "failOnDataLoss")
+
 # A task numbers its rows in the low 33 bits of ``monotonically_increasing_id``.
 _ROWS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
 class Topic(ABC):
-    """A named topic at an address. Its records have the columns of the ``behavior_topic`` table."""
+    """A named topic at an address. Its records have the columns of the ``behavior_topic`` table.
+
+    The ``settings`` are passed on to a broker. They may hold credentials, so they are never printed.
+    """
 
     address: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, spark: SparkSession, start: StartPosition, consumer_path: str) -> DataFrame:
         """A stream of the topic's records, from its ``earliest`` or after its ``latest`` one.
 
         ``start`` only matters the first time: a job that keeps its ``consumer_path`` resumes where it stopped.
         """
-        if start not in get_args(StartPosition):
-            raise ValueError(f"the start position is one of {get_args(StartPosition)}, not {start!r}")
-        return self._subscribe(spark, start, consumer_path)
+        return self._subscribe(spark, _checked(start), consumer_path)
+
+    def backlog(
+        self, spark: SparkSession, start: StartPosition, consumer_path: str, batch_limit: int
+    ) -> Iterator[DataFrame]:
+        """``subscribe`` in micro-batches of at most ``batch_limit`` records. Catch up with each stream in turn."""
+        if batch_limit < 1:
+            raise ValueError(f"a batch holds at least one record, not {batch_limit}")
+        return self._backlog(spark, _checked(start), consumer_path, batch_limit)
 
     def send(self, lines: DataFrame) -> None:
         """Send each ``line`` of a batch as one record without a key, from all executors at once."""
@@ -50,6 +68,11 @@ class Topic(ABC):
     @abstractmethod
     def _subscribe(self, spark: SparkSession, start: StartPosition, consumer_path: str) -> DataFrame: ...
 
+    @abstractmethod
+    def _backlog(
+        self, spark: SparkSession, start: StartPosition, consumer_path: str, batch_limit: int
+    ) -> Iterator[DataFrame]: ...
+
     @abstractmethod
     def _append(self, records: DataFrame) -> None: ...
 
@@ -57,9 +80,15 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A topic on the brokers at ``address``. Needs Spark's Kafka connector on the class path."""
 
+    def client_options(self) -> dict[str, str]:
+        """The connector's options for reaching the brokers, to read or to write."""
+        own = {f"kafka.{key}": value for key, value in self.settings.items() if key not in SOURCE_OPTIONS}
+        return {"kafka.bootstrap.servers": self.address, **own}
+
     def options(self, start: StartPosition) -> dict[str, str]:
         """The connector's options for reading this topic."""
-        return {"kafka.bootstrap.servers": self.address, "subscribe": self.name, "startingOffsets": start}
+        source = {key: value for key, value in self.settings.items() if key in SOURCE_OPTIONS}
+        return {**self.client_options(), **source, "subscribe": self.name, "startingOffsets": start}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_columns(spark.read.load(format="kafka", **self.options("earliest")))
@@ -67,9 +96,14 @@ class KafkaTopic(Topic):
     def _subscribe(self, spark: SparkSession, start: StartPosition, consumer_path: str) -> DataFrame:
         return from_kafka_columns(spark.readStream.load(format="kafka", **self.options(start)))
 
+    def _backlog(
+        self, spark: SparkSession, start: StartPosition, consumer_path: str, batch_limit: int
+    ) -> Iterator[DataFrame]:
+        limited = KafkaTopic(self.address, self.name, {**self.settings, "maxOffsetsPerTrigger": str(batch_limit)})
+        yield limited.subscribe(spark, start, consumer_path)
+
     def _append(self, records: DataFrame) -> None:
-        writer = to_kafka_columns(records).write.format("kafka").mode("append")
-        writer.option("kafka.bootstrap.servers", self.address).save()
+        to_kafka_columns(records).write.save(format="kafka", mode="append", **self.client_options())
 
 
 class FolderTopic(Topic):
@@ -80,15 +114,34 @@ class FolderTopic(Topic):
 
     def _subscribe(self, spark: SparkSession, start: StartPosition, consumer_path: str) -> DataFrame:
         records = of_topic(watch_table(spark, self.address, RECORD_TABLE), self.name)
+        return _after(records, self._start_offsets(spark, start, consumer_path))
+
+    def _backlog(
+        self, spark: SparkSession, start: StartPosition, consumer_path: str, batch_limit: int
+    ) -> Iterator[DataFrame]:
+        """A file stream cannot take part of a file, so each batch of records is copied to the consumer's inbox."""
+        inbox, waiting = (Location(spark, consumer_path) / name for name in ("inbox", f"waiting-{uuid.uuid4().hex}"))
+        schema, batches, taken = SCHEMAS[RECORD_TABLE], f"{inbox.path}/*", len(inbox.names())
+        records = _after(self.read(spark), self._start_offsets(spark, start, consumer_path))
+        if taken:
+            yield spark.readStream.schema(schema).parquet(batches)
+            records = _after(records, _last_offsets(spark.read.schema(schema).parquet(batches)))
+        numbered = in_order(records, [], ["msg_offset", "partition_no"]).with_running_sum("batch", F.lit(1)).rows
+        batch = F.format_string("%019d", floor_div(F.col("batch") - 1, batch_limit))
+        numbered.withColumn("batch", batch).write.parquet(waiting.path, partitionBy="batch")
+        inbox.make_folder()
+        try:
+            for number, name in enumerate([name for name in waiting.names() if name.startswith("batch=")], taken):
+                (waiting / name).move_to(inbox / str(number))
+                yield spark.readStream.schema(schema).parquet(batches)
+        finally:
+            waiting.remove()
+
+    def _start_offsets(self, spark: SparkSession, start: StartPosition, consumer_path: str) -> list[Sequence[int]]:
         position = Location(spark, consumer_path) / "start-offsets.json"
         if not position.exists():
-            ends = self.read(spark).groupBy("partition_no").max("msg_offset")
-            position.write_json(ends.collect() if start == "latest" else [])
-        pairs = [F.lit(number).cast("bigint") for pair in position.read_json() for number in pair]
-        if not pairs:
-            return records
-        skipped_to = F.try_element_at(F.create_map(*pairs), F.col("partition_no").cast("bigint"))
-        return records.where(skipped_to.isNull() | (F.col("msg_offset") > skipped_to))
+            position.write_json(_last_offsets(self.read(spark)) if start == "latest" else [])
+        return position.read_json()
 
     def _append(self, records: DataFrame) -> None:
         # Every send adds files, so their number keeps this send's offsets above all earlier ones.
@@ -103,11 +156,15 @@ class FolderTopic(Topic):
         ).write.mode("append").parquet(self.address)
 
 
-def open_topic(broker: str, name: str) -> Topic:
-    """The topic ``name`` at ``kafka://HOST:PORT[,HOST:PORT...]``, or in any other path's folder of records."""
-    if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopic(broker.removeprefix(KAFKA_SCHEME), name)
-    return FolderTopic(broker, name)
+def open_topic(broker: str, name: str, settings: Mapping[str, str] | None = None) -> Topic:
+    """The topic ``name`` at ``kafka://HOST:PORT[,HOST:PORT...]``, or in any other path's folder of records.
+
+    A broker's address may carry further settings, as in ``kafka://HOST:PORT?security.protocol=SSL&group.id=shop``.
+    """
+    if not broker.startswith(KAFKA_SCHEME):
+        return FolderTopic(broker, name)
+    address, _, query = broker.removeprefix(KAFKA_SCHEME).partition("?")
+    return KafkaTopic(address, name, {**dict(parse_qsl(query, keep_blank_values=True)), **(settings or {})})
 
 
 def of_topic(records: DataFrame, name: str) -> DataFrame:
@@ -144,3 +201,22 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 def to_kafka_columns(records: DataFrame) -> DataFrame:
     """Records as Spark's Kafka sink takes them."""
     return records.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def _checked(start: StartPosition) -> StartPosition:
+    if start not in get_args(StartPosition):
+        raise ValueError(f"the start position is one of {get_args(StartPosition)}, not {start!r}")
+    return start
+
+
+def _last_offsets(records: DataFrame) -> list[Sequence[int]]:
+    return records.groupBy("partition_no").max("msg_offset").collect()
+
+
+def _after(records: DataFrame, offsets: Sequence[Sequence[int]]) -> DataFrame:
+    """The records past the given (partition, offset) pairs, and all those of other partitions."""
+    if not offsets:
+        return records
+    passed = F.create_map(*[F.lit(number).cast("bigint") for pair in offsets for number in pair])
+    skipped_to = F.try_element_at(passed, F.col("partition_no").cast("bigint"))
+    return records.where(skipped_to.isNull() | (F.col("msg_offset") > skipped_to))

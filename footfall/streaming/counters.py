@@ -15,7 +15,7 @@ from footfall.operators.windows import Windows, each_window, event_spans
 from footfall.plans.events import with_known
 from footfall.plans.marketing.ads import UNKNOWN_CHANNEL
 from footfall.plans.traffic.totals import LAST_HOUR
-from footfall.sources.replay import replay_stream
+from footfall.sources.replay import DELIVERIES, replay_stream
 from footfall.sources.tables import watch_table
 from footfall.streaming.jobs import Until, UpsertJob
 
@@ -88,18 +88,18 @@ def live_user_totals(spark: SparkSession, source: str, job_path: str, *, until:
 
 
 @command
-def app_marketing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_marketing_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the promotion events into a table of app counts per sliding hour and channel."""
-    return app_marketing_job(spark).replay(replay_stream(spark, data_dir, "promo_events"))
+    return app_marketing_job(spark).replay(replay_stream(spark, data_dir, "promo_events", deliveries))
 
 
 @command
-def ad_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_clicks_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the promotion events into a table of hourly shows, clicks and click rates per page and ad."""
-    return ad_clicks_job(spark).replay(replay_stream(spark, data_dir, "promo_events"))
+    return ad_clicks_job(spark).replay(replay_stream(spark, data_dir, "promo_events", deliveries))
 
 
 @command
-def user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_totals_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the shop events into a table of each user's profile counters."""
-    return user_totals_job(spark).replay(replay_stream(spark, data_dir, "behavior_events"))
+    return user_totals_job(spark).replay(replay_stream(spark, data_dir, "behavior_events", deliveries))

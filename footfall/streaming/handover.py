@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.storage.files import Location
 from footfall.storage.scratch import store_measured
 
-# A repeated micro-batch starts from the handover before its own.
-KEPT_HANDOVERS = 2
+# Rows that batches have added one after another are written anew as one folder when there are this many.
+LONGEST_CHAIN = 16
 
 
 class Handover:
-    """The rows still open after each micro-batch, and the greatest event time seen by then.
+    """The rows still open after each micro-batch, and the greatest time seen by then.
 
     It serves jobs whose rows fall due by the clock of the whole stream and are then processed together.
     """
@@ -23,26 +24,71 @@ class Handover:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self._written: deque[Location] = deque()
-
-    def save(self, batch_id: int, rows: DataFrame, clock_s: int | None) -> None:
-        """Record what is open after this batch, and drop the older handovers that this run has written."""
-        folder = self.location / str(batch_id)
-        rows.write.mode("overwrite").parquet(folder.path)
-        (folder / "_clock.json").write_json(clock_s)
-        if all(folder.path != earlier.path for earlier in self._written):
-            self._written.append(folder)
-        if len(self._written) > KEPT_HANDOVERS:
-            self._written.popleft().remove()
+        self._written: set[int] = set()
+
+    def save(self, batch_id: int, rows: DataFrame, clock: int | None) -> None:
+        """Record that these rows, and no others, are open after this batch."""
+        self._write(batch_id, batch_id, rows, F.lit(clock).cast("bigint"))
+
+    def add(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        time: Column,
+        still_open: Callable[[DataFrame], DataFrame],
+        *aggregates: Column,
+    ) -> list[Any]:
+        """Record more open rows, move the clock to their greatest ``time``, and return some aggregates of them.
+
+        Only the new rows are written, so readers must pass over those that have closed. Once in a while the
+        earlier rows are thinned out by ``still_open`` and written again.
+        """
+        record = self._record(batch_id - 1)
+        clock = F.greatest(F.max(time), F.lit(record["clock"]))
+        first_id = batch_id if record["clock"] is None else record["first_id"]
+        if batch_id - first_id < LONGEST_CHAIN:
+            return self._write(batch_id, first_id, rows, clock, *aggregates)
+        measures = self._write(batch_id, batch_id, rows, clock, *aggregates)
+        still_open(self.before(batch_id)[0]).write.mode("append").parquet(f"{self.location.path}/{batch_id}")
+        return measures
 
     def before(self, batch_id: int) -> tuple[DataFrame | None, int | None]:
-        """The open rows and the clock that this batch starts from. Both are None until a time has been seen."""
-        folder = self.location / str(batch_id - 1)
-        clock_s = (folder / "_clock.json").read_json() if batch_id else None
-        return (None, None) if clock_s is None else (self.spark.read.parquet(folder.path), clock_s)
+        """The rows and the clock that this batch starts from. Both are None until a time has been seen."""
+        record = self._record(batch_id - 1)
+        if record["clock"] is None:
+            return None, None
+        folders = [f"{self.location.path}/{earlier}" for earlier in range(record["first_id"], batch_id)]
+        return self.spark.read.schema(record["schema"]).parquet(*folders), record["clock"]
+
+    def clock_before(self, batch_id: int) -> int | None:
+        """The clock alone."""
+        return self._record(batch_id - 1)["clock"]
 
+    def _record(self, batch_id: int) -> dict[str, Any]:
+        return (self.location / f"{batch_id}/_record.json").read_json() if batch_id >= 0 else {"clock": None}
 
-def advance_clock(rows: DataFrame, column: str, clock_s: int | None) -> tuple[DataFrame, int | None]:
+    def _write(self, batch_id: int, first_id: int, rows: DataFrame, *aggregates: Column) -> list[Any]:
+        """The first aggregate is the clock."""
+        folder, observation = self.location / str(batch_id), Observation()
+        observed = rows.observe(observation, *[value.alias(str(index)) for index, value in enumerate(aggregates)])
+        observed.write.mode("overwrite").parquet(folder.path)
+        clock, *measures = observation.get.values()
+        (folder / "_record.json").write_json({"clock": clock, "first_id": first_id, "schema": rows.schema.toDDL()})
+        # A repeated micro-batch starts from the handover before its own. Only this run's folders are removed.
+        self._written.add(batch_id)
+        needed_from = self._record(batch_id - 1).get("first_id", 0)
+        for spent in [earlier for earlier in self._written if earlier < needed_from]:
+            (self.location / str(spent)).remove()
+            self._written.remove(spent)
+        return measures
+
+
+def advance_clock(rows: DataFrame, column: str, clock: int | None) -> tuple[DataFrame, int | None]:
     """Compute the rows once, and return them with the clock after it has seen their times in ``column``."""
-    stored, (clock_s,) = store_measured(rows, F.greatest(F.max(column), F.lit(clock_s)))
-    return stored.rows, clock_s
+    stored, (clock,) = store_measured(rows, F.greatest(F.max(column), F.lit(clock)))
+    return stored.rows, clock
+
+
+def behind(clock: int | None, seconds: int) -> Column:
+    """The time so far behind the clock; null while there is none."""
+    return F.lit(clock).cast("bigint") - seconds

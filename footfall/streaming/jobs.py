@@ -10,9 +10,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from footfall.session import fill_settings
 from footfall.settings import SHUFFLE_PARTITIONS, task_count
+from footfall.sinks.console import print_rows
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sinks.tables import read_batches, write_batch
 from footfall.sources.lines import LINE_COUNTS
@@ -39,6 +41,7 @@ class StreamJob(ABC):
         self.checkpoint_path = f"{self.path}/checkpoint"
         self.result_path = f"{self.path}/result"
         self.skipped_lines = 0
+        self.late_rows = 0
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -88,6 +91,12 @@ class StreamJob(ABC):
         elif record.read_json() != parameters:
             raise ValueError(f"{self.path} was started with {record.read_json()}; use a new folder for {parameters}")
 
+    def count_late(self, rows: int | None) -> None:
+        """Add up and log the rows that came too late for one or more of their windows."""
+        if rows:
+            logger.warning("%s rows came too late for a window and were left out of it", rows)
+            self.late_rows += rows
+
     def last_batch_id(self) -> int | None:
         """The last micro-batch that was completed."""
         commits = Location(self.spark, f"{self.checkpoint_path}/commits").names()
@@ -98,20 +107,26 @@ class StreamJob(ABC):
             return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
 
     def _await(self, query: StreamingQuery) -> None:
-        """Wait for the query to end, adding up the lines that its micro-batches skip."""
+        """Wait for the query to end, adding up the lines that its micro-batches skip and the rows that they drop."""
         counted_to, ended = -1, False
         try:
             while not ended:
                 ended = query.awaitTermination(10)
                 for progress in query.recentProgress:
-                    counts = progress.observedMetrics.get(LINE_COUNTS)
-                    if counts and counts["skipped"] and progress.batchId > counted_to:
-                        logger.info("skipped %s of %s lines", counts["skipped"], counts["lines"])
-                        self.skipped_lines += counts["skipped"]
+                    if progress.numInputRows and progress.batchId > counted_to:
+                        self._count(progress)
                         counted_to = progress.batchId
         finally:
             query.stop()
 
+    def _count(self, progress: StreamingQueryProgress) -> None:
+        counts = progress.observedMetrics.get(LINE_COUNTS)
+        if counts and counts["skipped"]:
+            logger.info("skipped %s of %s lines", counts["skipped"], counts["lines"])
+            self.skipped_lines += counts["skipped"]
+        # Spark applies a watermark after it has combined a batch's rows, so each late group counts as one.
+        self.count_late(sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators))
+
 
 class MicroBatchJob(StreamJob):
     """A job that writes each micro-batch with batch code. By default the rows are appended to its result.
@@ -120,6 +135,7 @@ class MicroBatchJob(StreamJob):
     """
 
     output_mode = "append"
+    print_label: str | None = None
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -127,7 +143,17 @@ class MicroBatchJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Publish one micro-batch of ``transform``. It should be read only once."""
-        write_batch(batch, self.result_path, batch_id)
+        self.show(write_batch(batch, self.result_path, batch_id))
+
+    def printing(self, label: str | None) -> MicroBatchJob:
+        """Have the job also print the rows that it publishes, after this label. None prints nothing."""
+        self.print_label = label
+        return self
+
+    def show(self, published: DataFrame) -> None:
+        """Print rows in the order of their first column, if that was asked for."""
+        if self.print_label is not None:
+            print_rows(published.orderBy(published.columns[0]), self.print_label)
 
     def result(self) -> DataFrame:
         return read_batches(self.spark, self.result_path)
@@ -152,7 +178,7 @@ class WindowJob(MicroBatchJob):
         """The published form of closed windows."""
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(self.label(batch), self.result_path, batch_id)
+        super().write(self.label(batch), batch_id)
 
     def finish(self) -> None:
         """Publish the open windows as the next batch. Should more input come, that batch replaces them."""
@@ -180,7 +206,7 @@ class UpsertJob(MicroBatchJob):
         return self.aggregate(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        self.show(self.table.upsert(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self.table.read()

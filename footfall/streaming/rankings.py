@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from typing import Literal
 
@@ -11,30 +12,41 @@ from pyspark.sql import functions as F
 from footfall.commands import command
 from footfall.functions.behaviors import VIEW, is_behavior
 from footfall.operators.arrival import Lateness
+from footfall.operators.ranking import top_n
 from footfall.operators.reports import ReportStyle
-from footfall.operators.windows import Windows, ending_after, ending_by, event_spans, sum_spans, top_n_per_window
+from footfall.operators.windows import (
+    Windows,
+    each_window,
+    ending_after,
+    ending_by,
+    event_spans,
+    sum_spans,
+    top_n_per_window,
+)
 from footfall.plans.lateness.allowance import ACCESS_LATENESS
 from footfall.plans.trending.items import ITEM_WINDOWS, LIVE_ITEM_REPORT, TOP_ITEMS
 from footfall.plans.trending.urls import TOP_URLS, URL_REPORT, URL_WINDOWS
 from footfall.sinks.reports import publish_reports
-from footfall.sinks.tables import write_batch
+from footfall.sinks.tables import has_batch, write_batch
 from footfall.sources.lines import ACCESS_FORMAT
-from footfall.sources.replay import replay_lines, replay_topic
+from footfall.sources.replay import DELIVERIES, replay_lines, replay_topic
 from footfall.sources.text import watch_lines
 from footfall.sources.topics import BEHAVIOR_TOPIC, StartPosition, behavior_events, open_topic
-from footfall.streaming.handover import Handover, advance_clock
+from footfall.streaming.handover import Handover, behind
 from footfall.streaming.jobs import MicroBatchJob, Until
 
 # Which reports a job prints: none, each window's final one, or also its revisions while late rows may come.
 Prints = Literal["nothing", "final", "provisional"]
 
+FEW_WINDOWS = 16
+
 
 class LiveRanking(MicroBatchJob):
     """Publishes each window's ranking once, when the stream's clock has passed its end by the lateness.
 
     A windowed streaming aggregate would keep a count per key and window, which is 120 per URL request. This
-    job keeps one per key and slide, ranks the windows that close from those, and hands on only the rest.
-    Lateness is judged between micro-batches: a row counts in every window that is not published yet.
+    job stores each batch's counts per key and slide, and reads them only when a window closes. Lateness is judged
+    between micro-batches: a row counts in every window that is not published yet.
     """
 
     key: str
@@ -57,7 +69,7 @@ class LiveRanking(MicroBatchJob):
         self.lateness = lateness
         self.strict = strict
         self.prints = prints
-        self.open_spans = Handover(spark, f"{self.path}/open")
+        self.slides = Handover(spark, f"{self.path}/open")
         self.pin(window_s=windows.size_s, slide_s=windows.slide_s, lateness_s=lateness.total_s)
 
     @abstractmethod
@@ -68,41 +80,72 @@ class LiveRanking(MicroBatchJob):
         return self.events(stream).select("ts_s", self.key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        span = [self.key, "first_end", "last_end"]
-        spans = event_spans(batch, self.windows).withColumn("view_count", F.lit(1))
-        carried, clock_s = self.open_spans.before(batch_id)
-        if carried is not None:
-            unpublished = ending_after(spans, self.windows, _behind(clock_s, self.lateness.total_s))
-            spans = unpublished.unionByName(carried)
-        spans = spans.groupBy(*span).agg(F.sum("view_count").alias("view_count"), F.max("ts_s").alias("ts_s"))
-        spans, clock_s = advance_clock(spans, "ts_s", clock_s)
-        closed_to = _behind(clock_s, self.lateness.total_s)
-        counted = spans.where(F.col(self.key).isNotNull())
-        self._publish(ending_by(counted, self.windows, closed_to), batch_id)
-        self.open_spans.save(batch_id, ending_after(counted, self.windows, closed_to), clock_s)
+        earlier_s = self.slides.clock_before(batch_id)
+        counts = self._per_slide(event_spans(batch, self.windows).withColumn("view_count", F.lit(1)))
+        is_late = F.col(self.key).isNotNull() & (F.col("first_end") <= behind(earlier_s, self.lateness.total_s))
+        (late,) = self.slides.add(
+            batch_id,
+            counts,
+            F.col("ts_s"),
+            lambda stored: self._per_slide(self._open(stored, earlier_s)),
+            F.sum(F.when(is_late, F.col("view_count"))),
+        )
+        self.count_late(late)
+        now_s = self.slides.clock_before(batch_id + 1)
+        if closing := self._windows_closing(earlier_s, now_s):
+            spans = self._open(self.slides.before(batch_id + 1)[0], earlier_s)
+            due = ending_by(spans, self.windows, behind(now_s, self.lateness.total_s))
+            self._publish(self._rank(due, few=closing <= FEW_WINDOWS), batch_id)
+        elif batch_id == 0 or has_batch(self.spark, self.result_path, batch_id):
+            # An empty batch gives a new result its columns, and takes back what ``finish`` published too soon.
+            self._publish(self._rank(counts.limit(0), few=True), batch_id)
         if self.prints == "provisional":
             publish_reports(self.provisional(batch_id), self.key, self.style)
 
     def finish(self) -> None:
         """Publish the open windows as the next batch. Should more input come, that batch replaces them."""
-        batch_id = self.last_batch_id() + 1
-        spans, _ = self.open_spans.before(batch_id)
-        if spans is not None:
-            self._publish(spans, batch_id)
+        if (spans := self.open_spans()) is not None:
+            self._publish(self._rank(spans, few=True), self.last_batch_id() + 1)
+
+    def open_spans(self) -> DataFrame | None:
+        """The counts of the windows that are not published yet; None before the first event."""
+        stored, clock_s = self.slides.before(self.last_batch_id() + 1)
+        return None if stored is None else self._open(stored, clock_s)
 
     def provisional(self, batch_id: int | None = None) -> DataFrame:
         """The rankings of the windows that have ended but still accept late rows, by default as of the last batch."""
-        spans, clock_s = self.open_spans.before((self.last_batch_id() if batch_id is None else batch_id) + 1)
-        if spans is None:
+        stored, clock_s = self.slides.before((self.last_batch_id() if batch_id is None else batch_id) + 1)
+        if stored is None:
             return self.result()
-        return self._rank(ending_by(spans, self.windows, _behind(clock_s, self.lateness.disorder_s)))
+        ended = ending_by(self._open(stored, clock_s), self.windows, behind(clock_s, self.lateness.disorder_s))
+        return self._rank(ended, few=True)
 
-    def _rank(self, spans: DataFrame) -> DataFrame:
-        totals = sum_spans(spans, self.windows, [self.key], view_count=F.col("view_count"))
-        return top_n_per_window(totals, self.windows, self.key, "view_count", self.n)
+    def _per_slide(self, spans: DataFrame) -> DataFrame:
+        slides = spans.groupBy(self.key, "first_end", "last_end")
+        return slides.agg(F.sum("view_count").alias("view_count"), F.max("ts_s").alias("ts_s"))
 
-    def _publish(self, spans: DataFrame, batch_id: int) -> None:
-        published = write_batch(self._rank(spans), self.result_path, batch_id)
+    def _open(self, spans: DataFrame, clock_s: int | None) -> DataFrame:
+        counted = spans.where(F.col(self.key).isNotNull())
+        return ending_after(counted, self.windows, behind(clock_s, self.lateness.total_s))
+
+    def _windows_closing(self, earlier_s: int | None, now_s: int | None) -> float:
+        if earlier_s is None:
+            return 0 if now_s is None else math.inf
+        delay_s = self.lateness.total_s + self.windows.size_s
+        return (now_s - delay_s) // self.windows.slide_s - (earlier_s - delay_s) // self.windows.slide_s
+
+    def _rank(self, spans: DataFrame, *, few: bool) -> DataFrame:
+        """For ``few`` windows, counting each by itself takes fewer steps than adding up spans."""
+        if not few:
+            totals = sum_spans(spans, self.windows, [self.key], view_count=F.col("view_count"))
+            return top_n_per_window(totals, self.windows, self.key, "view_count", self.n)
+        totals = each_window(spans, self.windows).groupBy("window_end_ms", self.key)
+        totals = totals.agg(F.sum("view_count").alias("view_count"))
+        ranked = top_n(totals, ["window_end_ms"], "view_count", self.key, self.n)
+        return ranked.select("window_end_ms", "rank", self.key, "view_count")
+
+    def _publish(self, ranking: DataFrame, batch_id: int) -> None:
+        published = write_batch(ranking, self.result_path, batch_id)
         if self.prints != "nothing":
             publish_reports(published, self.key, self.style)
 
@@ -128,10 +171,6 @@ class HotUrlsJob(LiveRanking):
         return ACCESS_FORMAT.parse(stream, strict=self.strict)
 
 
-def _behind(clock_s: int | None, seconds: int) -> Column:
-    return F.lit(clock_s).cast("bigint") - seconds
-
-
 @command
 def live_hot_items(
     spark: SparkSession,
@@ -174,13 +213,13 @@ def live_hot_urls(
 
 
 @command
-def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_items_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the stored topic and publish the three most viewed items of each sliding hour as it closes."""
-    return HotItemsJob(spark, None, ITEM_WINDOWS, TOP_ITEMS).replay(replay_topic(spark, data_dir))
+    return HotItemsJob(spark, None, ITEM_WINDOWS, TOP_ITEMS).replay(replay_topic(spark, data_dir, deliveries))
 
 
 @command
-def hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_urls_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the stored access log and publish each window's top five URLs, allowing for late lines."""
     job = HotUrlsJob(spark, None, URL_WINDOWS, TOP_URLS, ACCESS_LATENESS)
-    return job.replay(replay_lines(spark, data_dir, "access_lines"))
+    return job.replay(replay_lines(spark, data_dir, "access_lines", deliveries))

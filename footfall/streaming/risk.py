@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
-from footfall.operators.joins import lookup
 from footfall.operators.ordered import in_order
 from footfall.plans.events import first_time_of, is_order_event, login_attempts
 from footfall.plans.risk.logins import RUN_FAILURES, RUN_GAP_S
 from footfall.plans.risk.orders import PAYMENT_TERM_S
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sinks.tables import write_batch
-from footfall.sources.replay import replay_stream
+from footfall.sources.replay import DELIVERIES, replay_stream
 from footfall.sources.tables import watch_table
 from footfall.storage.scratch import materialize
 from footfall.streaming.handover import Handover, advance_clock
 from footfall.streaming.jobs import MicroBatchJob, Until, UpsertJob
 
+# A micro-batch reads the last attempts of only those buckets in which it has a user.
+USER_BUCKETS = 1024
+
 
 def order_times(order_events: DataFrame) -> DataFrame:
     """Each order's earliest creation, payment and cancellation, and the time of its latest event."""
@@ -45,6 +47,7 @@ class OrderStatusJob(UpsertJob):
         super().__init__(spark, path, order_times, ["order_id"])
         self.term_s = term_s
         self.open_orders = Handover(spark, f"{self.path}/open")
+        self.pin(term_s=term_s)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         waiting, now_s = self.open_orders.before(batch_id)
@@ -83,7 +86,8 @@ class LoginAlertsJob(MicroBatchJob):
         super().__init__(spark, path)
         self.gap_s = gap_s
         self.least_failures = least_failures
-        self.last_attempts = KeyedTable(spark, f"{self.path}/last-attempts", ["user_id"])
+        self.last_attempts = KeyedTable(spark, f"{self.path}/last-attempts", ["user_id"], buckets=USER_BUCKETS)
+        self.pin(gap_s=gap_s, least_failures=least_failures)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         alone = F.col("failed").cast("bigint").alias("failures")
@@ -92,8 +96,7 @@ class LoginAlertsJob(MicroBatchJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         attempts = materialize(batch).withColumn("is_new", F.lit(True))
         if self.last_attempts.exists(before=batch_id):
-            users = attempts.select("user_id").distinct()
-            earlier = lookup(self.last_attempts.read(before=batch_id), users, ["user_id"], "left_semi")
+            _, earlier = self.last_attempts.matching(attempts.select("user_id").distinct(), before=batch_id)
             attempts = attempts.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
         numbered = materialize(self._join_runs(attempts).where("is_new").select(*batch.columns))
         write_batch(numbered.where(F.col("failures") >= self.least_failures), self.result_path, batch_id)
@@ -142,12 +145,12 @@ def live_login_alerts(
 
 
 @command
-def order_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the order events into a table of order statuses, expiring unpaid orders after fifteen minutes."""
-    return OrderStatusJob(spark).replay(replay_stream(spark, data_dir, "order_events"))
+    return OrderStatusJob(spark).replay(replay_stream(spark, data_dir, "order_events", deliveries))
 
 
 @command
-def login_failure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_failure_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the logins and raise an alert from the third rapid failure on one account onwards."""
-    return LoginAlertsJob(spark).replay(replay_stream(spark, data_dir, "login_events"))
+    return LoginAlertsJob(spark).replay(replay_stream(spark, data_dir, "login_events", deliveries))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from footfall.operators.joins import sharing_values
 from footfall.sinks.console import print_rows
 from footfall.sinks.tables import read_batches, write_batch
 from footfall.sources.lines import BEHAVIOR_FORMAT
-from footfall.sources.replay import replay_stream, replay_topic
-from footfall.sources.tables import table_path
+from footfall.sources.replay import DELIVERIES, replay_stream, replay_topic
+from footfall.sources.tables import SCHEMAS, table_path
 from footfall.sources.text import watch_lines
 from footfall.sources.topics import (
     BEHAVIOR_TOPIC,
@@ -23,10 +26,11 @@ from footfall.sources.topics import (
     open_topic,
 )
 from footfall.storage.files import Location
-from footfall.storage.scratch import materialize, scratch_folder
+from footfall.storage.scratch import scratch_folder, store_measured
 from footfall.streaming.jobs import MicroBatchJob, Until
 
 FEED_TOPIC = "feed"
+CONSUMER_GROUP = "consumer-group"
 
 
 class ForwardJob(MicroBatchJob):
@@ -68,6 +72,19 @@ class ConsumeJob(MicroBatchJob):
             print_rows(delivered.select("line"), self.label)
 
 
+class DrainJob(MicroBatchJob):
+    """Appends whole records to a table, each with the ``batch_no`` that delivered it, from 1."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def result(self) -> DataFrame:
+        schema = f"{SCHEMAS[RECORD_TABLE]}, batch_id int"
+        is_empty = self.last_batch_id() is None
+        rows = self.spark.createDataFrame([], schema) if is_empty else self.spark.read.parquet(self.result_path)
+        return rows.withColumn("batch_no", F.col("batch_id") + 1).drop("batch_id")
+
+
 class LandingJob(MicroBatchJob):
     """Lands behaviour records in a typed table by day, each distinct event once, and quarantines the rest.
 
@@ -81,16 +98,17 @@ class LandingJob(MicroBatchJob):
         return checked.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))})
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(batch)
-        refused = checked.where("reason is not null").select("partition_no", "msg_offset", "line", "reason")
+        day = F.when(F.col("reason").isNull(), day_text(day_number("ts_s")))
+        checked, (days,) = store_measured(batch.withColumn("day_utc", day), F.collect_set("day_utc"))
+        refused = checked.rows.where("reason is not null").select("partition_no", "msg_offset", "line", "reason")
         write_batch(refused, f"{self.path}/quarantine", batch_id)
 
         fields = [field.name for field in BEHAVIOR_FORMAT.fields]
-        valid = checked.where("reason is null").select(*fields, day_text(day_number("ts_s")).alias("day_utc"))
+        valid = checked.rows.where("reason is null").select(*fields, "day_utc")
         events = valid.distinct()
-        if Location(self.spark, self.result_path).exists():
-            stored = self.spark.read.schema(events.schema).parquet(self.result_path)
-            same_days = sharing_values(stored, valid, "day_utc")
+        folders = [Location(self.spark, f"{self.result_path}/day_utc={day}") for day in days]
+        if landed := [folder.path for folder in folders if folder.exists()]:
+            same_days = self.spark.read.schema(BEHAVIOR_FORMAT.schema).parquet(*landed)
             events = events.join(sharing_values(same_days, valid, "ts_s"), fields, "left_anti")
         events.write.mode("append").partitionBy("day_utc").parquet(self.result_path)
 
@@ -143,11 +161,16 @@ def live_ingest_topic(
 
 @command
 def forward_lines_to_topic(
-    spark: SparkSession, data_dir: str, *, broker: str | None = None, topic: str = FEED_TOPIC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    broker: str | None = None,
+    topic: str = FEED_TOPIC,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Replay the stored text feed to a topic and read the records back."""
     job = ForwardJob(spark, None, open_topic(broker or scratch_folder(spark, "records"), topic))
-    return job.replay(replay_stream(spark, data_dir, "text_feed"))
+    return job.replay(replay_stream(spark, data_dir, "text_feed", deliveries))
 
 
 @command
@@ -157,6 +180,33 @@ def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @command
-def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the stored topic into a typed table with each event once, despite producer retries."""
-    return LandingJob(spark).replay(replay_topic(spark, data_dir))
+    return LandingJob(spark).replay(replay_topic(spark, data_dir, deliveries))
+
+
+@command
+def drain_topic(
+    spark: SparkSession,
+    broker: str,
+    groups_path: str,
+    *,
+    topic: str = BEHAVIOR_TOPIC,
+    group: str = CONSUMER_GROUP,
+    start: StartPosition = "earliest",
+    batch_limit: int = 1_000_000,
+) -> DataFrame:
+    """Work off a topic's backlog in batches of limited size. Each group resumes from a folder of its own."""
+    job = DrainJob(spark, f"{groups_path}/group-{quote(group, safe='').replace('%', '+')}/{topic}")
+    for stream in open_topic(broker, topic, {"group.id": group}).backlog(spark, start, job.path, batch_limit):
+        job.catch_up(stream)
+    return job.result()
+
+
+@command
+def drain_topic_backlog(spark: SparkSession, data_dir: str, *, batches: int = 4) -> DataFrame:
+    """Work off the stored behaviour topic as a new consumer group, a quarter of its records at a time."""
+    records = table_path(data_dir, RECORD_TABLE)
+    limit = max(1, math.ceil(open_topic(records, BEHAVIOR_TOPIC).read(spark).count() / batches))
+    delivered = drain_topic(spark, records, scratch_folder(spark, "groups"), batch_limit=limit)
+    return delivered.select("partition_no", "msg_offset", F.length("msg_value").alias("value_bytes"), "batch_no")

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
 from footfall.functions.behaviors import BUY, VIEW, behavior_counts, is_behavior
 from footfall.functions.clock import HOUR_S
 from footfall.functions.text import words
+from footfall.operators.joins import lookup
+from footfall.operators.temporal import summarize_sessions
 from footfall.plans.traffic.journeys import SESSION_GAP_S
-from footfall.sources.replay import replay_stream, replay_topic
+from footfall.sinks.tables import write_batch
+from footfall.sources.replay import DELIVERIES, replay_stream, replay_topic
 from footfall.sources.text import watch_lines
 from footfall.sources.topics import BEHAVIOR_TOPIC, StartPosition, behavior_events, open_topic
-from footfall.streaming.jobs import Until, WindowJob
+from footfall.storage.scratch import materialize, store_measured
+from footfall.streaming.handover import Handover, behind
+from footfall.streaming.jobs import MicroBatchJob, Until, UpsertJob, WindowJob
 
 WORD_WINDOW_S = 5
-
-# An open visit in the state store. Its three counters all have the same name there, so it is cast by position.
-SESSION_STATE = (
-    "struct<session_window: struct<start: timestamp, end: timestamp>, "
-    "user_id: bigint, end_s: bigint, events: bigint, views: bigint, buys: bigint>"
-)
+SESSION_COUNTS = ("events", "views", "buys")
 
 
 class PageViewsJob(WindowJob):
@@ -46,64 +46,108 @@ class PageViewsJob(WindowJob):
         return windows.where("count > 0").select(F.unix_millis("window.end"), "count").toDF("window_end_ms", "pv")
 
 
-class SessionsJob(WindowJob):
-    """Each user's visits, from topic records whose event times rise. A visit ends after ``gap_s`` of silence."""
+class SessionsJob(MicroBatchJob):
+    """Each user's visits, from topic records whose event times rise. A visit ends after ``gap_s`` of silence.
+
+    A record that is older than one of an earlier micro-batch is left out. Spark's session window would let it open
+    a second visit right beside a published one. Each batch hands on only the visits that it has changed.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None, gap_s: int = SESSION_GAP_S):
         super().__init__(spark, path)
         self.gap_s = gap_s
+        self.visits = Handover(spark, f"{self.path}/open")
         self.pin(gap_s=gap_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Times are whole seconds. The fractions keep a record in the watermark's own second from counting
-        # as late, and a gap of exactly ``gap_s`` from ending a visit.
-        events = (
-            behavior_events(stream)
-            .withColumn("event_time", F.timestamp_millis(F.col("ts_s") * 1000 + 250))
-            .withWatermark("event_time", "250 milliseconds")
-        )
-        # This drops records behind the watermark, which would open a second visit beside a published one.
-        timely = events.dropDuplicates(["partition_no", "msg_offset", "event_time"])
-        visit = F.session_window("event_time", f"{self.gap_s} seconds 500 milliseconds")
-        return timely.groupBy(visit, "user_id").agg(
-            F.max("ts_s").alias("end_s"), F.count("*").alias("events"), *behavior_counts(VIEW, BUY)
-        )
+        return behavior_events(stream).select("user_id", "behavior", "ts_s")
 
-    def open_windows(self, state: DataFrame) -> DataFrame:
-        return state.select(F.col("value").cast(SESSION_STATE).alias("session")).select("session.*")
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        carried, earlier_s = self.visits.before(batch_id)
+        is_late = F.coalesce(F.col("ts_s") < earlier_s, F.lit(False))
+        stored, (now_s, late) = store_measured(batch, F.greatest(F.max("ts_s"), F.lit(earlier_s)), F.count_if(is_late))
+        self.count_late(late)
+        events, is_over = stored.rows.where(~is_late), F.col("end_s") < behind(now_s, self.gap_s)
+        summary = F.max("ts_s").alias("end_s"), F.count("*").alias("events"), *behavior_counts(VIEW, BUY)
+        visits = summarize_sessions(events, ["user_id"], self.gap_s, *summary)
+        if carried is not None:
+            carried = self._recent(carried, earlier_s)
+            affected = events.select("user_id").union(carried.where(is_over).select("user_id")).distinct()
+            visits = self._continued(_latest(lookup(carried, affected, ["user_id"], "left_semi")), visits)
+        visits = materialize(visits)
+        write_batch(visits.where(is_over), self.result_path, batch_id)
+        self.visits.add(batch_id, visits.where(~is_over), F.col("end_s"), lambda _: _latest(carried))
+
+    def finish(self) -> None:
+        """Publish the open visits as the next batch. Should more input come, that batch replaces them."""
+        if (visits := self.open_visits()) is not None:
+            write_batch(visits, self.result_path, self.last_batch_id() + 1)
+
+    def open_visits(self) -> DataFrame | None:
+        """The visits that may still go on; None before the first event."""
+        carried, clock_s = self.visits.before(self.last_batch_id() + 1)
+        return None if carried is None else _latest(self._recent(carried, clock_s))
+
+    def _recent(self, visits: DataFrame, clock_s: int) -> DataFrame:
+        return visits.where(F.col("end_s") >= behind(clock_s, self.gap_s))
+
+    def _continued(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """Merge each user's open visit with the new one, if any, that starts within the gap after it."""
+        reach = earlier.select("user_id", F.col("start_s").alias("from_s"), (F.col("end_s") + self.gap_s).alias("to_s"))
+        start_s = F.when(F.col("start_s") <= F.col("to_s"), F.col("from_s")).otherwise(F.col("start_s"))
+        later = later.join(reach, "user_id", "left").withColumn("start_s", start_s).select(earlier.columns)
+        totals = [F.sum(name).alias(name) for name in SESSION_COUNTS]
+        return earlier.union(later).groupBy("user_id", "start_s").agg(F.max("end_s").alias("end_s"), *totals)
+
+
+def _latest(visits: DataFrame) -> DataFrame:
+    """The last of the versions of each user's open visit. Its end and its counts only ever grow."""
+    return visits.groupBy("user_id").agg(*[F.max(name).alias(name) for name in ("start_s", "end_s", *SESSION_COUNTS)])
 
-    def label(self, windows: DataFrame) -> DataFrame:
-        start_s = F.unix_seconds("session_window.start").alias("start_s")
-        return windows.select("user_id", start_s, "end_s", "events", "views", "buys")
+
+def count_words(lines: DataFrame, clock: Column, window_s: int) -> DataFrame:
+    """A streaming ``count`` per ``window`` of the clock and ``word``, whose state ends with the window."""
+    clocked = lines.select(clock.alias("clock"), F.explode(words("line")).alias("word"))
+    return clocked.withWatermark("clock", "0 seconds").groupBy(F.window("clock", f"{window_s} seconds"), "word").count()
+
+
+def _label_word_counts(counts: DataFrame) -> DataFrame:
+    return counts.select(F.unix_millis("window.end"), "word", "count").toDF("window_end_ms", "word", "word_count")
 
 
 class WordCountJob(WindowJob):
-    """The words of a line stream per window of processing time: the wall clock, or else ``clock_column``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None = None,
-        window_s: int = WORD_WINDOW_S,
-        clock_column: str | None = None,
-    ):
+    """The words of a line stream per window of the processing time that is recorded in ``clock_column``."""
+
+    def __init__(self, spark: SparkSession, path: str | None, window_s: int, clock_column: str):
         super().__init__(spark, path)
         self.window_s = window_s
         self.clock_column = clock_column
-        self.pin(window_s=window_s)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        clock = F.col(self.clock_column) if self.clock_column else F.current_timestamp()
-        return (
-            stream.select(clock.alias("clock"), F.explode(words("line")).alias("word"))
-            .withWatermark("clock", "0 seconds")
-            .groupBy(F.window("clock", f"{self.window_s} seconds"), "word")
-            .count()
-        )
+        return count_words(stream, F.col(self.clock_column), self.window_s)
 
     def label(self, windows: DataFrame) -> DataFrame:
-        labelled = windows.select(F.unix_millis("window.end"), "word", "count")
-        return labelled.toDF("window_end_ms", "word", "word_count")
+        return _label_word_counts(windows)
+
+
+def word_count_job(
+    spark: SparkSession, path: str | None = None, window_s: int = WORD_WINDOW_S, clock_column: str | None = None
+) -> MicroBatchJob:
+    """The job that counts words per window of processing time: the wall clock, or else ``clock_column``.
+
+    A watermark moves only with data, and would hold back the last window of a stream that falls silent. On the wall
+    clock, counts are therefore upserted as the words arrive, and a window's counts are final when it ends.
+    """
+
+    def on_the_wall_clock(lines: DataFrame) -> DataFrame:
+        return _label_word_counts(count_words(lines, F.current_timestamp(), window_s))
+
+    if clock_column:
+        job = WordCountJob(spark, path, window_s, clock_column)
+    else:
+        job = UpsertJob(spark, path, on_the_wall_clock, ["window_end_ms", "word"])
+    job.pin(window_s=window_s, wall_clock=not clock_column)
+    return job
 
 
 @command
@@ -115,11 +159,12 @@ def live_page_views(
     topic: str = BEHAVIOR_TOPIC,
     start: StartPosition = "latest",
     window_s: int = HOUR_S,
+    print_label: str | None = None,
     until: Until = "stopped",
 ) -> DataFrame | None:
     """Append each window's page views from a topic to a table as the window closes."""
     records = open_topic(broker, topic).subscribe(spark, start, job_path)
-    return PageViewsJob(spark, job_path, window_s).run(records, until)
+    return PageViewsJob(spark, job_path, window_s).printing(print_label).run(records, until)
 
 
 @command
@@ -143,22 +188,23 @@ def live_word_count(
     spark: SparkSession, source: str, job_path: str, *, window_s: int = WORD_WINDOW_S, until: Until = "stopped"
 ) -> DataFrame | None:
     """Count the words of arriving lines in windows of the wall clock."""
-    return WordCountJob(spark, job_path, window_s).run(watch_lines(spark, source), until)
+    return word_count_job(spark, job_path, window_s).run(watch_lines(spark, source), until)
 
 
 @command
-def page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_views_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the stored topic and publish each hour's page views as the hour closes."""
-    return PageViewsJob(spark).replay(replay_topic(spark, data_dir))
+    return PageViewsJob(spark).replay(replay_topic(spark, data_dir, deliveries))
 
 
 @command
-def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sessions_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the stored topic and publish each visit after half an hour of silence."""
-    return SessionsJob(spark).replay(replay_topic(spark, data_dir))
+    return SessionsJob(spark).replay(replay_topic(spark, data_dir, deliveries))
 
 
 @command
-def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_word_count(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the stored text feed and count its words per five seconds of the receiver's clock."""
-    return WordCountJob(spark, clock_column="received_at").replay(replay_stream(spark, data_dir, "text_feed"))
+    job = word_count_job(spark, clock_column="received_at")
+    return job.replay(replay_stream(spark, data_dir, "text_feed", deliveries))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,51 +11,63 @@ from pyspark.sql import functions as F
 from footfall.commands import command
 from footfall.functions.bits import BITMAP_BITS, BITMAP_MULTIPLIER, VisitorHash, word_index, word_mask
 from footfall.functions.clock import window_end_ms
-from footfall.operators.bitmaps import count_bits, merge_bitmaps
-from footfall.operators.joins import sharing_values
+from footfall.operators.bitmaps import merge_bitmaps
 from footfall.plans.events import views
 from footfall.plans.traffic.bitmaps import first_views_per_bit, number_views
 from footfall.sinks.keyed_table import KeyedTable
-from footfall.sinks.tables import write_batch
+from footfall.sinks.tables import read_batches, write_batch
 from footfall.sources.lines import BEHAVIOR_FORMAT
-from footfall.sources.replay import replay_lines, replay_stream
+from footfall.sources.replay import DELIVERIES, replay_lines, replay_stream
 from footfall.sources.tables import watch_table
 from footfall.sources.text import watch_lines
 from footfall.storage.scratch import materialize
-from footfall.streaming.jobs import MicroBatchJob, Until, UpsertJob
+from footfall.streaming.jobs import MicroBatchJob, Until
 
 
-def first_visits(events: DataFrame) -> DataFrame:
-    """A stream with one row per hour and user, in the micro-batch that first sees them.
+class VisitorCountJob(MicroBatchJob):
+    """Keeps each hour's count, ``uv``, in a table, by adding the visitors that each micro-batch sees first."""
 
-    ``dropDuplicates`` would send every view of a crawler to the same task. An aggregate combines them before
-    the shuffle, and a pair is new if its earliest batch time is that of the current batch.
-    """
-    visits = views(events, "user_id", "ts_s").withColumn("batch_time", F.current_timestamp())
-    seen = visits.groupBy(window_end_ms("ts_s"), "user_id").agg(F.min("batch_time").alias("first_seen"))
-    return seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
+    counts_folder = "result"
+
+    @cached_property
+    def counts(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{self.counts_folder}", ["window_end_ms"])
 
+    def add_visitors(self, new_visitors: DataFrame, batch_id: int) -> DataFrame:
+        """Count in one visitor per row, and return the counts that have changed."""
+        counts = new_visitors.select("window_end_ms", F.lit(1).alias("uv"), F.lit(True).alias("changed"))
+        if self.counts.exists(before=batch_id):
+            counts = counts.union(self.counts.read(before=batch_id).withColumn("changed", F.lit(False)))
+        totals = counts.groupBy("window_end_ms").agg(F.sum("uv").alias("uv"), F.bool_or("changed").alias("changed"))
+        return self.counts.upsert(totals.where("changed").drop("changed"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
-class ExactVisitorsJob(UpsertJob):
-    """A table of each hour's exact visitors. Each micro-batch adds its first visits to the stored counts."""
+
+class ExactVisitorsJob(VisitorCountJob):
+    """Exact counts from shop events. A visitor is new if no earlier micro-batch has stored them for that hour."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        super().__init__(spark, path, first_visits, ["window_end_ms"])
+        super().__init__(spark, path)
+        self.visits = KeyedTable(spark, f"{self.path}/visits", ["window_end_ms", "user_id"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return views(stream, "user_id", "ts_s").select(window_end_ms("ts_s"), "user_id")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("window_end_ms").agg(F.count("*").alias("uv"))
-        if self.table.exists(before=batch_id):
-            added = materialize(counts)
-            stored = sharing_values(self.table.read(before=batch_id), added, "window_end_ms")
-            counts = added.union(stored).groupBy("window_end_ms").agg(F.sum("uv").alias("uv"))
-        self.table.upsert(counts, batch_id)
+        visits = batch.distinct()
+        if self.visits.exists(before=batch_id):
+            visits, known = self.visits.matching(visits, before=batch_id)
+            visits = visits.join(known, self.visits.keys, "left_anti")
+        self.show(self.add_visitors(self.visits.upsert(visits, batch_id), batch_id))
 
 
-class BitmapJob(MicroBatchJob):
+class BitmapJob(VisitorCountJob):
     """Keeps one visitor bitmap per hour, from behaviour lines.
 
-    Since no hour ever closes, the bitmaps live in a table rather than in executor state. A micro-batch reads
-    only the hours that it touches, each of bounded size, and writes only the words that it changes.
+    Since no hour ever closes, the bitmaps live in a table rather than in executor state. A micro-batch fetches
+    only the words that it touches, and writes only those that it changes.
     """
 
     def __init__(
@@ -75,55 +88,60 @@ class BitmapJob(MicroBatchJob):
         return views(BEHAVIOR_FORMAT.parse(stream, strict=self.strict)).drop("file_name", "item_id", "category_id")
 
     def set_bits(self, bits: DataFrame, batch_id: int) -> DataFrame:
-        """Set distinct (``window_end_ms``, ``bit``) rows, and account for all ``visitors`` of their hours.
-
-        Returns the rows whose bit was not set yet, as one visitor each, and a row per hour for those before.
-        """
-        bits = materialize(bits).withColumns({"word": word_index("bit"), "bits": word_mask("bit")})
-        if not self.bitmaps.exists(before=batch_id):
-            self.bitmaps.upsert(merge_bitmaps(bits, ["window_end_ms"]), batch_id)
-            return bits.withColumn("visitors", F.lit(1))
-        stored = materialize(sharing_values(self.bitmaps.read(before=batch_id), bits, "window_end_ms"))
-        compared = bits.join(stored.withColumnRenamed("bits", "set"), ["window_end_ms", "word"], "left")
-        fresh = materialize(compared.fillna({"set": 0}).where(F.col("set").bitwiseAND(F.col("bits")) == 0))
+        """Set distinct (``window_end_ms``, ``bit``) rows, and return those whose bit was not set yet."""
+        bits = bits.withColumns({"word": word_index("bit"), "bits": word_mask("bit")})
+        if self.bitmaps.exists(before=batch_id):
+            bits, stored = self.bitmaps.matching(bits, before=batch_id)
+            bits = bits.join(stored.withColumnRenamed("bits", "set"), self.bitmaps.keys, "left").fillna({"set": 0})
+        else:
+            bits = bits.withColumn("set", F.lit(0))
+        fresh = materialize(bits.where(F.col("set").bitwiseAND(F.col("bits")) == 0))
         changed = fresh.withColumn("bits", F.col("set").bitwiseOR(F.col("bits")))
         self.bitmaps.upsert(merge_bitmaps(changed, ["window_end_ms"]), batch_id)
-        earlier = stored.groupBy("window_end_ms").agg(count_bits().alias("visitors"))
-        return fresh.withColumn("visitors", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
+        return fresh
 
 
 class BitmapVisitorsJob(BitmapJob):
-    """A table of each hour's latest bitmap count, revised by every micro-batch that touches the hour."""
-
-    @cached_property
-    def counts(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.result_path, ["window_end_ms"])
+    """A table of each hour's latest bitmap count, revised by every micro-batch that changes it."""
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         users = batch.select(window_end_ms("ts_s"), "user_id").distinct()
         bits = users.select("window_end_ms", self.visitor_hash.offset("user_id").alias("bit")).distinct()
-        visitors = self.set_bits(bits, batch_id)
-        self.counts.upsert(visitors.groupBy("window_end_ms").agg(F.sum("visitors").alias("uv")), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        self.show(self.add_visitors(self.set_bits(bits, batch_id), batch_id))
 
 
 class RunningVisitorsJob(BitmapJob):
-    """Appends the hour's bitmap count after every single view. The lines need their ``seq``."""
+    """Appends the hour's bitmap count after every single view.
+
+    Lines without a ``seq`` are numbered as they are read, afresh in each micro-batch, and get its ``batch_no``.
+    """
+
+    counts_folder = "counts"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        viewed = materialize(batch.select("seq", "user_id", "ts_s"))
-        arrivals = self.set_bits(first_views_per_bit(viewed, self.visitor_hash), batch_id)
-        write_batch(number_views(viewed, arrivals), self.result_path, batch_id)
+        is_numbered = "seq" in batch.columns
+        seq = F.col("seq") if is_numbered else F.monotonically_increasing_id().alias("seq")
+        viewed = materialize(batch.select(seq, "user_id", "ts_s"))
+        fresh = self.set_bits(first_views_per_bit(viewed, self.visitor_hash), batch_id)
+        self.add_visitors(fresh, batch_id)
+        arrivals = fresh.withColumn("visitors", F.lit(1))
+        if self.counts.exists(before=batch_id):
+            earlier = self.counts.read(before=batch_id).withColumnRenamed("uv", "visitors")
+            arrivals = arrivals.unionByName(earlier, allowMissingColumns=True)
+        counted = number_views(viewed, arrivals).withColumns({} if is_numbered else {"batch_no": F.lit(batch_id + 1)})
+        self.show(write_batch(counted, self.result_path, batch_id))
+
+    def result(self) -> DataFrame:
+        return read_batches(self.spark, self.result_path)
 
 
 @command
 def live_unique_visitors(
-    spark: SparkSession, source: str, job_path: str, *, until: Until = "stopped"
+    spark: SparkSession, source: str, job_path: str, *, print_label: str | None = None, until: Until = "stopped"
 ) -> DataFrame | None:
     """Keep exact hourly visitor counts current from arriving Parquet files of shop events."""
-    return ExactVisitorsJob(spark, job_path).run(watch_table(spark, source, "behavior_events"), until)
+    job = ExactVisitorsJob(spark, job_path).printing(print_label)
+    return job.run(watch_table(spark, source, "behavior_events"), until)
 
 
 @command
@@ -135,10 +153,11 @@ def live_bitmap_visitors(
     bits: int = BITMAP_BITS,
     multiplier: int = BITMAP_MULTIPLIER,
     strict: bool = False,
+    print_label: str | None = None,
     until: Until = "stopped",
 ) -> DataFrame | None:
     """Keep hourly bitmap visitor counts current from arriving behaviour text files."""
-    job = BitmapVisitorsJob(spark, job_path, VisitorHash(bits, multiplier), strict=strict)
+    job = BitmapVisitorsJob(spark, job_path, VisitorHash(bits, multiplier), strict=strict).printing(print_label)
     return job.run(watch_lines(spark, source), until)
 
 
@@ -148,31 +167,39 @@ def live_running_visitors(
     source: str,
     job_path: str,
     *,
+    source_format: Literal["parquet", "text"] = "parquet",
     bits: int = BITMAP_BITS,
     multiplier: int = BITMAP_MULTIPLIER,
+    print_label: str | None = None,
     until: Until = "stopped",
 ) -> DataFrame | None:
-    """Append a visitor count per view from arriving Parquet files of numbered behaviour lines."""
-    job = RunningVisitorsJob(spark, job_path, VisitorHash(bits, multiplier))
-    return job.run(watch_table(spark, source, "behavior_lines"), until)
+    """Append a visitor count per view from arriving behaviour lines, numbered in Parquet files or as plain text."""
+    job = RunningVisitorsJob(spark, job_path, VisitorHash(bits, multiplier)).printing(print_label)
+    is_text = source_format == "text"
+    return job.run(watch_lines(spark, source) if is_text else watch_table(spark, source, "behavior_lines"), until)
 
 
 @command
-def unique_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the shop events into a table of exact hourly visitor counts."""
-    return ExactVisitorsJob(spark).replay(replay_stream(spark, data_dir, "behavior_events"))
+    return ExactVisitorsJob(spark).replay(replay_stream(spark, data_dir, "behavior_events", deliveries))
 
 
 @command
 def unique_visitors_bitmap(
-    spark: SparkSession, data_dir: str, *, bits: int = BITMAP_BITS, multiplier: int = BITMAP_MULTIPLIER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bits: int = BITMAP_BITS,
+    multiplier: int = BITMAP_MULTIPLIER,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Replay the raw behaviour lines into a table of hourly visitor counts from fixed-size bitmaps."""
     job = BitmapVisitorsJob(spark, visitor_hash=VisitorHash(bits, multiplier))
-    return job.replay(replay_lines(spark, data_dir, "behavior_lines"))
+    return job.replay(replay_lines(spark, data_dir, "behavior_lines", deliveries))
 
 
 @command
-def running_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_visitors_stream(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the raw behaviour lines and emit the hour's bitmap visitor count after every view."""
-    return RunningVisitorsJob(spark).replay(replay_stream(spark, data_dir, "behavior_lines"))
+    return RunningVisitorsJob(spark).replay(replay_stream(spark, data_dir, "behavior_lines", deliveries))

@@ -100,7 +100,7 @@ class _Maker(random.Random):
             value = self.choice([value] * 20 + [None, b"\xff" + value, value.replace(b"pv", b"p\xe2\x82")])
             topic = self.choice(["behavior"] * 9 + ["behavior_staging"])
             for partition in range(self.choice([1] * 9 + [2])):
-                rows.append((topic, partition, offset, _instant(offset), self.choice([None, b"k"]), value))
+                rows.append((topic, partition, offset, _instant(offset * 7.5), self.choice([None, b"k"]), value))
             ts_s += self.choice([0] * 6 + [1, 299, 300, 1800, 1801])
         return rows
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -15,10 +14,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from footfall.definitions import definition
-from footfall.settings import BROADCAST_BYTES, HOT_KEY_ROWS, REPLAY_BYTES_PER_CORE
+from footfall.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from footfall.sources.tables import SCHEMAS, table_path, watch_table
 from footfall.streaming.jobs import MicroBatchJob, StreamJob
 
@@ -59,10 +58,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def in_deliveries(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> AbstractContextManager[None]:
-    """Make a replay of this table arrive in several deliveries, with a restart of the job after each."""
-    per_core = os.path.getsize(table_path(data_dir, name)) / spark.sparkContext.defaultParallelism
-    return settings(spark, {REPLAY_BYTES_PER_CORE.key: math.ceil(per_core / deliveries)})
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plan of every DataFrame that is written inside the block."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        make_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:

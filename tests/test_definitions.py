@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from footfall.cli import table_queries
 from footfall.definitions import has_definition
-from tests.support import assert_matches_definition, data_folder, in_deliveries
+from footfall.storage.scratch import materialize
+from tests.support import assert_matches_definition, data_folder, plan_of, recorded_plans
 
 QUERIES = {name: query for name, query in table_queries().items() if has_definition(name)}
 
-STREAMED_TABLES = {
-    "ad_clicks_stream": "promo_events",
-    "app_marketing_stream": "promo_events",
-    "archive_lines_by_minute": "text_feed",
-    "filter_even_users": "behavior_events",
-    "forward_lines_to_topic": "text_feed",
-    "hot_items_stream": "behavior_topic",
-    "load_members_to_database": "member_lines",
-    "login_failure_stream": "login_events",
-    "order_status_stream": "order_events",
-    "page_views_stream": "behavior_topic",
-    "running_visitors_stream": "behavior_lines",
-    "unique_visitors_bitmap": "behavior_lines",
-    "unique_visitors_stream": "behavior_events",
-    "user_sessions_stream": "behavior_topic",
-    "user_totals_stream": "behavior_events",
-    "windowed_word_count": "text_feed",
-}
+REPLAYS = [name for name, query in QUERIES.items() if "deliveries" in inspect.signature(query).parameters]
 
 # Plan nodes that pair every row with every other, or that take rows out of the JVM.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas")
@@ -40,17 +26,15 @@ def test_on_the_shop_tables(spark, name):
     assert_matches_definition(result, name, data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STREAMED_TABLES])
-def test_on_awkward_rows_with_hot_keys(spark, awkward_data, large_scale_plans, capsys, name):
-    result = QUERIES[name](spark, awkward_data)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_rows_with_hot_keys_and_restarts(spark, awkward_data, large_scale_plans, name):
+    with recorded_plans() as plans:
+        result = QUERIES[name](spark, awkward_data, **({"deliveries": 3} if name in REPLAYS else {}))
     assert assert_matches_definition(result, name, awkward_data) > 0
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    assert not [node for plan in [*plans, plan_of(result)] for node in UNSCALABLE_NODES if node in plan]
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_on_awkward_rows_across_restarts(spark, awkward_data, large_scale_plans, name):
-    with in_deliveries(spark, awkward_data, STREAMED_TABLES[name], 3):
-        result = QUERIES[name](spark, awkward_data)
-    assert assert_matches_definition(result, name, awkward_data) > 0
+def test_the_plan_check_sees_stored_steps(spark):
+    with recorded_plans() as plans:
+        result = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert "Join" not in plan_of(result) and any(node in plans[0] for node in UNSCALABLE_NODES)

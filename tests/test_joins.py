@@ -10,11 +10,14 @@ from footfall.operators.joins import (
     NUMBERS_PER_CHUNK,
     lookup,
     many_to_many_join,
+    repeated_lookup,
     sharing_values,
     with_each,
     with_each_up_to,
 )
-from tests.support import LARGE_SCALE_PLANS, rows_of, settings
+from footfall.settings import BROADCAST_BYTES
+from footfall.storage.scratch import StoredTable, store
+from tests.support import LARGE_SCALE_PLANS, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -83,3 +86,15 @@ def test_with_each_up_to_crosses_chunks(spark):
     lasts = [-1, 0, 1, NUMBERS_PER_CHUNK, 2 * NUMBERS_PER_CHUNK + 1]
     rows = spark.createDataFrame([(last,) for last in lasts], "last bigint")
     assert rows_of(with_each_up_to(rows, "n", "last")) == [(last, n + 1) for last in lasts for n in range(last)]
+
+
+@pytest.mark.parametrize("value", ["url", "array(struct(url))", "map(1, binary(url))"])
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, value):
+    table = store(spark.range(2000).withColumn("url", F.lit("/" * 6000)).selectExpr("id", f"{value} as value"))
+    with settings(spark, {BROADCAST_BYTES.key: 1 << 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert table.location.size() < 1 << 20 and table.memory_bytes() > 2000 * 6000
+        assert StoredTable.open(spark, table.location.path).memory_bytes() == table.memory_bytes()
+        assert "Broadcast" not in plan_of(lookup(spark.range(9), table, ["id"]))
+        with repeated_lookup(spark.range(9), ["id"]) as join:
+            assert "Broadcast" in plan_of(join(store(table.rows.limit(3))))
+            assert "Broadcast" not in plan_of(join(table))

@@ -5,21 +5,48 @@ Every step restarts the query from its checkpoint. All lines, names and credenti
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from datetime import datetime, timezone
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.definitions import definition
 from footfall.functions.bits import VisitorHash
 from footfall.operators.arrival import Lateness
 from footfall.operators.windows import Windows
 from footfall.plans.trending.items import ITEM_WINDOWS
+from footfall.settings import FILES_PER_BATCH
 from footfall.sinks.database import DatabaseTable, in_process_database
-from footfall.sources.replay import replay_stream, replay_topic
-from footfall.streaming import counters, delivery, rankings, risk, traffic, visitors
-from tests.support import Feed, assert_matches_definition, crash_after_writing, duck, in_deliveries, rows_of
+from footfall.sources.replay import replay_lines, replay_stream, replay_topic
+from footfall.sources.topics import RECORD_TABLE
+from footfall.streaming import (
+    clicks,
+    counters,
+    delivery,
+    handover,
+    rankings,
+    revisions,
+    risk,
+    silence,
+    traffic,
+    visitors,
+)
+from tests.support import (
+    Feed,
+    assert_matches_definition,
+    crash_after_writing,
+    duck,
+    numbered,
+    recorded_plans,
+    rows_of,
+    settings,
+)
 
 
 @pytest.fixture
@@ -45,8 +72,9 @@ def test_hot_items_are_published_when_any_event_closes_their_window(spark, feed)
     assert job.skipped_lines == 1
     first_window = [(10_000, 1, 7, 1), (10_000, 2, 8, 1)]
     assert feed.records(job, view(1, 10, behavior="buy")) == first_window
-    assert job.open_spans.before(2)[0].isEmpty()
+    assert job.open_spans().isEmpty()
     assert feed.records(job, view(1, 9, item=9), view(1, 11)) == first_window
+    assert job.late_rows == 1
 
 
 def test_windows_published_at_the_end_are_not_repeated_if_the_input_goes_on(spark, feed):
@@ -54,7 +82,8 @@ def test_windows_published_at_the_end_are_not_repeated_if_the_input_goes_on(spar
     feed.records(job, view(1, 1))
     job.finish()
     assert rows_of(job.result()) == [(10_000, 1, 1, 1)]
-    assert feed.records(job, view(1, 2), view(1, 10)) == [(10_000, 1, 1, 2)]
+    assert feed.records(job, view(1, 2)) == []
+    assert feed.records(job, view(1, 10)) == [(10_000, 1, 1, 2)]
 
 
 def test_late_requests_revise_a_ranking_until_their_lateness_runs_out(spark, feed):
@@ -66,14 +95,14 @@ def test_late_requests_revise_a_ranking_until_their_lateness_runs_out(spark, fee
     assert rows_of(job.provisional()) == final
     assert feed.rows(job, "access_lines", request("/c", 71)) == final
     assert feed.rows(job, "access_lines", request("/b", 3)) == final
-    assert rows_of(job.open_spans.before(4)[0].select("url", "view_count")) == [("/c", 2)]
+    assert rows_of(job.open_spans().groupBy("url").sum("view_count")) == [("/c", 2)]
+    assert job.late_rows == 1
 
 
 def test_live_url_counts_lie_between_strict_lateness_and_counting_everything(spark, awkward_data):
-    assert_matches_definition(rankings.hot_urls_stream(spark, awkward_data), "hot_urls", awkward_data)
+    assert_matches_definition(rankings.hot_urls_stream(spark, awkward_data, deliveries=1), "hot_urls", awkward_data)
     # The log has four bursts, so five deliveries cut through them and leave late requests on the far side.
-    with in_deliveries(spark, awkward_data, "access_lines", 5):
-        ranking = rows_of(rankings.hot_urls_stream(spark, awkward_data))
+    ranking = rows_of(rankings.hot_urls_stream(spark, awkward_data, deliveries=5))
     requests = duck(awkward_data).sql(definition("sliding_requests")).select("end_s, url, latest_before_s").fetchall()
     most = Counter((end_s * 1000, url) for end_s, url, _ in requests)
     least = Counter((end_s * 1000, url) for end_s, url, latest_s in requests if (latest_s or 0) < end_s + 61)
@@ -90,7 +119,7 @@ def test_page_views_are_appended_once_and_their_state_released(spark, feed):
     assert feed.records(job, view(1, 0), view(1, 3599)) == []
     assert feed.records(job, view(1, 3600, behavior="cart")) == [(3_600_000, 2)]
     assert feed.records(job, view(1, 5), view(1, 7200)) == [(3_600_000, 2)]
-    assert state_rows(spark, job) == 1
+    assert state_rows(spark, job) == job.late_rows == 1
 
 
 def test_a_session_survives_exactly_its_gap_and_ignores_stragglers(spark, feed):
@@ -100,17 +129,14 @@ def test_a_session_survives_exactly_its_gap_and_ignores_stragglers(spark, feed):
     closed = [(1, 0, 1800, 2, 1, 1)]
     assert feed.records(job, view(2, 3601)) == closed
     assert feed.records(job, view(1, 3000)) == closed
-    assert state_rows(spark, job) == 1
+    assert job.open_visits().count() == job.late_rows == 1
     job.finish()
     assert rows_of(job.result()) == [*closed, (2, 1800, 3601, 3, 3, 0)]
 
 
 def test_without_a_clock_column_the_wall_clock_is_used(spark, feed):
     long_ago, started = datetime(2001, 1, 1, tzinfo=timezone.utc), time.time()
-    words = traffic.WordCountJob(spark)
-    feed.rows(words, "text_feed", (long_ago, "a a"))
-    words.finish()
-    [(end_ms, word, count)] = rows_of(words.result())
+    [(end_ms, word, count)] = feed.rows(traffic.word_count_job(spark), "text_feed", (long_ago, "a a"))
     assert (word, count) == ("a", 2) and started < end_ms / 1000 <= time.time() + 5
     [(bucket, _)] = feed.rows(delivery.ArchiveJob(spark), "text_feed")
     assert started - 60 < datetime.strptime(f"{bucket}Z", "%Y-%m-%d--%H%M%z").timestamp() <= time.time()
@@ -141,6 +167,8 @@ def test_an_order_expires_by_the_clock_and_a_late_row_corrects_it(spark, feed):
     assert status_after((2, "create", 901)) == ["expired", "paid"]
     assert status_after((1, "pay", 901)) == ["paid_late", "paid"]
     assert status_after((1, "cancel", 900)) == ["cancelled", "paid"]
+    with pytest.raises(ValueError, match="use a new folder"):
+        risk.OrderStatusJob(spark, job.path, term_s=60)
 
 
 def test_login_alerts_do_not_wait_for_the_run_to_end(spark, feed):
@@ -151,6 +179,8 @@ def test_login_alerts_do_not_wait_for_the_run_to_end(spark, feed):
     assert attempts(("fail", 0), ("fail", 10)) == []
     assert attempts(("success", 9), ("fail", 20)) == [(4, 7, 20, 0, 3)]
     assert attempts(("fail", 30), ("fail", 41)) == [(4, 7, 20, 0, 3), (5, 7, 30, 0, 4)]
+    with pytest.raises(ValueError, match="use a new folder"):
+        risk.LoginAlertsJob(spark, job.path, least_failures=2)
 
 
 def test_members_are_appended_and_a_strict_load_stops_at_a_bad_line(spark, feed):
@@ -164,28 +194,140 @@ def test_members_are_appended_and_a_strict_load_stops_at_a_bad_line(spark, feed)
         feed.rows(delivery.MemberLoadJob(spark, None, table, strict=True), "member_lines")
 
 
+def test_clustered_and_evenly_spaced_ids_are_read_back_over_all_connections(spark):
+    table = DatabaseTable(in_process_database(spark), "people")
+    ids = [*range(0, 8000, 8), 10**12, -(2**63), None]
+    table.append(spark.createDataFrame(zip(ids), "id bigint"))
+    shares = [rows for _, rows in table.read(spark, split_by="id").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(ids) and max(shares) < 1.2 * len(ids) / table.connections
+
+
+def table_replay(name, replay=replay_stream):
+    return partial(replay, name=name)
+
+
 RESUMABLE_JOBS = {
-    "hot_items_stream": (lambda spark: rankings.HotItemsJob(spark, None, ITEM_WINDOWS, 3), "behavior_topic"),
-    "login_failure_stream": (risk.LoginAlertsJob, "login_events"),
-    "order_status_stream": (risk.OrderStatusJob, "order_events"),
-    "running_visitors_stream": (visitors.RunningVisitorsJob, "behavior_lines"),
-    "unique_visitors_stream": (visitors.ExactVisitorsJob, "behavior_events"),
-    "user_totals_stream": (counters.user_totals_job, "behavior_events"),
-    "windowed_word_count": (lambda spark: traffic.WordCountJob(spark, clock_column="received_at"), "text_feed"),
+    "click_verification_stream": (clicks.ClickVerificationJob, table_replay("promo_events")),
+    "hot_items_stream": (lambda spark: rankings.HotItemsJob(spark, None, ITEM_WINDOWS, 3), replay_topic),
+    "hot_urls_provisional": (revisions.RevisedUrlsJob, table_replay("access_lines")),
+    "login_failure_stream": (risk.LoginAlertsJob, table_replay("login_events")),
+    "order_status_stream": (risk.OrderStatusJob, table_replay("order_events")),
+    "page_views_stream": (traffic.PageViewsJob, replay_topic),
+    "partition_silence_stream": (partial(silence.SilenceJob, clock_column="appended_at"), table_replay(RECORD_TABLE)),
+    "running_visitors_stream": (visitors.RunningVisitorsJob, table_replay("behavior_lines")),
+    "unique_visitors_bitmap": (visitors.BitmapVisitorsJob, table_replay("behavior_lines", replay_lines)),
+    "unique_visitors_stream": (visitors.ExactVisitorsJob, table_replay("behavior_events")),
+    "user_sessions_stream": (traffic.SessionsJob, replay_topic),
+    "user_totals_stream": (counters.user_totals_job, table_replay("behavior_events")),
+    "windowed_word_count": (partial(traffic.word_count_job, clock_column="received_at"), table_replay("text_feed")),
 }
 
 
-@pytest.mark.parametrize("name", RESUMABLE_JOBS)
-def test_a_crash_between_writing_and_committing_changes_nothing(spark, awkward_data, name):
-    make_job, table = RESUMABLE_JOBS[name]
-    job = make_job(spark)
-    with in_deliveries(spark, awkward_data, table, 2):
-        is_topic = table == "behavior_topic"
-        deliveries = replay_topic(spark, awkward_data) if is_topic else replay_stream(spark, awkward_data, table)
-        job.catch_up(next(deliveries))
-        stream = next(deliveries)
+def replay_with_a_crash(job, deliveries):
+    job.catch_up(next(deliveries))
+    stream = next(deliveries)
     crash_after_writing(job, stream)
-    assert_matches_definition(job.replay([stream]), name, awkward_data)
+    return job.replay([stream])
+
+
+@pytest.mark.parametrize("name", RESUMABLE_JOBS)
+def test_a_crash_between_writing_and_committing_changes_nothing(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(handover, "LONGEST_CHAIN", 1)
+    make_job, replay = RESUMABLE_JOBS[name]
+    result = replay_with_a_crash(make_job(spark), replay(spark, awkward_data, deliveries=2))
+    assert_matches_definition(result, name, awkward_data)
+
+
+def test_late_rows_meet_the_same_fate_whatever_the_files_the_tasks_or_a_crash(spark, tmp_path):
+    def job():
+        return rankings.HotUrlsJob(spark, None, Windows(10, 10), 5, Lateness(disorder_s=1, allowed_s=60))
+
+    # The first request for /late shares a delivery with the request that closes its window, and the second does not.
+    log = [request("/a", 1), request("/b", 80), request("/late", 2), request("/late", 3), *[request("/b", 81)] * 2]
+    for files in (1, 6):
+        stored = numbered(spark, "access_lines", log).repartition(files)
+        stored.write.parquet(f"{tmp_path}/{files}/access_lines.parquet")
+    expected = [(10_000, 1, "/a", 1), (10_000, 2, "/late", 1), (90_000, 1, "/b", 3)]
+    assert rows_of(job().replay(replay_lines(spark, f"{tmp_path}/1", "access_lines"))) == expected
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.leafNodeDefaultParallelism": 2}):
+        assert rows_of(replay_with_a_crash(job(), replay_lines(spark, f"{tmp_path}/6", "access_lines"))) == expected
+
+
+def test_a_batch_that_closes_no_window_writes_only_its_own_rows(spark, feed, monkeypatch):
+    monkeypatch.setattr(handover, "LONGEST_CHAIN", 2)
+    job = rankings.HotItemsJob(spark, None, Windows(10, 10), 1)
+    feed.records(job, *[view(1, 1, item) for item in range(50)])
+    with recorded_plans() as plans:
+        feed.records(job, view(1, 2))
+    assert len(plans) == 1 and spark.read.parquet(f"{job.path}/open/1").count() == 1
+    for ts_s in (3, 10, 20, 21):
+        published = feed.records(job, view(1, ts_s))
+    assert published == [(10_000, 1, 1, 3), (20_000, 1, 1, 1)]
+    assert job.slides.location.names() == ["4", "5"] and job.slides.before(6)[0].count() == 3
+
+
+def test_a_visitor_is_not_counted_again_when_the_wall_clock_steps_back(spark, feed):
+    job = visitors.ExactVisitorsJob(spark)
+    assert feed.rows(job, "behavior_events", (7, 1, 1, "pv", 5)) == [(3_600_000, 1)]
+    crash_after_writing(job, feed.deliver("behavior_events", [(2, 7, 1, 1, "pv", 6)]))
+    # The time of the unfinished batch is set back on purpose, in the log that Spark resumes it from.
+    offsets = Path(urlsplit(job.checkpoint_path).path, "offsets")
+    (offsets / "1").write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", (offsets / "1").read_text()))
+    (offsets / ".1.crc").unlink()
+    assert feed.rows(job, "behavior_events") == [(3_600_000, 1)]
+
+
+def test_a_running_job_reports_a_silence_without_further_input(spark, feed):
+    def await_alert(condition):
+        deadline = time.time() + 90
+        while not (job.alerts.exists() and (found := job.result().where(condition).first())):
+            assert time.time() < deadline and query.isActive
+            time.sleep(0.2)
+        return found
+
+    job = silence.SilenceJob(spark, limit_ms=500)
+    query = job.start(feed.deliver_records("sign of life"), interval_s=1)
+    try:
+        raised = await_alert("resumed_at_ms is null")
+        feed.deliver_records(None)
+        completed = await_alert("resumed_at_ms is not null")
+    finally:
+        query.stop()
+    assert completed.silent_from_ms == raised.silent_from_ms and completed.silent_ms > raised.silent_ms > 500
+    assert tuple(completed) in feed.records(job)
+
+
+def test_a_click_waits_for_late_shows_and_is_decided_once(spark, feed):
+    def verdicts(*events):
+        return feed.rows(job, "promo_events", *[(user, None, kind, 1, None, ts_s) for user, kind, ts_s in events])
+
+    job = clicks.ClickVerificationJob(spark)
+    assert verdicts((1, "click", 1000), (2, "click", 1000), (2, "show", 399), (9, "show", 4600)) == []
+    too_late = (6, 1, 1, "too_late", None, None)
+    assert verdicts((1, "show", 1000), (1, "click", 999), (2, "show", 999)) == [too_late]
+    assert verdicts((9, "show", 4601)) == [(1, 1, 1, "verified", 5, 0), (2, 2, 1, "not_shown", None, None), too_late]
+
+
+def test_a_live_job_takes_no_more_files_at_once_than_the_session_allows(spark, feed):
+    job = delivery.EvenUsersJob(spark)
+    feed.deliver("behavior_events", [(1, 2, 1, 1, "pv", 0)])
+    with settings(spark, {FILES_PER_BATCH.key: 1}):
+        assert len(feed.rows(job, "behavior_events", (4, 1, 1, "pv", 0))) == 2
+    assert job.last_batch_id() == 1
+
+
+def test_the_archive_gathers_each_minute_and_splits_a_crowded_one(spark, feed):
+    minutes = [datetime(2024, 3, 1, 0, minute, tzinfo=timezone.utc) for minute in range(30)]
+    for file in range(8):
+        lines = [(0, minute, str(file)) for minute in minutes]
+        feed.deliver("text_feed", lines + [(0, minutes[0], str(number**5)) for number in range(5000)])
+    job = delivery.ArchiveJob(spark, clock_column="received_at")
+    sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, {sizes: "200k", "spark.sql.shuffle.partitions": 199}):
+        assert len(feed.rows(job, "text_feed")) == 8 * 5030
+    files = Counter(Path(file).parent.name for file in spark.read.text(job.result_path).inputFiles())
+    # One other minute shares a shuffle partition with the crowded one, and is split along with it.
+    assert files.pop("bucket=2024-03-01--0000") > 1 and list(files.values()).count(1) >= 28
 
 
 def test_a_job_runs_in_the_background_and_leaves_the_session_settings_alone(spark, feed):

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.functions.text import PADDING
 from footfall.sources.topics import KafkaTopic, encode_records, from_kafka_columns, open_topic, to_kafka_columns
 from footfall.streaming import topics
-from tests.support import Feed, assert_same_rows, crash_after_writing, duck, in_deliveries, rows_of, table
+from tests.support import Feed, assert_same_rows, crash_after_writing, duck, rows_of, table
 
 
 def lines(spark, *texts):
@@ -37,8 +41,7 @@ def test_consumed_values_are_decoded_with_replacement(spark, awkward_data):
 
 def test_each_distinct_event_lands_once_across_restarts(spark, awkward_data):
     expected = {typed_by_brute_force(line) for *_, line in decoded_records(awkward_data)} - {None}
-    with in_deliveries(spark, awkward_data, "behavior_topic", 3):
-        assert_same_rows(topics.ingest_topic_stream(spark, awkward_data).collect(), expected)
+    assert_same_rows(topics.ingest_topic_stream(spark, awkward_data, deliveries=3).collect(), expected)
 
 
 def test_landing_drops_distant_copies_quarantines_the_rest_and_survives_a_crash(spark, tmp_path):
@@ -86,3 +89,45 @@ def test_records_survive_the_trip_through_the_connector_columns(spark):
     received = from_kafka_columns(sent.selectExpr("*", "3 as partition", "9L as offset", "now() as timestamp"))
     assert received.dtypes == table(spark, "behavior_topic", []).dtypes
     assert rows_of(received.drop("appended_at")) == [("clicks", 3, 9, None, b""), ("clicks", 3, 9, None, "é".encode())]
+
+
+def test_client_settings_reach_reader_and_writer(spark, tmp_path):
+    # The host and the password are made up; the connector is never loaded.
+    broker = "kafka://one.invalid:9092?ssl.key.password=not%26secret&minPartitions=9"
+    client = {"format": "kafka", "kafka.bootstrap.servers": "one.invalid:9092", "kafka.ssl.key.password": "not&secret"}
+    with mock.patch.object(DataFrameWriter, "save") as save:
+        open_topic(broker, "clicks").send(lines(spark, "one"))
+    assert save.call_args.kwargs == client | {"mode": "append"}
+    with mock.patch.object(DataStreamReader, "load", side_effect=InterruptedError) as load:
+        with pytest.raises(InterruptedError):
+            topics.drain_topic(spark, broker, str(tmp_path), topic="clicks", batch_limit=7)
+    source = {"subscribe": "clicks", "startingOffsets": "earliest", "minPartitions": "9", "maxOffsetsPerTrigger": "7"}
+    assert load.call_args.kwargs == client | source | {"kafka.group.id": "consumer-group"}
+    assert "secret" not in repr(open_topic(broker, "clicks"))
+
+
+def test_a_backlog_is_delivered_whole_in_ordered_batches_of_limited_size(spark, awkward_data):
+    delivered = rows_of(topics.drain_topic_backlog(spark, awkward_data))
+    query = "SELECT partition_no, msg_offset, octet_length(msg_value) FROM behavior_topic WHERE topic = 'behavior'"
+    assert_same_rows([row[:3] for row in delivered], duck(awkward_data).sql(query).fetchall())
+    sizes = Counter(batch_no for *_, batch_no in delivered)
+    assert sorted(sizes) == [1, 2, 3, 4] and max(sizes.values()) == -(-len(delivered) // 4)
+    progress = [(partition, batch_no) for partition, *_, batch_no in delivered]
+    assert progress == sorted(progress)
+
+
+def test_each_group_resumes_from_its_own_position(spark, tmp_path):
+    def drain(**options):
+        delivered = topics.drain_topic(spark, broker, str(tmp_path / "groups"), batch_limit=2, **options)
+        return rows_of(delivered.selectExpr("string(msg_value)", "batch_no"))
+
+    broker = str(tmp_path / "records")
+    open_topic(broker, "behavior").send(lines(spark, "a", "b", "c"))
+    assert drain(group="../late", start="latest") == []
+    with mock.patch.object(topics.DrainJob, "show", side_effect=RuntimeError("planned crash")):
+        with pytest.raises(Exception, match="planned crash"):
+            drain()
+    assert drain() == [("a", 1), ("b", 1), ("c", 2)]
+    open_topic(broker, "behavior").send(lines(spark, "d"))
+    assert drain() == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
+    assert drain(group="../late", start="latest") == [("d", 1)]

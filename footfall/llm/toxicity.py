@@ -35,6 +35,9 @@ LEAST_TOXIC_DOCUMENTS = 2
 CONFIDENCE_Z = 2.5
 LEAST_STRENGTH = 0.1
 
+# A document votes for a stem once for each different word that has it, up to this many times.
+MOST_VOTES = 3
+
 # Isotonic regression is flat in places. This share of the trees' own score keeps their order there.
 TIE_BREAK = 1e-3
 
@@ -151,7 +154,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most_labels: int) -> Da
 def _candidate_terms(sample: DataFrame, most_terms: int) -> pa.Array:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            terms, owners, codes = terms_by_text(batch["text"])
+            terms, owners, codes, _ = terms_by_text(batch["text"])
             weights = np.bincount(codes, batch["weight"].to_numpy()[owners], len(terms)).astype(np.float64)
             yield pa.record_batch({"term": terms.cast(pa.string()), "weight": weights})
 
@@ -162,16 +165,17 @@ def _candidate_terms(sample: DataFrame, most_terms: int) -> pa.Array:
 
 
 def _count_terms(sample: DataFrame, terms: pa.Array) -> np.ndarray:
-    """The weight of the documents that hold each term, by term, fold and label."""
+    """The weighted votes of the documents that hold each term, by term, fold and label."""
     wanted, shape = sample.sparkSession.sparkContext.broadcast(terms), (len(terms), FOLDS, 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(math.prod(shape))
         for batch in in_portions(batches):
-            found, owners, codes = terms_by_text(batch["text"])
+            found, owners, codes, spellings = terms_by_text(batch["text"])
             term = pc.index_in(found, wanted.value).fill_null(-1).to_numpy()[codes]
             fold, label, weight = (batch[name].to_numpy()[owners[term >= 0]] for name in ("fold", "label", "weight"))
-            np.add.at(weights, np.ravel_multi_index((term[term >= 0], fold, label), shape), weight)
+            votes = np.minimum(spellings[term >= 0], MOST_VOTES)
+            np.add.at(weights, np.ravel_multi_index((term[term >= 0], fold, label), shape), weight * votes)
         yield pa.record_batch({"cell": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     cells = sample.mapInArrow(count, "cell bigint, weight double").groupBy("cell").sum("weight").toArrow()

@@ -19,14 +19,15 @@ INSULTS = (
 
 # Words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = (
-    "you your yours yourself yourselves u ur du dich dir dein deine euch tu toi ton vous votre tú usted ustedes vosotros"
+    "you your yours yourself yourselves u ur du dich dir dein deine euch tu toi ton vous votre "
+    "tú usted ustedes vosotros"
 ).split()
 
 # Characters that are written in place of letters, and the letters that they stand for.
 DISGUISES, LETTERS = b"013457$@!", b"oieastsai"
 MASKS = "$@!*"
 
-STEM_LENGTHS = range(4, 8)
+STEM_LENGTHS = range(3, 8)
 STRENGTH_TIERS = (0.2, 0.4, 0.6, 0.8)
 
 FEATURES = (
@@ -85,13 +86,15 @@ def forms_of(spellings: pa.Array) -> pa.Array:
     return pa.concat_arrays([spellings, *stems])
 
 
-def terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words and stems of some texts, and the indexes of each distinct pair of text and term."""
+def terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and stems of some texts. For each text and term in it, the indexes of both and the number
+    of different words in which the text has the term.
+    """
     words, _ = plain_words(texts)
     forms = forms_of(words.vocabulary).dictionary_encode()
-    owners, codes = _distinct_pairs(words.owners(), words.codes)
+    owners, codes, _ = _count_pairs(words.owners(), words.codes)
     terms = forms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, codes]
-    return forms.dictionary, *_distinct_pairs(np.broadcast_to(owners, terms.shape)[terms >= 0], terms[terms >= 0])
+    return forms.dictionary, *_count_pairs(np.broadcast_to(owners, terms.shape)[terms >= 0], terms[terms >= 0])
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -129,10 +132,9 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     )
 
 
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(firsts.astype(np.int64) << 32 | seconds)
-    packed = packed[np.diff(packed, prepend=-1) != 0]
-    return packed >> 32, packed & 0xFFFF_FFFF
+def _count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    packed, counts = np.unique(firsts.astype(np.int64) << 32 | seconds, return_counts=True)
+    return packed >> 32, packed & 0xFFFF_FFFF, counts
 
 
 def _highest(values: np.ndarray, owners: np.ndarray, texts: int, places: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.bits import WORD_BITS, word_mask
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, spread_lookup
 from footfall.operators.ranking import top_n
 from footfall.settings import task_count
 from footfall.storage.scratch import materialize, store, store_measured
@@ -107,8 +107,7 @@ def _best_by_mask(wanted: DataFrame, masks: DataFrame, n: int, tile_items: int)
     rows = rows.agg(F.collect_list(F.struct("mask", "bar", "bar_companion")).alias("seekers"))
     columns = store(delegates.rows.groupBy(F.pmod(F.hash("companion"), F.lit(tiles)).alias("column")).agg(tile_members))
     grid = rows.withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    grid = grid.repartition(task_count(masks.sparkSession), "row", "column")
-    grid = lookup(grid, columns, ["column"], sized_like=columns.rows)
+    grid = spread_lookup(grid, columns, ["column"], "row")
     pairs = grid.select("companions", F.inline("seekers")).select(*barred.columns, F.inline("companions"))
     needed = F.col("bar") + (F.col("companion") > F.col("bar_companion")).cast("int")
     reaching = pairs.withColumn("shared", _shared_giants()).where(F.col("shared") >= F.greatest(needed, F.lit(1)))

@@ -44,6 +44,18 @@ def lookup(
     return salt.scatter(facts).join(salt.copy(stored.rows), [*on, salt.name], how).drop(salt.name)
 
 
+def spread_lookup(visits: DataFrame, table: StoredTable, on: Sequence[str], visitor: str) -> DataFrame:
+    """An inner ``lookup`` for few rows that each stand for much work, such as a block that visits other blocks.
+
+    If the table is broadcast, the visits are first dealt out by key and ``visitor``. Otherwise the join deals them
+    out by key, to a fixed number of tasks that Spark will not merge.
+    """
+    tasks = task_count(visits.sparkSession)
+    if fits_broadcast(table):
+        return visits.repartition(tasks, visitor, *on).join(F.broadcast(table.rows), list(on))
+    return visits.repartition(tasks, *on).join(table.rows.repartition(tasks, *on), list(on))
+
+
 def fits_broadcast(table: StoredTable) -> bool:
     """Whether the table's rows, unpacked, are small enough to send them to every executor."""
     return table.memory_bytes() <= BROADCAST_BYTES.of(table.location.spark)

@@ -186,8 +186,8 @@ def test_the_forecast_learns_from_views_of_any_age(spark, model_path):
 
 
 def test_the_roc_area_tells_apart_scores_that_differ_in_the_sixth_decimal(spark):
-    rows = [(row, 0.01 + row % 37 * 1e-6, None if row % 11 == 0 else row % 37 + row % 5 > 25) for row in range(300)]
-    scored = spark.createDataFrame(rows, "id int, probability double, clicked boolean")
+    rows = [(row, None if row % 11 == 0 else row % 37 + row % 5 > 25, 0.01 + row % 37 * 1e-6) for row in range(300)]
+    scored = spark.createDataFrame(rows, "id int, clicked boolean, probability double")
     assert area_under_roc(scored, "clicked") == pytest.approx(roc_by_brute_force(rows), abs=1e-12)
     assert area_under_roc(scored.where("clicked"), "clicked") is None
 

@@ -6,93 +6,140 @@ from footfall.llm.markup import FURNITURE_MARK, tag_of
 from footfall.llm.wrappers import SLOT, Part, align
 
 # A slot is stock text if its variety is below this share of the article's, and a link list above this link share.
-STOCK_VARIETY = 0.35
+STOCK_VARIETY = 0.5
 LINK_SHARE = 0.6
 
+# What stock text weighs against page-specific text, which matters if a host has nothing else.
+STOCK_WEIGHT = 0.02
+
 # Blocks that divide an article's text. The block around one of them belongs to the same article.
-DIVISIONS = frozenset("blockquote dd dl figure li ol section table tbody td tr ul".split())
+DIVISIONS = frozenset("blockquote dd dl figure li ol ul".split())
 HEADLINE = "h1"
+SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+
+# A repeated block that starts with a line shorter than this, and goes on, is a signed comment.
+SIGNATURE_CHARS = 60
 
 
-def article_text(page: Part, wrapper: Part) -> str:
+def article_text(page: Part, wrapper: Part | None) -> str:
     """The blocks of the page's article in page order, one per line. ``page`` is used up.
 
     The article is the block whose paragraphs hold the most page-specific text on the host's average page, and the
-    headline. Left out are blocks marked as furniture, and slots that hold mostly links or the same few texts on all
-    pages. Parts that the wrapper does not know are judged by this page alone.
+    headline. Left out are blocks marked as furniture, signed comments, and slots that hold mostly links or texts
+    that the host's pages share. Parts that the wrapper does not know are judged by this page alone.
     """
-    known = dict(_matched(page, wrapper))
-    headlines = [slot for slot in _headlines(page) if known[slot].link_chars <= LINK_SHARE * known[slot].chars]
-    _remove_furniture(page, sum(_prose(part) for part in page.walk()))
-    parents = {inner: part for part in page.walk() for inner in part.parts}
+    known = _matched(page, wrapper)
+    headlines = _headlines(page, known)
+    parents = _without_furniture(page, sum(map(_prose, known)))
 
-    def weight(slot: Part) -> float:
-        return _prose(known[slot]) * known[slot].variety
-
-    body = max(page.walk(), key=lambda part: sum(map(weight, _paragraphs(part))) / known[part].seen)
-    main = max(_paragraphs(body), key=weight, default=None)
-    if main is None:
+    blocks = [page, *(part for part in parents if part.parts and not _is_paragraph(part))]
+    blocks = [block for block in blocks if any(map(_prose, _paragraphs(block)))]
+    if not blocks:
         return ""
+    body = max(blocks, key=lambda block: sum(map(_weight, _paragraphs(known[block]))) / known[block].seen)
+    main = max(_paragraphs(body), key=lambda slot: _weight(known[slot]))
 
     def is_specific(slot: Part) -> bool:
-        return known[slot].variety >= STOCK_VARIETY * known[main].variety
-
-    def is_content(slot: Part) -> bool:
-        if parents[slot].label == parents[main].label:
-            return True
-        return is_specific(slot) and known[slot].link_chars <= LINK_SHARE * known[slot].chars
+        slot = known[slot]
+        return slot.variety >= STOCK_VARIETY * known[main].variety and slot.link_chars <= LINK_SHARE * slot.chars
 
-    slots = {part for part in _region(body, parents).walk() if part.label == SLOT and is_content(part)}
-    slots.update(filter(is_specific, headlines))
-    return "\n".join(text for _, text in sorted(placed for slot in slots for placed in slot.texts))
+    around = [body]
+    while around[-1] in parents:
+        around.append(parents[around[-1]])
+    region = [_region(around, known)]
+    for part in region:
+        region += [inner for inner in part.parts if inner in around or not _is_comment(known[inner])]
+    slots = {slot for slot in [*headlines, *region] if slot.label == SLOT and is_specific(slot)}
+    slots.update(_running_text(body, parents[main].label))
+    return "\n".join([text for _, text in sorted([placed for slot in slots for placed in slot.texts])])
 
 
-def _matched(part: Part, known: Part | None) -> list[tuple[Part, Part]]:
+def _matched(page: Part, wrapper: Part | None) -> dict[Part, Part]:
     """Each part of a page with the wrapper's part for it, or else with itself."""
-    if known is None:
-        return [(inner, inner) for inner in part.walk()]
-    inner = [pair for mine, theirs in align(part.parts, known.parts) if mine for pair in _matched(mine, theirs)]
-    return [(part, known), *inner]
+    pairs = [(page, wrapper or page)]
+    for part, known in pairs:
+        if part.parts:
+            pairs += [(mine, theirs or mine) for mine, theirs in align(part.parts, known.parts) if mine]
+    return dict(pairs)
 
 
 def _prose(part: Part) -> int:
     return part.chars - part.link_chars
 
 
-def _headlines(part: Part, in_article: bool = False) -> list[Part]:
-    """The slots of top headings, except those in furniture that is not within an article."""
-    tag = tag_of(part.label)
-    if part.label.endswith(FURNITURE_MARK) and not in_article:
-        return []
-    if tag == HEADLINE:
-        return [slot for slot in part.walk() if slot.label == SLOT]
-    return [slot for inner in part.parts for slot in _headlines(inner, in_article or tag in ("article", "main"))]
+def _weight(slot: Part) -> float:
+    return _prose(slot) * (slot.variety + STOCK_WEIGHT)
 
 
-def _remove_furniture(part: Part, page_prose: int) -> None:
-    part.parts = [inner for inner in part.parts if not _is_furniture(inner, page_prose)]
-    for inner in part.parts:
-        _remove_furniture(inner, page_prose)
+def _headlines(page: Part, known: dict[Part, Part]) -> list[Part]:
+    """The slots of top headings. In furniture outside an article, only other pages can show that one is no logo."""
+    slots, pending = [], [(page, False, False)]
+    for part, in_article, in_furniture in pending:
+        tag = tag_of(part.label)
+        in_furniture = in_furniture or (part.label.endswith(FURNITURE_MARK) and not in_article)
+        if tag != HEADLINE:
+            in_article = in_article or tag in ("article", "main")
+            pending += [(inner, in_article, in_furniture) for inner in part.parts if inner.parts]
+        elif not in_furniture or len(known[part.walk()[-1]].sketch or ()) > 1:
+            slots += [slot for slot in part.walk() if slot.label == SLOT]
+    return slots
+
+
+def _without_furniture(page: Part, page_prose: int) -> dict[Part, Part]:
+    """Take the furniture out of a page, and return the parent of each part that is left."""
+    parents, pending = {}, [page]
+    for part in pending:
+        part.parts = [inner for inner in part.parts if not _is_furniture(inner, page_prose)]
+        parents |= dict.fromkeys(part.parts, part)
+        pending += part.parts
+    return parents
 
 
 def _is_furniture(part: Part, page_prose: int) -> bool:
     """A mark is not believed on a block around the main content, as in ``<div class="has-sidebar">``."""
     if not part.label.endswith(FURNITURE_MARK):
         return False
-    tags = {tag_of(inner.label) for inner in part.walk()}
-    return "main" not in tags and not (HEADLINE in tags and 2 * sum(map(_prose, part.walk())) > page_prose)
+    inside = part.walk()
+    tags = {tag_of(inner.label) for inner in inside}
+    return "main" not in tags and not (HEADLINE in tags and 2 * sum(map(_prose, inside)) > page_prose)
+
+
+def _is_comment(part: Part) -> bool:
+    if not part.repeated or len(part.parts) < 2 or tag_of(part.label) not in ("article", "div"):
+        return False
+    first = part.parts[0]
+    signature = first.walk()[-1]
+    return tag_of(first.label) not in SUBHEADINGS and signature.chars < SIGNATURE_CHARS * signature.seen
+
+
+def _is_paragraph(part: Part) -> bool:
+    """Whether a block holds one run of text and nothing else."""
+    return len(part.parts) == 1 and part.parts[0].label == SLOT
+
+
+def _paragraphs(block: Part) -> list[Part]:
+    """The slots directly in a block or in its paragraphs."""
+    inner = [part for part in block.parts if not part.label.endswith(FURNITURE_MARK)]
+    return [part.parts[0] if part.parts else part for part in inner if part.label == SLOT or _is_paragraph(part)]
+
+
+def _running_text(body: Part, label: str) -> list[Part]:
+    """The slots of the body's paragraphs with this label and of their headings, which stay even if pages share them."""
+    following = [part.label for part in body.parts[1:]] + [None]
+    return [
+        part.parts[0]
+        for part, next_label in zip(body.parts, following)
+        if _is_paragraph(part)
+        and tag_of(label) == "p"
+        and (part.label == label or (tag_of(part.label) in SUBHEADINGS and next_label == label))
+    ]
 
 
-def _paragraphs(part: Part) -> list[Part]:
-    """The slots directly in a block, or in those of its blocks that hold nothing else."""
-    inner = [child.parts[0] if len(child.parts) == 1 else child for child in part.parts]
-    return [slot for slot in inner if slot.label == SLOT]
+def _region(around: list[Part], known: dict[Part, Part]) -> Part:
+    """Of the body and the blocks around it, the nearest ``article``, or else the nearest that is no mere division."""
 
+    def is_division(part: Part) -> bool:
+        return tag_of(part.label) in DIVISIONS or (tag_of(part.label) == "section" and known[part].repeated)
 
-def _region(body: Part, parents: dict[Part, Part]) -> Part:
-    """The ``article`` element around the body if there is one, else the nearest block that is no mere division."""
-    chain = [body]
-    while chain[-1] in parents:
-        chain.append(parents[chain[-1]])
-    articles = [part for part in chain if tag_of(part.label) == "article"]
-    return (articles or [part for part in chain if tag_of(part.label) not in DIVISIONS])[0]
+    articles = [part for part in around if tag_of(part.label) == "article"]
+    return (articles or [part for part in around if not is_division(part)])[0]

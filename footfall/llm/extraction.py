@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     def main_text(htmls: pa.Array, host_wrappers: pa.Array) -> pa.Array:
         load = lru_cache(maxsize=128)(Part.from_json)
         texts = (
-            article_text(Part.of_page(html.as_py()), load(wrapper.as_py()) if wrapper.is_valid else Part(""))
+            article_text(Part.of_page(html.as_py()), load(wrapper.as_py()) if wrapper.is_valid else None)
             for html, wrapper in zip(htmls, host_wrappers)
         )
         return pa.array(texts, pa.string(), size=len(htmls))
@@ -71,9 +71,7 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         shapes: dict[tuple[str, int], Part] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page = Part.of_page(html.as_py())
-            for part in page.walk():
-                part.texts.clear()
+            page = Part.of_page(html.as_py()).sketched()
             first = shapes.setdefault((host, xxhash.xxh3_64_intdigest(page.shape().encode()) >> 1), page)
             if first is not page:
                 first.absorb(page)

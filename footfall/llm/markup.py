@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -15,16 +14,16 @@ INLINE = frozenset(
 VOID = frozenset("area base body br col embed head hr html input link meta param track".split())
 
 # Start tags, and the open elements that they end without an end tag. Any block ends a paragraph or heading.
+ALWAYS_ENDED = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "tr": {"tr", "td", "th"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "option": {"option"},
+    "li": ALWAYS_ENDED | {"li"},
+    "dt": ALWAYS_ENDED | {"dt", "dd"},
+    "dd": ALWAYS_ENDED | {"dt", "dd"},
+    "tr": ALWAYS_ENDED | {"tr", "td", "th"},
+    "td": ALWAYS_ENDED | {"td", "th"},
+    "th": ALWAYS_ENDED | {"td", "th"},
+    "option": ALWAYS_ENDED | {"option"},
 }
-ALWAYS_ENDED = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds their content.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -39,7 +38,7 @@ FURNITURE_MARK = "!"
 # Blocks nested deeper than this still part the text, but are not told apart.
 DEEPEST = 64
 
-_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*"""
+_ATTRIBUTES = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
            |(?P<opaque>script|style|title|textarea|template|noscript|iframe|svg)(?![\w:-])
@@ -50,15 +49,10 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?<!\S)hidden(?:=|\s+[\w-]+=|\s*/?$)|display\s*:\s*none|aria-hidden=.?true""", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Open(NamedTuple):
-    """The start of a block. Its label is the tag and first class, and ends in ``!`` if it is marked as furniture."""
-
-    label: str
-
-
 class Text(NamedTuple):
     """One block of text with references decoded and white space collapsed, and how much of it is link text."""
 
@@ -69,51 +63,52 @@ class Text(NamedTuple):
 CLOSE = None
 
 
-def tokens(html: str) -> Iterator[Open | Text | None]:
-    """The page's tokens, without comments, scripts and styles. Every ``Open`` is followed by its ``CLOSE``."""
+def tokens(html: str) -> list[str | Text | None]:
+    """The page's tokens, without comments, scripts and styles: each block's label, its content, and then ``CLOSE``.
+
+    A label is the tag and the first class. It ends in ``!`` if the block is marked as furniture.
+    """
+    stream: list[str | Text | None] = []
     open_tags: list[str] = []
-    run, link_chars, in_link, position = [], 0, False, 0
-    for markup in [*_MARKUP.finditer(html), None]:
-        if between := html[position : markup.start() if markup else None]:
-            run.append(unescape(between))
-            link_chars += len(run[-1].strip()) if in_link else 0
-        tag, position = ((markup["tag"] or "").lower(), markup.end()) if markup else ("html", len(html))
+    run, link_chars, in_link = "", 0, False
+    # The page's end acts like one more tag, which ends the last text.
+    pieces = iter([*_MARKUP.split(html), None, "/", "html", ""])
+    for before, _, slash, tag, attributes in zip(*[pieces] * 5):
+        if before:
+            before = unescape(_ENDLESS_NUMBER.sub("\ufffd", before)) if "&" in before else before
+            run += before
+            link_chars += len(before.strip()) if in_link else 0
+        tag = tag and tag.lower()
         if tag == "a":
-            in_link = not markup["slash"] and "href" in markup["attributes"].lower()
+            in_link = not slash and "href" in attributes.lower()
         if not tag or tag in INLINE:
             continue
-        if content := " ".join("".join(run).split()):
-            yield Text(content, min(link_chars, len(content)))
-            in_link = False
-        run, link_chars = [], 0
-        if tag not in VOID:
-            yield from _end(open_tags, tag) if markup["slash"] else _start(open_tags, tag, markup["attributes"])
-    yield from [CLOSE] * len(open_tags)
+        if run:
+            if content := " ".join(run.split()):
+                stream.append(Text(content, min(link_chars, len(content))))
+                in_link = False
+            run, link_chars = "", 0
+        if tag in VOID:
+            continue
+        while open_tags and (tag in open_tags if slash else open_tags[-1] in IMPLIED_ENDS.get(tag, ALWAYS_ENDED)):
+            stream.append(CLOSE)
+            if open_tags.pop() == tag and slash:
+                break
+        if not slash and len(open_tags) < DEEPEST:
+            open_tags.append(tag)
+            stream.append(_label(tag, attributes))
+    return stream + [CLOSE] * len(open_tags)
 
 
 def tag_of(label: str) -> str:
     return label.rstrip(FURNITURE_MARK).partition(".")[0]
 
 
-def _start(open_tags: list[str], tag: str, attributes: str) -> Iterator[Open | None]:
-    while open_tags and (open_tags[-1] in ALWAYS_ENDED or open_tags[-1] in IMPLIED_ENDS.get(tag, ())):
-        open_tags.pop()
-        yield CLOSE
-    if len(open_tags) < DEEPEST:
-        open_tags.append(tag)
-        yield Open(_label(tag, attributes))
-
-
-def _end(open_tags: list[str], tag: str) -> Iterator[None]:
-    while tag in open_tags:
-        yield CLOSE
-        if open_tags.pop() == tag:
-            return
-
-
 def _label(tag: str, attributes: str) -> str:
-    names = {name.lower(): "".join(values) for name, *values in _NAMING.findall(attributes)} if attributes else {}
-    words = {word.lower() for word in _NAME_PART.findall(" ".join(names.values()))} if names else ()
+    if not attributes:
+        return tag + FURNITURE_MARK if tag in FURNITURE_TAGS else tag
+    names = {name.lower(): "".join(values) for name, *values in _NAMING.findall(attributes)}
+    words = {word.lower() for word in _NAME_PART.findall(" ".join(names.values()))}
     is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words) or _HIDDEN.search(attributes)
     # Digits are left out, because they usually number a page or an item and not a kind of block.
     first_name = (names.get("class", "").split() or [names.get("id", "")])[0]

@@ -1,79 +1,94 @@
 """Wrappers: union-free regular expressions over page tokens (Crescenzi, Mecca and Merialdo, VLDB 2001).
 
-A page is first folded into the narrowest expression that matches it: blocks that follow each other with the same
-labels become a repeated group. Two expressions are generalised by aligning their parts. Texts that meet become one
+A page is first folded into the narrowest expression that matches it: blocks that follow each other and are
+alike become a repeated group. Two expressions are generalised by aligning their parts. Texts that meet become one
 slot, and a part that only one side has becomes optional.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import repeat
+from operator import attrgetter
 
 import xxhash
 
-from footfall.llm.markup import Open, Text, tokens
+from footfall.llm.markup import CLOSE, Text, tokens
 
 SLOT = "#text"
 
-# The most blocks in one round of a repeated group.
+# The most blocks in one repetition of a group.
 LONGEST_PERIOD = 4
 
-# Different texts in a slot are counted exactly up to here, and beyond it estimated from this many smallest hashes.
-SKETCH_HASHES = 32
-HASH_RANGE = 1 << 48
+# These tags say nothing about a block, so without a class it is known by the tokens that it starts with.
+PLAIN_TAGS = frozenset("center div ol section table tbody td tr ul".split())
+
+# A slot's variety is measured on this many of its different texts, those with the smallest hashes.
+SKETCH_TEXTS = 32
 
 
 @dataclass(eq=False)
 class Part:
-    """A text slot, or a block with the ``parts`` inside it.
+    """A text slot, or a block with the ``parts`` inside it. Parts are aligned by their ``key``.
 
     Neighbours that are ``repeated`` form one group if the later is ``tied`` to the earlier. The tallies say how often
-    the part was ``seen`` and what text a slot held. In a single page's expression, a slot also has its ``texts``,
-    each with its place in the page.
+    the part was ``seen`` and what text a slot held. Its ``sketch`` maps text hashes to the one page that had the text,
+    or to None if several had it. In a single page's expression, a slot also has its ``texts`` with their places.
     """
 
     label: str
-    parts: list[Part] = field(default_factory=list)
+    key: str
+    parts: list[Part]
+    chars: int = 0
+    link_chars: int = 0
+    seen: int = 1
     optional: bool = False
     repeated: bool = False
     tied: bool = False
-    seen: int = 1
-    chars: int = 0
-    link_chars: int = 0
-    hashes: list[int] = field(default_factory=list)
-    texts: list[tuple[int, str]] = field(default_factory=list)
+    sketch: dict[str, str | None] | None = None
+    texts: list[tuple[int, str]] | None = None
 
     @classmethod
     def of_page(cls, html: str) -> Part:
         """The expression of one page."""
-        stack = [cls("")]
+        stack = [cls("", "", [])]
         for place, token in enumerate(tokens(html)):
-            if isinstance(token, Open):
-                stack.append(cls(token.label))
-            elif isinstance(token, Text):
-                digest = xxhash.xxh3_64_intdigest(token.content.encode()) % HASH_RANGE
-                slot = cls(SLOT, chars=len(token.content), link_chars=token.link_chars, hashes=[digest])
-                slot.texts.append((place, token.content))
-                stack[-1].append(slot)
-            else:
+            if token is CLOSE:
                 block = stack.pop()
                 if block.parts:
+                    block.key = block.opening() if block.label in PLAIN_TAGS else block.label
                     stack[-1].append(block)
+            elif isinstance(token, Text):
+                slot = cls(SLOT, SLOT, [], len(token.content), token.link_chars, texts=[(place, token.content)])
+                stack[-1].append(slot)
+            else:
+                stack.append(cls(token, token, []))
         return stack[0]
 
+    def opening(self) -> str:
+        """The labels down to the first text, and whether that is mostly links."""
+        if self.parts:
+            return f"{self.label} {self.parts[0].opening()}"
+        return "#link" if 2 * self.link_chars > self.chars else SLOT
+
+    def is_like(self, other: Part) -> bool:
+        """Whether two neighbours repeat one group. Layouts give the same class to unlike ``div`` blocks."""
+        return self.key == other.key and (not self.key.startswith("div.") or self.opening() == other.opening())
+
     def append(self, part: Part) -> None:
         """Add a part at the end. If the last parts then repeat those before them, fold them into those."""
         parts = self.parts
         parts.append(part)
         for period in range(1, min(LONGEST_PERIOD, len(parts) // 2) + 1):
-            earlier, later = parts[-2 * period : -period], parts[-period:]
-            if all(one.label == other.label for one, other in zip(earlier, later)):
-                for index, (one, other) in enumerate(zip(earlier, later)):
-                    one.absorb(other)
-                    one.repeated, one.tied = True, one.tied or index > 0
+            if parts[-1 - period].key != part.key:
+                continue
+            pairs = list(zip(parts[-2 * period :], parts[-period:]))
+            if all(earlier.is_like(later) for earlier, later in pairs):
+                for index, (earlier, later) in enumerate(pairs):
+                    earlier.absorb(later)
+                    earlier.repeated, earlier.tied = True, earlier.tied or index > 0
                 del parts[-period:]
                 return
 
@@ -84,12 +99,9 @@ class Part:
         self.tied |= other.tied
         self.seen += other.seen
         if self.label == SLOT:
-            self.chars += other.chars
-            self.link_chars += other.link_chars
-            self.hashes = sorted({*self.hashes, *other.hashes})[:SKETCH_HASHES]
-            self.texts += other.texts
+            self._absorb_slot(other)
             return
-        pairs, self.parts = list(align(self.parts, other.parts)), []
+        pairs, self.parts = align(self.parts, other.parts), []
         for mine, theirs in pairs:
             self.parts.append(mine or theirs)
             if mine and theirs:
@@ -97,23 +109,42 @@ class Part:
             else:
                 self.parts[-1].optional = True
 
+    def _absorb_slot(self, other: Part) -> None:
+        self.chars += other.chars
+        self.link_chars += other.link_chars
+        if self.texts:
+            self.texts += other.texts
+            return
+        for text, page in other.sketch.items():
+            if self.sketch.setdefault(text, page) != page:
+                self.sketch[text] = None
+        for text in sorted(self.sketch)[SKETCH_TEXTS:]:
+            del self.sketch[text]
+
+    def sketched(self) -> Part:
+        """Replace a page's texts by sketches. A page is known by its two longest texts, so copies count as one."""
+        slots = [part for part in self.walk() if part.texts]
+        page = _digest("".join(sorted([text for slot in slots for _, text in slot.texts], key=len)[-2:]))
+        for slot in slots:
+            smallest = sorted({_digest(text) for _, text in slot.texts})[:SKETCH_TEXTS]
+            slot.sketch, slot.texts = dict.fromkeys(smallest, page), None
+        return self
+
     @property
     def variety(self) -> float:
-        """The share of a slot's texts that are different: near 1 for data, near 0 for the site's stock text."""
-        is_exact = len(self.hashes) < SKETCH_HASHES
-        different = len(self.hashes) if is_exact else (SKETCH_HASHES - 1) * HASH_RANGE / self.hashes[-1]
-        return min(1.0, different / self.seen)
-
-    def walk(self) -> Iterator[Part]:
-        """This part and all within it."""
-        pending = [self]
-        while pending:
-            yield (part := pending.pop())
-            pending += reversed(part.parts)
+        """The share of a slot's different texts that only one page has: near 1 for data, near 0 for stock text."""
+        return sum(map(bool, self.sketch.values())) / len(self.sketch) if self.sketch else 1.0
+
+    def walk(self) -> list[Part]:
+        """This part and all within it, outer ones first."""
+        found = [self]
+        for part in found:
+            found += part.parts
+        return found
 
     def shape(self) -> str:
-        """The labels and their nesting alone."""
-        return f"{self.label}({''.join(part.shape() for part in self.parts)})"
+        """The keys and their nesting alone."""
+        return "".join([f"{part.key}({len(part.parts)})" for part in self.walk()])
 
     def expression(self) -> str:
         """The parts inside this one, written as a regular expression."""
@@ -128,27 +159,37 @@ class Part:
         return "".join(f"({written})+" if repeated else written for written, repeated in groups)
 
     def to_json(self) -> str:
-        """Everything but the texts."""
-        return json.dumps(self, default=lambda part: list(vars(part).values())[:-1], separators=(",", ":"))
+        """A sketched expression as text."""
+        fields = attrgetter(*self.__dataclass_fields__)
+        return json.dumps(self, default=fields, separators=(",", ":"), sort_keys=True)
 
     @classmethod
     def from_json(cls, text: str) -> Part:
-        def build(label: str, parts: list, *tallies) -> Part:
-            return cls(label, [build(*part) for part in parts], *tallies)
+        def build(label: str, key: str, parts: list, *tallies) -> Part:
+            return cls(label, key, [build(*part) for part in parts], *tallies)
 
         return build(*json.loads(text))
 
 
-def align(left: list[Part], right: list[Part]) -> Iterator[tuple[Part | None, Part | None]]:
-    """Both lists in order, with parts of equal label paired. A part without a partner comes with None."""
-    left_labels, right_labels = [part.label for part in left], [part.label for part in right]
-    if left_labels == right_labels:
-        yield from zip(left, right)
-        return
-    steps = SequenceMatcher(None, left_labels, right_labels).get_opcodes()
-    for step, left_from, left_to, right_from, right_to in steps:
-        if step == "equal":
-            yield from zip(left[left_from:left_to], right[right_from:right_to])
-        else:
-            yield from ((part, None) for part in left[left_from:left_to])
-            yield from ((None, part) for part in right[right_from:right_to])
+def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part | None]]:
+    """Both lists in order, with parts of equal key paired. A part without a partner comes with None."""
+    left_keys, right_keys = [part.key for part in left], [part.key for part in right]
+    if left_keys == right_keys:
+        return list(zip(left, right))
+    if len(left) < len(right):
+        return [(mine, theirs) for theirs, mine in align(right, left)]
+    # Mostly the longer list already holds the shorter, and only its optional parts have to be skipped.
+    pairs, unpaired = [], right[::-1]
+    for part in left:
+        pairs.append((part, unpaired.pop() if unpaired and unpaired[-1].key == part.key else None))
+    if not unpaired:
+        return pairs
+    pairs = []
+    for step, left_from, left_to, right_from, right_to in SequenceMatcher(None, left_keys, right_keys).get_opcodes():
+        mine, theirs = left[left_from:left_to], right[right_from:right_to]
+        pairs += zip(mine, theirs) if step == "equal" else [*zip(mine, repeat(None)), *zip(repeat(None), theirs)]
+    return pairs
+
+
+def _digest(text: str) -> str:
+    return xxhash.xxh3_64_hexdigest(text.encode())[:10]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import pytest
@@ -21,7 +22,7 @@ PAGES = "url string, html string"
 
 
 def wrapper_of(*pages: str) -> Part:
-    wrapper, *others = map(Part.of_page, pages)
+    wrapper, *others = [Part.of_page(page).sketched() for page in pages]
     for other in others:
         wrapper.absorb(other)
     return Part.from_json(wrapper.to_json())
@@ -35,7 +36,9 @@ def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose tags and classes say nothing about its parts, and its article."""
     title, paragraphs = prose(f"title {number}", 5), [prose((number, index), 30) for index in range(1 + number % 4)]
     links = "".join(f'<li><a href="/{index}">{prose((index, number), 8)}</a>' for index in range(3 + number % 5))
-    replies = "".join(f"<div class=k><div>{prose(n, 1)}</div><p>{prose((n, -number), 25)}</div>" for n in range(number % 6))
+    replies = "".join(
+        f"<div class=k><div>{prose(nth, 1)}</div><p>{prose((nth, -number), 25)}</div>" for nth in range(number % 6)
+    )
     body = "".join(f"<p>{text}</p><div class=x>{prose(number % 2, 12)}</div>" for text in paragraphs)
     page = (
         f"<div class=a><h1>The site's name</h1><ul>{links}</ul></div><div class=b><p>{prose('terms', 150)}</div>"
@@ -71,7 +74,8 @@ def test_mismatches_become_slots_optional_groups_and_repeated_groups():
             "<section id=comments><p>a long comment by a reader</p></section></article>",
             "Title\none\ntwo\nthree\nfour",
         ),
-        ("<div>" * 5000 + "deep", "deep"),
+        pytest.param("<div>" * 5000 + "deep", "deep", id="deep nesting"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless number"),
     ],
 )
 def test_a_single_page_is_judged_by_its_markup(page, text):
@@ -84,6 +88,46 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line == " ".join(line.split()) != "" for line in alone("".join(pieces)).splitlines())
 
 
+LAYOUTS = {
+    "plain blocks": "<div>{menu}</div>{notice}<div><div><h1>{title}</h1>{body}</div><div>{side}</div></div>"
+    "<div><h3>Comments</h3>{comments}</div><div><p>{imprint}</p></div>",
+    "table": "{notice}<table><tr><td>{menu}<tr><td>{side}<td><h1>{title}</h1>{body}<td>{advert}"
+    "<tr><td>{imprint}</table>",
+    "all in the article": "<article><h1>{title}</h1><div><p>{advert}</div>{body}<h3>Comments</h3><div>{comments}</div>"
+    "</article>{notice}",
+    "title in a header": "<div class=site-header><h1>Site</h1>{menu}</div><div class=post-header><h1>{title}</h1></div>"
+    "<div class=entry>{body}</div><div id=disqus>{comments}</div>{notice}",
+    "sections": "<section>{side}</section><section><h1>{title}</h1>{body}</section><section>{comments}</section>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("pages", [4, 60])
+def test_articles_of_mixed_blocks_in_layouts_without_marks(layout, pages):
+    def made_up(number: int) -> tuple[str, str]:
+        chance = random.Random(number)
+        kinds = ["<p>{}"] * 5 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]
+        blocks = ["<p>{}</p>", *chance.choices(kinds, k=chance.randrange(9)), "<p>{}</p>"]
+        texts = [prose(chance.random(), 6 if "h2" in block else chance.randint(15, 60)) for block in blocks]
+        comment = "<div><b>{}</b> said:<p>{}</p></div>"
+        page = LAYOUTS[layout].format(
+            title=prose(number, 5),
+            body="".join(map(str.format, blocks, texts)),
+            menu="<a href=/>Home</a> | <a href=/about>About us</a>",
+            notice=chance.choice(["", f"<div>{prose('cookies', 25)}</div>"]),
+            side=f"<h3>More</h3><ul><li><a href=/x>{prose(-number, 9)}</a></ul><p>{prose('about', 30)}</p>",
+            advert=prose(number % 2, 12),
+            comments="".join(comment.format(prose(nth, 1), prose((nth, -number), 30)) for nth in range(number % 5)),
+            imprint=prose("imprint", 20),
+        )
+        return page, "\n".join([prose(number, 5), *texts])
+
+    # One page is also there many times.
+    made = [made_up(number) for number in [*range(1, pages + 1), *[3] * pages]]
+    wrapper = wrapper_of(*[page for page, _ in made])
+    assert [article_text(Part.of_page(page), wrapper) for page, _ in made] == [text for _, text in made]
+
+
 def test_unmarked_furniture_is_learned_from_the_host(spark, both_plans):
     long = prose("long", 40_000)
     rows = [(f"https://{'Aa'[number % 2]}.example/{number}", *unmarked_page(number)) for number in range(40)]

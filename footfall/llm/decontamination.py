@@ -45,7 +45,7 @@ class Sensitivity:
     rare_documents: int = 10
     similarity: float = 0.5
     least_words: int = 6
-    enough_words: int = 50
+    enough_words: int = 13
 
     def least_score(self, item_words: int) -> float:
         return MATCH * max(self.least_words, min(self.similarity * item_words, self.enough_words))

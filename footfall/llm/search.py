@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus
-from footfall.operators.joins import lookup
+from footfall.operators.joins import spread_lookup
 from footfall.operators.ranking import top_n
-from footfall.settings import task_count
-from footfall.storage.scratch import StoredTable, materialize, store, store_measured
+from footfall.settings import MIB
+from footfall.storage.scratch import StoredTable, materialize, store
 
 LEAF_ROWS = 128
+SMALLEST_GROUP_BYTES = MIB
 MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
 # Doubles hold integers exactly up to here. Bounds are widened by far more than their rounding error.
@@ -141,14 +142,14 @@ def top_inner_products(
     k: int,
     *,
     exclude_self: bool = True,
-    shard_rows: int = 16_384,
-    block_rows: int = 2_048,
+    shard_bytes: int = 32 * MIB,
+    block_bytes: int = 2 * MIB,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and with ``exclude_self``
-    a query does not match its own id. A task holds one shard of about ``shard_rows`` and one block of about
-    ``block_rows``, both dealt by id, so equal vectors do not pile up. The result does not depend on either size.
+    a query does not match its own id. A task holds one shard of up to about ``shard_bytes`` and one block of queries
+    of about ``block_bytes``, both dealt by id, so equal vectors do not pile up. The result depends on neither size.
 
     Rows take no part if their id, their vector or one of its components is null, or if their squared length nearly
     overflows 64 bits. A repeated id counts once, with its smallest vector. A shorter vector is padded with zeros.
@@ -156,9 +157,9 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"a search returns at least one match, not {k}")
-    sharded, shards = _dealt(candidates, "shard", shard_rows)
+    sharded, shards = _dealt(candidates, "shard", shard_bytes)
     trees = store(sharded.groupBy("shard").applyInArrow(_build_shard, "shard int, tree binary"))
-    queries, _ = _dealt(queries, "block", block_rows)
+    queries, _ = _dealt(queries, "block", block_bytes)
     home = F.pmod("block", F.lit(shards))
 
     unbounded = queries.withColumn("kth", F.lit(NO_SCORE))
@@ -182,13 +183,16 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.transform(vector, step)
 
 
-def _dealt(vectors: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, int]:
-    """The usable vectors, numbered in ``name`` into groups of about ``rows_each``, and the number of groups."""
+def _dealt(vectors: DataFrame, name: str, most_bytes: int) -> tuple[DataFrame, int]:
+    """The usable vectors, numbered in ``name`` into groups of up to about ``most_bytes``, and the number of
+    groups. Where that would leave cores idle, the groups are smaller.
+    """
     square = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
     usable = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     usable = usable.where(F.col("vec_id").isNotNull() & (square < LARGEST_SQUARE))
-    stored, (count,) = store_measured(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), F.count("*"))
-    groups = max(1, math.ceil(count / rows_each))
+    stored = store(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    size, cores = stored.memory_bytes(), vectors.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, math.ceil(size / most_bytes), min(cores, size // SMALLEST_GROUP_BYTES))
     return stored.rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
 
 
@@ -216,9 +220,7 @@ def _search(queries: DataFrame, shards: Column, trees: StoredTable, k: int, excl
                 yield best.matches()
 
     blocks = queries.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector", "kth")).alias("queries"))
-    visits = blocks.withColumn("shard", F.explode(shards))
-    visits = visits.repartition(task_count(queries.sparkSession), "block", "shard")
-    tiles = lookup(visits, trees, ["shard"], sized_like=trees.rows)
+    tiles = spread_lookup(blocks.withColumn("shard", F.explode(shards)), trees, ["shard"], "block")
     return tiles.select("queries", "tree").mapInArrow(search, MATCHES)
 
 

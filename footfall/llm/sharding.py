@@ -65,7 +65,8 @@ def record_bytes() -> Column:
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write documents to the new folder ``path``, as one Parquet folder ``shard=N`` per shard."""
-    assign_shards(docs, shards, size=record_bytes()).write.partitionBy("shard").parquet(path)
+    placed = assign_shards(docs, shards, size=record_bytes())
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _sum_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, whole_text
 from footfall.operators.graphs import connected_components
-from footfall.operators.joins import lookup
-from footfall.settings import task_count
+from footfall.operators.joins import lookup, spread_lookup
 from footfall.storage.scratch import materialize, store, store_measured
 
 BITS = 64
@@ -110,8 +109,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) ->
         F.col("shard").alias("home"),
         F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
         F.col("tree.fingerprint").alias("probes"),
-    ).repartition(task_count(fingerprints.sparkSession), "bucket", "home", "shard")
-    visits = lookup(visits, trees, ["bucket", "shard"], sized_like=trees.rows)
+    )
+    visits = spread_lookup(visits, trees, ["bucket", "shard"], "home")
     return visits.select("probes", "tree").mapInArrow(probe, "source bigint, target bigint")
 
 

@@ -41,6 +41,7 @@ def test_exact_edited_and_partial_copies_are_found_and_scored(spark, both_plans)
         (4, " ".join([*words[:10], "three", "more", "words", *words[10:20], *words[22:]])),
         (5, f"{prose(5, 25_000)} {ITEMS[2]}. {ITEMS[1]}. {prose(6, 5000)} {ITEMS[2]}"),
         (6, " ".join(ITEMS[3].split()[100:160])),
+        (12, " ".join(words[5:18])),
         (None, ITEMS[2]),
         (7, " ".join(words[:12])),
         (8, " ".join(reversed(words))),
@@ -58,6 +59,7 @@ def test_exact_edited_and_partial_copies_are_found_and_scored(spark, both_plans)
         (5, 1, 80, 1.0, 25_030, 25_070),
         (5, 2, 60, 1.0, 25_000, 25_030),
         (6, 3, 120, 0.1, 0, 60),
+        (12, 1, 26, 0.325, 0, 13),
         (None, 2, 60, 1.0, 0, 30),
     ]
     assert_same_rows(found.collect(), expected)

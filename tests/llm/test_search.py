@@ -49,13 +49,13 @@ def test_odd_vectors_over_many_shards_and_blocks(spark, both_plans):
     vectors |= dict.fromkeys(range(200, 300), [3, 3, 3, 3, 3]) | {-10: [9, 9], 310: [], 320: [1, 1, 1, 1, 1, 50]}
     unusable = [(None, [9] * 5), (400, None), (410, [1, None, 1, 1, 1]), (420, [2**62] * 5), (0, [9] * 5)]
     rows = with_clashes(frame(spark, [*vectors.items(), (10, vectors[10]), *unusable], VECTORS))
-    found = top_inner_products(rows.where("vec_id % 10 = 0"), rows, 4, shard_rows=60, block_rows=8)
+    found = top_inner_products(rows.where("vec_id % 10 = 0"), rows, 4, shard_bytes=4000, block_bytes=500)
     assert_same_rows(found.collect(), brute_force(vectors, [key for key in vectors if key % 10 == 0], 4))
 
 
 def test_fewer_candidates_than_k_and_empty_tables(spark):
     rows, none = frame(spark, [(1, [1]), (2, [-2])], VECTORS), frame(spark, [], VECTORS)
-    assert_same_rows(top_inner_products(rows, rows, 5, shard_rows=1).collect(), [(1, 1, 2, -2), (2, 1, 1, -2)])
+    assert_same_rows(top_inner_products(rows, rows, 5, shard_bytes=20).collect(), [(1, 1, 2, -2), (2, 1, 1, -2)])
     assert top_inner_products(rows, none, 5).collect() == top_inner_products(none, rows, 5).collect() == []
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm.corpus import read_corpus
 from footfall.llm.sharding import assign_shards, record_bytes, shard_manifest, write_shards
 from tests.llm.support import assert_clashes_kept, defined_rows, documents, with_clashes
 from tests.support import assert_same_rows, data_folder, rows_of, settings
@@ -54,4 +56,8 @@ def test_written_shards_hold_every_document(spark, tmp_path):
 
 def test_the_manifest_matches_its_sql(spark):
     data_dir = data_folder("sf0.01")
-    assert_same_rows(shard_manifest(spark, data_dir).drop("text_crc32").collect(), defined_rows("shard_places", data_dir))
+    manifest = shard_manifest(spark, data_dir)
+    assert_same_rows(manifest.drop("text_crc32").collect(), defined_rows("shard_places", data_dir))
+    texts = read_corpus(spark, data_dir, "documents").collect()
+    checksums = [(row.doc_id, zlib.crc32(row.text.encode())) for row in texts]
+    assert_same_rows(manifest.select("doc_id", "text_crc32").collect(), checksums)

@@ -35,7 +35,8 @@ def test_style_features():
     found = features("YOU are sooo $tup1d!!")
     assert (found["insults"], found["second_person_proximity"]) == (1, pytest.approx(1 / 3))
     assert found["obfuscation_rate"] == found["stretch_rate"] == found["second_person_density"] == 0.25
-    assert [found[f"{name}_rate"] * 21 for name in ("capital", "punctuation", "exclamation")] == pytest.approx([3, 3, 2])
+    rates = [found[f"{name}_rate"] for name in ("capital", "punctuation", "exclamation")]
+    assert rates == pytest.approx([3 / 21, 3 / 21, 2 / 21])
 
 
 def test_features_do_not_reach_into_neighbouring_texts():

@@ -15,7 +15,8 @@ from footfall.llm.packing import pack_documents
 from footfall.llm.sanitising import sanitise
 from footfall.llm.simhash import drop_near_duplicates
 from footfall.llm.toxicity import is_held_out, train_toxicity
-from footfall.storage.scratch import materialize
+from footfall.storage.files import Location
+from footfall.storage.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each hands over to the next through a Parquet table on shared storage."""
+    """Apply all stages to the documents.
+
+    Each hands over to the next through a Parquet table on shared storage, which is removed once that has read it.
+    """
     *filters, (_, last) = STAGES
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, handed_over = read_corpus(spark, sf_dir, "documents"), None
+    for name, stage in filters:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        if handed_over:
+            handed_over.remove()
+        docs, handed_over = spark.read.parquet(folder), Location(spark, folder)
     return last(spark, docs, sf_dir)

@@ -69,7 +69,7 @@ class KeyedTable:
         names, first_key = self._current(before), F.col(self.keys[0])
         if self.buckets:
             stored, (touched,) = store_measured(wanted, F.collect_set(self._bucket()))
-            nearby = F.col("_bucket").isin(touched)
+            nearby = F.expr(f"_bucket in ({', '.join(map(str, touched)) or 'null'})")
         else:
             stored, ends = store_measured(wanted, F.min(first_key), F.max(first_key))
             nearby = first_key.between(*ends)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Literal
 
@@ -78,8 +78,10 @@ class StreamJob(ABC):
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Run through the deliveries of ``replay_stream`` to the end, and return the result."""
-        for stream in deliveries:
-            self.catch_up(stream)
+        # Windows that a delivery closes are published with the next one or at the end, and need no batch of their own.
+        with _settings_filled(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+            for stream in deliveries:
+                self.catch_up(stream)
         self.finish()
         return self.result()
 
@@ -103,7 +105,7 @@ class StreamJob(ABC):
         return max((int(name) for name in commits if name.isdigit()), default=None)
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        with _state_settings(self.spark):
+        with _settings_filled(self.spark, _state_settings(self.spark)):
             return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
 
     def _await(self, query: StreamingQuery) -> None:
@@ -169,8 +171,8 @@ class MicroBatchJob(StreamJob):
 class WindowJob(MicroBatchJob):
     """Appends each window of a watermarked aggregate once, when it closes and Spark releases its state.
 
-    ``transform`` must end in the aggregate, and use only counts, sums, minima and maxima. Their state is
-    their result, which lets ``finish`` take the windows that no watermark will close from the state store.
+    ``transform`` must end in a single aggregate named ``count``. Its state is its result,
+    which lets ``finish`` take the windows that no watermark will close from the state store.
     """
 
     @abstractmethod
@@ -183,11 +185,7 @@ class WindowJob(MicroBatchJob):
     def finish(self) -> None:
         """Publish the open windows as the next batch. Should more input come, that batch replaces them."""
         state = self.spark.read.format("statestore").load(self.checkpoint_path)
-        self.write(self.open_windows(state), self.last_batch_id() + 1)
-
-    def open_windows(self, state: DataFrame) -> DataFrame:
-        """State rows in the columns of the aggregate. The default suits a single aggregate named ``count``."""
-        return state.select("key.*", "value.*")
+        self.write(state.select("key.*", "value.*"), self.last_batch_id() + 1)
 
 
 class UpsertJob(MicroBatchJob):
@@ -212,19 +210,19 @@ class UpsertJob(MicroBatchJob):
         return self.table.read()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them.
-
-    State that never expires must not live on the heap, and a crawler's sessions must merge before the shuffle.
-    """
-    wanted = {
+def _state_settings(spark: SparkSession) -> dict[str, str | int | bool]:
+    """State that never expires must not live on the heap."""
+    return {
         SHUFFLE_PARTITIONS: task_count(spark),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     }
+
+
+@contextmanager
+def _settings_filled(spark: SparkSession, wanted: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as it takes a query to copy them."""
     filled = fill_settings(spark, wanted)
     try:
         yield

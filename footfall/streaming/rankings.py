@@ -6,7 +6,7 @@ import math
 from abc import abstractmethod
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
@@ -105,7 +105,8 @@ class LiveRanking(MicroBatchJob):
     def finish(self) -> None:
         """Publish the open windows as the next batch. Should more input come, that batch replaces them."""
         if (spans := self.open_spans()) is not None:
-            self._publish(self._rank(spans, few=True), self.last_batch_id() + 1)
+            few = self.windows.size_s + self.lateness.total_s <= FEW_WINDOWS * self.windows.slide_s
+            self._publish(self._rank(spans, few=few), self.last_batch_id() + 1)
 
     def open_spans(self) -> DataFrame | None:
         """The counts of the windows that are not published yet; None before the first event."""

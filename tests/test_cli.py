@@ -74,6 +74,7 @@ def test_provisional_reports_come_before_the_lateness_runs_out(run, inbox, tmp_p
     [
         ("live_ad_clicks", "promo_events", "ad_clicks_stream"),
         ("live_app_marketing", "promo_events", "app_marketing_stream"),
+        ("live_click_verification", "promo_events", "click_verification_stream"),
         ("live_even_users", "behavior_events", "filter_even_users"),
         ("live_hot_items", "behavior_topic", "hot_items_stream"),
         ("live_login_alerts", "login_events", "login_failure_stream"),
@@ -124,3 +125,27 @@ def test_a_result_can_be_written_but_never_over_an_existing_folder(spark, run, t
     assert rows_of(spark.read.parquet(str(tmp_path / "expired"))) == rows_of(expected)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         run(*command)
+
+
+def test_live_counts_can_be_printed(run, inbox, tmp_path):
+    def printed(command, source, *options):
+        lines = run(command, source, tmp_path / command, "--print-label", "now", "--until", "end", *options)
+        return [line.removeprefix("now> ").split(",") for line in lines.splitlines() if line.startswith("now> ")]
+
+    (inbox / "a.csv").write_text("7,8,9,pv,5\n7,8,9,pv,6\n8,8,9,pv,7\n")
+    run("publish_files", inbox, tmp_path / "broker")
+    assert printed("live_page_views", tmp_path / "broker", "--start", "earliest") == [["3600000", "3"]]
+    assert printed("live_bitmap_visitors", inbox) == [["3600000", "2"]]
+    assert [row[2] for row in printed("live_running_visitors", inbox, "--source-format", "text")] == ["1", "1", "2"]
+
+
+def test_each_revision_of_a_ranking_is_printed_once(run, inbox, tmp_path):
+    def rankings_after(name, *requests):
+        lines = [f"192.0.2.1 - - 01/01/1970:00:00:{second:02} +0000 GET {url}\n" for url, second in requests]
+        (inbox / name).write_text("".join(lines))
+        options = "--window-s", 10, "--slide-s", 10, "--top", 1, "--prints", "--until", "idle"
+        printed = run("live_provisional_urls", inbox, tmp_path / "job", *options)
+        return [line for line in printed.splitlines() if line.startswith("No.")]
+
+    assert rankings_after("1.log", ("/a", 1), ("/clock", 11), ("/b", 2)) == ["No.1: URL=/a 访问量=1"]
+    assert rankings_after("2.log", ("/c", 3), ("/b", 3), ("/a", 3)) == ["No.1: URL=/b 访问量=2", "No.1: URL=/a 访问量=2"]

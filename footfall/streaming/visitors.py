@@ -5,13 +5,13 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
 from footfall.functions.bits import BITMAP_BITS, BITMAP_MULTIPLIER, VisitorHash, word_index, word_mask
 from footfall.functions.clock import window_end_ms
-from footfall.operators.bitmaps import merge_bitmaps
+from footfall.operators.bitmaps import set_bits
 from footfall.plans.events import views
 from footfall.plans.traffic.bitmaps import first_views_per_bit, number_views
 from footfall.sinks.keyed_table import KeyedTable
@@ -33,9 +33,9 @@ class VisitorCountJob(MicroBatchJob):
     def counts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{self.counts_folder}", ["window_end_ms"])
 
-    def add_visitors(self, new_visitors: DataFrame, batch_id: int) -> DataFrame:
-        """Count in one visitor per row, and return the counts that have changed."""
-        counts = new_visitors.select("window_end_ms", F.lit(1).alias("uv"), F.lit(True).alias("changed"))
+    def add_visitors(self, rows: DataFrame, new_visitors: Column, batch_id: int) -> DataFrame:
+        """Count in the new visitors that each row stands for, and return the counts that have changed."""
+        counts = rows.select("window_end_ms", new_visitors.alias("uv"), F.lit(True).alias("changed"))
         if self.counts.exists(before=batch_id):
             counts = counts.union(self.counts.read(before=batch_id).withColumn("changed", F.lit(False)))
         totals = counts.groupBy("window_end_ms").agg(F.sum("uv").alias("uv"), F.bool_or("changed").alias("changed"))
@@ -60,7 +60,7 @@ class ExactVisitorsJob(VisitorCountJob):
         if self.visits.exists(before=batch_id):
             visits, known = self.visits.matching(visits, before=batch_id)
             visits = visits.join(known, self.visits.keys, "left_anti")
-        self.show(self.add_visitors(self.visits.upsert(visits, batch_id), batch_id))
+        self.show(self.add_visitors(self.visits.upsert(visits, batch_id), F.lit(1), batch_id))
 
 
 class BitmapJob(VisitorCountJob):
@@ -87,27 +87,27 @@ class BitmapJob(VisitorCountJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return views(BEHAVIOR_FORMAT.parse(stream, strict=self.strict)).drop("file_name", "item_id", "category_id")
 
-    def set_bits(self, bits: DataFrame, batch_id: int) -> DataFrame:
-        """Set distinct (``window_end_ms``, ``bit``) rows, and return those whose bit was not set yet."""
-        bits = bits.withColumns({"word": word_index("bit"), "bits": word_mask("bit")})
+    def merge(self, words: DataFrame, batch_id: int) -> DataFrame:
+        """Merge a batch's bitmaps into the stored ones, and return the words that change, with their ``fresh`` bits."""
+        before, bits = F.lit(0), F.col("bits")
         if self.bitmaps.exists(before=batch_id):
-            bits, stored = self.bitmaps.matching(bits, before=batch_id)
-            bits = bits.join(stored.withColumnRenamed("bits", "set"), self.bitmaps.keys, "left").fillna({"set": 0})
-        else:
-            bits = bits.withColumn("set", F.lit(0))
-        fresh = materialize(bits.where(F.col("set").bitwiseAND(F.col("bits")) == 0))
-        changed = fresh.withColumn("bits", F.col("set").bitwiseOR(F.col("bits")))
-        self.bitmaps.upsert(merge_bitmaps(changed, ["window_end_ms"]), batch_id)
-        return fresh
+            words, stored = self.bitmaps.matching(words, before=batch_id)
+            words = words.join(stored.select(*self.bitmaps.keys, bits.alias("before")), self.bitmaps.keys, "left")
+            before = F.coalesce("before", before)
+        merged = words.withColumns({"bits": bits.bitwiseOR(before), "fresh": bits.bitwiseAND(F.bitwise_not(before))})
+        return self.bitmaps.upsert(merged.where(F.col("fresh") != 0).drop("before"), batch_id)
 
 
 class BitmapVisitorsJob(BitmapJob):
     """A table of each hour's latest bitmap count, revised by every micro-batch that changes it."""
 
+    @cached_property
+    def offset(self) -> Column:
+        return self.visitor_hash.offset("user_id")
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        users = batch.select(window_end_ms("ts_s"), "user_id").distinct()
-        bits = users.select("window_end_ms", self.visitor_hash.offset("user_id").alias("bit")).distinct()
-        self.show(self.add_visitors(self.set_bits(bits, batch_id), batch_id))
+        words = set_bits(batch.select(window_end_ms("ts_s"), "user_id"), ["window_end_ms"], self.offset)
+        self.show(self.add_visitors(self.merge(words, batch_id), F.bit_count("fresh"), batch_id))
 
 
 class RunningVisitorsJob(BitmapJob):
@@ -122,9 +122,11 @@ class RunningVisitorsJob(BitmapJob):
         is_numbered = "seq" in batch.columns
         seq = F.col("seq") if is_numbered else F.monotonically_increasing_id().alias("seq")
         viewed = materialize(batch.select(seq, "user_id", "ts_s"))
-        fresh = self.set_bits(first_views_per_bit(viewed, self.visitor_hash), batch_id)
-        self.add_visitors(fresh, batch_id)
-        arrivals = fresh.withColumn("visitors", F.lit(1))
+        firsts = materialize(first_views_per_bit(viewed, self.visitor_hash))
+        changed = self.merge(set_bits(firsts, ["window_end_ms"], F.col("bit")), batch_id)
+        self.add_visitors(changed, F.bit_count("fresh"), batch_id)
+        firsts = firsts.withColumn("word", word_index("bit")).join(changed, self.bitmaps.keys)
+        arrivals = firsts.where(F.col("fresh").bitwiseAND(word_mask("bit")) != 0).withColumn("visitors", F.lit(1))
         if self.counts.exists(before=batch_id):
             earlier = self.counts.read(before=batch_id).withColumnRenamed("uv", "visitors")
             arrivals = arrivals.unionByName(earlier, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import fill_settings
 from footfall.sources.tables import table_path
 
 SCHEMAS = {
@@ -22,6 +23,14 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MiB at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default lets one grow to 64 MiB.
+    """
+    fill_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as the operators see it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import Words, in_portions
 from footfall.llm.bloom import BloomFilter, BloomShape, fill_filter
-from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, whole_text
+from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, use_small_batches, whole_text
 from footfall.operators.joins import lookup
 from footfall.settings import task_count
 from footfall.storage.scratch import materialize, store, store_measured
@@ -87,6 +87,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
 
 
 def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     n = sensitivity.seed_words
     items, (longest, gram_count) = store_measured(
         _split_items(benchmark, n).where(F.size("item_words") >= sensitivity.least_words),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.articles import article_text
-from footfall.llm.corpus import boxed, read_corpus, unboxed, url_host, whole_text
+from footfall.llm.corpus import boxed, read_corpus, unboxed, url_host, use_small_batches, whole_text
 from footfall.llm.wrappers import Part
 from footfall.operators.joins import lookup
 from footfall.settings import task_count
@@ -32,6 +32,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages of one shape are merged in the task that reads them, so no HTML is shuffled. The shapes are then
     generalised in a fixed order, which makes the wrappers independent of how the pages are partitioned.
     """
+    use_small_batches(pages.sparkSession)
     tasks = task_count(pages.sparkSession)
     html = pages.select(url_host(whole_text("url")).alias("host"), whole_text("html").alias("html"))
     shapes = html.mapInArrow(_merge_equal_shapes, "host string, group int, step bigint, wrapper string")
@@ -62,6 +63,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         )
         return pa.array(texts, pa.string(), size=len(htmls))
 
+    use_small_batches(pages.sparkSession)
     wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
     wrapped = lookup(boxed(pages, host=url_host(whole_text("url"))), wrappers, ["host"], "left")
     return unboxed(wrapped.withColumn("text", main_text(whole_text("row.html"), "wrapper")), "text")

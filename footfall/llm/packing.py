@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import in_portions
-from footfall.llm.corpus import read_corpus, whole_text
+from footfall.llm.corpus import read_corpus, use_small_batches, whole_text
 from footfall.llm.tokens import Encoder, read_vocabulary
 
 PIECES = (
@@ -63,6 +63,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"a sequence holds at least one token, not {capacity}")
+    use_small_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import boxed, unboxed, whole_text
+from footfall.llm.corpus import boxed, unboxed, use_small_batches, whole_text
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import in_order
 from footfall.storage.scratch import StoredTable, materialize, store, store_measured
@@ -81,6 +81,7 @@ def link_conversations(messages: DataFrame, *, least_words: int = 4) -> DataFram
         parsed = pa.struct([("body", pa.string()), ("passages", pa.list_(passage))])
         return pa.array((parse_message(text.as_py(), least_words) for text in texts), parsed, size=len(texts))
 
+    use_small_batches(messages.sparkSession)
     rows = boxed(messages, message=F.col("message_id").cast("bigint"), parsed=parse(whole_text()))
     stripped = F.col("row").withField("text", F.col("parsed.body")).alias("row")
     rows = materialize(rows.select(stripped, "message", "parsed.passages"))

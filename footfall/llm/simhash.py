@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, whole_text
+from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, use_small_batches, whole_text
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup, spread_lookup
 from footfall.storage.scratch import materialize, store, store_measured
@@ -160,6 +160,7 @@ def _grouped(docs: DataFrame, key: Column, shingle_words: int, radius: int, shar
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     rows = materialize(docs.select(key.alias("key"), fingerprint(whole_text().cast("binary")).alias("fingerprint")))
     components = connected_components(link_fingerprints(rows, radius, shard_size))
     linked = lookup(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")

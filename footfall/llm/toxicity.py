@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Words, in_portions, portions
-from footfall.llm.corpus import boxed, read_corpus, unboxed, whole_text
+from footfall.llm.corpus import boxed, read_corpus, unboxed, use_small_batches, whole_text
 from footfall.llm.toxicity_features import FEATURES, Lexicon, dense_features, terms_by_text
 from footfall.operators.joins import lookup
 from footfall.storage.scratch import materialize
@@ -94,6 +94,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     share one fold and the weight of one document. Unless the trees get to see both labels, the model is the share
     of toxic documents, or 0 if there are no labelled documents.
     """
+    use_small_batches(docs.sparkSession)
     sample = _labelled_sample(docs, labels, training.labelled_rows)
     totals, rows = np.zeros((FOLDS, 2)), 0
     for fold, label, weight, count in sample.groupBy("fold", "label").agg(F.sum("weight"), F.count("*")).collect():

@@ -79,7 +79,7 @@ def _add_giants(counts: DataFrame, members: DataFrame, giants: list, n: int, til
 
     bars = met_elsewhere.where(F.col("rank") == n).select("item", F.col("shared").alias("bar"))
     seekers = masks.rows.join(bars, "item", "left").where(F.bit_count("mask") >= F.coalesce("bar", F.lit(0)))
-    best = _best_by_mask(seekers.select("mask").distinct(), masks.rows, n + 1, tile_items)
+    best = _best_by_mask(seekers.select("mask"), masks.rows, n + 1, tile_items)
     met_in_giants = lookup(seekers, best, ["mask"]).select("item", "companion", "shared")
 
     candidates = met_elsewhere.drop("rank").unionByName(met_in_giants)
@@ -97,7 +97,7 @@ def _best_by_mask(wanted: DataFrame, masks: DataFrame, n: int, tile_items: int)
     tiles, tile_members = math.ceil(count / tile_items), F.collect_list(F.struct("*")).alias("companions")
 
     fullest = delegates.rows.orderBy(F.bit_count("companion_mask").desc(), "companion").limit(tile_items)
-    spread = wanted.repartition(task_count(masks.sparkSession), "mask")
+    spread = wanted.repartition(task_count(masks.sparkSession), "mask").distinct()
     trial = spread.withColumn("companions", fullest.agg(tile_members).scalar()).select("mask", F.inline("companions"))
     trial = top_n(trial.withColumn("shared", _shared_giants()), ["mask"], "shared", "companion", n)
     bar = F.when(F.count("*") == n, F.min("shared")).otherwise(0).alias("bar")

@@ -16,6 +16,7 @@ STOCK_WEIGHT = 0.02
 DIVISIONS = frozenset("blockquote dd dl figure li ol ul".split())
 HEADLINE = "h1"
 SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+TEXT_BLOCKS = SUBHEADINGS | {"blockquote", "dl", "ol", "pre", "table", "ul"}
 
 # A repeated block that starts with a line shorter than this, and goes on, is a signed comment.
 SIGNATURE_CHARS = 60
@@ -32,8 +33,8 @@ def article_text(page: Part, wrapper: Part | None) -> str:
     headlines = _headlines(page, known)
     parents = _without_furniture(page, sum(map(_prose, known)))
 
-    blocks = [page, *(part for part in parents if part.parts and not _is_paragraph(part))]
-    blocks = [block for block in blocks if any(map(_prose, _paragraphs(block)))]
+    declared = [inner for part in parents if _is_declared_content(part) for inner in part.walk()]
+    blocks = _with_prose(declared, page) or _with_prose(page.walk(), page)
     if not blocks:
         return ""
     body = max(blocks, key=lambda block: sum(map(_weight, _paragraphs(known[block]))) / known[block].seen)
@@ -104,6 +105,17 @@ def _is_furniture(part: Part, page_prose: int) -> bool:
     return "main" not in tags and not (HEADLINE in tags and 2 * sum(map(_prose, inside)) > page_prose)
 
 
+def _is_declared_content(part: Part) -> bool:
+    tag = tag_of(part.label)
+    return tag == "main" or (tag == "article" and any(tag_of(inner.label) == HEADLINE for inner in part.parts))
+
+
+def _with_prose(parts: list[Part], page: Part) -> list[Part]:
+    """The blocks whose paragraphs hold any text besides links."""
+    blocks = [part for part in parts if part is page or not _is_paragraph(part)]
+    return [block for block in blocks if any(map(_prose, _paragraphs(block)))]
+
+
 def _is_comment(part: Part) -> bool:
     if not part.repeated or len(part.parts) < 2 or tag_of(part.label) not in ("article", "div"):
         return False
@@ -124,15 +136,16 @@ def _paragraphs(block: Part) -> list[Part]:
 
 
 def _running_text(body: Part, label: str) -> list[Part]:
-    """The slots of the body's paragraphs with this label and of their headings, which stay even if pages share them."""
-    following = [part.label for part in body.parts[1:]] + [None]
-    return [
-        part.parts[0]
-        for part, next_label in zip(body.parts, following)
-        if _is_paragraph(part)
-        and tag_of(label) == "p"
-        and (part.label == label or (tag_of(part.label) in SUBHEADINGS and next_label == label))
-    ]
+    """The slots that stay even if pages share their texts: the body's paragraphs with this label, the headings, lists
+    and tables among them, and the headline of an ``article``.
+    """
+    places = [place for place, part in enumerate(body.parts) if part.label == label and tag_of(label) == "p"]
+    among = body.parts[places[0] : places[-1] + 1] if places else []
+    kept = [part for part in among if part.label == label or part.label in TEXT_BLOCKS]
+    if tag_of(body.label) == "article":
+        kept += [part for part in body.parts if tag_of(part.label) == HEADLINE]
+    slots = [(part, slot) for part in kept for slot in part.walk() if slot.label == SLOT]
+    return [slot for part, slot in slots if part.label == label or slot.link_chars <= LINK_SHARE * slot.chars]
 
 
 def _region(around: list[Part], known: dict[Part, Part]) -> Part:

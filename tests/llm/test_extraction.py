@@ -66,6 +66,7 @@ def test_mismatches_become_slots_optional_groups_and_repeated_groups():
         ("<P>a <B>b</B>c\n\t d&nbsp;<br>e<!-- <p>no</p> -->f<p>g", "a bc d\nef\ng"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><p title="a>b">kept<svg/>too', "kepttoo"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
+        ("<div><p>a long notice without a mark</div><article><h1>Hi</h1><p>short</article>", "Hi\nshort"),
         ("<p>cut off <a href='x", "cut off"),
         ("<div class=has-sidebar><main><p>text</p></main><aside>a much longer aside</aside></div>", "text"),
         (
@@ -88,6 +89,13 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line == " ".join(line.split()) != "" for line in alone("".join(pieces)).splitlines())
 
 
+def test_what_articles_happen_to_share_stays():
+    page = "<article><h1>Daily</h1><p>{}<h2>Scores</h2><table><tr><th>Team<td>2</table><p>{}<div>Share this</div>"
+    pages = [page.format(prose(number, 20), prose(-number, 20)) for number in (1, 2, 3)]
+    lines = ["Daily", prose(1, 20), "Scores", "Team", "2", prose(-1, 20)]
+    assert article_text(Part.of_page(pages[0]), wrapper_of(*pages)).splitlines() == lines
+
+
 LAYOUTS = {
     "plain blocks": "<div>{menu}</div>{notice}<div><div><h1>{title}</h1>{body}</div><div>{side}</div></div>"
     "<div><h3>Comments</h3>{comments}</div><div><p>{imprint}</p></div>",

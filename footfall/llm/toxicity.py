@@ -103,9 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     if not np.delete(totals, CALIBRATION_FOLD, axis=0).sum(axis=0).all():
         return ToxicityModel(base_rate)
 
-    terms = _candidate_terms(sample, training.terms)
-    counts = _count_terms(sample, terms)
-    lexicons = [_lexicon(terms, np.delete(counts, fold, axis=1).sum(axis=1), base_rate) for fold in range(FOLDS)]
+    *lexicons, whole_lexicon = _lexicons(sample, _candidate_terms(sample, training.terms), base_rate)
     features = _features(docs.sparkSession, lexicons, F.col("text"), F.col("fold"))
     examples = sample.select("family", "fold", "label", "weight", features.alias("features"))
     # The trees depend on how the examples are partitioned and ordered, so the examples themselves decide both.
@@ -122,7 +120,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         calibration = isotonic.fit(unseen) if totals[CALIBRATION_FOLD].all() else None
     finally:
         examples.unpersist()
-    return ToxicityModel(base_rate, _lexicon(terms, counts.sum(axis=1), base_rate), trees, calibration)
+    return ToxicityModel(base_rate, whole_lexicon, trees, calibration)
 
 
 def is_held_out() -> Column:
@@ -165,8 +163,9 @@ def _candidate_terms(sample: DataFrame, most_terms: int) -> pa.Array:
     return commonest.limit(most_terms).toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
-def _count_terms(sample: DataFrame, terms: pa.Array) -> np.ndarray:
-    """The weighted votes of the documents that hold each term, by term, fold and label."""
+def _count_terms(sample: DataFrame, terms: pa.Array) -> DataFrame:
+    """For the index of each ``term``, the weighted votes of each fold's clean and toxic documents that hold it."""
+    names = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
     wanted, shape = sample.sparkSession.sparkContext.broadcast(terms), (len(terms), FOLDS, 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,21 +176,31 @@ def _count_terms(sample: DataFrame, terms: pa.Array) -> np.ndarray:
             fold, label, weight = (batch[name].to_numpy()[owners[term >= 0]] for name in ("fold", "label", "weight"))
             votes = np.minimum(spellings[term >= 0], MOST_VOTES)
             np.add.at(weights, np.ravel_multi_index((term[term >= 0], fold, label), shape), weight * votes)
-        yield pa.record_batch({"cell": np.flatnonzero(weights), "weight": weights[weights != 0]})
+        by_term = weights.reshape(-1, len(names))
+        seen = np.flatnonzero(by_term.any(axis=1))
+        yield pa.record_batch([seen, *by_term[seen].T], ["term", *names])
 
-    cells = sample.mapInArrow(count, "cell bigint, weight double").groupBy("cell").sum("weight").toArrow()
-    counts = np.zeros(shape)
-    counts.flat[cells[0].to_numpy()] = cells[1].to_numpy().round(6)
-    return counts
+    counts = sample.mapInArrow(count, ", ".join(["term bigint", *(f"{name} double" for name in names)]))
+    return counts.groupBy("term").agg(*[F.round(F.sum(name), 6).alias(name) for name in names])
 
 
-def _lexicon(terms: pa.Array, counts: np.ndarray, base_rate: float) -> Lexicon:
-    """A term's strength is how far the Wilson lower bound of its toxic share lies above the base rate."""
-    (clean, toxic), z = counts.T, CONFIDENCE_Z
-    documents = np.maximum(clean + toxic, 1e-9)
-    least_share = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / documents + z * z / 4)) / (documents + z * z)
-    strengths = ((least_share - base_rate) / (1 - base_rate)).round(6)
-    return Lexicon(terms.filter(strengths >= LEAST_STRENGTH), strengths[strengths >= LEAST_STRENGTH])
+def _lexicons(sample: DataFrame, terms: pa.Array, base_rate: float) -> list[Lexicon]:
+    """For each fold the lexicon of the other folds, and last that of all.
+
+    A term's strength is how far the Wilson lower bound of its toxic share lies above the base rate.
+    """
+
+    def strength(left_out: int) -> Column:
+        folds, z = [fold for fold in range(FOLDS) if fold != left_out], CONFIDENCE_Z
+        clean, toxic = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("clean", "toxic"))
+        votes = F.greatest(clean + toxic, F.lit(1e-9))
+        least_share = (toxic + z * z / 2 - z * F.sqrt(toxic * clean / votes + z * z / 4)) / (votes + z * z)
+        return F.round((least_share - base_rate) / (1 - base_rate), 6).alias(f"without_{left_out}")
+
+    scored = _count_terms(sample, terms).select("term", *map(strength, range(FOLDS + 1)))
+    strong = scored.where(F.greatest(*scored.columns[1:]) >= LEAST_STRENGTH).toArrow()
+    indexes, *strengths = (column.to_numpy() for column in strong.columns)
+    return [Lexicon(terms.take(indexes[each >= LEAST_STRENGTH]), each[each >= LEAST_STRENGTH]) for each in strengths]
 
 
 def _features(spark: SparkSession, lexicons: Sequence[Lexicon], text: Column, choice: Column) -> Column:

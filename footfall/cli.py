@@ -38,7 +38,7 @@ def table_queries() -> dict[str, Callable]:
 
 def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """The parser for these jobs, by default all commands."""
-    parser = argparse.ArgumentParser(prog="footfall", description="Clickstream analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="footfall", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in (jobs or all_commands()).items():

@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: search, extraction, filtering, sanitising and packing.
 
 Nothing else in the library depends on this package. Its task-side functions travel with the tasks, so executors
-need NumPy, PyArrow, xxhash and tokenizers but no copy of the library.
+need NumPy, PyArrow, xxhash, tokenizers and tiktoken but no copy of the library.
 """
 
 import sys

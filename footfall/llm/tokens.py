@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from footfall.llm.batches import as_bytes, as_strings, is_one_of
@@ -16,8 +19,14 @@ from footfall.llm.batches import as_bytes, as_strings, is_one_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Byte-level BPE never merges a letter with white space or with one of these marks after it.
-WORD_ENDINGS = b" \t\r\n.,;:!?"
+# Byte-level BPE never merges a letter with white space or punctuation. The marks left out occur in special tokens.
+WORD_ENDINGS = (string.whitespace + string.punctuation).encode().translate(None, b"<>|/_")
+
+# Latin or Cyrillic letters, perhaps after a space, which byte-level BPE hands to its model in one piece.
+SINGLE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+")
+
+# Its vocabulary writes each byte as a character, and those that do not print as the characters from U+0100 on.
+UNPRINTABLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
 
 # A task remembers its first chunks, which include the frequent ones, up to this number and length.
 MEMO_CHUNKS = 400_000
@@ -30,36 +39,36 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, but has it encode each distinct word only once."""
+    """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word only once."""
 
     def __init__(self, vocabulary: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(json.loads(vocabulary))
+        config = json.loads(vocabulary)
+        self._merger = _word_merger(config["model"]) if _encodes_words_alone(config) else None
         self._memo: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and the borders of the texts among them."""
         content, borders = as_bytes(texts)
-        is_cut = _word_ends(content) if self._by_word else np.zeros(len(content) + 1, bool)
+        is_cut = _word_ends(content) if self._merger else np.zeros(len(content) + 1, bool)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         chunks = as_strings(content, cuts).dictionary_encode()
-        distinct = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        remembered = self._memo.get
+        distinct = [remembered(chunk) or self._encode_chunk(chunk) for chunk in chunks.dictionary.to_numpy(False)]
         ids, id_borders = as_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
         return ids.view(ID_TYPE), id_borders[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = list(map(self._memo.get, chunks))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        fresh = self._tokenizer.encode_batch_fast([chunks[index] for index in missing], add_special_tokens=False)
-        for index, encoding in zip(missing, fresh):
-            encoded[index] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(self._memo) < MEMO_CHUNKS and len(chunks[index]) <= MEMO_CHUNK_CHARS:
-                self._memo[chunks[index]] = encoded[index]
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if self._merger and SINGLE_WORD.fullmatch(chunk):
+            ids = self._merger.encode_ordinary(chunk)
+        else:
+            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        encoded = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._memo) < MEMO_CHUNKS and len(chunk) <= MEMO_CHUNK_CHARS:
+            self._memo[chunk] = encoded
         return encoded
 
 
@@ -71,20 +80,34 @@ def _encodes_words_alone(config: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not config.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(WORD_ENDINGS)
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in config.get("added_tokens", [])
         )
     )
 
 
+def _word_merger(model: dict) -> tiktoken.Encoding | None:
+    """The same merges in tiktoken, which applies them several times faster, but only if ids follow their order."""
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model.get("merges", [])]
+    merged = {"".join(pair): model["vocab"].get("".join(pair), -1) for pair in pairs}
+    if not merged or list(merged.values()) != list(range(256, 256 + len(pairs))):
+        return None
+    tokens = {token: number for token, number in model["vocab"].items() if number < 256} | merged
+    ranks = {token.translate(UNPRINTABLE_BYTES).encode("latin-1"): number for token, number in tokens.items()}
+    return tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Byte positions at which a token is sure to end: after a letter, or between a visible character and a space."""
+    """Byte positions at which a token is sure to end: after a letter, before a space or around a line break."""
     after_letter = is_one_of(content, string.ascii_letters.encode())
     # The two-byte characters from U+00C0 to U+027F and from U+0400 to U+047F are letters, but for × and ÷.
     two_bytes = is_one_of(content[:-1], [*range(0xC3, 0xCA), 0xD0, 0xD1])
     after_letter[1:] |= two_bytes & ~is_one_of(content[1:], b"\x97\xb7")
     is_end = np.zeros(len(content) + 1, bool)
     is_end[1:-1] = after_letter[:-1] & is_one_of(content[1:], WORD_ENDINGS)
-    is_end[1:-1] |= is_one_of(content[:-1], range(0x21, 0x7F)) & (content[1:] == ord(" "))
+    is_visible = after_letter | is_one_of(content, range(0x21, 0x7F))
+    is_end[1:-1] |= is_visible[:-1] & (content[1:] == ord(" "))
+    starts_visible = is_one_of(content[2:], [*range(0x21, 0x7F), *range(0xC3, 0xE0)])
+    is_end[2:-1] |= is_visible[:-2] & (content[1:-1] == ord("\n")) & starts_visible
     return is_end

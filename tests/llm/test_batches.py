@@ -58,3 +58,12 @@ def test_ids_by_word_equal_the_ids_of_whole_texts(encoders, texts):
     ids, borders = encoder.encode(pa.array(texts, pa.string()))
     for index, text in enumerate(texts):
         assert ids[borders[index] : borders[index + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_every_word_of_the_vocabulary_and_their_compounds_get_the_same_ids(encoders):
+    encoder, tokenizer = encoders
+    words = [word for word in tokenizer.decode_batch([[number] for number in range(49_000)]) if word.strip().isalpha()]
+    texts = words + [one + other.strip() + one[-1] * 3 for one, other in zip(words, words[::-7])]
+    ids, _ = encoder.encode(pa.array(texts))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [number for encoding in expected for number in encoding.ids]

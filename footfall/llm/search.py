@@ -158,7 +158,9 @@ def top_inner_products(
     if k < 1:
         raise ValueError(f"a search returns at least one match, not {k}")
     sharded, shards = _dealt(candidates, "shard", shard_bytes)
-    trees = store(sharded.groupBy("shard").applyInArrow(_build_shard, "shard int, tree binary"))
+    # Each shard gets a task of its own, where hashing would put several together.
+    by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
+    trees = store(by_shard.applyInArrow(_build_shard, "shard int, tree binary"))
     queries, _ = _dealt(queries, "block", block_bytes)
     home = F.pmod("block", F.lit(shards))
 

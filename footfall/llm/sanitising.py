@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import boxed, read_corpus, unboxed, whole_text
 from footfall.llm.identifiers import IDENTIFIERS, Identifier
-from footfall.llm.spans import listing, matches, once, replaced, span
+from footfall.llm.spans import chunked, excerpt, listing, matches, once, replaced, span
 from footfall.operators.joins import lookup
 from footfall.storage.scratch import materialize, store, store_measured
 
@@ -112,16 +112,24 @@ def _identifiers(text: Column, policy: Policy) -> Column:
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     """One row per identifier: hashes of the ``entity`` and its ``context``, and the ``terms`` around it."""
-    found = texts.withColumn("document", F.monotonically_increasing_id())
-    found = found.select("document", "text", F.inline(_identifiers(F.col("text"), policy)))
     # One character more is taken on each side, to see whether a word goes on beyond the context.
-    reach = policy.context_chars + 1
-    before = F.substr(F.col("text"), F.greatest(F.col("start") - reach, F.lit(0)) + 1, F.least("start", F.lit(reach)))
-    after = F.substr(F.col("text"), F.col("end") + 1, F.lit(reach))
-    around = F.concat_ws(" ", F.lpad(before, reach, " "), F.rpad(after, reach, " "))
-    terms = _terms(F.regexp_replace(around, rf"^{TERM}|(?<!{LETTER}){TERM}\z", ""))
-    mentions = found.select("document", F.xxhash64("kind", F.lower("value")).alias("entity"), terms.alias("terms"))
-    return mentions.withColumn("context", F.xxhash64("terms"))
+    text, reach = F.col("text"), policy.context_chars + 1
+
+    def mention(one: Column, chunks: Column) -> Column:
+        before = excerpt(chunks, F.greatest(one["start"] - reach, F.lit(0)), one["start"])
+        after = excerpt(chunks, one["end"], one["end"] + reach)
+        around = F.concat_ws(" ", F.lpad(before, reach, " "), F.rpad(after, reach, " "))
+        return F.struct(F.xxhash64(one["kind"], F.lower(one["value"])).alias("entity"), around.alias("around"))
+
+    def in_context(spans: Column) -> Column:
+        cut = once(chunked(text), lambda chunks: F.transform(spans, lambda one: mention(one, chunks)))
+        return F.when(F.size(spans) > 0, cut)
+
+    # The contexts are cut before the rows multiply, or each of them would get a copy of the whole text.
+    found = texts.withColumn("document", F.monotonically_increasing_id())
+    found = found.select("document", F.inline(once(_identifiers(text, policy), in_context)))
+    terms = _terms(F.regexp_replace("around", rf"^{TERM}|(?<!{LETTER}){TERM}\z", ""))
+    return found.select("document", "entity", terms.alias("terms")).withColumn("context", F.xxhash64("terms"))
 
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:

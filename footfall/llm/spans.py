@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CHUNK_CHARS = 512
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``. Spark would otherwise evaluate ``value`` again for each element of an array that uses it."""
@@ -32,6 +34,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return once(values, scan)
 
 
+def chunked(text: Column) -> Column:
+    """The text in pieces of ``CHUNK_CHARS``, from which ``excerpt`` takes its parts."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0)
+
+
+def excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """A part of a ``chunked`` text, at the cost of its own length. ``substr`` walks to it from the text's start."""
+    numbers = F.sequence(*((position / CHUNK_CHARS).cast("int") for position in (start, end)))
+    covering = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+    return F.substr(covering, start % CHUNK_CHARS + 1, end - start)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches of a Java pattern that do not overlap, as (``start``, ``end``, ``value``)."""
 
@@ -61,17 +75,17 @@ def listing(spans: Column) -> Column:
 def replaced(text: Column, spans: Column) -> Column:
     """The text with every span replaced. Spans that overlap become the replacement of the first and longest."""
 
-    def rewrite(ordered: Column, covered: Column) -> Column:
+    def rewrite(ordered: Column, covered: Column, chunks: Column) -> Column:
         def lead_up_to(one: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered, index - 1), F.lit(0))
-            kept = F.substr(text, done + 1, one["start"] - done)
-            return F.when(one["start"] >= done, F.concat(kept, one["replacement"]))
+            return F.when(one["start"] >= done, F.concat(excerpt(chunks, done, one["start"]), one["replacement"]))
 
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(ordered, lead_up_to), ""), rest)
 
     def in_order(ordered: Column) -> Column:
-        return once(running(ordered["end"], F.greatest), lambda covered: rewrite(ordered, covered))
+        ends = running(ordered["end"], F.greatest)
+        return once(ends, lambda covered: once(chunked(text), lambda chunks: rewrite(ordered, covered, chunks)))
 
     keyed = F.transform(spans, lambda one: F.struct(one["start"], (-one["end"]).alias("longest"), one.alias("span")))
     return F.when(F.size(spans) > 0, once(F.sort_array(keyed)["span"], in_order)).otherwise(text)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from footfall.llm.corpus import read_corpus
 from footfall.llm.identifiers import Identifier
 from footfall.llm.sanitising import Policy, find_personal_data, personal_data_report, revealing_terms, sanitise
-from tests.llm.support import assert_clashes_kept, documents, prose, with_clashes
+from footfall.llm.spans import CHUNK_CHARS, chunked, excerpt
+from tests.llm.support import assert_clashes_kept, documents, frame, prose, with_clashes
 from tests.support import assert_same_rows, data_folder
 
 CARD = "4111 1111-1111 1111"
@@ -60,6 +61,21 @@ def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     assert_same_rows(cleaned.collect(), enumerate([*texts[:3], "[EMAIL]", texts[4]]))
 
 
+def test_excerpts_equal_slices_at_and_across_the_borders_of_chunks(spark):
+    text = "".join(random.Random(3).choices("ab é中😀\n\r\u2028", k=3 * CHUNK_CHARS))
+    places = [0, 1, *(chunk * CHUNK_CHARS + step for chunk in (1, 3, 4) for step in (-1, 0, 1))]
+    ranges = [(start, end) for start in places for end in places if start <= end]
+    part = excerpt(chunked(F.lit(text)), F.col("start"), F.col("end"))
+    parts = frame(spark, ranges, "start int, end int").select("*", part)
+    assert_same_rows(parts.collect(), [(start, end, text[start:end]) for start, end in ranges])
+
+
+def test_a_log_with_an_address_in_every_line_does_not_take_quadratic_time(spark):
+    line = "é😀 request from {} was served\n"
+    log = "".join(line.format(f"10.0.{number >> 8}.{number & 255}") for number in range(40_000))
+    assert sanitise(documents(spark, [(1, log)])).first().text == line.format("[IP]") * 40_000
+
+
 @pytest.fixture
 def corpus(spark):
     """``Quillon`` and ``xq`` stand only beside one address, ``harbour`` in half of its documents, ``the`` in all."""

@@ -54,6 +54,12 @@ def borders_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indexes of the ranges with these starts and lengths, one range after the other."""
+    borders = borders_of(lengths)
+    return np.repeat(starts - borders[:-1], lengths) + np.arange(borders[-1])
+
+
 def is_one_of(content: np.ndarray, members: Iterable[int]) -> np.ndarray:
     """Which bytes are among ``members``."""
     table = np.zeros(256, np.uint8)

@@ -1,21 +1,25 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, STOC 2002), searched with BK-trees.
 
 Two fingerprints within r bits agree on two of any r + 2 blocks of their bits (Manku, Jain and Das Sarma, WWW 2007).
-Distinct fingerprints are therefore put into one bucket per pair of blocks, and buckets are cut into shards of
-bounded size. Each shard becomes a BK-tree (Burkhard and Keller, CACM 1973) that is probed only from its own bucket.
+Distinct fingerprints are therefore put into one bucket per pair of blocks, and a crowded bucket is split again by the
+bits in which its members differ. Buckets are cut into shards of bounded size. Each shard becomes a BK-tree (Burkhard
+and Keller, CACM 1973) that is probed only from its own bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import ranges_of
 from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, use_small_batches, whole_text
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup, spread_lookup
@@ -24,6 +28,14 @@ from footfall.storage.scratch import materialize, store, store_measured
 BITS = 64
 SHINGLE_SEED = 42
 TREE = "array<struct<fingerprint: bigint, parent: int, distance: int>>"
+ARROW_TREE = pa.list_(pa.struct([("fingerprint", pa.int64()), ("parent", pa.int32()), ("distance", pa.int32())]))
+
+# A bucket of more shards than this is split, up to so many times over. At radius 2 the splits leave 22, 15 and then
+# 10 bits to differ in, so no bucket stays crowded. One that does at a wider radius is still searched in full.
+CROWDED_SHARDS, SPLITS = 8, 3
+
+# This many probes descend their trees together, which bounds the nodes that are open at once.
+PROBES_PER_DESCENT = 1024
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -55,22 +67,39 @@ def build_tree(fingerprints: list[int]) -> list[tuple[int, int, int]]:
     return nodes
 
 
-def search_tree(nodes: list[tuple[int, int, int]], probes: Iterable[int], radius: int) -> Iterator[tuple[int, int]]:
-    """Each (probe, fingerprint in the tree) within ``radius`` bits.
-
-    By the triangle inequality, matches lie only below edges within ``radius`` of the probe's distance to the node.
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of some BK-trees, laid end to end. The sorted ``edges``, each a parent and a distance in one
+    number, lead to the ``children``.
     """
-    children: list[dict[int, int]] = [{} for _ in nodes]
-    for index, (_, parent, distance) in enumerate(nodes[1:], 1):
-        children[parent][distance] = index
-    for probe in probes:
-        pending = [0]
-        for index in pending:
-            distance = hamming(probe, nodes[index][0])
-            if distance <= radius:
-                yield probe, nodes[index][0]
-            if edges := children[index]:
-                pending += [edges[edge] for edge in range(distance - radius, distance + radius + 1) if edge in edges]
+
+    fingerprints: np.ndarray
+    roots: np.ndarray
+    edges: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def of(cls, trees: pa.ListArray) -> Forest:
+        fingerprints, parents, distances = (field.to_numpy() for field in trees.flatten().flatten())
+        roots, children = np.flatnonzero(parents < 0), np.flatnonzero(parents >= 0)
+        edges = _edge(parents + np.repeat(roots, trees.value_lengths()), distances)[children]
+        order = np.argsort(edges)
+        return cls(fingerprints, roots, edges[order], children[order])
+
+    def search(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> np.ndarray:
+        """A row (probe, fingerprint) for all within ``radius`` bits of each probe, in the tree numbered for it.
+
+        By the triangle inequality, matches lie only below edges within ``radius`` of the probe's distance to the node.
+        """
+        nodes, found = self.roots[trees], [np.empty((0, 2), np.int64)]
+        while len(nodes):
+            reached = self.fingerprints[nodes]
+            distances = np.bitwise_count((probes ^ reached).view(np.uint64)).astype(np.int64)
+            found.append(np.column_stack([probes[distances <= radius], reached[distances <= radius]]))
+            firsts = np.searchsorted(self.edges, _edge(nodes, distances - radius))
+            counts = np.searchsorted(self.edges, _edge(nodes, distances + radius), "right") - firsts
+            probes, nodes = np.repeat(probes, counts), self.children[ranges_of(firsts, counts)]
+        return np.concatenate(found)
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
@@ -80,27 +109,21 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) ->
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _block_pairs(radius)]
     distinct = materialize(fingerprints.select("fingerprint").distinct())
     members = distinct.withColumn("bucket", F.explode(F.array(*buckets)))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    members = lookup(members, shared, ["bucket"])
+    members = _uncrowded(members, radius, CROWDED_SHARDS * shard_size, SPLITS)
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / shard_size)).alias("shard")
     shards = members.groupBy("bucket", shard).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
 
     @F.arrow_udf(TREE)
     def tree_of(members: pa.Array) -> pa.Array:
-        node = pa.struct([("fingerprint", pa.int64()), ("parent", pa.int32()), ("distance", pa.int32())])
-        return pa.array((build_tree(shard.as_py()) for shard in members), pa.list_(node), size=len(members))
+        return pa.array((build_tree(shard.as_py()) for shard in members), ARROW_TREE, size=len(members))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = (
-                pair
-                for probes, tree in zip(batch["probes"], batch["tree"])
-                for pair in search_tree(
-                    list(zip(*(field.to_pylist() for field in tree.values.flatten()))), probes.as_py(), radius
-                )
-            )
-            links = np.array(_spanning_links(pairs), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"source": links[:, 0], "target": links[:, 1]})
+            forest = Forest.of(batch["tree"])
+            probes, visited = batch["probes"].flatten().to_numpy(), pc.list_parent_indices(batch["probes"]).to_numpy()
+            for first in range(0, len(probes), PROBES_PER_DESCENT):
+                part = slice(first, first + PROBES_PER_DESCENT)
+                yield _spanning_links(forest.search(probes[part], visited[part], radius))
 
     trees = store(shards.select("bucket", "shard", tree_of("members").alias("tree")))
     # A shard's fingerprints probe its own tree and the bucket's earlier ones, each visit in any task.
@@ -174,21 +197,57 @@ def _block_pairs(radius: int) -> list[int]:
     return np.array([one | other for one, other in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
 
 
-def _spanning_links(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+def _uncrowded(members: DataFrame, radius: int, most_members: int, splits: int) -> DataFrame:
+    """The members that share a ``bucket``, with its ``count``, once the buckets above ``most_members`` are split.
+
+    The bits in which a bucket's members differ are dealt into ``radius`` + 1 blocks. Members within the radius agree
+    on one of these, so they meet again in a smaller bucket.
+    """
+    is_crowded = F.col("count") > most_members
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    shared, (crowded_buckets,) = store_measured(shared, F.count_if(is_crowded))
+    members = lookup(members, shared, ["bucket"])
+    if not (crowded_buckets and splits):
+        return members
+
+    def smaller_bucket(mask: Column, block: Column) -> Column:
+        return F.xxhash64("bucket", block, F.col("fingerprint").bitwiseAND(mask))
+
+    members = materialize(members)
+    crowded, differing = members.where(is_crowded), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    blocks = crowded.groupBy("bucket").agg(differing.alias("differing"))
+    blocks = blocks.select("bucket", _dealt_bits(F.col("differing"), radius + 1).alias("masks"))
+    split = lookup(crowded, blocks, ["bucket"])
+    split = split.select("fingerprint", F.explode(F.transform("masks", smaller_bucket)).alias("bucket"))
+    return members.where(~is_crowded).unionByName(_uncrowded(split, radius, most_members, splits - 1))
+
+
+def _dealt_bits(bits: Column, blocks: int) -> Column:
+    """So many masks, which take the set ``bits`` in turn."""
+    singles = F.filter(F.lit(np.int64(1) << np.arange(BITS)), lambda single: bits.bitwiseAND(single) != 0)
+
+    def mask(block: Column) -> Column:
+        own = F.filter(singles, lambda _, place: place % blocks == block)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda so_far, single: so_far.bitwiseOR(single))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), mask)
+
+
+def _edge(parents: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    return parents * (BITS + 1) + np.clip(distances, 0, BITS)
+
+
+def _spanning_links(pairs: np.ndarray) -> pa.RecordBatch:
     """One link from each value to the lowest that the pairs connect it with, in place of all pairs."""
-    above: dict[int, int] = {}
-
-    def root(value: int) -> int:
-        while value in above:
-            above[value] = above.get(above[value], above[value])
-            value = above[value]
-        return value
-
-    for pair in pairs:
-        low, high = sorted(map(root, pair))
-        if low != high:
-            above[high] = low
-    return [(value, root(value)) for value in above]
+    values, ends = np.unique(pairs, return_inverse=True)
+    ends, lowest = ends.reshape(-1, 2), np.arange(len(values))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(lowest, np.maximum(*ends.T), np.minimum(*ends.T))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    is_linked = values[lowest] != values
+    return pa.record_batch({"source": values[is_linked], "target": values[lowest[is_linked]]})
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

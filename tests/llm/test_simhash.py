@@ -6,19 +6,23 @@ import random
 import re
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.corpus import read_corpus
 from footfall.llm.simhash import (
+    ARROW_TREE,
+    Forest,
     build_tree,
     drop_near_duplicates,
     fingerprint_of,
     hamming,
     link_fingerprints,
     near_duplicate_groups,
-    search_tree,
     simhash_components,
 )
 from tests.llm.support import assert_clashes_kept, documents, frame, prose, with_clashes
@@ -48,10 +52,13 @@ def test_fingerprints_follow_their_definition(text):
     assert fingerprint_of(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 
 
-@given(st.lists(st.integers(-300, 300), min_size=1, unique=True), st.integers(0, 3))
-def test_a_tree_finds_exactly_the_values_within_the_radius(values, radius):
-    expected = {(probe, value) for probe in range(-9, 9) for value in values if hamming(probe, value) <= radius}
-    assert set(search_tree(build_tree(values), range(-9, 9), radius)) == expected
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-300, 300), min_size=1, unique=True), min_size=1, max_size=3), st.integers(0, 3))
+def test_each_tree_finds_exactly_its_values_within_the_radius(shards, radius):
+    forest, probes = Forest.of(pa.array(map(build_tree, shards), ARROW_TREE)), np.arange(-9, 9)
+    for tree, values in enumerate(shards):
+        expected = [[probe, value] for probe in range(-9, 9) for value in values if hamming(probe, value) <= radius]
+        assert sorted(forest.search(probes, np.full_like(probes, tree), radius).tolist()) == sorted(expected)
 
 
 def test_no_link_is_lost_when_a_crowded_bucket_is_cut_into_shards(spark, both_plans):
@@ -66,6 +73,17 @@ def test_no_link_is_lost_when_a_crowded_bucket_is_cut_into_shards(spark, both_pl
     assert groups_of(values, links) == close_groups(values, 2)
 
 
+@pytest.mark.parametrize(("radius", "shard_size"), [(2, 2), (3, 1)])
+def test_no_link_is_lost_when_a_family_of_near_copies_is_split_again_and_again(spark, radius, shard_size):
+    chance, bits = random.Random(radius), [*range(16), *range(48, 64)]
+    original = chance.getrandbits(64)
+    changes = [sum(1 << bit for bit in chance.sample(bits, chance.randint(1, 6))) for _ in range(700)]
+    values = {(original ^ change) - 2**63 for change in changes}
+    fingerprints = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    links = link_fingerprints(fingerprints, radius, shard_size).distinct().collect()
+    assert groups_of(values, links) == close_groups(values, radius)
+
+
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     long = prose("long", 20_000)
     rows = [(9, long), (4, long.upper().replace("É", "é") + " one more"), (None, long), (5, None), (6, " \n"), (7, "")]

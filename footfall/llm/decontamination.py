@@ -2,29 +2,33 @@
 
 Word n-grams of the test items that are rare in the corpus serve as seeds. The passages around seeds are joined to the
 items that have them, and each such pair is scored by local alignment (Smith and Waterman, 1981). The corpus is
-scanned twice, to count and to cut passages, and only the passages are shuffled.
+scanned twice, to count and to cut the words around seeds into tiles. Only tiles are shuffled, and each item is sent
+just those around its own seeds, so a document that holds a whole benchmark costs no more than its items would apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import Words, in_portions
+from footfall.llm.batches import Words, borders_of, in_portions, ranges_of
 from footfall.llm.bloom import BloomFilter, BloomShape, fill_filter
 from footfall.llm.corpus import boxed, document_key, read_corpus, unboxed, use_small_batches, whole_text
 from footfall.operators.joins import lookup
 from footfall.settings import task_count
-from footfall.storage.scratch import materialize, store, store_measured
+from footfall.storage.scratch import StoredTable, materialize, store, store_measured
 
 # What an equal word earns in an alignment, and what a replaced and a missing or inserted word cost.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
+TILE_WORDS = 64
+
 # The filter that spares the join most n-grams is sized for at most this many keys, 48 MiB. More keys only make it
 # let more n-grams through to the join.
 FILTER_KEYS, FILTER_BITS_PER_KEY, FILTER_PROBES = 1 << 24, 24, 10
@@ -89,13 +93,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
 def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     use_small_batches(docs.sparkSession)
     n = sensitivity.seed_words
-    items, (longest, gram_count) = store_measured(
+    # An alignment with a positive score cannot reach over more tiles than this.
+    reach = F.ceil(F.size("item_words") * (1 + MATCH // GAP) / TILE_WORDS)
+    items, (longest_reach, gram_count) = store_measured(
         _split_items(benchmark, n).where(F.size("item_words") >= sensitivity.least_words),
-        F.max(F.size("item_words")),
+        F.max(reach),
         F.sum(F.size("grams")),
     )
     shape = BloomShape.for_keys(min(gram_count or 0, FILTER_KEYS), FILTER_BITS_PER_KEY, FILTER_PROBES)
-    grams = items.rows.select("item", F.explode("grams").alias("gram"))
+    grams = items.rows.select("item", reach.alias("reach"), F.explode("grams").alias("gram"))
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
     counts = _count_documents(texts.select("text"), fill_filter(grams.select("gram"), shape), n)
@@ -103,15 +109,16 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     allowance = sensitivity.rare_documents + sensitivity.rare_share * docs.count()
     usual = F.median("documents").over(Window.partitionBy("item"))
     seeds = counted.withColumn("rare", F.col("documents") <= 2 * usual + allowance).where("rare")
-    seeds = store(seeds.select("gram", "item"))
-
-    # An alignment with a positive score cannot span more words than this.
-    reach = (longest or 0) * (1 + MATCH // GAP)
-    passages = materialize(_cut_passages(texts, fill_filter(seeds.rows.select("gram"), shape), n, reach))
-    pairs = lookup(passages.select("passage", F.explode("grams").alias("gram")), seeds, ["gram"])
-    pairs = pairs.select("passage", "item").distinct().repartition(task_count(docs.sparkSession), "passage")
-    pairs = lookup(pairs.join(passages.drop("grams"), "passage"), items, ["item"], sized_like=pairs)
-    aligned = _align(pairs.select("key", "item_id", "first_word", "words", "item_words"), sensitivity)
+    seeds = store(seeds.select("gram", "item", "reach"))
+
+    tiles = materialize(_cut_tiles(texts, fill_filter(seeds.rows.select("gram"), shape), n, longest_reach or 0))
+    wanted = _tiles_around_seeds(tiles, seeds)
+    pairs = wanted.join(tiles, ["document", "tile"]).repartition(task_count(docs.sparkSession), "document", "item")
+    pairs = pairs.groupBy("document", "item", "key").agg(
+        F.sort_array(F.collect_list(F.struct("tile", "words"))).alias("tiles")
+    )
+    pairs = lookup(pairs, items, ["item"], sized_like=wanted)
+    aligned = _align(pairs.select("key", "item_id", "tiles", "item_words"), sensitivity)
     alignment = F.struct("score", "similarity", "start_word", "end_word")
     best = F.max_by(alignment, F.struct("score", -F.col("start_word"), "similarity"))
     return aligned.groupBy("key", "item_id").agg(best.alias("best"))
@@ -151,8 +158,8 @@ def _count_documents(texts: DataFrame, wanted: BloomFilter, n: int) -> DataFrame
     return counts.groupBy("gram").agg(F.sum("documents").alias("documents"))
 
 
-def _cut_passages(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> DataFrame:
-    """The ``words`` within ``reach`` of a seed, as passages that do not overlap, each with the ``grams`` found."""
+def _cut_tiles(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> DataFrame:
+    """Each ``tile`` of a ``document`` within ``reach`` tiles of a seed, with its ``words`` and the ``grams`` found."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
@@ -162,37 +169,67 @@ def _cut_passages(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> D
             hits = seeds.may_hold(grams)
             if not len(hits):
                 continue
-            owners = words.owners()[firsts[hits]]
-            starts = np.maximum(firsts[hits] - reach, words.borders[owners])
-            ends = np.minimum(firsts[hits] + reach, words.borders[owners + 1])
-            runs = np.flatnonzero(np.r_[True, starts[1:] >= ends[:-1], True])
-            owners, starts, ends = owners[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
+            first_tiles, owners = borders_of(-(-words.counts // TILE_WORDS)), words.owners()[firsts[hits]]
+            seeded = first_tiles[owners] + (firsts[hits] - words.borders[owners]) // TILE_WORDS
+            around = np.clip([seeded - reach, seeded + reach + 1], first_tiles[owners], first_tiles[owners + 1])
+            kept = _covered(*around)
+            owners = np.searchsorted(first_tiles, kept, "right") - 1
+            starts = words.borders[owners] + (kept - first_tiles[owners]) * TILE_WORDS
+            lengths = np.minimum(words.borders[owners + 1] - starts, TILE_WORDS)
+            kept_words = hashes[ranges_of(starts, lengths)].astype(np.int32)
+            first_hits = np.append(np.searchsorted(seeded, kept), len(hits))
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(owners),
-                    "first_word": starts - words.borders[owners],
-                    "words": pa.array([hashes[start:end].astype(np.int32) for start, end in zip(starts, ends)]),
-                    "grams": pa.ListArray.from_arrays(runs, grams[hits].view(np.int64)),
+                    "document": batch["document"].take(owners),
+                    "tile": kept - first_tiles[owners],
+                    "words": pa.ListArray.from_arrays(borders_of(lengths), kept_words),
+                    "grams": pa.ListArray.from_arrays(first_hits, grams[hits].view(np.int64)),
                 }
             )
 
-    schema = f"{texts.select('key').schema.toDDL()}, first_word bigint, words array<int>, grams array<bigint>"
-    passages = texts.mapInArrow(cut, schema)
-    return passages.withColumns({"grams": F.array_distinct("grams"), "passage": F.monotonically_increasing_id()})
+    columns = "document bigint, tile bigint, words array<int>, grams array<bigint>"
+    numbered = texts.withColumn("document", F.monotonically_increasing_id())
+    return numbered.mapInArrow(cut, f"{texts.select('key').schema.toDDL()}, {columns}")
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers that lie in any of these ranges, in order."""
+    return np.flatnonzero(np.cumsum(np.bincount(starts, minlength=ends.max() + 1) - np.bincount(ends)))
+
+
+def _tiles_around_seeds(tiles: DataFrame, seeds: StoredTable) -> DataFrame:
+    """For each ``document`` and ``item`` that share a seed, every ``tile`` within the item's reach of one, once."""
+
+    def not_yet_reached(tile: Column, place: Column) -> Column:
+        after_previous = F.get("seeded", place - 1) + F.col("reach") + 1
+        return F.sequence(F.greatest(tile - F.col("reach"), after_previous, F.lit(0)), tile + F.col("reach"))
+
+    hits = lookup(tiles.select("document", "tile", F.explode("grams").alias("gram")), seeds, ["gram"])
+    pairs = hits.groupBy("document", "item", "reach").agg(F.sort_array(F.collect_set("tile")).alias("seeded"))
+    return pairs.select("document", "item", F.explode(F.flatten(F.transform("seeded", not_yet_reached))).alias("tile"))
+
+
+def _passages(tiles: pa.StructArray) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of the first word, and all words, of each run of neighbouring tiles."""
+    numbers, words = tiles.field("tile").to_numpy(), tiles.field("words").flatten().to_numpy()
+    for first, last in pairwise([0, *(np.flatnonzero(numbers[1:] - numbers[:-1] > 1) + 1), len(numbers)]):
+        yield int(numbers[first]) * TILE_WORDS, words[first * TILE_WORDS : last * TILE_WORDS]
 
 
 def _align(pairs: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     def copies(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for index, (item, passage) in enumerate(zip(batch["item_words"], batch["words"])):
-            item, passage = item.values.to_numpy(), passage.values.to_numpy()
-            needed, present = sensitivity.least_score(len(item)), set(passage.tolist())
-            if MATCH * sum(word in present for word in item.tolist()) < needed:
-                continue
-            score, item_end, end = smith_waterman(item, passage)
-            if score >= needed:
-                *_, span = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
-                end += batch["first_word"][index].as_py()
-                yield index, score, score / (MATCH * len(item)), end - span, end
+        for index, (item, tiles) in enumerate(zip(batch["item_words"], batch["tiles"])):
+            item = item.values.to_numpy()
+            needed = sensitivity.least_score(len(item))
+            for first_word, passage in _passages(tiles.values):
+                present = set(passage.tolist())
+                if MATCH * sum(word in present for word in item.tolist()) < needed:
+                    continue
+                score, item_end, end = smith_waterman(item, passage)
+                if score >= needed:
+                    *_, span = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
+                    yield index, score, score / (MATCH * len(item)), first_word + end - span, first_word + end
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

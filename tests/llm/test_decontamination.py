@@ -75,6 +75,20 @@ def test_an_item_in_a_third_of_the_documents_is_still_rare_enough(spark):
     assert_clashes_kept(kept)
 
 
+def test_a_document_that_holds_a_whole_benchmark_does_not_take_quadratic_time(spark):
+    items = {number: " ".join(f"q{number}w{place}" for place in range(50)) for number in range(4000)}
+    found = find_contamination(documents(spark, [(1, "\n".join(items.values()))]), benchmark(spark, items))
+    assert_same_rows(found.collect(), [(1, number, 100, 1.0, 50 * number, 50 * number + 50) for number in items])
+
+
+def test_a_copy_is_followed_far_beyond_its_only_seed(spark):
+    words = [f"w{place}" for place in range(120)]
+    padded = [part for word in words[3:] for part in ("and", word)]
+    rows = [(lead, " ".join(["before"] * lead + words[:3] + padded + ["after"] * 500)) for lead in (0, 63, 64, 1000)]
+    found = find_contamination(documents(spark, [(None, ""), *rows]), benchmark(spark, {1: " ".join(words)}))
+    assert_same_rows(found.drop("similarity").collect(), [(lead, 1, 123, lead, lead + 237) for lead, _ in rows])
+
+
 def test_an_empty_table_on_either_side_gives_no_copies(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert find_contamination(documents(spark, [(1, ITEMS[1])]), benchmark(spark, {})).collect() == []

@@ -13,6 +13,7 @@ from footfall.plans.lateness.allowance import compare_allowances, list_revisions
 from footfall.plans.marketing.ads import convert_channels
 from footfall.plans.risk.logins import find_takeover_orders
 from footfall.plans.risk.orders import find_expired_orders, reconcile_payments
+from footfall.plans.sales.carts import find_abandoned_carts
 from footfall.plans.sales.cross_selling import mine_category_rules
 from footfall.plans.sales.revenue import score_customers, sum_daily_sales
 from footfall.plans.traffic.backfill import HourlyTraffic
@@ -105,6 +106,22 @@ def test_the_funnel_takes_its_steps_in_order_within_a_day_of_the_first_view(spar
     assert rows_of(funnel) == [("1970-01-01", 4, 3, 2), ("1970-01-02", 1, 0, 0)]
 
 
+def test_a_cart_is_abandoned_one_second_after_its_day_unless_a_purchase_followed(spark):
+    histories = {
+        1: [("cart", 9), ("cart", 9)],
+        2: [("cart", 10)],
+        3: [("cart", 0), ("buy", 0)],
+        4: [("buy", 0), ("cart", 1)],
+        5: [("cart", 0), ("cart", 10)],
+        6: [("cart", 0), ("buy", 86_405)],
+        7: [("cart", 0), ("buy", None), ("pv", 86_410)],
+        None: [("cart", 0)],
+    }
+    events = [(user, 1, None, *step) for user, steps in histories.items() for step in steps]
+    carts = find_abandoned_carts(numbered(spark, "behavior_events", events))
+    assert rows_of(carts) == [(1, 1, 9, 86_401, False), (4, 1, 1, 86_409, True), (7, 1, 0, 86_410, False)]
+
+
 def test_a_streak_ends_with_the_first_window_that_the_item_misses(spark, tmp_path):
     # Item 1 returns just as its last window ends. Item 2 returns one slide later.
     views = [(seq, 7, item, 1, "pv", ts_s) for seq, (item, ts_s) in enumerate([(1, 0), (1, 3899), (2, 0), (2, 3900)])]

@@ -1,9 +1,10 @@
 """Finding test items in training documents, also where they were edited or partly reworded.
 
-Word n-grams of the test items that are rare in the corpus serve as seeds. The passages around seeds are joined to the
-items that have them, and each such pair is scored by local alignment (Smith and Waterman, 1981). The corpus is
-scanned twice, to count and to cut the words around seeds into tiles. Only tiles are shuffled, and each item is sent
-just those around its own seeds, so a document that holds a whole benchmark costs no more than its items would apart.
+Every word n-gram of a test item is a seed, however common: a much-copied excerpt makes its own n-grams common. The
+passages around seeds are joined to the items that have them, and each such pair is scored by local alignment (Smith and
+Waterman, 1981) unless an upper bound on its score rules it out. The corpus is scanned once, to cut the words around
+seeds into tiles. Only tiles are shuffled, and each item is sent just those around its own seeds, so a document that
+holds a whole benchmark costs no more than its items would apart.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Words, borders_of, in_portions, ranges_of
@@ -38,15 +39,12 @@ FILTER_KEYS, FILTER_BITS_PER_KEY, FILTER_PROBES = 1 << 24, 24, 10
 class Sensitivity:
     """What counts as a copy of a test item.
 
-    An n-gram of ``seed_words`` is a seed unless it is common: in more than ``rare_share`` of the documents plus
-    ``rare_documents``, beyond twice the median count of its item's n-grams. So every item keeps at least half of
-    its n-grams, however often it has leaked. A copy is an alignment worth ``similarity`` of the item's words, but at
-    least ``least_words``, and one worth ``enough_words`` is a copy however long the item is.
+    An item is aligned wherever a document shares ``seed_words`` consecutive words with it. A copy is an alignment
+    worth ``similarity`` of the item's words, but at least ``least_words``, and one worth ``enough_words`` is a copy
+    however long the item is.
     """
 
     seed_words: int = 3
-    rare_share: float = 2e-5
-    rare_documents: int = 10
     similarity: float = 0.5
     least_words: int = 6
     enough_words: int = 13
@@ -77,9 +75,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensi
     The columns are ``doc_id``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for the whole item
     word for word), and its ``start_word`` and ``end_word`` in the document. Case and punctuation do not matter.
 
-    Null and empty texts, and items shorter than ``least_words``, match nothing. Repeated rows count towards rarity
-    but are reported once. Null ids are reported as null. Of equal alignments the first counts. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    Null and empty texts, and items shorter than ``least_words``, match nothing. No document's result depends on the
+    others, and repeated rows are reported once. Null ids are reported as null. Of equal alignments the first counts.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     return _copies(docs, benchmark, sensitivity).select("key.doc_id", "item_id", "best.*")
 
@@ -101,16 +99,9 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         F.sum(F.size("grams")),
     )
     shape = BloomShape.for_keys(min(gram_count or 0, FILTER_KEYS), FILTER_BITS_PER_KEY, FILTER_PROBES)
-    grams = items.rows.select("item", reach.alias("reach"), F.explode("grams").alias("gram"))
+    seeds = store(items.rows.select(F.explode("grams").alias("gram"), "item", reach.alias("reach")))
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
-    counts = _count_documents(texts.select("text"), fill_filter(grams.select("gram"), shape), n)
-    counted = lookup(grams, counts, ["gram"], "left").fillna(0, ["documents"])
-    allowance = sensitivity.rare_documents + sensitivity.rare_share * docs.count()
-    usual = F.median("documents").over(Window.partitionBy("item"))
-    seeds = counted.withColumn("rare", F.col("documents") <= 2 * usual + allowance).where("rare")
-    seeds = store(seeds.select("gram", "item", "reach"))
-
     tiles = materialize(_cut_tiles(texts, fill_filter(seeds.rows.select("gram"), shape), n, longest_reach or 0))
     wanted = _tiles_around_seeds(tiles, seeds)
     pairs = wanted.join(tiles, ["document", "tile"]).repartition(task_count(docs.sparkSession), "document", "item")
@@ -143,21 +134,6 @@ def _split_items(benchmark: DataFrame, n: int) -> DataFrame:
     return items.withColumns({"grams": F.array_distinct("grams"), "item": F.monotonically_increasing_id()})
 
 
-def _count_documents(texts: DataFrame, wanted: BloomFilter, n: int) -> DataFrame:
-    """In how many ``documents`` each ``gram`` that passes the filter occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            words = Words.of(batch["text"])
-            firsts, grams = words.ngrams(words.hashes(), n)
-            hits = wanted.may_hold(grams)
-            found = np.unique(np.stack([grams[hits].view(np.int64), words.owners()[firsts[hits]]]), axis=1)
-            yield pa.record_batch(list(np.unique(found[0], return_counts=True)), ["gram", "documents"])
-
-    counts = texts.mapInArrow(count, "gram bigint, documents bigint")
-    return counts.groupBy("gram").agg(F.sum("documents").alias("documents"))
-
-
 def _cut_tiles(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> DataFrame:
     """Each ``tile`` of a ``document`` within ``reach`` tiles of a seed, with its ``words`` and the ``grams`` found."""
 
@@ -217,19 +193,35 @@ def _passages(tiles: pa.StructArray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(numbers[first]) * TILE_WORDS, words[first * TILE_WORDS : last * TILE_WORDS]
 
 
+def _promising(item: np.ndarray, passage: np.ndarray, needed: float) -> np.ndarray:
+    """The places in a passage that an alignment with the ``needed`` score could cover.
+
+    A stretch scores at most a match for each of its words that the item has, less the lowest cost for each other word.
+    """
+    known = np.sort(item)
+    is_shared = known.take(known.searchsorted(passage), mode="clip") == passage
+    sums = borders_of(np.where(is_shared, MATCH, -min(MISMATCH, GAP)))
+    best_through = np.maximum.accumulate(sums[::-1])[::-1][1:] - np.minimum.accumulate(sums)[:-1]
+    return np.flatnonzero(best_through >= needed)
+
+
 def _align(pairs: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     def copies(batch: pa.RecordBatch) -> Iterator[tuple]:
         for index, (item, tiles) in enumerate(zip(batch["item_words"], batch["tiles"])):
             item = item.values.to_numpy()
             needed = sensitivity.least_score(len(item))
             for first_word, passage in _passages(tiles.values):
-                present = set(passage.tolist())
+                places = _promising(item, passage, needed)
+                if not len(places):
+                    continue
+                offset, stretch = first_word + int(places[0]), passage[places[0] : places[-1] + 1]
+                present = set(stretch.tolist())
                 if MATCH * sum(word in present for word in item.tolist()) < needed:
                     continue
-                score, item_end, end = smith_waterman(item, passage)
+                score, item_end, end = smith_waterman(item, stretch)
                 if score >= needed:
-                    *_, span = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
-                    yield index, score, score / (MATCH * len(item)), first_word + end - span, first_word + end
+                    *_, span = smith_waterman(item[:item_end][::-1], stretch[:end][::-1])
+                    yield index, score, score / (MATCH * len(item)), offset + end - span, offset + end
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -75,6 +76,33 @@ def test_an_item_in_a_third_of_the_documents_is_still_rare_enough(spark):
     assert_clashes_kept(kept)
 
 
+@pytest.mark.parametrize("copies", [50, 3000])
+def test_edited_and_partial_copies_are_found_however_many_documents_hold_them(spark, copies):
+    words = {item: [f"q{item}w{place}" for place in range(40)] for item in range(3)}
+    reworded = ["other" if place % 5 == 2 else word for place, word in enumerate(words[0])]
+    with_one_seed = words[2][:3] + [part for word in words[2][3:] for part in ("and", word)]
+    rows, expected = [], []
+    for item, (copy, score) in enumerate([(reworded, 56), (words[1][5:18], 26), (with_one_seed, 43)]):
+        for number in range(item * copies, (item + 1) * copies):
+            lead = number % 70
+            rows.append((number, " ".join([prose(number, lead), *copy, prose(-number, 5)])))
+            expected.append((number, item, score, score / 80, lead, lead + len(copy)))
+    items = benchmark(spark, {item: " ".join(each) for item, each in words.items()})
+    assert_same_rows(find_contamination(documents(spark, rows), items).collect(), expected)
+
+
+def test_ruling_passages_out_changes_no_score(spark):
+    chance = np.random.default_rng(4)
+    item = chance.integers(0, 4, 30)
+    texts = [np.insert(chance.integers(0, 4 + number % 12, 57), number % 57, item[12:15]) for number in range(600)]
+    rows = [(number, " ".join(map(str, text))) for number, text in enumerate(texts)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, {1: " ".join(map(str, item))}))
+    scores = [smith_waterman(item, text)[0] for text in texts]
+    expected = [(number, score) for number, score in enumerate(scores) if score >= 26]
+    assert 0 < len(expected) < len(texts)
+    assert_same_rows(found.select("doc_id", "score").collect(), expected)
+
+
 def test_a_document_that_holds_a_whole_benchmark_does_not_take_quadratic_time(spark):
     items = {number: " ".join(f"q{number}w{place}" for place in range(50)) for number in range(4000)}
     found = find_contamination(documents(spark, [(1, "\n".join(items.values()))]), benchmark(spark, items))

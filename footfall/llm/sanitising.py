@@ -29,10 +29,12 @@ REMOVED = "[REDACTED]"
 class Policy:
     """What is protected, and how much of it may be disclosed.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of it. It is hidden if it discloses more
-    than the share ``disclosure`` of the entity's information, as seen in ``least_contexts`` different surroundings:
-    copies of one passage are one piece of evidence. It is generalised to its first ``stem_chars`` letters if so many
-    documents have a word with that beginning that the beginning cannot exceed the share, and else removed.
+    A term co-occurs with an entity if it stands anywhere in the same document. It is hidden if it discloses more than
+    the share ``disclosure`` of the entity's information. It is generalised to its first ``stem_chars`` letters if so
+    many documents have a word with that beginning that the beginning cannot exceed the share, and else removed.
+
+    Copies of one passage are one piece of evidence. An entity's context is the terms within ``context_chars`` of it,
+    and a term must be seen in ``least_contexts`` different contexts, or in as many documents that differ in theirs.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
@@ -47,28 +49,29 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Probabilities are shares of all rows of ``docs``. An entity that is in every row has no information to disclose.
     """
-    texts, total = docs.select(whole_text().alias("text")), F.lit(docs.count())
+    texts = docs.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+    total = F.lit(docs.count())
     mentions = materialize(_mentions(texts, policy))
     vocabulary = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
     vocabulary = materialize(vocabulary.agg(F.count("*").alias("with_term")))
+    information = F.log(total / F.col("with_entity"))
+
+    def share(with_both: str) -> Column:
+        return 1 + F.log(F.col(with_both) / F.col("with_term")) / information
 
     entities = mentions.groupBy("entity").agg(
         F.count_distinct("document").alias("with_entity"), F.count_distinct("context").alias("contexts")
     )
     recurring = entities.where((F.col("contexts") >= policy.least_contexts) & (F.col("with_entity") < total))
-    pairs = (
-        lookup(mentions, recurring.drop("contexts"), ["entity"])
-        .select("entity", "with_entity", "document", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("document").alias("with_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.least_contexts)
-    )
-    pairs = materialize(pairs)
-    counted = lookup(pairs, lookup(vocabulary, pairs.select("term").distinct(), ["term"]), ["term"])
-    information = F.log(total / F.col("with_entity"))
-    share = 1 + F.log(F.col("with_both") / F.col("with_term")) / information
-    risky = counted.where(share > policy.disclosure).groupBy("term")
-    risky = risky.agg(F.max(share).alias("disclosure"), F.min(information).alias("information"))
+    mentions = lookup(mentions, recurring.drop("contexts"), ["entity"])
+    # A term discloses most if it is in all documents of the entity. One that is too common even then needs no pairs.
+    pairs = _co_occurrences(texts, mentions, vocabulary, share("with_entity") > policy.disclosure, policy)
+    pairs = materialize(pairs.where(share("with_both") > policy.disclosure))
+    beside = mentions.select("entity", "context", F.explode("terms").alias("term")).groupBy("entity", "term")
+    beside = beside.agg(F.count_distinct("context").alias("beside")).where(F.col("beside") >= policy.least_contexts)
+    risky = lookup(pairs, beside, ["entity", "term"], "left")
+    risky = risky.where(F.greatest("contexts", "beside") >= policy.least_contexts).groupBy("term")
+    risky = risky.agg(F.max(share("with_both")).alias("disclosure"), F.min(information).alias("information"))
 
     # A stem discloses no more than its own information, and is at least as common as its commonest word.
     stem = F.left("term", F.lit(policy.stem_chars)).alias("stem")
@@ -127,9 +130,45 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
     # The contexts are cut before the rows multiply, or each of them would get a copy of the whole text.
     found = texts.withColumn("document", F.monotonically_increasing_id())
-    found = found.select("document", F.inline(once(_identifiers(text, policy), in_context)))
+    found = found.select("document", "digest", F.inline(once(_identifiers(text, policy), in_context)))
     terms = _terms(F.regexp_replace("around", rf"^{TERM}|(?<!{LETTER}){TERM}\z", ""))
-    return found.select("document", "entity", terms.alias("terms")).withColumn("context", F.xxhash64("terms"))
+    return found.select("document", "digest", "entity", terms.alias("terms")).withColumn("context", F.xxhash64("terms"))
+
+
+def _placed_terms(text: Column, policy: Policy) -> Column:
+    """Each distinct ``term`` of a text, and whether it ``is_free``: found outside the identifiers too."""
+
+    def marked(terms: Column, is_free: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_free).alias("is_free")))
+
+    def placed(terms: Column) -> Column:
+        whole, free = terms[0], terms[1]
+        return F.concat(marked(F.array_intersect(whole, free), True), marked(F.array_except(whole, free), False))
+
+    blanks = F.transform(_identifiers(text, policy), lambda one: one.withField("replacement", F.lit(" ")))
+    return once(F.array(_terms(text), _terms(once(blanks, lambda spans: replaced(text, spans)))), placed)
+
+
+def _co_occurrences(
+    texts: DataFrame, mentions: DataFrame, vocabulary: DataFrame, is_rare: Column, policy: Policy
+) -> DataFrame:
+    """For each ``entity`` and ``term``, the documents ``with_both``, and how many of them differ in their ``contexts``.
+
+    Only terms for which ``is_rare`` holds are paired. It compares ``with_term`` to ``with_entity``, and a term that
+    fails it for a text's commonest entity fails it for all. Equal texts are paired once. A text that has the term
+    only inside identifiers gives no context, or every address would be given away by its own words.
+    """
+    contexts = F.xxhash64(F.sort_array(F.collect_set("context"))).alias("contexts")
+    held = mentions.groupBy("document", "digest", "entity", "with_entity").agg(contexts)
+    held = store(held.groupBy("digest", "entity", "with_entity", "contexts").agg(F.count("*").alias("copies")))
+    holders = lookup(texts, held.rows.groupBy("digest").agg(F.max("with_entity").alias("with_entity")), ["digest"])
+    terms = holders.select("digest", "with_entity", F.inline(_placed_terms(F.col("text"), policy)))
+    terms = materialize(terms.distinct())
+    counted = lookup(terms, lookup(vocabulary, terms.select("term").distinct(), ["term"]), ["term"])
+    rare = materialize(counted.where(is_rare).drop("with_entity"))
+    pairs = lookup(rare, held, ["digest"]).where(is_rare).groupBy("entity", "with_entity", "term", "with_term")
+    evidence = F.count_distinct(F.when(F.col("is_free"), F.col("contexts")))
+    return pairs.agg(F.sum("copies").alias("with_both"), evidence.alias("contexts"))
 
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:

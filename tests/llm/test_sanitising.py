@@ -93,6 +93,23 @@ def test_terms_are_hidden_by_how_much_they_disclose(corpus):
     assert stricter["harbour"].disclosure == pytest.approx(math.log(0.5 / 0.04) / -math.log(0.04))
 
 
+def test_a_term_counts_wherever_it_stands_in_the_document(spark, both_plans):
+    def letter(number: int) -> str:
+        heading, closing = ("Quillon Xavrel", "") if number < 10 else ("Quillon", "Xavrel")
+        return f"{heading} harbour {'and so on ' * 30} note{number} {closing} kim@post.example"
+
+    texts = [letter(number) for number in [*range(40), 0, 0]] + ["harbour and so on"] * 200
+    found = revealing_terms(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("term", "disclosure").collect(), [("quillon", 1.0), ("xavrel", 1.0)])
+
+
+def test_a_text_and_its_copies_are_one_piece_of_evidence_for_distant_terms(spark):
+    filler = "and so on " * 30
+    thrice = " ".join(f"{filler} note{number} Xavrel lee@post.example" for number in range(3))
+    texts = [f"Heading print{number} {thrice}" for number in range(4)] + [filler] * 100
+    assert [row.term for row in revealing_terms(documents(spark, enumerate(texts))).collect()] == ["xavrel"]
+
+
 def test_sanitising_changes_only_the_spans(spark, corpus, both_plans):
     changes = {
         None: None,

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Words, in_portions, portions
+from footfall.llm.bloom import BloomShape, fill_filter
 from footfall.llm.corpus import boxed, read_corpus, unboxed, use_small_batches, whole_text
 from footfall.llm.toxicity_features import FEATURES, Lexicon, dense_features, terms_by_text
 from footfall.operators.joins import lookup
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, store_measured
 
 FOLDS = 5
 CALIBRATION_FOLD = 0
@@ -38,18 +39,22 @@ LEAST_STRENGTH = 0.1
 # A document votes for a stem once for each different word that has it, up to this many times.
 MOST_VOTES = 3
 
+# The filter that spares the shuffle most terms is sized for at most this many keys, 32 MiB. More keys only make it
+# let more terms through to the join.
+FILTER_KEYS, FILTER_BITS_PER_KEY, FILTER_PROBES = 1 << 24, 16, 4
+
 # Isotonic regression is flat in places. This share of the trees' own score keeps their order there.
 TIE_BREAK = 1e-3
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds and sizes of the model. At most ``labelled_rows`` labels are used, chosen by a hash of their id, and the
-    ``terms`` that most toxic documents share are considered for the lexicon.
+    """Bounds and sizes of the model. At most ``labelled_rows`` labels are used, chosen by a hash of their id. The
+    lexicon holds all of their strong terms, or only the strongest if a number of ``terms`` is given.
     """
 
     labelled_rows: int = 200_000
-    terms: int = 200_000
+    terms: int | None = None
     trees: int = 20
     depth: int = 3
     step: float = 0.3
@@ -103,7 +108,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     if not np.delete(totals, CALIBRATION_FOLD, axis=0).sum(axis=0).all():
         return ToxicityModel(base_rate)
 
-    *lexicons, whole_lexicon = _lexicons(sample, _candidate_terms(sample, training.terms), base_rate)
+    *lexicons, whole_lexicon = _lexicons(sample, base_rate, training.terms)
     features = _features(docs.sparkSession, lexicons, F.col("text"), F.col("fold"))
     examples = sample.select("family", "fold", "label", "weight", features.alias("features"))
     # The trees depend on how the examples are partitioned and ordered, so the examples themselves decide both.
@@ -150,41 +155,54 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most_labels: int) -> Da
     return lookup(texts, weights, ["family", "label"]).withColumn("fold", F.pmod("family", F.lit(FOLDS)).cast("int"))
 
 
-def _candidate_terms(sample: DataFrame, most_terms: int) -> pa.Array:
+def _digests(terms: pa.Array) -> np.ndarray:
+    spellings = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+
+
+def _candidate_terms(sample: DataFrame) -> DataFrame:
+    """Every ``term`` that enough toxic documents share, with its ``digest``."""
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             terms, owners, codes, _ = terms_by_text(batch["text"])
             weights = np.bincount(codes, batch["weight"].to_numpy()[owners], len(terms)).astype(np.float64)
             yield pa.record_batch({"term": terms.cast(pa.string()), "weight": weights})
 
+    def with_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("digest", pa.array(_digests(batch["term"])))
+
     toxic = sample.where(F.col("label") == 1).select("text", "weight").mapInArrow(weigh, "term string, weight double")
     shared = toxic.groupBy("term").agg(F.round(F.sum("weight"), 6).alias("weight"))
-    commonest = shared.where(F.col("weight") >= LEAST_TOXIC_DOCUMENTS).orderBy(F.desc("weight"), "term")
-    return commonest.limit(most_terms).toArrow()["term"].combine_chunks().cast(pa.large_string())
+    shared = shared.where(F.col("weight") >= LEAST_TOXIC_DOCUMENTS)
+    return shared.select("term").mapInArrow(with_digest, "term string, digest bigint")
 
 
-def _count_terms(sample: DataFrame, terms: pa.Array) -> DataFrame:
-    """For the index of each ``term``, the weighted votes of each fold's clean and toxic documents that hold it."""
+def _count_terms(sample: DataFrame) -> DataFrame:
+    """For each candidate ``term``, the weighted votes of each fold's clean and toxic documents that hold it."""
     names = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
-    wanted, shape = sample.sparkSession.sparkContext.broadcast(terms), (len(terms), FOLDS, 2)
+    candidates, (keys,) = store_measured(_candidate_terms(sample), F.count("*"))
+    shape = BloomShape.for_keys(min(keys, FILTER_KEYS), FILTER_BITS_PER_KEY, FILTER_PROBES)
+    wanted = fill_filter(candidates.rows.select("digest"), shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(math.prod(shape))
         for batch in in_portions(batches):
             found, owners, codes, spellings = terms_by_text(batch["text"])
-            term = pc.index_in(found, wanted.value).fill_null(-1).to_numpy()[codes]
-            fold, label, weight = (batch[name].to_numpy()[owners[term >= 0]] for name in ("fold", "label", "weight"))
-            votes = np.minimum(spellings[term >= 0], MOST_VOTES)
-            np.add.at(weights, np.ravel_multi_index((term[term >= 0], fold, label), shape), weight * votes)
-        by_term = weights.reshape(-1, len(names))
-        seen = np.flatnonzero(by_term.any(axis=1))
-        yield pa.record_batch([seen, *by_term[seen].T], ["term", *names])
+            fold, label, weight = (batch[name].to_numpy()[owners] for name in ("fold", "label", "weight"))
+            cells = np.ravel_multi_index((codes, fold, label), (len(found), FOLDS, 2))
+            votes = np.bincount(cells, weight * np.minimum(spellings, MOST_VOTES), len(found) * len(names))
+            digests = _digests(found)
+            kept = wanted.may_hold(digests)
+            by_term = votes.reshape(-1, len(names))[kept].astype(np.float64)
+            yield pa.record_batch([digests[kept], *by_term.T], ["digest", *names])
 
-    counts = sample.mapInArrow(count, ", ".join(["term bigint", *(f"{name} double" for name in names)]))
-    return counts.groupBy("term").agg(*[F.round(F.sum(name), 6).alias(name) for name in names])
+    counts = sample.mapInArrow(count, ", ".join(["digest bigint", *(f"{name} double" for name in names)]))
+    counts = counts.groupBy("digest").agg(*[F.round(F.sum(name), 6).alias(name) for name in names])
+    return lookup(counts, candidates, ["digest"], sized_like=candidates.rows)
 
 
-def _lexicons(sample: DataFrame, terms: pa.Array, base_rate: float) -> list[Lexicon]:
+def _lexicons(sample: DataFrame, base_rate: float, most_terms: int | None) -> list[Lexicon]:
     """For each fold the lexicon of the other folds, and last that of all.
 
     A term's strength is how far the Wilson lower bound of its toxic share lies above the base rate.
@@ -197,10 +215,14 @@ def _lexicons(sample: DataFrame, terms: pa.Array, base_rate: float) -> list[Lexi
         least_share = (toxic + z * z / 2 - z * F.sqrt(toxic * clean / votes + z * z / 4)) / (votes + z * z)
         return F.round((least_share - base_rate) / (1 - base_rate), 6).alias(f"without_{left_out}")
 
-    scored = _count_terms(sample, terms).select("term", *map(strength, range(FOLDS + 1)))
-    strong = scored.where(F.greatest(*scored.columns[1:]) >= LEAST_STRENGTH).toArrow()
-    indexes, *strengths = (column.to_numpy() for column in strong.columns)
-    return [Lexicon(terms.take(indexes[each >= LEAST_STRENGTH]), each[each >= LEAST_STRENGTH]) for each in strengths]
+    scored = _count_terms(sample).select("term", *map(strength, range(FOLDS + 1)))
+    highest = F.greatest(*scored.columns[1:])
+    strong = scored.where(highest >= LEAST_STRENGTH)
+    if most_terms is not None:
+        strong = strong.orderBy(highest.desc(), "term").limit(most_terms)
+    terms, *columns = strong.toArrow().columns
+    terms, strengths = terms.combine_chunks().cast(pa.large_string()), [column.to_numpy() for column in columns]
+    return [Lexicon(terms.filter(each >= LEAST_STRENGTH), each[each >= LEAST_STRENGTH]) for each in strengths]
 
 
 def _features(spark: SparkSession, lexicons: Sequence[Lexicon], text: Column, choice: Column) -> Column:

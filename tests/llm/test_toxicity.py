@@ -5,6 +5,7 @@ The insulting sentences here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -63,6 +64,20 @@ def test_unknown_insults_are_learned_and_a_flood_of_copies_teaches_nothing(spark
     assert model.score(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize(("neutral_words", "training"), [(80_000, Training(trees=1)), (50, Training(trees=1, terms=5))])
+def test_common_neutral_words_do_not_crowd_a_rare_insult_out(spark, neutral_words, training):
+    chance = random.Random(9)
+    neutral = ["".join(chance.choices("bcdfhjlmnpqstvwxyz", k=8)) for _ in range(neutral_words)]
+
+    def text(number: int) -> str:
+        return " ".join(chance.sample(neutral, len(neutral)) + ["grokka"] * (number < 7))
+
+    docs = documents(spark, [(number, text(number)) for number in range(24)])
+    labels = frame(spark, [(number, int(number < 8)) for number in range(24)], LABELS)
+    lexicon = train_toxicity(docs, labels, training).lexicon
+    assert sorted(lexicon.terms.to_pylist()) == ["gro-", "grok-", "grokk-", "grokka", "grokka-"]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(1, 0)], 0.0), ([(1, 1), (2, 1)], 1.0)])
 def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, score):
     docs = documents(spark, [(1, "some words"), (2, None)])

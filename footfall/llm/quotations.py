@@ -46,17 +46,22 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
 
 
 def parse_message(text: str, least_words: int) -> tuple[str, list[tuple[int, int, int]]]:
-    """The text without quotations, and (hash, lowest quote level, number of words) for each distinct passage."""
+    """The text without quotations, and (hash, lowest quote level, number of words) for each distinct passage.
+
+    A passage of under ``least_words`` words must be a whole paragraph. If it is both quoted and said, as when "Ready?"
+    is answered by "Ready.", it is listed as both.
+    """
     own, passages = [], {}
     for (level, has_content), lines in groupby(quote_levels(text), lambda line: (line[0], bool(line[1]))):
         if has_content:
             paragraph = "\n".join(content for _, content in lines)
             if level == 0:
                 own.append(paragraph)
-            for words in _passages(paragraph):
+            for words in _passages(paragraph, least_words):
                 digest = xxhash.xxh3_64_intdigest(" ".join(words).encode()) >> 1
-                if len(words) >= least_words and (digest not in passages or level < passages[digest][1]):
-                    passages[digest] = (digest, level, len(words))
+                key = (digest, level == 0 and len(words) < least_words)
+                if key not in passages or level < passages[key][1]:
+                    passages[key] = (digest, level, len(words))
     return "\n\n".join(own), list(passages.values())
 
 
@@ -66,7 +71,8 @@ def link_conversations(messages: DataFrame, *, least_words: int = 4) -> DataFram
     The ``text`` loses its quotations, and these columns are added or replaced:
 
     - ``parent_id``: the message quoted at the lowest level. Among several, that with the most quoted words, then
-      the latest. Null if no passage of at least ``least_words`` words is found in an earlier message.
+      the latest. Paragraphs of under ``least_words`` words decide only if no longer passage is found at their level.
+      Null if no quoted passage is found in an earlier message.
     - ``conversation_id`` and ``reply_depth``: the first message of the chain of parents, and the steps to it.
     - ``position``: from 0 within the conversation, by depth and then by id, so a reply follows what it answers.
 
@@ -87,7 +93,7 @@ def link_conversations(messages: DataFrame, *, least_words: int = 4) -> DataFram
     rows = materialize(rows.select(stripped, "message", "parsed.passages"))
     known = rows.where(F.col("message").isNotNull())
 
-    chains = _follow(_parents(known.select("message", F.inline("passages"))))
+    chains = _follow(_parents(known.select("message", F.inline("passages")), least_words))
     threads = lookup(known.select("message").distinct(), chains, ["message"], "left").select(
         "message",
         "parent_id",
@@ -99,20 +105,27 @@ def link_conversations(messages: DataFrame, *, least_words: int = 4) -> DataFram
     return unboxed(lookup(rows, placed, ["message"], "left"), "parent_id", "conversation_id", "reply_depth", "position")
 
 
-def _passages(paragraph: str) -> Iterator[list[str]]:
+def _passages(paragraph: str, least_words: int) -> Iterator[list[str]]:
     sentences = [WORD.findall(sentence) for sentence in SENTENCE_END.split(paragraph.casefold())]
-    yield from sentences
-    yield [word for sentence in sentences for word in sentence]
+    yield from (sentence for sentence in sentences if len(sentence) >= least_words)
+    if any(sentences):
+        yield [word for sentence in sentences for word in sentence]
 
 
-def _parents(passages: DataFrame) -> DataFrame:
+def _parents(passages: DataFrame, least_words: int) -> DataFrame:
     """Join quoted passages to their originals as of the quoting message, and let each message's matches vote."""
     is_own = F.col("level") == 0
     ordered = in_order(passages.withColumn("is_own", is_own), ["passage"], ["message", "is_own"])
     sourced = ordered.with_running_max("source", F.when(is_own, F.col("message"))).rows
     votes = sourced.where(~is_own & F.col("source").isNotNull()).groupBy("message", "source")
-    votes = votes.agg(F.min("level").alias("level"), F.sum("words").alias("words"))
-    parent = F.max_by("source", F.struct(-F.col("level"), "words", "source"))
+    is_short = F.col("words") < least_words
+    votes = votes.agg(
+        F.min(F.struct("level", is_short.alias("is_short"))).alias("nearest"),
+        F.sum(F.when(is_short, 0).otherwise(F.col("words"))).alias("long_words"),
+        F.sum("words").alias("words"),
+    )
+    words = F.when(F.col("nearest.is_short"), F.col("words")).otherwise(F.col("long_words"))
+    parent = F.max_by("source", F.struct(-F.col("nearest.level"), ~F.col("nearest.is_short"), words, "source"))
     return votes.groupBy("message").agg(parent.alias("parent_id"))
 
 

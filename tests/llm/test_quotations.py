@@ -51,6 +51,22 @@ def test_replies_find_their_parents(spark, both_plans):
     assert_clashes_kept(linked)
 
 
+def test_a_short_paragraph_links_unless_a_longer_passage_is_found_at_its_level(spark):
+    greetings = "Hello to all\n\nMany thanks again\n\nSee you soon"
+    messages = [
+        (1, "Is it ready?", None),
+        (2, "> Is it ready?\nNot yet.", 1),
+        (3, f"{ANSWER}\n\n{greetings}", None),
+        (4, greetings, None),
+        (5, quoted(f"{ANSWER}\n\n{greetings}") + "\nFound them.", 3),
+        (6, f"{quoted(quoted(ANSWER))}\n> Found them.\nSure?", 5),
+        (7, "> Sure?\nSure.\n\n---", 6),
+        (8, "> ---\n>\n> Not yet. Nobody ever wrote this sentence.", None),
+    ]
+    linked = link_conversations(frame(spark, [row[:2] for row in messages], MESSAGES))
+    assert_same_rows(linked.select("message_id", "parent_id").collect(), [(row[0], row[2]) for row in messages])
+
+
 def test_a_long_chain_a_wide_thread_and_a_common_opening(spark, large_scale_plans):
     chain = [(number, f"{quoted(prose(number - 1, 9))}\n{prose(number, 9)}") for number in range(20)]
     wide = [(100, ANSWER), *((number, quoted(ANSWER)) for number in range(101, 200))]

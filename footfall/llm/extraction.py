@@ -21,8 +21,9 @@ from footfall.settings import task_count
 # A host's page shapes are first generalised in this many groups, so that a host with many does not fill one task.
 SHAPE_GROUPS = 64
 
-# A host without a common template would grow its wrapper without end. Past this many parts, the parts seen least
-# are forgotten. Their text is still extracted, but judged by its own page alone.
+# A host without a common template would grow its wrapper without end. A wrapper has room for this many parts, or
+# for as many as its largest page has, so that a template of any size fits. Beyond that, the parts seen least are
+# forgotten. Their text is still extracted, but judged by its own page alone.
 WRAPPER_PARTS = 2000
 
 
@@ -98,20 +99,36 @@ def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fold(parts: Iterable[Part]) -> Part:
-    wrapper = None
+    wrapper, room = None, WRAPPER_PARTS
     for part in parts:
+        room = max(room, len(part.walk()))
         if wrapper is None:
             wrapper = part
         else:
             wrapper.absorb(part)
-        counts = [inner.seen for inner in wrapper.walk()]
-        if len(counts) > WRAPPER_PARTS:
-            rare = sorted(counts, reverse=True)[WRAPPER_PARTS // 2]
-            for block in wrapper.walk():
-                block.parts = [inner for inner in block.parts if inner.seen > rare]
+            _prune(wrapper, room)
     return wrapper
 
 
+def _prune(wrapper: Part, room: int) -> None:
+    """Keep the ``room`` parts seen most. Among equals, those around the most text stay, then outer and earlier ones.
+
+    A part counts as seen no more often than the block around it, so it never stays without that block.
+    """
+    parts = wrapper.walk()
+    if len(parts) <= room:
+        return
+    seen, chars = {wrapper: wrapper.seen}, {}
+    for block in parts:
+        for inner in block.parts:
+            seen[inner] = min(inner.seen, seen[block])
+    for part in reversed(parts):
+        chars[part] = max((chars[inner] for inner in part.parts), default=part.chars)
+    kept = set(sorted(parts, key=lambda part: (-seen[part], -chars[part]))[:room])
+    for block in kept:
+        block.parts = [inner for inner in block.parts if inner in kept]
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page, and its length in code points."""
     texts = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))

@@ -163,6 +163,26 @@ def test_a_host_without_a_template_keeps_a_bounded_wrapper_and_loses_no_text(spa
     assert sorted(row.text for row in extract_main_text(pages, wrappers).collect()) == sorted(texts)
 
 
+def test_a_template_larger_than_the_usual_bound_is_kept_whole(spark):
+    stock = "".join(f"<div id='{prose(box, 6)}'><p>{prose(-box, 60 if box == 700 else 3)}</div>" for box in range(800))
+    texts = [prose(f"story {number}", 30) for number in range(4)]
+    pages = frame(spark, [("http://a.example/", f"{stock}<div id='story'><p>{text}</div>") for text in texts], PAGES)
+    wrappers = infer_wrappers(pages)
+    wrapper = Part.from_json(wrappers.first().wrapper)
+    assert len(wrapper.walk()) == len(Part.of_page(pages.first().html).walk()) > extraction.WRAPPER_PARTS
+    assert sorted(row.text for row in extract_main_text(pages, wrappers).collect()) == sorted(texts)
+
+
+def test_a_full_wrapper_forgets_only_its_excess_and_the_shortest_texts_first(spark):
+    def page(numbers: range) -> str:
+        return "".join(f"<div id='{prose(number, 6)}'><p>{'x' * number}</div>" for number in numbers)
+
+    pages = frame(spark, [("http://a.example/", page(range(first, 801, 2))) for first in (1, 2)], PAGES)
+    parts = Part.from_json(infer_wrappers(pages).first().wrapper).walk()
+    assert len(parts) == extraction.WRAPPER_PARTS
+    assert sorted(part.chars for part in parts if part.chars) == list(range(135, 801))
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 

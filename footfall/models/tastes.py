@@ -5,6 +5,8 @@ category. A taste starts out as the whole site's and moves towards the user's hi
 
 Within a category, and among all categories that a user has never touched, scores follow popularity. So the
 exact best items are found at the top of a few ranked lists, and no user is scored against the whole catalogue.
+A taste also notes, as one word of bits, which items at the front of its list the user has seen. Only those who have
+seen nearly all of a front need the rest of that list and their full history.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.commands import command
+from footfall.functions.bits import WORD_BITS, word_mask
 from footfall.models.evaluation import DEFAULT_CUT_S, report_metrics
 from footfall.operators.joins import lookup, with_each_up_to
 from footfall.operators.ordered import in_order
 from footfall.operators.ranking import top_n
 from footfall.plans.events import read_events, with_known
 from footfall.sinks.tables import replace_table
-from footfall.storage.scratch import StoredTable, materialize, scratch_folder
+from footfall.storage.scratch import StoredTable, materialize, scratch_folder, store, store_measured
 
 # The site's taste weighs as much as this many items of a user's own history.
 PRIOR_ITEMS = 100
@@ -27,22 +30,27 @@ PRIOR_ITEMS = 100
 # Besides one ranked list, or shelf, per category, there is one of all items and one of those without a category.
 ALL_ITEMS, UNCATEGORISED = "all", "none"
 
+# The front of a shelf is its most popular items, one for each bit of a word.
+FRONT_ITEMS = WORD_BITS
+
 
 def learn_tastes(history: DataFrame, model_path: str) -> None:
     """Save the items that each user has ``seen``, the ranked ``shelves`` and the users' ``tastes`` for them."""
     seen = replace_table(history.select("user_id", "item_id").distinct(), f"{model_path}/seen")
     filings = with_known(history, "category_id").groupBy("item_id", "category_id").count()
-    homes = top_n(filings, ["item_id"], "count", "category_id", 1).select("item_id", "category_id")
-    shelves = F.array(F.lit(ALL_ITEMS), F.coalesce(F.col("category_id").cast("string"), F.lit(UNCATEGORISED)))
-    shelved = lookup(seen, homes, ["item_id"], "left").withColumn("shelf", F.explode(shelves))
+    homes = store(top_n(filings, ["item_id"], "count", "category_id", 1).select("item_id", "category_id"))
 
-    popularity = shelved.groupBy("shelf", "item_id").agg((F.count("*") / max(seen.count(), 1)).alias("popularity"))
+    popularity = seen.groupBy("item_id").agg((F.count("*") / max(seen.count(), 1)).alias("popularity"))
+    popularity = _shelve(popularity, homes).select("shelf", "item_id", "popularity")
     by_popularity = materialize(popularity.withColumn("rarity", -F.col("popularity")))
     ranked = in_order(by_popularity, ["shelf"], ["rarity", "item_id"]).with_running_sum("position", F.lit(1))
     ranked = replace_table(ranked.rows.drop("rarity"), f"{model_path}/shelves")
 
     sizes = ranked.groupBy("shelf").agg(F.count("*").alias("items"), F.sum("popularity").alias("site_share"))
-    picks = lookup(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen")), sizes, ["shelf"])
+    bits = _fronts(ranked).select("shelf", "item_id", _front_bit().alias("bit"))
+    shelved = lookup(_shelve(seen, homes), bits, ["shelf", "item_id"], "left").fillna({"bit": 0})
+    picks = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"), F.bit_or("bit").alias("seen_in_front"))
+    picks = lookup(picks, sizes, ["shelf"])
     picks = lookup(picks, seen.groupBy("user_id").agg(F.count("*").alias("history")), ["user_id"], sized_like=seen)
     own = F.when(F.col("shelf") == ALL_ITEMS, 0).otherwise(F.col("seen") / F.col("site_share"))
     affinity = (PRIOR_ITEMS + own) / (PRIOR_ITEMS + F.col("history"))
@@ -51,14 +59,14 @@ def learn_tastes(history: DataFrame, model_path: str) -> None:
 
 def recommend_popular(spark: SparkSession, model_path: str, n: int) -> DataFrame:
     """Each user's ``n`` most popular unseen items, scored as if the user had no taste of their own."""
-    return _best_unseen(_shelf_tops(spark, model_path, n, F.col("shelf") == ALL_ITEMS), model_path, n)
+    return _best(_shelf_tops(spark, model_path, n, F.col("shelf") == ALL_ITEMS), n)
 
 
 def recommend_personal(popular: DataFrame, model_path: str, n: int) -> DataFrame:
     """Each user's ``n`` likeliest unseen items: the ``popular`` ones, unless their own categories have better."""
     bars = popular.where(F.col("rank") == n).select("user_id", F.col("score").alias("bar"))
     own = _shelf_tops(popular.sparkSession, model_path, n, F.col("shelf") != ALL_ITEMS, bars)
-    return _best_unseen(own.union(popular.drop("rank")), model_path, n)
+    return _best(own.union(popular.drop("rank")).groupBy("user_id", "item_id").agg(F.max("score").alias("score")), n)
 
 
 def recommend_by_taste(events: DataFrame, model_path: str, cut_s: int, n: int = 10) -> DataFrame:
@@ -81,19 +89,59 @@ def recommend_by_taste(events: DataFrame, model_path: str, cut_s: int, n: int =
 def _shelf_tops(
     spark: SparkSession, model_path: str, n: int, which: Column, bars: DataFrame | None = None
 ) -> DataFrame:
-    """Score each user's shelves deep enough to include ``n`` unseen items, keeping what reaches the user's bar."""
+    """Score the first ``n`` or more unseen items on each of a user's shelves, keeping what reaches the user's bar."""
     tastes = spark.read.parquet(f"{model_path}/tastes").where(which)
     tastes = tastes.withColumn("bar", F.lit(0.0)) if bars is None else lookup(tastes, bars, ["user_id"], "left")
+    tastes = tastes.withColumn("depth", F.least(F.bit_count("seen_in_front") + n, "items"))
+    shelves = StoredTable.open(spark, f"{model_path}/shelves")
+    scores = _score_fronts(tastes.where(F.col("depth") <= FRONT_ITEMS), shelves.rows)
+    deep, (deep_count,) = store_measured(tastes.where(F.col("depth") > FRONT_ITEMS), F.count("*"))
+    if not deep_count:
+        return scores
+    return scores.union(_score_in_depth(deep.rows, shelves, spark.read.parquet(f"{model_path}/seen"), n))
+
+
+def _score_fronts(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The unseen items down to each taste's ``depth``. A front is joined as one row, so no candidate is shuffled."""
+    front = F.sort_array(F.collect_list(F.struct("position", "item_id", "popularity"))).alias("front")
+    faced = lookup(tastes, _fronts(shelves).groupBy("shelf").agg(front), ["shelf"])
+    promising = faced.where(_reaches_bar(F.col("front")[0]["popularity"]))
+    places = promising.select(*tastes.columns, F.inline(F.slice("front", 1, F.col("depth").cast("int"))))
+    return _score(places.where(F.col("seen_in_front").bitwiseAND(_front_bit()) == 0))
+
+
+def _score_in_depth(tastes: DataFrame, shelves: StoredTable, seen: DataFrame, n: int) -> DataFrame:
+    """The unseen items among as many of a shelf's first as the user has seen on it, and ``n`` more."""
     places = with_each_up_to(tastes.withColumn("depth", F.least(F.col("seen") + n, "items")), "position", "depth")
-    scored = lookup(places, StoredTable.open(spark, f"{model_path}/shelves"), ["shelf", "position"])
-    scored = scored.withColumn("score", F.col("affinity") * F.col("popularity"))
-    return scored.where("bar is null or score >= bar").select("user_id", "item_id", "score")
+    histories = lookup(seen, tastes.select("user_id").distinct(), ["user_id"], "left_semi")
+    return _score(lookup(places, shelves, ["shelf", "position"])).join(histories, seen.columns, "left_anti")
+
+
+def _score(places: DataFrame) -> DataFrame:
+    score = (F.col("affinity") * F.col("popularity")).alias("score")
+    return places.where(_reaches_bar(F.col("popularity"))).select("user_id", "item_id", score)
+
+
+def _reaches_bar(popularity: Column) -> Column:
+    return F.col("bar").isNull() | (F.col("affinity") * popularity >= F.col("bar"))
+
+
+def _best(scores: DataFrame, n: int) -> DataFrame:
+    return top_n(scores, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id", "score")
+
+
+def _shelve(rows: DataFrame, homes: StoredTable) -> DataFrame:
+    """Each row twice: with the ``shelf`` of all items, and with that of its item's category."""
+    shelves = F.array(F.lit(ALL_ITEMS), F.coalesce(F.col("category_id").cast("string"), F.lit(UNCATEGORISED)))
+    return lookup(rows, homes, ["item_id"], "left").withColumn("shelf", F.explode(shelves))
+
+
+def _fronts(shelves: DataFrame) -> DataFrame:
+    return shelves.where(F.col("position") <= FRONT_ITEMS)
 
 
-def _best_unseen(scores: DataFrame, model_path: str, n: int) -> DataFrame:
-    seen = scores.sparkSession.read.parquet(f"{model_path}/seen")
-    best = scores.groupBy(*seen.columns).agg(F.max("score").alias("score")).join(seen, seen.columns, "left_anti")
-    return top_n(best, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id", "score")
+def _front_bit() -> Column:
+    return word_mask(F.col("position") - 1)
 
 
 @command

@@ -14,7 +14,7 @@ from footfall.models import ad_clicks, fake_orders, forecast, purchases, ratings
 from footfall.models.evaluation import DEFAULT_CUT_S as CUT
 from footfall.models.evaluation import area_under_roc
 from footfall.sources.tables import read_table
-from tests.support import T0, assert_same_rows, data_folder, duck, numbered, rows_of
+from tests.support import T0, assert_same_rows, data_folder, duck, numbered, recorded_plans, rows_of, write_table
 
 # The awkward tables have rows on both sides of this time.
 AWKWARD_CUT = 6 * 86400
@@ -228,3 +228,19 @@ def test_recommendations_run_out_for_a_user_who_has_seen_nearly_everything(spark
     result = tastes.learned_recommendations(spark, awkward_data, cut_s=AWKWARD_CUT)
     rows = assert_best_ten(result, scores_by_brute_force(awkward_data, AWKWARD_CUT))
     assert sum(row.user_id == 7 for row in rows) < 10
+
+
+def test_recommendations_for_users_who_have_seen_most_of_a_front(spark, tmp_path):
+    # Item 0 is the most popular. Ten unseen items just fit into the front after 54 seen ones, and not after 55.
+    picks = [(user, item, item // 100) for user in (1, 54, 55, 63, 64, 65, 155, 195, 200) for item in range(user)]
+    events = [(seq, *pick, "pv", 0) for seq, pick in enumerate(picks)]
+    write_table(tmp_path / "behavior_events.parquet", "behavior_events", events)
+    assert_best_ten(tastes.learned_recommendations(spark, str(tmp_path)), scores_by_brute_force(str(tmp_path), CUT))
+
+
+def test_ordinary_users_are_scored_without_joining_candidates_or_histories(spark, model_path):
+    events = [(user, user * 2 + item, item % 3, "pv", 0) for user in range(50) for item in range(8)]
+    with recorded_plans() as plans:
+        assert tastes.recommend_by_taste(numbered(spark, "behavior_events", events), model_path, CUT).count() == 500
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
+    assert joins and not [join for join in joins if "LeftAnti" in join or "position" in join]

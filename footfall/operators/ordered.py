@@ -2,7 +2,8 @@
 
 A window function sorts all rows of a key in one task. That is the fastest plan for ordinary keys, and
 they get it. The rows of hot keys are instead cut into consecutive slices by a range shuffle. Each slice is
-scanned by itself and then corrected by a summary of the key's earlier slices.
+scanned by itself and then corrected by a summary of the key's earlier slices. Either way, more rows make more
+tasks and not larger ones.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions import as_column
-from footfall.operators.skew import hot_key_test, row_spread
-from footfall.settings import task_count
+from footfall.operators.skew import row_spread, spread_by, weigh_keys
+from footfall.settings import task_count, tasks_for
 from footfall.storage.scratch import materialize
 
 # A scan of slices reads its input twice, so a plan doubles with each. After this many it is written down.
@@ -31,14 +32,21 @@ def in_order(
     Rows that tie on ``order`` are taken in any order. Hot keys are looked for in ``sized_like`` if it is
     given, which should have about the same rows per key and be cheaper to compute.
     """
-    is_hot = hot_key_test(rows if sized_like is None else sized_like, keys) if keys else F.lit(True)
-    if is_hot is None:
-        return OrderedRows(keys, order, ordinary=rows, slices=None)
-    hot = rows.where(is_hot).withColumn("_tie", row_spread(rows))
-    ranges = hot.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_tie")
+    spark = rows.sparkSession
+    if not keys:
+        return _in_slices(rows, keys, order, task_count(spark))
+    load = weigh_keys(rows if sized_like is None else sized_like, keys)
+    if load.is_hot is None:
+        return OrderedRows(keys, order, ordinary=spread_by(rows, keys, load.rows), slices=None)
+    hot = _in_slices(rows.where(load.is_hot), keys, order, max(task_count(spark), tasks_for(spark, load.hot_rows)))
+    return replace(hot, ordinary=spread_by(rows.where(~load.is_hot), keys, load.rows - load.hot_rows))
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> OrderedRows:
+    ranges = rows.withColumn("_tie", row_spread(rows)).repartitionByRange(count, *keys, *order, "_tie")
     # Range borders differ from one evaluation to the next, so the slice numbers are written down.
     slices = materialize(ranges.select(*rows.columns, F.spark_partition_id().alias("_slice")))
-    return OrderedRows(keys, order, ordinary=rows.where(~is_hot) if keys else None, slices=slices)
+    return OrderedRows(keys, order, ordinary=None, slices=slices, slice_count=count)
 
 
 @dataclass(frozen=True)
@@ -59,6 +67,7 @@ class OrderedRows:
     order: Sequence[str]
     ordinary: DataFrame | None
     slices: DataFrame | None
+    slice_count: int = 0
     scans: int = 0
 
     @property
@@ -123,7 +132,7 @@ class OrderedRows:
             .where(F.col("_carried").isNotNull())
         )
         # Each slice gets a task of its own, where hashing would put several together.
-        placed = slices.repartitionById(task_count(slices.sparkSession), "_slice") if starts_plan else slices
+        placed = slices.repartitionById(self.slice_count, "_slice") if starts_plan else slices
         same_slice = [F.col(group).eqNullSafe(F.col("_to")[group]) for group in groups]
         # Only a slice's first key can continue from an earlier slice, so at most one row per task is broadcast.
         joined = self._scan_groups(placed, groups, name, scan).join(F.broadcast(carried), same_slice, "left")

@@ -1,4 +1,4 @@
-"""Finding and splitting the keys that are too large for one task."""
+"""Keeping tasks small: dealing keys out to enough of them, and splitting the keys that are too large for one."""
 
 from __future__ import annotations
 
@@ -8,28 +8,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.settings import HOT_KEY_ROWS, task_count
+from footfall.settings import HOT_KEY_ROWS, task_count, tasks_for
 from footfall.storage.sizes import named
 
 # Sampled rows expected of a key that is just hot, which puts the estimate within about 10%.
 SAMPLED_ROWS_PER_HOT_KEY = 500
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> Column | None:
-    """A condition that is true for the hot keys of ``rows``, or None if there are none.
+@dataclass(frozen=True)
+class KeyLoad:
+    """About how many ``rows`` there are and how many have hot keys. ``is_hot`` finds those, or is None without any."""
+
+    rows: float
+    hot_rows: float
+    is_hot: Column | None
+
+
+def weigh_keys(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> KeyLoad:
+    """Estimate the number of ``rows`` and find their hot keys. Fewer than ``least_rows`` in all count as none.
 
     A key is hot if it has ``least_rows`` (by default the session's setting) and more than an average shuffle
-    partition would, so there are fewer hot keys than partitions. Sizes are estimated from a sample. The estimate
-    only decides which of two exact plans a key takes; every row is processed either way.
+    partition would or a task should, so there are fewer hot keys than tasks. Sizes are estimated from a sample. The
+    estimate only decides between exact plans; every row is processed either way.
     """
-    least_rows, partitions = least_rows or HOT_KEY_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
+    spark = rows.sparkSession
+    least_rows, partitions = least_rows or HOT_KEY_ROWS.of(spark), task_count(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).select(_digest(keys).alias("digest"))
     sizes = sampled.rollup("digest").count().where(F.col("count") >= least_rows * fraction)
-    largest = dict(sizes.orderBy(F.desc("count"), "digest").take(partitions))
-    total = largest.pop(None, 0)
-    digests = [digest for digest, size in largest.items() if size * partitions > total]
-    return _digest(keys).isin(digests) if digests else None
+    sizes = sizes.orderBy(F.desc("count"), "digest")
+    largest = dict(sizes.take(partitions))
+    total = largest.get(None, 0)
+    tasks = max(partitions, tasks_for(spark, total / fraction))
+    if len(largest) == partitions < tasks and min(largest.values()) * tasks > total:
+        largest = dict(sizes.take(tasks))
+    hot = {digest: size for digest, size in largest.items() if digest is not None and size * tasks > total}
+    return KeyLoad(total / fraction, sum(hot.values()) / fraction, _digest(keys).isin(list(hot)) if hot else None)
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> Column | None:
+    """A condition that is true for the keys that ``weigh_keys`` finds hot, or None if there are none."""
+    return weigh_keys(rows, keys, least_rows).is_hot
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Deal rows out by key, ahead of sorts and aggregates within the keys that hold ``row_count`` rows in all.
+
+    Spark merges shuffle partitions by their compressed size, down to one per core, so such tasks would grow with the
+    input. Here their number grows instead. Rows that fit into one task per core are left to Spark.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, row_count)
+    if tasks <= min(task_count(spark), spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(tasks, *keys)
 
 
 def row_spread(rows: DataFrame) -> Column:

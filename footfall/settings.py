@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,9 @@ class Setting:
 # A key with fewer rows than this is never split, however large its share of the input is.
 HOT_KEY_ROWS = Setting("spark.footfall.hotKeyRows", 50_000)
 
+# About the most rows that a task is given to sort or group, where a step chooses its own number of tasks.
+TASK_ROWS = Setting("spark.footfall.taskRows", 500_000)
+
 # The largest table, measured as unpacked rows, that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.footfall.broadcastBytes", 32 * MIB)
 
@@ -44,3 +48,8 @@ def task_count(spark: SparkSession) -> int:
     if configured:
         return int(configured)
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """How many tasks it takes to sort or group this many rows."""
+    return math.ceil(row_count / TASK_ROWS.of(spark))

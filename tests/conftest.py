@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from footfall.session import build_session
+from footfall.settings import TASK_ROWS
 from footfall.storage.scratch import scratch_scope
 from tests.awkward import write_awkward_tables
-from tests.support import LARGE_SCALE_PLANS, settings
+from tests.support import LARGE_SCALE_PLANS, SMALL_TASK_ROWS, settings
 
 # The tests run thousands of tiny tasks, for which quick compilation and small buffers matter most.
 SMALL_DATA_SETTINGS = {
@@ -49,6 +50,12 @@ def large_scale_plans(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(spark):
+    with settings(spark, {TASK_ROWS.key: SMALL_TASK_ROWS}):
+        yield
+
+
 @pytest.fixture(params=["ordinary plans", "large-scale plans"])
 def both_plans(request, spark):
     with settings(spark, LARGE_SCALE_PLANS if request.param == "large-scale plans" else {}):

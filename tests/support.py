@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -27,6 +28,9 @@ T0 = 1_709_251_200
 # Settings under which even a few rows take the plans meant for hot keys and large lookup tables.
 LARGE_SCALE_PLANS = {HOT_KEY_ROWS.key: 2, BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# A task size at which a few hundred thousand rows need more tasks than the session has shuffle partitions.
+SMALL_TASK_ROWS = 20_000
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -75,6 +79,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
+def task_counts(plans: Iterable[str], *keys: str) -> list[int]:
+    """The fixed numbers of tasks, which Spark does not merge, to which the plans deal rows out by these keys."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    pattern = rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM"
+    return [int(tasks) for plan in plans for tasks in re.findall(pattern, plan)]
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows under the schema of a stored table."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from footfall.operators.ordered import in_order
 from footfall.operators.skew import hot_key_test
 from footfall.operators.temporal import with_latest_event, with_nearby_count
-from tests.support import rows_of, sorted_rows
+from footfall.plans.traffic.journeys import cut_sessions
+from tests.support import SMALL_TASK_ROWS, rows_of, sorted_rows
 
 SCHEMA = "key string, seq bigint, ts_s bigint"
 
@@ -77,3 +78,18 @@ def test_nearby_count(spark, both_plans):
     expected = [(*row, len(matches(events, row[0], row[2], 4, 2))) for row in rows]
     frames = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(events, SCHEMA)
     assert rows_of(with_nearby_count(*frames, ["key"], "near", before_s=4, after_s=2)) == sorted_rows(expected)
+
+
+def test_sessions_are_cut_in_tasks_of_bounded_size(spark, small_tasks):
+    events = spark.range(400_000).selectExpr("id % 20000 as user_id", "id div 100 as ts_s", "id % 3 as item_id")
+    sessions = cut_sessions(events.withColumn("behavior", F.lit("pv"))).withColumn("task", F.spark_partition_id())
+    sessions = sessions.toPandas()
+    assert len(sessions) == 20_000 and set(sessions.events) == {20} and set(sessions.distinct_items) == {3}
+    assert sessions.groupby("task").events.sum().max() < 1.5 * SMALL_TASK_ROWS
+
+
+def test_keys_too_large_for_a_task_are_sliced_however_many_there_are(spark, small_tasks):
+    ordered = in_order(spark.range(840_000).withColumn("key", F.col("id") % 12), ["key"], ["id"])
+    sizes = [task["count"] for task in ordered.slices.groupBy("_slice").count().collect()]
+    assert sum(sizes) == 840_000 and max(sizes) < 2 * SMALL_TASK_ROWS
+    assert ordered.with_running_sum("position", F.lit(1)).rows.where("position = id div 12 + 1").count() == 840_000

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from footfall.functions.bits import WORD_BITS, word_mask
 from footfall.operators.joins import lookup, spread_lookup
 from footfall.operators.ranking import top_n
-from footfall.settings import task_count
+from footfall.operators.skew import spread_by, weigh_keys
+from footfall.settings import task_count, tasks_for
 from footfall.storage.scratch import materialize, store, store_measured
 
 TILE_ITEMS = 512
 
+# A lane is a fraction of a task's rows, because hashing may put several lanes into one task.
+LANES_PER_TASK = 8
+
 
 def top_companions(members: DataFrame, n: int, *, tile_items: int = TILE_ITEMS) -> DataFrame:
     """For each ``item``, the ``n`` other items that share the most baskets with it.
@@ -37,17 +41,34 @@ def top_companions(members: DataFrame, n: int, *, tile_items: int = TILE_ITEMS)
     else:
         baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
         counts = _count_tiles(baskets.withColumn("companions", F.col("items")))
-    ranked = top_n(counts.where(F.col("item") != F.col("companion")), ["item"], "shared", "companion", n)
+    ranked = _rank(counts.where(F.col("item") != F.col("companion")), n)
     return ranked.select("item", "rank", "companion", "shared")
 
 
 def _count_tiles(tiles: DataFrame) -> DataFrame:
-    """Add up tiles, each of which says that all its ``items`` share a basket with all its ``companions``."""
+    """Add up tiles, each of which says that all its ``items`` share a basket with all its ``companions``.
+
+    Many pairs are dealt out by item, so that the task that counts them can also rank them. If there are hot items,
+    their companions are dealt out further, by a column ``lane``.
+    """
     # Tiles are small but costly, so they are spread by a fixed count that Spark will not coalesce.
     spread = tiles.repartition(task_count(tiles.sparkSession), *tiles.columns)
     met = spread.select(F.explode("items").alias("item"), "companions")
     met = met.select("item", F.explode("companions").alias("companion"))
-    return met.groupBy("item", "companion").agg(F.count("*").alias("shared"))
+    met = met.where(F.col("item") != F.col("companion"))
+    keys, load = ["item"], weigh_keys(met, ["item"])
+    if load.is_hot is not None:
+        lanes = tasks_for(tiles.sparkSession, load.hot_rows) * LANES_PER_TASK
+        lane = F.when(load.is_hot, F.pmod(F.xxhash64("companion"), F.lit(lanes))).otherwise(0)
+        keys, met = ["item", "lane"], met.withColumn("lane", lane)
+    return spread_by(met, keys, load.rows).groupBy(*keys, "companion").agg(F.count("*").alias("shared"))
+
+
+def _rank(counts: DataFrame, n: int) -> DataFrame:
+    """Each item's best ``n`` companions. Where there are lanes, only the best of each are brought together."""
+    if "lane" in counts.columns:
+        counts = top_n(counts, ["item", "lane"], "shared", "companion", n)
+    return top_n(counts.select("item", "companion", "shared"), ["item"], "shared", "companion", n)
 
 
 def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
@@ -72,10 +93,10 @@ def _add_giants(counts: DataFrame, members: DataFrame, giants: list, n: int, til
     """
     bit = word_mask(F.array_position(F.lit(giants), F.col("basket")) - 1)
     masks = store(members.groupBy("item").agg(F.bit_or(bit).alias("mask")))
-    masked = lookup(counts.where(F.col("item") != F.col("companion")), masks, ["item"], "left")
+    masked = lookup(counts, masks, ["item"], "left")
     masked = lookup(masked, masks.renamed({"item": "companion", "mask": "companion_mask"}), ["companion"], "left")
-    shared = (F.col("shared") + F.coalesce(_shared_giants(), F.lit(0))).alias("shared")
-    met_elsewhere = materialize(top_n(masked.select("item", "companion", shared), ["item"], "shared", "companion", n))
+    shared = F.col("shared") + F.coalesce(_shared_giants(), F.lit(0))
+    met_elsewhere = materialize(_rank(masked.withColumn("shared", shared), n))
 
     bars = met_elsewhere.where(F.col("rank") == n).select("item", F.col("shared").alias("bar"))
     seekers = masks.rows.join(bars, "item", "left").where(F.bit_count("mask") >= F.coalesce("bar", F.lit(0)))

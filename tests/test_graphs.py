@@ -17,7 +17,7 @@ from footfall.operators.graphs import ancestors, connected_components, page_rank
 from footfall.plans.risk.logins import account_rings, find_account_rings
 from footfall.plans.traffic.navigation import page_importance
 from footfall.storage.scratch import materialize
-from tests.support import assert_same_rows, data_folder, duck, numbered, rows_of
+from tests.support import SMALL_TASK_ROWS, assert_same_rows, data_folder, duck, numbered, plan_of, rows_of, task_counts
 
 
 def rings_by_brute_force(uses):
@@ -136,3 +136,20 @@ def test_twenty_baskets_that_each_hold_half_the_catalogue(spark):
         best = [other for other in np.argsort(-shared, kind="stable")[:11] if other != item][:10]
         found = companions.filter(pc.field("item") == item).sort_by("rank")
         assert found["companion"].to_pylist() == best and found["shared"].to_pylist() == shared[best].tolist()
+
+
+@pytest.mark.parametrize("giants", [[], [range(0, 1200, 2)]], ids=["small baskets", "and a giant"])
+def test_many_pairs_are_counted_in_small_tasks_though_one_item_is_in_every_basket(spark, small_tasks, giants):
+    chance = random.Random(0)
+    baskets = [[0, *chance.sample(range(1, 1200), 4)] for _ in range(20_000)] + giants
+    shared = np.zeros((1200, 1200), int)
+    for basket in baskets:
+        shared[np.ix_(basket, basket)] += 1
+    np.fill_diagonal(shared, 0)
+    best = np.ndenumerate(np.argsort(-shared, kind="stable")[:, :3])
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members = materialize(spark.createDataFrame(pa.table(list(np.transpose(members)), ["basket", "item"])))
+    result = top_companions(members, 3)
+    assert rows_of(result) == [(item, place + 1, other, shared[item, other]) for (item, place), other in best]
+    if not giants:
+        assert max(task_counts([plan_of(result)], "item", "lane"), default=0) > 400_000 / (1.5 * SMALL_TASK_ROWS)

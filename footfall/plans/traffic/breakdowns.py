@@ -9,9 +9,11 @@ from footfall.commands import command
 from footfall.functions.clock import day_number, day_text, hour_of_day
 from footfall.functions.text import folded_name
 from footfall.operators.graphs import ancestors
-from footfall.operators.joins import lookup, with_each
+from footfall.operators.joins import fits_broadcast, lookup, with_each
+from footfall.operators.skew import hot_key_test, spread_by
 from footfall.plans.events import read_events, views, with_known
 from footfall.sources.tables import read_table
+from footfall.storage.scratch import StoredTable, store_measured
 
 UNKNOWN_CITY = "(unknown)"
 
@@ -27,16 +29,12 @@ def build_hour_grid(events: DataFrame, categories: DataFrame) -> DataFrame:
 def roll_up_categories(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Each category's own views, and the size, views and distinct visitors of the tree below it."""
     above = ancestors(categories.select("category_id", "parent_id").toDF("node", "parent"))
-    per_user = views(events, "category_id").groupBy(F.col("category_id").alias("node"), "user_id").count()
-    traffic = (
-        lookup(per_user, above, ["node"])
-        .groupBy("ancestor")
-        .agg(
-            F.sum(F.when(F.col("node") == F.col("ancestor"), F.col("count"))).alias("own_views"),
-            F.sum("count").alias("total_views"),
-            F.count_distinct("user_id").alias("visitors"),
-        )
-    )
+    visits = views(events, "category_id").select(F.col("category_id").alias("node"), "user_id")
+    counts = lookup(visits.groupBy("node").count(), above, ["node"]).groupBy("ancestor")
+    own_views = F.sum(F.when(F.col("node") == F.col("ancestor"), F.col("count"))).alias("own_views")
+    totals, (reach,) = store_measured(counts.agg(own_views, F.sum("count").alias("total_views")), F.sum("total_views"))
+    visitors = _count_subtree_visitors(with_known(visits, "user_id"), above, reach or 0)
+    traffic = totals.rows.join(visitors, "ancestor", "left")
     sizes = above.rows.groupBy("ancestor").agg(F.count("*").alias("subtree_size"))
     return sizes.join(traffic, "ancestor", "left").fillna(0).withColumnRenamed("ancestor", "category_id")
 
@@ -54,6 +52,23 @@ def count_city_traffic(events: DataFrame, member_cities: DataFrame) -> DataFrame
     )
 
 
+def _count_subtree_visitors(visits: DataFrame, above: StoredTable, reach: int) -> DataFrame:
+    """The distinct users below each ``ancestor``, given that there are at most ``reach`` (visit, ancestor) pairs.
+
+    Visits are dealt out by user before they climb the tree, so a task tells its own users' repeats apart and passes on
+    only counts. A hot user's visits are first reduced to one per category.
+    """
+    is_hot = hot_key_test(visits, ["user_id"])
+    if is_hot is not None:
+        visits = visits.where(~is_hot).union(visits.where(is_hot).distinct())
+    visited = spread_by(visits, ["user_id"], reach).distinct()
+    reached = lookup(visited, above, ["node"], sized_like=visits).select("ancestor", "user_id")
+    if not fits_broadcast(above):
+        # The join has dealt the visits out anew, by category.
+        reached = spread_by(reached, reached.columns, reach)
+    return reached.distinct().groupBy("ancestor").agg(F.count("*").alias("visitors"))
+
+
 @command
 def category_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full grid of categories by hour of day, with view counts and zeros, for a heat map."""

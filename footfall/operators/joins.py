@@ -67,21 +67,24 @@ def repeated_lookup(
 ) -> Iterator[Callable[[StoredTable], DataFrame]]:
     """A function that joins the same facts to one table after another.
 
-    Each table is measured. From the first that is too large to broadcast, the facts stay salted, partitioned and
-    sorted, and only the tables move.
+    Each table is measured. Every broadcast passes through the driver, so all tables together get the allowance of one.
+    From the first that does not fit into it, the facts stay salted, partitioned and sorted, and only the tables move.
     """
-    salt, placed = None, None
+    salt, placed, allowance = None, None, BROADCAST_BYTES.of(facts.sparkSession)
 
     def join(table: StoredTable) -> DataFrame:
-        nonlocal salt, placed
-        if fits_broadcast(table):
+        nonlocal salt, placed, allowance
+        size = table.memory_bytes()
+        if size <= allowance:
+            allowance -= size
             return facts.join(F.broadcast(table.rows), list(on), how)
         keys = [*on, "_salt"]
         if placed is None:
             is_hot = hot_key_test(facts, on)
             salt = Salt("_salt", F.lit(False) if is_hot is None else is_hot, task_count(facts.sparkSession))
             placed = salt.scatter(facts).repartition(salt.ways, *keys).sortWithinPartitions(*keys).persist()
-        return placed.join(salt.copy(table.rows), keys, how).drop(salt.name)
+        # Without the hint, Spark would still broadcast a table whose files are small.
+        return placed.join(salt.copy(table.rows).hint("merge"), keys, how).drop(salt.name)
 
     try:
         yield join

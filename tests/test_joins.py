@@ -98,3 +98,14 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, valu
         with repeated_lookup(spark.range(9), ["id"]) as join:
             assert "Broadcast" in plan_of(join(store(table.rows.limit(3))))
             assert "Broadcast" not in plan_of(join(table))
+
+
+def test_repeated_lookups_share_one_broadcast_allowance(spark, facts, names):
+    table, expected, broadcast = store(names), rows_of(facts.join(names, "key", "left")), []
+    with settings(spark, {BROADCAST_BYTES.key: 2 * table.memory_bytes()}):
+        with repeated_lookup(facts, ["key"], "left") as join:
+            for _ in range(4):
+                joined = join(table)
+                assert rows_of(joined) == expected
+                broadcast.append("Broadcast" in plan_of(joined))
+    assert broadcast == [True, True, False, False]

@@ -108,6 +108,10 @@ class OrderedRows:
         """Add the greatest non-null value up to and including this row."""
         return self._with(name, _cumulative(F.max, value, F.greatest))
 
+    def with_max_before(self, name: str, value: Column | str) -> OrderedRows:
+        """Add the greatest non-null value of the rows before this one."""
+        return self._with(name, _cumulative(F.max, value, F.greatest, last_row=-1))
+
     def with_running_sum(self, name: str, value: Column | str) -> OrderedRows:
         """Add the sum of the non-null values up to and including this row."""
         return self._with(name, _cumulative(F.sum, value, lambda a, b: F.coalesce(a + b, a, b)))

@@ -54,19 +54,21 @@ def follow_funnel(events: DataFrame, within_s: int = DAY_S) -> DataFrame:
     step = F.when(is_behavior(VIEW), VIEWED).when(is_behavior(CART, FAVOURITE), WANTED).otherwise(BOUGHT)
     used = with_known(events, *journey, "ts_s").where(is_behavior(*BEHAVIORS))
     interested = F.col("wanted_s") >= F.col("viewed_s")
-    outcomes = F.bool_or(interested).alias("interested"), F.bool_or(interested & _is_step(BOUGHT)).alias("bought")
-    journeys = (
+    # Exactly one event takes a journey to each step that it reaches. Counting those needs no table of journeys.
+    advances = (
         in_order(used.select(*journey, "ts_s", step.alias("step")), journey, ["ts_s", "step"])
         .with_running_min("viewed_s", F.when(_is_step(VIEWED), F.col("ts_s")))
         .with_running_max("wanted_s", F.when(_is_step(WANTED), F.col("ts_s")))
         .where(F.col("ts_s") <= F.col("viewed_s") + within_s)
-        .per_key(lambda steps: steps.groupBy(*journey, "viewed_s").agg(*outcomes))
+        .where(interested | _is_step(VIEWED))
+        .with_max_before("reached", "step")
+        .where(F.col("reached").isNull() | (F.col("step") > F.col("reached")))
         .rows
     )
-    daily = journeys.groupBy(day_number("viewed_s").alias("day")).agg(
-        F.count("*").alias("viewed"),
-        F.count_if("interested").alias("interested"),
-        F.count_if("bought").alias("bought"),
+    daily = advances.groupBy(day_number("viewed_s").alias("day")).agg(
+        F.count_if(_is_step(VIEWED)).alias("viewed"),
+        F.count_if(_is_step(WANTED)).alias("interested"),
+        F.count_if(_is_step(BOUGHT)).alias("bought"),
     )
     return daily.select(day_text("day").alias("day_utc"), "viewed", "interested", "bought")
 

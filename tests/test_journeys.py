@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
-from footfall.plans.traffic.journeys import follow_funnel
-from tests.support import SMALL_TASK_ROWS, plan_of, rows_of, task_counts
+import re
+from itertools import product
+
+from footfall.plans.traffic.journeys import follow_funnel, purchase_funnel
+from tests.support import (
+    SMALL_TASK_ROWS,
+    assert_matches_definition,
+    numbered,
+    plan_of,
+    rows_of,
+    task_counts,
+    write_table,
+)
 
 
 def test_journeys_are_followed_in_small_tasks(spark, small_tasks):
@@ -16,3 +27,21 @@ def test_journeys_are_followed_in_small_tasks(spark, small_tasks):
     funnel = follow_funnel(events)
     assert rows_of(funnel) == [("1970-01-01", 100_000, 50_000, 25_000)]
     assert max(task_counts([plan_of(funnel)], "user_id", "item_id"), default=0) > 400_000 / (1.5 * SMALL_TASK_ROWS)
+
+
+def test_journeys_are_counted_once_per_step_without_a_table_of_them(spark, both_plans):
+    steps = [("buy", 0), ("pv", 1), ("buy", 2), ("cart", 3), ("pv", 4), ("fav", 5), ("buy", 6), ("cart", 7), ("buy", 8)]
+    events = [(1, 1, None, *step) for step in steps * 20] + [(2, 1, None, *step) for step in steps[:3] * 2]
+    funnel = follow_funnel(numbered(spark, "behavior_events", events))
+    assert rows_of(funnel) == [("1970-01-01", 2, 1, 1)]
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(funnel))
+    assert groupings and not [keys for keys in groupings if "user_id" in keys and "_slice" not in keys]
+
+
+def test_every_short_journey_is_counted_as_defined(spark, tmp_path):
+    moments = list(product(["pv", "cart", "buy"], [0, 1, 86_400, 86_401]))
+    steps = [(user, *step) for user, journey in enumerate(product(moments, repeat=4)) for step in journey]
+    # Each journey has days of its own, so that two mistakes cannot cancel out.
+    events = [(seq, user, 1, None, code, user * 2 * 86_400 + at) for seq, (user, code, at) in enumerate(steps)]
+    write_table(tmp_path / "behavior_events.parquet", "behavior_events", events)
+    assert assert_matches_definition(purchase_funnel(spark, str(tmp_path)), "purchase_funnel", str(tmp_path)) > 0

hot_items_by_category: count and rank a category after one shuffle

Symptom: hot_items_by_category shuffled 283 MB to rank 44 MB of events.
Evidence: A category's items were scattered over all tasks, so the top three per task dropped little, and 18.2 million per-window rows (214 MB) went through the last of three shuffles.
Fix: Deal views out once by category and stretch of time, then count and rank them in place, in as many tasks as the rows need. Stretches too large for a task are still combined and split by item, and pruned when the input is large.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 678 s, shuffle 3.81 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.67 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3169 -> 2364 s, shuffle 13.86 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 5.87 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 724 -> 643 s, shuffle 3.07 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -3,12 +3,13 @@
 Everything here works on *spans*: rows that stand for all windows whose ends run from ``first_end`` to
 ``last_end``, in epoch seconds. An event is a span of weight one. Lateness and distinct counting only move a
 span's first end. ``sum_spans`` adds overlapping spans up, and rows for single windows are made last, for a
-ranking only from the spans that can still reach it.
+ranking only from the spans that can still reach it. ``within_stretches`` lets several steps share one shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +17,17 @@ from pyspark.sql import functions as F
 
 from footfall.functions import as_column
 from footfall.functions.clock import floor_to
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, with_each
 from footfall.operators.ranking import top_n
-from footfall.settings import MIB, task_count
+from footfall.operators.skew import weigh_keys
+from footfall.settings import HOT_KEY_ROWS, MIB, task_count, tasks_for
 from footfall.storage.scratch import materialize
 
 # Spans are added up in stretches of this many window lengths, which bounds what one key gives a task.
 STRETCH_WINDOWS = 16
 
-# Sorting out hopeless spans takes two more jobs. It pays with many slides per window, or when all keys of
-# a large input compete in one ranking.
+# Sorting out hopeless spans takes two more jobs. It pays with many slides per window, or when the input is large
+# and the keys that compete in a ranking are spread over many tasks.
 PRUNE_ABOVE_SLIDES = 16
 PRUNE_ABOVE_BYTES = 32 * MIB
 
@@ -67,6 +69,25 @@ def ending_by(spans: DataFrame, windows: Windows, seconds: Column) -> DataFrame:
     return begun.withColumn("last_end", F.least("last_end", windows.first_end(seconds) - windows.slide_s))
 
 
+def within_stretches(
+    spans: DataFrame, windows: Windows, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame], rows_per_span: int
+) -> DataFrame:
+    """Deal spans out once, by ``keys`` and stretch of time, and apply ``steps`` to them where they land.
+
+    The column ``_stretch`` tells the functions of this module that the spans are in place. ``rows_per_span`` is about
+    how many rows the steps sort for one span, and sizes the tasks. Stretches that are too large for a task go through
+    ``steps`` apart from the others and without that column, so they are combined and split as each step sees fit.
+    """
+    spark, places = spans.sparkSession, [*keys, "_stretch"]
+    pieces = _cut_stretches(spans, windows)
+    load = weigh_keys(with_each(pieces, "_row", range(rows_per_span)), places, HOT_KEY_ROWS.of(spark) * rows_per_span)
+    tasks = max(task_count(spark), tasks_for(spark, load.rows - load.hot_rows))
+    if load.is_hot is None:
+        return steps(pieces.repartition(tasks, *places))
+    ordinary, hot = pieces.where(~load.is_hot), pieces.where(load.is_hot)
+    return steps(ordinary.repartition(tasks, *places)).unionByName(steps(hot.drop("_stretch")))
+
+
 def distinct_spans(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Trim ``event_spans`` to cover each window of a key only once, so that adding them up counts distinct keys."""
     pieces = _by_stretch(spans.select(*keys, "first_end", "last_end").distinct(), windows, keys)
@@ -80,8 +101,11 @@ def sum_spans(spans: DataFrame, windows: Windows, keys: Sequence[str], **weights
 
     Every keyword names a total and gives the weight, never negative, that one input span adds to it.
     """
-    totals = [F.sum(weight).alias(name) for name, weight in weights.items()]
-    pieces = _by_stretch(spans.groupBy(*keys, "first_end", "last_end").agg(*totals), windows, keys)
+    if _place(spans):
+        pieces = spans.withColumns(weights)
+    else:
+        totals = [F.sum(weight).alias(name) for name, weight in weights.items()]
+        pieces = _by_stretch(spans.groupBy(*keys, "first_end", "last_end").agg(*totals), windows, keys)
     rise = F.struct(F.col("first_end").alias("_at"), *weights)
     fall = F.struct(
         (F.col("last_end") + windows.slide_s).alias("_at"), *[(-F.col(name)).alias(name) for name in weights]
@@ -90,6 +114,7 @@ def sum_spans(spans: DataFrame, windows: Windows, keys: Sequence[str], **weights
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = pieces.select(*keys, "_stretch", F.inline(F.array(rise, fall))).select(
         *keys,
+        *_place(spans),
         F.col("_at").alias("first_end"),
         (F.lead("_at").over(in_time) - windows.slide_s).alias("last_end"),
         *[F.sum(name).over(so_far).alias(name) for name in weights],
@@ -107,17 +132,29 @@ def top_n_per_window(
     totals: DataFrame, windows: Windows, key: str, score: str, n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Rank the keys of each window and group, given their totals from ``sum_spans``."""
-    many_slides = windows.size_s > PRUNE_ABOVE_SLIDES * windows.slide_s
-    if many_slides or (not groups and _input_bytes(totals) > PRUNE_ABOVE_BYTES):
+    # A window lies in one stretch, so naming it changes no ranking, but spares groups that are in place a shuffle.
+    place = _place(totals) if groups else []
+    if _has_many_slides(windows) or (not place and _input_bytes(totals) > PRUNE_ABOVE_BYTES):
         totals = _contenders(totals, windows, key, score, n, groups)
-    ranked = top_n(each_window(totals, windows), ["window_end_ms", *groups], score, key, n)
+    ranked = top_n(each_window(totals, windows), ["window_end_ms", *groups, *place], score, key, n)
     return ranked.select("window_end_ms", *groups, "rank", key, score)
 
 
 def most_frequent(spans: DataFrame, windows: Windows, key: str, n: int, groups: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` keys with the most events in each window and group, counted in ``view_count``."""
-    totals = sum_spans(spans, windows, [*groups, key], view_count=F.lit(1))
-    return top_n_per_window(totals, windows, key, "view_count", n, groups)
+    """The ``n`` keys with the most events in each window and group, counted in ``view_count``.
+
+    A task that holds only a few keys of each group can rule out none of them, and would send on a row for each of
+    their windows. Groups are therefore counted in the task that ranks them.
+    """
+
+    def rank(part: DataFrame) -> DataFrame:
+        totals = sum_spans(part, windows, [*groups, key], view_count=F.lit(1))
+        return top_n_per_window(totals, windows, key, "view_count", n, groups)
+
+    if not groups or _has_many_slides(windows):
+        return rank(spans)
+    # A span is sorted as a rise and a fall, and then once for each of its windows.
+    return within_stretches(spans, windows, groups, rank, 2 + math.ceil(windows.size_s / windows.slide_s))
 
 
 def _contenders(
@@ -149,10 +186,22 @@ def _input_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _has_many_slides(windows: Windows) -> bool:
+    return windows.size_s > PRUNE_ABOVE_SLIDES * windows.slide_s
+
+
+def _place(spans: DataFrame) -> list[str]:
+    """The further key that keeps spans where ``within_stretches`` has put them. Other spans have none."""
+    return ["_stretch"] if "_stretch" in spans.columns else []
+
+
 def _by_stretch(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Spans are small until they are expanded, so they get a fixed number of tasks that Spark will not merge."""
-    pieces = _cut(spans, windows, STRETCH_WINDOWS * _window_length(windows), "_stretch")
-    return pieces.repartition(task_count(spans.sparkSession), *keys, "_stretch")
+    return _cut_stretches(spans, windows).repartition(task_count(spans.sparkSession), *keys, "_stretch")
+
+
+def _cut_stretches(spans: DataFrame, windows: Windows) -> DataFrame:
+    return _cut(spans, windows, STRETCH_WINDOWS * _window_length(windows), "_stretch")
 
 
 def _window_length(windows: Windows) -> int:

@@ -79,6 +79,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
+def shuffle_keys(rows: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of the plan deals rows out by, the last shuffle first."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
+
+
 def task_counts(plans: Iterable[str], *keys: str) -> list[int]:
     """The fixed numbers of tasks, which Spark does not merge, to which the plans deal rows out by these keys."""
     columns = "".join(rf"{key}#\w+, " for key in keys)

@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 from footfall.operators.ranking import top_n
 from footfall.operators.reports import ReportStyle, render_reports
 from footfall.operators.windows import Windows, distinct_spans, each_window, event_spans, most_frequent, sum_spans
-from tests.support import T0, rows_of
+from footfall.plans.trending.items import rank_items_by_category
+from footfall.settings import HOT_KEY_ROWS
+from tests.support import (
+    SMALL_TASK_ROWS,
+    T0,
+    numbered,
+    plan_of,
+    recorded_plans,
+    rows_of,
+    settings,
+    shuffle_keys,
+    task_counts,
+)
 
 # Tumbling, sliding, a slide that does not divide the size, and two with many slides.
 SHAPES = [Windows(10, 10), Windows(12, 3), Windows(10, 4), Windows(40, 2), Windows(53, 3)]
@@ -28,6 +40,14 @@ def events(spark):
     return spark.createDataFrame(rows, "shelf string, item bigint, user bigint, ts_s bigint")
 
 
+@pytest.fixture(scope="module")
+def odd_views(spark):
+    """User, item, category, behaviour and time, with a copy, nulls, an odd code and an item in two categories."""
+    rows = [(1, 7, 1, "pv", -1), (1, 7, 1, "pv", -1), (2, 7, 2, "pv", -1), (1, 5, 1, "pv", 0), (None, 5, 1, "pv", 0)]
+    rows += [(3, 5, None, "pv", 0), (1, None, 1, "pv", 0), (1, 9, 1, "pv", None), (1, 9, 1, "PV", 0)]
+    return numbered(spark, "behavior_events", rows)
+
+
 def copied_into_windows(events, windows):
     window = F.window(F.timestamp_seconds("ts_s"), f"{windows.size_s} seconds", f"{windows.slide_s} seconds")
     return events.withColumn("window_end_ms", F.unix_millis(window["end"]))
@@ -60,6 +80,41 @@ def test_rankings(events, windows, groups, n, threshold, monkeypatch):
     assert rows_of(ranking) == rows_of(expected.select("window_end_ms", *groups, "rank", "item", "count"))
 
 
+def test_categories_are_counted_and_ranked_after_one_shuffle(odd_views):
+    assert shuffle_keys(rank_items_by_category(odd_views)) == [["category_id", "_stretch"]]
+
+
+def test_category_rankings_of_odd_rows_and_of_none(odd_views, both_plans):
+    assert rows_of(rank_items_by_category(odd_views, Windows(2, 1))) == [
+        (0, 1, 1, 7, 2),
+        (0, 2, 1, 7, 1),
+        (1000, 1, 1, 5, 2),
+        (1000, 1, 2, 7, 2),
+        (1000, 2, 1, 7, 1),
+        (2000, 1, 1, 5, 2),
+    ]
+    assert rows_of(rank_items_by_category(odd_views.limit(0))) == []
+
+
+def test_groups_get_as_many_tasks_as_their_windows_need(spark, small_tasks):
+    windows, events = Windows(12, 1), spark.range(60_000).selectExpr("id % 50 AS shelf", "id AS item", "id AS ts_s")
+    ranking = most_frequent(event_spans(events, windows), windows, "item", 3, ["shelf"])
+    assert max(task_counts([plan_of(ranking)], "shelf", "_stretch"), default=0) > 60_000 * 12 / SMALL_TASK_ROWS
+
+
+@pytest.mark.parametrize("windows", SHAPES[:3], ids=str)
+@pytest.mark.parametrize("threshold", [0, math.inf], ids=["pruned", "not pruned"])
+def test_a_hot_group_is_still_split_by_key(spark, events, windows, threshold, monkeypatch):
+    monkeypatch.setattr("footfall.operators.windows.PRUNE_ABOVE_BYTES", threshold)
+    events = events.union(spark.range(3000).selectExpr("'x'", "id % 97", "0", "id % 155"))
+    with settings(spark, {HOT_KEY_ROWS.key: 1000}), recorded_plans() as plans:
+        ranking = most_frequent(event_spans(events, windows), windows, "item", 2, ["shelf"])
+    assert task_counts([*plans, plan_of(ranking)], "shelf", "item", "_stretch")
+    counts = copied_into_windows(events, windows).groupBy("window_end_ms", "shelf", "item").count()
+    expected = top_n(counts, ["window_end_ms", "shelf"], "count", "item", 2)
+    assert rows_of(ranking) == rows_of(expected.select("window_end_ms", "shelf", "rank", "item", "count"))
+
+
 def test_ties_go_to_the_smaller_key(spark):
     rows = spark.createDataFrame([(0, item, 1) for item in (9, 7, 8, 6)], "hour int, item int, views int")
     assert rows_of(top_n(rows, ["hour"], "views", "item", 3).select("rank", "item")) == [(1, 6), (2, 7), (3, 8)]

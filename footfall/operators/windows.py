hot_items_by_visitors: count an item's visitors after one shuffle

Symptom: hot_items_by_visitors shuffled 183 MB to rank 44 MB of events.
Evidence: Dropping repeats, trimming visits, adding them up and the running totals each had a shuffle of 38 to 50 MB, and every one of the four still carried 2.5 to 3.2 million rows.
Fix: Deal views out once by item and stretch of time and do all four steps in place, as well as the search for sure scores that large inputs are pruned by. Items too busy for one task are still split by visitor, and the two rankings are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 450 s, shuffle 2.61 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.33 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 377 -> 235 MB; at 6 GB of input CPU 2797 -> 1425 s, shuffle 14.73 -> 3.69 GB, spill 1.74 -> 0.00 GB, read 3.49 -> 7.97 GB, longest task 58 -> 6 s, peak JVM execution memory of a task 1510 -> 302 MB; with hot keys, at 1 GB of input CPU 514 -> 464 s, shuffle 2.39 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.23 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 344 -> 201 MB.

@@ -90,10 +90,11 @@ def within_stretches(
 
 def distinct_spans(spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Trim ``event_spans`` to cover each window of a key only once, so that adding them up counts distinct keys."""
-    pieces = _by_stretch(spans.select(*keys, "first_end", "last_end").distinct(), windows, keys)
+    spans = spans.select(*keys, *_place(spans), "first_end", "last_end")
+    pieces = spans if _place(spans) else _by_stretch(spans.distinct(), windows, keys)
     in_time = Window.partitionBy(*keys, "_stretch").orderBy("last_end", "first_end")
     uncovered = F.greatest("first_end", F.lag("last_end").over(in_time) + windows.slide_s)
-    return pieces.withColumn("first_end", uncovered).where("first_end <= last_end").drop("_stretch")
+    return pieces.withColumn("first_end", uncovered).where("first_end <= last_end").select(*spans.columns)
 
 
 def sum_spans(spans: DataFrame, windows: Windows, keys: Sequence[str], **weights: Column) -> DataFrame:
@@ -168,13 +169,20 @@ def _contenders(
     """
     block_s = _window_length(windows)
     blocks = [*groups, "_block"]
-    pieces = _cut(materialize(totals), windows, block_s, "_block")
     covered_s = F.sum(F.col("last_end") - F.col("first_end") + windows.slide_s)
-    assured = (
-        pieces.groupBy(*blocks, key)
-        .agg(F.min(score).alias("_bar"), covered_s.alias("_covered_s"))
-        .where(F.col("_covered_s") == block_s)
-    )
+    if _place(totals):
+        # Stored totals are no longer in place, so the sure scores are found first, while that takes no shuffle.
+        in_block = Window.partitionBy(key, *blocks, "_stretch")
+        sure = F.when(covered_s.over(in_block) == block_s, F.min(score).over(in_block))
+        scored = materialize(_cut(totals, windows, block_s, "_block").withColumn("_bar", sure))
+        pieces, assured = scored.drop("_bar"), scored.where("first_end = _block AND _bar IS NOT NULL")
+    else:
+        pieces = _cut(materialize(totals), windows, block_s, "_block")
+        assured = (
+            pieces.groupBy(*blocks, key)
+            .agg(F.min(score).alias("_bar"), covered_s.alias("_covered_s"))
+            .where(F.col("_covered_s") == block_s)
+        )
     bars = top_n(assured, blocks, "_bar", key, n).where(F.col("rank") == n)
     barred = lookup(pieces, bars.select(*blocks, "_bar", F.col(key).alias("_bar_key")), blocks, "left")
     bar = F.coalesce("_bar", F.lit(0))

@@ -19,6 +19,7 @@ from footfall.operators.windows import (
     most_frequent,
     sum_spans,
     top_n_per_window,
+    within_stretches,
 )
 from footfall.plans.events import read_events, views
 from footfall.sinks.reports import publish_reports
@@ -57,9 +58,16 @@ def rank_items_by_category(events: DataFrame, windows: Windows = ITEM_WINDOWS, n
 def rank_items_by_visitors(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
     """The ``n`` items of each window with the most distinct ``visitors``, counted exactly."""
     spans = event_spans(views(events, "user_id", "item_id", "ts_s"), windows)
-    visits = distinct_spans(spans, windows, ["item_id", "user_id"])
-    totals = sum_spans(visits, windows, ["item_id"], visitors=F.lit(1))
-    return top_n_per_window(totals, windows, "item_id", "visitors", n)
+
+    def rank(part: DataFrame) -> DataFrame:
+        visits = distinct_spans(part, windows, ["item_id", "user_id"])
+        totals = sum_spans(visits, windows, ["item_id"], visitors=F.lit(1))
+        return top_n_per_window(totals, windows, "item_id", "visitors", n)
+
+    # A view is sorted once as a visit, twice to be added up, and at least once more to be ranked.
+    leaders = within_stretches(spans, windows, ["item_id"], rank, rows_per_span=4)
+    # Items too busy for one task were ranked apart from the others.
+    return top_n(leaders, ["window_end_ms"], "visitors", "item_id", n)
 
 
 def find_streaks(ranking: DataFrame, windows: Windows = ITEM_WINDOWS) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from footfall.operators.ranking import top_n
 from footfall.operators.reports import ReportStyle, render_reports
 from footfall.operators.windows import Windows, distinct_spans, each_window, event_spans, most_frequent, sum_spans
-from footfall.plans.trending.items import rank_items_by_category
+from footfall.plans.trending.items import rank_items_by_category, rank_items_by_visitors
 from footfall.settings import HOT_KEY_ROWS
+from footfall.storage.scratch import materialize
 from tests.support import (
     SMALL_TASK_ROWS,
     T0,
@@ -115,6 +116,40 @@ def test_a_hot_group_is_still_split_by_key(spark, events, windows, threshold, mo
     assert rows_of(ranking) == rows_of(expected.select("window_end_ms", "shelf", "rank", "item", "count"))
 
 
+def test_visitors_are_counted_after_one_shuffle(odd_views):
+    ranking = rank_items_by_visitors(materialize(odd_views))
+    assert shuffle_keys(ranking) == [["window_end_ms"], ["item_id", "_stretch"]]
+
+
+def test_pruning_visitor_counts_does_not_regroup_them(odd_views, monkeypatch):
+    monkeypatch.setattr("footfall.operators.windows.PRUNE_ABOVE_BYTES", 0)
+    with recorded_plans() as plans:
+        rank_items_by_visitors(odd_views)
+    assert plans and not any("Aggregate" in plan for plan in plans)
+
+
+def test_visitor_rankings_of_odd_rows_and_of_none(odd_views, both_plans):
+    ranking = rank_items_by_visitors(odd_views, Windows(2, 1))
+    assert rows_of(ranking) == [(0, 1, 7, 2), (1000, 1, 5, 2), (1000, 2, 7, 2), (2000, 1, 5, 2)]
+    assert rows_of(rank_items_by_visitors(odd_views.limit(0))) == []
+
+
+@pytest.mark.parametrize("windows", SHAPES, ids=str)
+@pytest.mark.parametrize("threshold", [0, math.inf], ids=["pruned", "not pruned"])
+def test_a_hot_item_is_split_by_visitor_and_ranked_among_the_others(spark, events, windows, threshold, monkeypatch):
+    monkeypatch.setattr("footfall.operators.windows.PRUNE_ABOVE_SLIDES", threshold)
+    monkeypatch.setattr("footfall.operators.windows.PRUNE_ABOVE_BYTES", threshold)
+    events = events.union(spark.range(3000).selectExpr("'x'", "5", "id % 3", "id % 155"))
+    events = events.selectExpr("item AS item_id", "user AS user_id", "'pv' AS behavior", "ts_s")
+    with settings(spark, {HOT_KEY_ROWS.key: 1000}), recorded_plans() as plans:
+        ranking = rank_items_by_visitors(events, windows)
+    assert task_counts([*plans, plan_of(ranking)], "item_id", "user_id", "_stretch")
+    visitors = F.count_distinct("user_id").alias("visitors")
+    counts = copied_into_windows(events, windows).groupBy("window_end_ms", "item_id").agg(visitors)
+    expected = top_n(counts, ["window_end_ms"], "visitors", "item_id", 3)
+    assert rows_of(ranking) == rows_of(expected.select("window_end_ms", "rank", "item_id", "visitors"))
+
+
 def test_ties_go_to_the_smaller_key(spark):
     rows = spark.createDataFrame([(0, item, 1) for item in (9, 7, 8, 6)], "hour int, item int, views int")
     assert rows_of(top_n(rows, ["hour"], "views", "item", 3).select("rank", "item")) == [(1, 6), (2, 7), (3, 8)]

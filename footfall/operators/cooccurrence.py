item_recommendations: expand pairs and candidates after their shuffle

Symptom: item_recommendations shuffled 165 MB for 44 MB of events.
Evidence: Rows were multiplied before they moved: 7.4 million item pairs took 58 MB, and candidates and seen items took 68 MB by user and item, then 16 MB more by user for the ranking.
Fix: Send companions as lists to the task that groups them, and expand them there. A user's offers and seen items now meet in one task that scores, filters and ranks them; hot items and users are still split. related_items shares the pair counting.
Effect: at 1 GB of input CPU 647 -> 502 s, shuffle 2.03 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.78 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 671 -> 337 MB; at 6 GB of input CPU 2170 -> 1904 s, shuffle 12.62 -> 8.79 GB, spill 2.57 -> 0.00 GB, read 3.47 -> 6.03 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 1208 -> 780 MB; with hot keys, at 1 GB of input CPU 449 -> 527 s, shuffle 1.83 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.75 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 671 -> 287 MB.

@@ -48,20 +48,26 @@ def top_companions(members: DataFrame, n: int, *, tile_items: int = TILE_ITEMS)
 def _count_tiles(tiles: DataFrame) -> DataFrame:
     """Add up tiles, each of which says that all its ``items`` share a basket with all its ``companions``.
 
-    Many pairs are dealt out by item, so that the task that counts them can also rank them. If there are hot items,
-    their companions are dealt out further, by a column ``lane``.
+    Many pairs are dealt out by item, so that the task that counts them can also rank them. They travel as one list of
+    companions per item and tile. If there are hot items, their companions are dealt out singly, by a column ``lane``.
     """
     # Tiles are small but costly, so they are spread by a fixed count that Spark will not coalesce.
     spread = tiles.repartition(task_count(tiles.sparkSession), *tiles.columns)
     met = spread.select(F.explode("items").alias("item"), "companions")
-    met = met.select("item", F.explode("companions").alias("companion"))
-    met = met.where(F.col("item") != F.col("companion"))
-    keys, load = ["item"], weigh_keys(met, ["item"])
+    keys, load = ["item"], weigh_keys(_pair_out(met), ["item"])
     if load.is_hot is not None:
         lanes = tasks_for(tiles.sparkSession, load.hot_rows) * LANES_PER_TASK
-        lane = F.when(load.is_hot, F.pmod(F.xxhash64("companion"), F.lit(lanes))).otherwise(0)
+        singly = F.transform("companions", lambda companion: F.array(companion))
+        met = met.withColumn("companions", F.explode(F.when(load.is_hot, singly).otherwise(F.array("companions"))))
+        lane = F.when(load.is_hot, F.pmod(F.xxhash64("companions"), F.lit(lanes))).otherwise(0)
         keys, met = ["item", "lane"], met.withColumn("lane", lane)
-    return spread_by(met, keys, load.rows).groupBy(*keys, "companion").agg(F.count("*").alias("shared"))
+    return _pair_out(spread_by(met, keys, load.rows)).groupBy(*keys, "companion").agg(F.count("*").alias("shared"))
+
+
+def _pair_out(met: DataFrame) -> DataFrame:
+    """A row for each of an item's ``companions`` but the item itself."""
+    pairs = met.withColumn("companion", F.explode("companions")).drop("companions")
+    return pairs.where(F.col("item") != F.col("companion"))
 
 
 def _rank(counts: DataFrame, n: int) -> DataFrame:

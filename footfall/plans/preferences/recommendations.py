@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from footfall.commands import command
 from footfall.functions.behaviors import BUY, CART, FAVOURITE, is_behavior
 from footfall.operators.cooccurrence import top_companions
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, with_each
 from footfall.operators.ranking import top_n
+from footfall.operators.skew import weigh_keys
 from footfall.plans.events import read_events, with_known
+from footfall.settings import task_count, tasks_for
 from footfall.storage.scratch import materialize, store
 
 NEIGHBOURS = 10
@@ -33,14 +35,36 @@ def relate_items(events: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
 
 
 def recommend_related(events: DataFrame, n: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Each user's ``n`` best unseen items, scored by the users they share with the items that user wants."""
-    wishes = _wishes(events)
-    scores = (
-        lookup(wishes, top_companions(wishes, neighbours).drop("rank"), ["item"])
-        .groupBy(F.col("basket").alias("user_id"), F.col("companion").alias("item_id"))
-        .agg(F.sum("shared").alias("score"))
+    """Each user's ``n`` best unseen items, scored by the users they share with the items that user wants.
+
+    What a user is offered and has seen meets in one task, which scores, filters and ranks without a further shuffle.
+    Users with too many rows for one task are kept apart, so that their rows are combined first and split by item.
+    """
+    spark, wishes = events.sparkSession, _wishes(events)
+    offers = F.map_from_entries(F.collect_list(F.struct("companion", "shared"))).alias("offers")
+    offered = lookup(wishes, top_companions(wishes, neighbours).groupBy("item").agg(offers), ["item"])
+    seen = with_known(events, "user_id", "item_id").select("user_id", F.col("item_id").alias("seen_item"))
+    history = offered.select(F.col("basket").alias("user_id"), "offers").unionByName(seen, allowMissingColumns=True)
+
+    # Weighing each wish as a full list of offers saves looking them up twice.
+    most_offered = with_each(wishes, "place", range(neighbours)).select("basket")
+    load = weigh_keys(seen.select("user_id").union(most_offered), ["user_id"])
+    tasks = max(task_count(spark), tasks_for(spark, load.rows - load.hot_rows))
+    if load.is_hot is None:
+        return _best_unseen(history.repartition(tasks, "user_id"), n)
+    ordinary, hot = history.where(~load.is_hot), history.where(load.is_hot)
+    return _best_unseen(ordinary.repartition(tasks, "user_id"), n).union(_best_unseen(hot, n))
+
+
+def _best_unseen(history: DataFrame, n: int) -> DataFrame:
+    """Rank each user's items by the sum of their ``offers``, leaving out those that are also a ``seen_item``."""
+    unseen = (
+        history.select("user_id", "seen_item", F.explode_outer("offers").alias("companion", "shared"))
+        .withColumn("item_id", F.coalesce("companion", "seen_item"))
+        .groupBy("user_id", "item_id")
+        .agg(F.sum("shared").alias("score"), F.count("seen_item").alias("times_seen"))
+        .where("times_seen = 0")
     )
-    unseen = scores.join(events.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
     return top_n(unseen, ["user_id"], "score", "item_id", n).select("user_id", "rank", "item_id", "score")
 
 
